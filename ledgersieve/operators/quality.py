@@ -1,0 +1,168 @@
+"""Profiles and audits of events, feature tables and prediction tables."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgersieve.functions.sql import literal, numeric, pick, quoted
+from ledgersieve.operators.features import feature_columns
+from ledgersieve.operators.histogram import Histogram
+from ledgersieve.operators.history import LOOKBACK_HOURS, RECEIVER, SENDER, hourly_totals, past
+from ledgersieve.operators.splits import SPLITS
+from ledgersieve.sources.predictions import HELD_OUT_SPLITS, ROW_COLUMNS, SCORE_COLUMNS
+from ledgersieve.validation import require_columns
+
+
+def _health(null_counts: Mapping[str, str]) -> list[Column]:
+    nulls = [f"count_if({column} IS NULL) AS {name}" for name, column in null_counts.items()]
+    return [F.expr(sql) for sql in ("count(*) AS n", "avg(label) AS fraud_rate", *nulls)]
+
+
+def event_health() -> list[Column]:
+    """Aggregates over events: count, fraud rate, and the missing amounts and accounts."""
+    return _health({f"miss_{name}": name for name in ("amount", "entity_orig", "entity_dest")})
+
+
+def event_profile() -> list[Column]:
+    """Aggregates over events: :func:`event_health` and the time range."""
+    count, fraud_rate, *missing = event_health()
+    times = F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")
+    return [count, fraud_rate, *times, *missing]
+
+
+def feature_health() -> list[Column]:
+    """Aggregates over a model table: count, fraud rate, and the nulls in amount and recency."""
+    return _health({f"null_{name}": name for name in ("amount", SENDER.recency_column, RECEIVER.recency_column)})
+
+
+def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per numeric column with its nulls, range and mean, from a single pass."""
+    rows = [
+        f"""struct({literal(name)} AS column_name, count(*) AS n, count(*) - count({column}) AS n_null,
+            double(min({column})) AS min_value, double(max({column})) AS max_value,
+            try_divide(sum(double({column})), count({column})) AS mean_value)"""
+        for name, column in zip(columns, map(quoted, columns), strict=True)
+    ]
+    return table.selectExpr(f"array({', '.join(rows)}) AS profiles").selectExpr("inline(profiles)")
+
+
+def top_event_types(events: DataFrame, types: int = 10) -> DataFrame:
+    """The most frequent types, compared exactly so that misspellings show."""
+    order = [F.desc("n"), F.asc_nulls_last("event_type")]
+    top = events.groupBy("event_type").agg(F.expr("count(*) AS n")).orderBy(*order).limit(types)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "event_type", "n")
+
+
+def repeated_event_ids(events: DataFrame) -> DataFrame:
+    """The ids that several rows share, and whether their labels contradict each other."""
+    counts = (
+        "count(*) AS copies",
+        "count_if(label = 1) AS frauds",
+        "count_if(label = 0) AS non_frauds",
+        "count_if(label IS NULL) AS unlabelled",
+    )
+    repeated = events.groupBy("event_id").agg(*map(F.expr, counts)).where("copies > 1")
+    return repeated.withColumn("label_conflict", F.expr("frauds > 0 AND non_frauds > 0"))
+
+
+def audit_leakage(events: DataFrame) -> DataFrame:
+    """Check the window that the sender features use against one that includes the current step.
+
+    ``bad_rows_timestamp`` counts rows whose history reaches their own step and should be 0.
+    ``bad_rows_window_boundary`` counts rows for which both windows are equal, as is only right for
+    rows without a step. All rows of a sender and step share their windows, so totals are audited.
+    """
+    strict = past(SENDER.key, LOOKBACK_HOURS)
+    windows = hourly_totals(events, SENDER.key).select(
+        "step",
+        F.col("n").alias("events"),
+        F.max("step").over(strict).alias("latest_seen"),
+        F.coalesce(F.sum("n").over(strict), F.lit(0)).alias("strict"),
+        F.sum("n").over(strict.rangeBetween(-LOOKBACK_HOURS, 0)).alias("inclusive"),
+    )
+    per_event = {
+        "n": "1",
+        "bad_rows_timestamp": "if(latest_seen >= step, 1, 0)",
+        "bad_rows_window_boundary": "if(strict = inclusive, 1, 0)",
+        "strict_total": "strict",
+        "inclusive_total": "inclusive",
+    }
+    # The two totals grow with the square of a sender's rows. Past 64 bits they are null, not an error.
+    return windows.selectExpr(
+        *[
+            f"try_cast(coalesce(sum(CAST(events AS decimal(18)) * {value}), 0) AS bigint) AS {name}"
+            for name, value in per_event.items()
+        ]
+    )
+
+
+def feature_drift(labelled: DataFrame) -> DataFrame:
+    """Missing share, mean, deviation and median of every feature in every ``split``.
+
+    ``shift`` is the distance from the training mean, in training deviations.
+    """
+    features = feature_columns(labelled.drop("split"))
+    width = len(features)
+    split_number = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(SPLITS))
+    values = labelled.selectExpr(
+        f"CASE split {split_number} END AS split", f"posexplode(array({', '.join(map(numeric, features))}))"
+    ).selectExpr(f"split * {width} + pos AS series", "col AS value")
+    found = Histogram(values).quantiles([0.5])
+    medians = [found.get(series, [None])[0] for series in range(len(SPLITS) * width)]
+    moments = (
+        "avg(int(value IS NULL)) AS missing_frac",
+        "if(min(value) = max(value), min(value), avg(value)) AS mean_value",
+        "if(min(value) = max(value), 0D, stddev_pop(value)) AS std_value",
+    )
+    in_train = F.expr("max(if(split = 'train', struct(mean_value, std_value), NULL))")
+    return (
+        values.groupBy("series")
+        .agg(*map(F.expr, moments))
+        .selectExpr(
+            f"{pick(SPLITS, f'int(series div {width})')} AS split",
+            f"{pick(features, f'series % {width}')} AS feature",
+            "* EXCEPT (series)",
+            f"double({pick(medians, 'series')}) AS median_value",
+        )
+        .withColumn("train", in_train.over(Window.partitionBy("feature")))
+        .selectExpr(
+            "* EXCEPT (train)", "(mean_value - train.mean_value) / if(train.std_value = 0, 1, train.std_value) AS shift"
+        )
+    )
+
+
+def check_prediction_tables(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Sizes, time ranges and agreement of prediction tables, given by model and then by split.
+
+    ``unmatched_ids`` counts the ids that another model's table of the same split lacks, and
+    ``splits_overlap`` says whether a model's validation period reaches into its test period.
+    """
+    parts = []
+    for model, splits in tables.items():
+        for split in HELD_OUT_SPLITS:
+            require_columns(splits[split], [*ROW_COLUMNS, *SCORE_COLUMNS[model]], f"the {model} {split} table")
+            parts.append(splits[split].selectExpr(f"'{model}' AS model", f"'{split}' AS split", *ROW_COLUMNS))
+    totals = "struct(count(*) {0} AS n, sum(y_true) {0} AS frauds, min(event_time) {0} AS t0, max(event_time) {0} AS t1)"
+    per_id = (
+        reduce(DataFrame.union, parts)
+        .groupBy("split", "event_id")
+        .agg(*[F.expr(totals.format(f"FILTER (WHERE model = '{model}')")).alias(model) for model in tables])
+    )
+    somewhere_missing = " OR ".join(f"{model}.n = 0" for model in tables)
+
+    def findings(model: str, split: str) -> str:
+        own, valid, test = (f"FILTER (WHERE split = '{name}')" for name in (split, *HELD_OUT_SPLITS))
+        return f"""struct(
+            '{model}' AS model, '{split}' AS split,
+            coalesce(sum({model}.n) {own}, 0) AS n,
+            coalesce(sum({model}.frauds) {own}, 0) AS frauds,
+            count_if({model}.n > 0) {own} AS distinct_ids,
+            min({model}.t0) {own} AS tmin,
+            max({model}.t1) {own} AS tmax,
+            count_if({model}.n > 0 AND ({somewhere_missing})) {own} AS unmatched_ids,
+            coalesce(max({model}.t1) {valid} >= min({model}.t0) {test}, false) AS splits_overlap)"""
+
+    rows = ", ".join(findings(model, split) for model in tables for split in HELD_OUT_SPLITS)
+    return per_id.selectExpr(f"array({rows}) AS findings").selectExpr("inline(findings)")
