@@ -14,9 +14,14 @@ def literal(value: float | int | str | None) -> str:
     return f"{value}L"
 
 
+def literal_array(values: Iterable) -> str:
+    """An array of constants in SQL."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def pick(values: Iterable, index: str) -> str:
     """The constant among ``values`` that the column ``index`` selects, counting from 0."""
-    return f"array({', '.join(map(literal, values))})[{index}]"
+    return f"{literal_array(values)}[{index}]"
 
 
 def quoted(name: str) -> str:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import literal, pick
+from ledgersieve.functions.sql import literal, literal_array, pick
 from ledgersieve.operators.decisions import CONFUSION_SCHEMA, Costs, with_decision_metrics
 from ledgersieve.operators.histogram import Bin
 from ledgersieve.operators.ranking import rank_rows
@@ -165,9 +165,9 @@ def cheapest_queue_lengths(scores: Scores, costs: Costs = Costs()) -> dict[Hasha
 
     # A queue that is longer than one row can only be the cheapest if it ends on a fraud.
     contenders = scores.rows.where(" OR ".join(ranges))
-    ranked = rank_rows(contenders, scores.review_order(), ["series"], largest_group=max(sizes))
+    ranked = rank_rows(contenders, scores.review_order(), ["series"], at_most=sum(sizes))
     frauds = ranked.where("y_true = 1").select("series", "rank")
-    ends = rank_rows(frauds, [F.asc("rank")], ["series"], "caught", largest_group=max(sizes)).selectExpr(
+    ends = rank_rows(frauds, [F.asc("rank")], ["series"], "caught", at_most=sum(sizes)).selectExpr(
         "series",
         f"rank + {pick((rows for rows, _ in starts), 'series')} AS k",
         f"caught + {pick((caught for _, caught in starts), 'series')} AS tp",
@@ -188,7 +188,7 @@ def depth_gains(predictions: DataFrame, score_col: str) -> DataFrame:
     sizes = [budget_size(Fraction(depth, 100), rows) for depth in range(1, 101)]
     columns = (*DEFAULT_TIES, "y_true", "amount")
     ranked = rank_rows(predictions.select(score_col, *columns), [F.desc(score_col), *map(F.asc_nulls_last, columns)])
-    first_depth = f"1 + size(filter(array({', '.join(map(literal, sizes))}), k -> k < rank))"
+    first_depth = f"1 + size(filter({literal_array(sizes)}, k -> k < rank))"
     caught = ranked.where("y_true = 1").selectExpr(f"{first_depth} AS depth_pct", "1L AS frauds", "double(amount)")
     every_depth = predictions.sparkSession.range(1, 101, numPartitions=1).selectExpr("int(id)", "0L", "0D")
     so_far = Window.orderBy("depth_pct")
@@ -232,7 +232,7 @@ def _frauds_in_shares(scores: Scores, shares: set[_TieShare]) -> dict[_TieShare,
             scores.rows.where(" OR ".join(dict.fromkeys(tied))),
             scores.review_order()[1:],
             by=["series", "score"],
-            largest_group=max(share.ties.rows for share in contested),
+            at_most=sum(ties.rows for _, ties in {share[:2] for share in contested}),
         )
         counts = [f"count_if({rows} AND rank <= {s.taken})" for rows, s in zip(tied, contested, strict=True)]
         frauds.update(zip(contested, ranked.where("y_true = 1").selectExpr(*counts).collect()[0], strict=True))

@@ -8,10 +8,9 @@ from collections.abc import Collection, Hashable, Sequence
 from dataclasses import astuple
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import literal
 from ledgersieve.operators.decisions import Costs, with_decision_metrics
 from ledgersieve.operators.ranking import find_fences, running_totals
 from ledgersieve.operators.scores import Scores
@@ -137,10 +136,9 @@ def cheapest_thresholds(scores: Scores, cases: Sequence[tuple[Hashable, Costs]])
 
 def reliability_curve(probabilities: Scores, bins: int = RELIABILITY_BINS) -> DataFrame:
     """Mean prediction against observed fraud rate, in quantile bins of each series' own scores."""
-    return (
-        probabilities.rows.groupBy("series", _quantile_bin(probabilities, probabilities.names, bins))
-        .agg(F.expr("count(*) AS n"), F.expr("avg(score) AS mean_pred"), F.expr("avg(y_true) AS frac_pos"))
-    )
+    binned = _with_quantile_bin(probabilities, probabilities.names, bins)
+    aggregates = "count(*) AS n", "avg(score) AS mean_pred", "avg(y_true) AS frac_pos"
+    return binned.groupBy("series", "bin").agg(*map(F.expr, aggregates))
 
 
 def score_bands(scores: Scores, baseline: str, bins: int = RELIABILITY_BINS) -> DataFrame:
@@ -151,24 +149,19 @@ def score_bands(scores: Scores, baseline: str, bins: int = RELIABILITY_BINS) ->
         *[f"count(*) {rows} / {scores.size(name)} AS share_{name}" for name, rows in own.items()],
         *[f"avg(y_true) {rows} AS fraud_rate_{name}" for name, rows in own.items()],
     ]
-    band = _quantile_bin(scores, [baseline] * len(scores.names), bins)
-    return scores.rows.groupBy(band).agg(*map(F.expr, aggregates))
+    binned = _with_quantile_bin(scores, [baseline] * len(scores.names), bins)
+    return binned.groupBy("bin").agg(*map(F.expr, aggregates))
+
 
+def _with_quantile_bin(scores: Scores, edges_from: Sequence[Hashable], bins: int) -> DataFrame:
+    """Add ``bin``, the number of quantile edges strictly below the score, so equal scores share it.
 
-def _quantile_bin(scores: Scores, edges_from: Sequence[Hashable], bins: int) -> Column:
-    """The number of quantile edges strictly below the score, so that equal scores share a bin."""
+    ``edges_from`` names, for each series in turn, the series whose quantiles are its edges.
+    """
     fractions = [Fraction(edge, bins) for edge in range(1, bins)]
-    edges = scores.histogram.neighbours({scores.series(name): fractions for name in edges_from})
-
-    def search(ascending: list[float], passed: int) -> str:
-        if not ascending:
-            return str(passed)
-        middle = len(ascending) // 2
-        above, below = search(ascending[middle + 1 :], passed + middle + 1), search(ascending[:middle], passed)
-        return f"if(score > {literal(ascending[middle])}, {above}, {below})"
-
-    cases = [
-        f"WHEN {series} THEN {search([edge.interpolate() for edge in edges[scores.series(name)]], 0)}"
-        for series, name in enumerate(edges_from)
-    ]
-    return F.expr(f"CASE series {' '.join(cases)} END AS bin")
+    found = scores.histogram.neighbours({scores.series(name): fractions for name in edges_from})
+    edges = [(series, *[edge.interpolate() for edge in found[scores.series(name)]]) for series, name in enumerate(edges_from)]
+    names = [f"edge_{number}" for number in range(1, bins)]
+    table = local_table(scores.spark, edges, ", ".join(["series int", *[f"{name} double" for name in names]]))
+    passed = " + ".join(["0", *[f"int(score > {name})" for name in names]])
+    return scores.rows.join(F.broadcast(table), "series").withColumn("bin", F.expr(passed))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import event_date
-from ledgersieve.functions.sql import literal, numeric
+from ledgersieve.functions.sql import literal, literal_array, numeric
 from ledgersieve.operators.budgets import budget_size
 from ledgersieve.operators.features import feature_columns
 from ledgersieve.operators.histogram import Bin
@@ -32,7 +32,7 @@ def estimate_feature_quantiles(table: DataFrame, quantiles: Sequence[float], ran
 
 
 def _sketch_quantiles(table: DataFrame, values: dict[str, str], quantiles: Sequence[float], error: float) -> DataFrame:
-    shares = f"array({', '.join(literal(float(q)) for q in quantiles)})"
+    shares = literal_array(map(float, quantiles))
     sketches = [
         f"""struct({literal(name)} AS feature, count({value}) AS n,
             percentile_approx({value}, {shares}, {math.ceil(2 / error)}) AS estimates)"""

@@ -13,27 +13,33 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import literal, pick
+from ledgersieve.sources.storage import local_table
 
 # 16 bins per doubling of the magnitude. That suits any scale and makes under 70,000 bins of all
 # doubles together; zero, NaN and each infinity get a bin of their own.
-MAGNITUDE_BIN = "signum({value}) * rint((log2(abs({value})) + 1100) * 16)"
+MAGNITUDE_BIN = """
+CASE WHEN {value} = 0 THEN 0 WHEN isnan({value}) THEN 1
+     ELSE int(signum({value}) * least(log2(abs({value})) + 1100, 2200) * 16) END"""
 
 _MAX_BINS_PER_PASS = 2**18
 _MAX_PARTS = 4096
-_MAX_CUTS_PER_PASS = 256
+_MAX_CUTS_PER_PASS = 1024
 
 
 class Bin(NamedTuple):
-    """The values from ``low`` to ``high``, both of which occur, and the totals of all lower bins."""
+    """The values from ``low`` to ``high``, both of which occur, and the totals of all lower bins.
+
+    ``root`` numbers the bin of the first pass that this one was cut from.
+    """
 
     low: float
     high: float
     rows: int
     marked: int
+    root: int
     rows_below: int = 0
     marked_below: int = 0
 
@@ -69,12 +75,16 @@ class Histogram:
     """
 
     def __init__(self, values: DataFrame, mark: str = "0", first_bins: str | None = None):
-        self._values = values.selectExpr("series", "value", f"{mark} AS mark").where("value IS NOT NULL")
-        self._bins: dict[int, list[Bin]] = defaultdict(list)
-        found = self._count(self._values, first_bins).take(_MAX_BINS_PER_PASS) if first_bins else None
+        present = values.selectExpr("series", "value", f"{mark} AS mark").where("value IS NOT NULL")
+        found = None
+        if first_bins:
+            self._values = present.withColumn("root", F.expr(first_bins))
+            found = _count(self._values).take(_MAX_BINS_PER_PASS)
         if found is None or len(found) == _MAX_BINS_PER_PASS:
-            found = _fetch(self._count(self._values, MAGNITUDE_BIN.format(value="value")))
-        self._replace({}, found)
+            self._values = present.withColumn("root", F.expr(MAGNITUDE_BIN.format(value="value")))
+            found = _fetch(_count(self._values))
+        self._bins: dict[int, list[Bin]] = defaultdict(list)
+        self._replace(set(), found)
 
     def bins(self, series: int) -> list[Bin]:
         """The current bins of a series, ascending."""
@@ -142,34 +152,34 @@ class Histogram:
 
     def _cut(self, chosen: Sequence[tuple[int, Bin]]) -> None:
         parts = min(_MAX_PARTS, _MAX_BINS_PER_PASS // len(chosen))
-        ranges, retired = defaultdict(list), defaultdict(set)
-        for number, (series, part) in enumerate(chosen):
-            ranges[series].append(f"WHEN value >= {literal(part.low)} AND value <= {literal(part.high)} THEN {number}")
-            retired[series].add(part)
-        cases = " ".join(f"WHEN {series} THEN CASE {' '.join(tests)} END" for series, tests in ranges.items())
-        low = pick((part.low for _, part in chosen), "cut")
-        width = pick((part.high - part.low for _, part in chosen), "cut")
-        inside = self._values.withColumn("cut", F.expr(f"CASE series {cases} END")).where("cut IS NOT NULL")
-        finer = f"cut * {parts} + int((value - {low}) / {width} * {parts - 1})"
-        self._replace(retired, _fetch(self._count(inside, finer)))
-
-    @staticmethod
-    def _count(values: DataFrame, bin_sql: str) -> DataFrame:
-        totals = map(F.expr, ("min(value)", "max(value)", "count(*)", "coalesce(sum(mark), 0)"))
-        return values.groupBy("series", F.expr(f"{bin_sql} AS bin")).agg(*totals).drop("bin")
-
-    def _replace(self, retired: Mapping[int, set[Bin]], found: Iterable[Sequence]) -> None:
+        types = dict(self._values.dtypes)
+        ranges = local_table(
+            self._values.sparkSession,
+            [(series, part.root, part.low, part.high) for series, part in chosen],
+            f"series int, root {types['root']}, low {types['value']}, high {types['value']}",
+        )
+        inside = self._values.join(F.broadcast(ranges), ["series", "root"]).where("value >= low AND value <= high")
+        finer = F.expr(f"int((value - low) / (high - low) * {parts - 1})")
+        self._replace(set(chosen), _fetch(_count(inside, F.col("low"), finer)))
+
+    def _replace(self, retired: set[tuple[int, Bin]], found: Iterable[Sequence]) -> None:
         fresh = defaultdict(list)
         for series, *totals in found:
             fresh[series].append(Bin(*totals))
         for series, parts in fresh.items():
-            parts += [part for part in self._bins[series] if part not in retired.get(series, ())]
+            parts += [part for part in self._bins[series] if (series, part) not in retired]
             bins, rows, marked = [], 0, 0
             for part in sorted(parts):
-                bins.append(Bin(*part[:4], rows, marked))
+                bins.append(Bin(*part[:-2], rows, marked))
                 rows, marked = rows + part.rows, marked + part.marked
             self._bins[series] = bins
 
 
+def _count(values: DataFrame, *finer: Column) -> DataFrame:
+    """One row per bin: its series, then the leading fields of :class:`Bin`."""
+    totals = F.expr("struct(min(value), max(value), count(*), coalesce(sum(mark), 0)) AS totals")
+    return values.groupBy("series", "root", *finer).agg(totals).select("series", "totals.*", "root")
+
+
 def _fetch(bins: DataFrame) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in bins.toArrow().columns), strict=True)

@@ -87,13 +87,12 @@ def velocity(history: History, group: Sequence[str], rows: str = "1") -> dict[st
 
 
 def hourly_totals(events: DataFrame, key: Sequence[str], *extra: Column, rows: str = "1") -> DataFrame:
-    """The number ``n`` and summed ``amount`` of events per key and step.
+    """The number ``n`` of events per key and step, and their summed ``amount`` if they have one.
 
     A key has at most one such row per hour of history, so it always fits a window.
     """
-    return events.groupBy(*key, F.expr("bigint(step) AS step")).agg(
-        F.expr(f"sum({rows}) AS n"), F.expr("sum(amount) AS amount"), *extra
-    )
+    totals = [f"sum({rows}) AS n", *(["sum(amount) AS amount"] if "amount" in events.columns else [])]
+    return events.groupBy(*key, F.expr("bigint(step) AS step")).agg(*map(F.expr, totals), *extra)
 
 
 def with_history(
@@ -114,7 +113,7 @@ def with_history(
         order.append(F.asc("_piece"))
 
     for history in histories:
-        group = [*history.key, _shard_column(history)] if busy else history.key
+        group = [_shard_column(history), *history.key] if busy else history.key
         features = _window_features(history, group, order)
         if history.prefix in busy:
             features = _prefer_looked_up(history, features)

@@ -98,7 +98,7 @@ def _split_at_floor(
     else:
         rows, contenders = _with_floor(predictions, score_col, k_frac)
     contends = F.expr(f"{quoted(score_col)} >= _floor")
-    return rank_rows(rows.where(contends), order, by, largest_group=contenders), rows.where(~contends)
+    return rank_rows(rows.where(contends), order, by, at_most=contenders), rows.where(~contends)
 
 
 def _with_floor(predictions: DataFrame, score_col: str, k_frac: float) -> tuple[DataFrame, int]:
@@ -131,7 +131,7 @@ def _with_group_floors(
         .groupBy(*by, "_k", "_broken")
         .agg(F.max("_floor").alias("_floor"), F.min("_contenders").alias("_contenders"))
     )
-    contenders, broken = floors.selectExpr("coalesce(max(_contenders), 0)", "bool_or(_broken)").collect()[0]
+    contenders, broken = floors.selectExpr("coalesce(sum(_contenders), 0)", "bool_or(_broken)").collect()[0]
     if broken:
         raise ValueError(f"the predictions {score_col!r} need finite scores")
     return join_lookup(predictions, floors.drop("_contenders", "_broken"), by), contenders

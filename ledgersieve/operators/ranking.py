@@ -11,10 +11,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.sql import literal_array
 from ledgersieve.operators.skew import join_lookup, join_null_safe
-from ledgersieve.session import shuffle_width
 from ledgersieve.sources.storage import pin
-from ledgersieve.tuning import task_rows
+from ledgersieve.tuning import shuffle_width, task_count, task_rows
 
 _SAMPLE_ROWS_PER_BLOCK = 100
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
@@ -25,21 +25,23 @@ def rank_rows(
     order: Sequence[Column],
     by: Sequence[str] = (),
     name: str = "rank",
-    largest_group: int | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group of ``by`` from 1 in ``order``; equal rows take consecutive numbers.
 
-    A caller that knows a bound on the group size passes it as ``largest_group``. Small groups then
-    take a plain window and no job runs until the result is used.
+    A caller that knows a bound on the number of rows passes it as ``at_most``. A few rows then take
+    a plain window, and no job runs until the result is used.
     """
-    if largest_group is not None and largest_group <= task_rows(frame.sparkSession):
+    spark = frame.sparkSession
+    if at_most is not None and at_most <= task_rows(spark):
         return frame.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
 
     # Ending the range key with the source partition lets even identical rows span several blocks.
+    # Those compress so well that Spark would merge their blocks again, were the count left to it.
     # Range bounds are sampled, so the blocks are pinned before they are counted.
     blocks = pin(
         frame.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_source")
+        .repartitionByRange(task_count(spark, at_most or frame.count()), *by, *order, "_source")
         .sortWithinPartitions(*by, *order)
         .drop("_source")
         .withColumns({"_block": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
@@ -57,13 +59,13 @@ def rank_rows(
 def find_fences(frame: DataFrame, column: str, rows: int) -> list[float]:
     """Values that cut a numeric column of about ``rows`` rows into blocks of similar size.
 
-    There are at most four blocks per shuffle partition, and a small table gets no fence at all. The
+    There are at most 16 blocks per shuffle partition, and a small table gets no fence at all. The
     fences come from a sample, which affects the balance of the blocks and nothing else.
     """
     blocks = _block_count(frame.sparkSession, rows)
     if blocks <= 1:
         return []
-    shares = f"transform(sequence(1, {blocks - 1}), i -> i / {blocks})"
+    shares = literal_array(block / blocks for block in range(1, blocks))
     sample = frame.select(column).sample(min(1.0, _SAMPLE_ROWS_PER_BLOCK * blocks / rows), seed=0)
     fences = sample.selectExpr(f"percentile_approx(double({column}), {shares}, {10 * blocks})").collect()[0][0]
     return sorted(set(fences or ()))
@@ -76,7 +78,7 @@ def even_fences(spark: SparkSession, rows: int) -> list[float]:
 
 
 def _block_count(spark: SparkSession, rows: int) -> int:
-    return min(4 * shuffle_width(spark), math.ceil(rows / task_rows(spark)))
+    return min(16 * shuffle_width(spark), math.ceil(rows / task_rows(spark)))
 
 
 def running_totals(

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from ledgersieve.session import shuffle_width
 from ledgersieve.sources.storage import pin
-from ledgersieve.tuning import broadcast_bytes, task_rows
+from ledgersieve.tuning import broadcast_bytes, shuffle_width, task_rows
 
 # A key at the busy threshold appears this often in the sample, so one of twice the size is missed
 # with a probability below 1e-25.

@@ -73,11 +73,11 @@ class Policy:
         """This policy with observed fraud rates in place of those that were left open."""
         return replace(self, pi_train=self.pi_train or valid_rate, pi_deploy=self.pi_deploy or test_rate)
 
-    def corrected(self, rows: DataFrame) -> DataFrame:
-        """Apply the prior correction, if any, to the ``score`` column."""
+    def corrected(self, rows: DataFrame, column: str = "score") -> DataFrame:
+        """Apply the prior correction, if any, to a column."""
         if not self.adjust_prior:
             return rows
-        return rows.withColumn("score", shift_prior(F.col("score"), self.pi_train, self.pi_deploy))
+        return rows.withColumn(column, shift_prior(F.col(column), self.pi_train, self.pi_deploy))
 
 
 def fraud_rates(valid: DataFrame, test: DataFrame) -> tuple[float, float]:

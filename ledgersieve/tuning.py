@@ -1,5 +1,7 @@
 """Size limits at which operators switch plans. They are session settings and never change a result."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.ledgersieve.taskRows"
@@ -11,6 +13,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "50000"))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The number of partitions for ``rows`` rows: the shuffle width, unless they would be nearly empty."""
+    return max(1, min(shuffle_width(spark), math.ceil(4 * rows / task_rows(spark))))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest lookup table, by measured size in memory, that is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
