@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.fingerprint import IDENTITY_COLUMNS
 from ledgersieve.functions.sql import numeric
 from ledgersieve.functions.transaction import TRANSACTION_FEATURES, transaction_features
 from ledgersieve.operators.history import LOOKBACK_HOURS, PAIR, RECEIVER, SENDER, by_side, with_history
@@ -15,16 +16,18 @@ FEATURE_COLUMNS = ("amount", *TRANSACTION_FEATURES, *SENDER.columns, *RECEIVER.c
 # Columns of a feature table that identify or label a row and never enter a model.
 NON_FEATURE_COLUMNS = ("event_id", "event_time", "label", "step", "event_type", "entity_orig", "entity_dest")
 
+# The id skips nulls, so different rows can share it. A hash of the content keeps their order stable.
+_TIE_BREAK = ("event_id", "label", "_content")
 
-def build_features(
-    events: DataFrame, keep: Sequence[str] = (), tie_break: Sequence[str] = ("event_id", "label")
-) -> DataFrame:
+
+def build_features(events: DataFrame, keep: Sequence[str] = (), tie_break: Sequence[str] = _TIE_BREAK) -> DataFrame:
     """The 28-column model table, followed by the event columns in ``keep``.
 
     ``tie_break`` orders an account's events within one step, for the recency features.
     """
+    content = ", ".join(f"isnull({name}), {name}" for name in IDENTITY_COLUMNS)
     return (
-        with_history(events, tie_break=tie_break)
+        with_history(events.withColumn("_content", F.expr(f"xxhash64({content})")), tie_break=tie_break)
         .withColumns(transaction_features())
         .selectExpr(*KEY_COLUMNS, *FEATURE_COLUMNS, *keep)
     )
