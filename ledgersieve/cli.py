@@ -2,38 +2,107 @@
 
 import argparse
 import datetime
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.models.calibration import CALIBRATORS
+from ledgersieve.models.trees import TreeOptions
+from ledgersieve.operators.audits import audit_leakage, audit_stored_counts
 from ledgersieve.operators.budgets import SWEEP_BUDGETS, evaluate_budgets
 from ledgersieve.operators.decisions import Costs
 from ledgersieve.operators.events import SAMPLE_SEED, preview
 from ledgersieve.operators.feed import to_messages
-from ledgersieve.operators.quality import audit_leakage, feature_health, top_event_types
-from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate, fraud_rates
+from ledgersieve.operators.profiles import feature_health, top_event_types
+from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features
 from ledgersieve.plans.ingest import ingest_csv, ingest_table
-from ledgersieve.plans.maintenance import merge_feed, store_events
-from ledgersieve.plans.release import FINAL_POLICY, package, release
-from ledgersieve.plans.scoring import score_table
+from ledgersieve.plans.maintenance import merge_feed, refresh_history, store_events, store_history
+from ledgersieve.plans.release import FINAL_POLICY, package, release, write_daily_queues
+from ledgersieve.plans.requests import evaluate_requests
+from ledgersieve.plans.scoring import score_deliveries, score_table
+from ledgersieve.plans.selection import C_GRID, search_regularization, walk_forward
 from ledgersieve.plans.training import TrainingOptions, train_models
 from ledgersieve.plans.triage import run_triage
+from ledgersieve.queries.catalog import all_queries
 from ledgersieve.session import build_session
 from ledgersieve.sources.daily_table import DailyTable
-from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, TREES, PredictionFolder
+from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, RAW_SCORE, TREES, PredictionFolder
 from ledgersieve.sources.storage import read_table
+from ledgersieve.streaming import feed, predictions
+from ledgersieve.streaming.live_triage import triage_live
+from ledgersieve.streaming.runtime import DELIVERY_SCHEMA, RAW_SCHEMA, prediction_schema, read_stream
+from ledgersieve.streaming.velocity import track_receiver_velocity
 
 Arguments = argparse.Namespace
+Argument = tuple[str, dict[str, Any]]
+Job = Callable[[SparkSession, Arguments], DataFrame]
 
+_COMMANDS: dict[str, tuple[Job, list[Argument]]] = {}
+_FEED_JOBS = {"events": feed.ingest_events, "profile": feed.profile_hours, "labels": feed.track_labels}
 
+
+def _option(flag: str, text: str, **settings: Any) -> Argument:
+    return flag, {"help": text, **settings}
+
+
+def _switch(flag: str, text: str) -> Argument:
+    return _option(flag, text, action="store_true")
+
+
+def _number(flag: str, text: str, default: float | None = None) -> Argument:
+    return _option(flag, text, type=int if isinstance(default, int) else float, default=default)
+
+
+def _command(usage: str, *options: Argument) -> Callable[[Job], Job]:
+    """Register a job. ``usage`` is its name, followed by the paths that it takes."""
+    name, *paths = usage.split()
+
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, [*options, *[(path.lower(), {"metavar": path}) for path in paths]]
+        return job
+
+    return register
+
+
+_PARQUET = _switch("--parquet", "SOURCE is Parquet, not CSV")
+_BUDGET = _number("--k-frac", "share of rows to review", FINAL_POLICY.k_frac)
+_EVERY = _option("--every", "keep running, with a batch this often, such as '1 minute'")
+_THRESHOLD = _option("--threshold", "the lowest score that deserves a review", type=float, required=True)
+_COSTS = (
+    _number("--cost-fp", "price of a false alarm", Costs.false_alarm),
+    _number("--cost-fn", "price of a missed fraud", Costs.missed_fraud),
+)
+_SCORE = (
+    _option("--model", "whose predictions to read", choices=MAIN_SCORE, default=LOGISTIC),
+    _option("--score", "score column, instead of p_cal for the logistic model and s_raw for trees"),
+    _switch("--adjust-prior", "correct probabilities for a new fraud rate"),
+    _number("--pi-train", "old fraud rate, instead of that of the validation rows"),
+    _number("--pi-deploy", "new fraud rate, instead of that of the test rows"),
+)
+_TREES = (
+    _number("--max-trees", "the most boosting rounds", TreeOptions.max_trees),
+    _switch("--balance-classes", "weight the frauds up when growing trees"),
+    _switch("--no-early-stopping", "grow all trees, on all training rows"),
+)
+
+
+@_command(
+    "ingest SOURCE OUT",
+    _PARQUET,
+    _number("--sample-frac", "share of rows to keep", 1.0),
+    _number("--seed", "seed of the sample", SAMPLE_SEED),
+)
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV exports or a Parquet table into OUT/raw and OUT/events."""
     load = ingest_table if args.parquet else ingest_csv
     return top_event_types(load(spark, args.source, args.out, args.sample_frac, args.seed))
 
 
+@_command("inspect TABLE")
 def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the columns and first rows of an events, feature or prediction table."""
     table = read_table(spark, args.table)
@@ -41,138 +110,249 @@ def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
     return preview(table)
 
 
+@_command("features EVENTS OUT")
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the model table from stored events."""
     return store_features(read_table(spark, args.events), args.out).agg(*feature_health())
 
 
+@_command(
+    "backfill EVENTS OUT",
+    _option("--first-day", "first date to write", type=datetime.date.fromisoformat),
+    _option("--last-day", "last date to write", type=datetime.date.fromisoformat),
+    _switch("--redo", "also rewrite finished days"),
+)
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the model table day by day, skipping finished days."""
-    backfill_features(read_table(spark, args.events), args.out, args.first_day, args.last_day, redo=args.redo)
+    events, all_days = read_table(spark, args.events), not (args.first_day or args.last_day)
+    backfill_features(events, args.out, args.first_day, args.last_day, undated=all_days, redo=args.redo)
     return daily_totals(DailyTable(spark, args.out).read()).orderBy("event_date")
 
 
-def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge delivered messages into a daily events table."""
-    table = store_events(read_table(spark, args.create_from), args.table) if args.create_from else None
-    merged = merge_feed(table or DailyTable(spark, args.table), to_messages(read_table(spark, args.deliveries)))
-    return merged.groupBy("change").count()
-
-
+@_command("audit EVENTS", _option("--features", "instead, reconcile this stored model table with the events"))
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check that no event has itself or a simultaneous one in its history."""
-    return audit_leakage(read_table(spark, args.events))
+    events = read_table(spark, args.events)
+    return audit_stored_counts(read_table(spark, args.features), events) if args.features else audit_leakage(events)
 
 
+@_command("merge DELIVERIES TABLE", _option("--create-from", "first replace TABLE by these events", metavar="EVENTS"))
+def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge delivered messages into a daily events table."""
+    if args.create_from:
+        store_events(read_table(spark, args.create_from), args.table)
+    return merge_feed(DailyTable(spark, args.table), _messages(spark, args)).groupBy("change").count()
+
+
+@_command("refresh EVENTS DELIVERIES TABLE", _switch("--create", "first replace TABLE by the history of EVENTS"))
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Repair a daily history table after late transactions, and show what was stale."""
+    events = read_table(spark, args.events)
+    if args.create:
+        store_history(events, args.table)
+    return refresh_history(DailyTable(spark, args.table), events, _messages(spark, args))
+
+
+@_command(
+    "train TABLE OUT",
+    _option("--models", "which to train", nargs="+", choices=MAIN_SCORE, default=list(MAIN_SCORE)),
+    _option("--quantiles", "where validation and test start", nargs=2, type=float, default=TrainingOptions.quantiles),
+    _number("--c", "inverse strength of the logistic penalty", TrainingOptions.c),
+    _number("--max-iterations", "the most passes of the logistic fit", TrainingOptions.max_iterations),
+    _option("--calibration", "of the logistic model", choices=CALIBRATORS, default=TrainingOptions.calibration),
+    *_TREES,
+    *_COSTS,
+)
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on a feature table and write models and predictions."""
-    options = TrainingOptions(tuple(args.quantiles), args.c, args.max_iterations, args.calibration, costs=_costs(args))
+    options = TrainingOptions(
+        tuple(args.quantiles), args.c, args.max_iterations, args.calibration, _tree_options(args), _costs(args)
+    )
     quality = train_models(read_table(spark, args.table), args.out, args.models, options)
     return quality.orderBy("model", "score_col", "split")
 
 
+@_command("search TABLE MODEL", _option("--cs", "inverse strengths to try", nargs="+", type=float, default=C_GRID))
+def _search(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose the logistic penalty on the validation period and save that model."""
+    return search_regularization(read_table(spark, args.table), args.model, args.cs)
+
+
+@_command("backtest TABLE OUT", _BUDGET, *_COSTS)
+def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Review four periods, each with a logistic model of the time before it."""
+    reviewed = walk_forward(read_table(spark, args.table), args.out, k_frac=args.k_frac, costs=_costs(args))
+    return reviewed.groupBy("fold", "flagged", "y_true").count().orderBy("fold", "flagged", "y_true")
+
+
+@_command("score TABLE MODEL OUT")
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a feature table with a saved model."""
     return preview(score_table(read_table(spark, args.table), args.model, args.out))
 
 
+@_command("score-feed EVENTS DELIVERIES MODEL OUT", _BUDGET)
+def _score_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score the delivered transactions that EVENTS lacks, and queue the riskiest."""
+    scores = score_deliveries(read_table(spark, args.events), _messages(spark, args), args.model, args.out, args.k_frac)
+    return scores.where("flagged = 1").orderBy("rank")
+
+
+@_command(
+    "evaluate PREDICTIONS OUT",
+    _option("--policy", "how scores become reviews", choices=POLICIES, default=Policy.name),
+    _number("--k-frac", "share of rows to review", Policy.k_frac),
+    *_SCORE,
+    *_COSTS,
+)
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate one policy and write its curves."""
     tables = PredictionFolder(spark, args.predictions).read_splits(args.model)
-    return evaluate(tables["valid"], tables["test"], _policy(args, name=args.policy, k_frac=args.k_frac), args.out)
+    return evaluate(**tables, policy=replace(_scoring_policy(args), name=args.policy, k_frac=args.k_frac), out=args.out)
+
 
+@_command("evaluate-many SETTINGS PREDICTIONS OUT")
+def _evaluate_many(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Evaluate every valid request in a table of settings."""
+    folder = PredictionFolder(spark, args.predictions)
+    return evaluate_requests(read_table(spark, args.settings), folder, args.out).orderBy("setting_id")
 
+
+@_command(
+    "sweep PREDICTIONS",
+    _option("--k-fracs", "shares of rows to review", nargs="+", type=float, default=SWEEP_BUDGETS),
+    *_SCORE,
+    *_COSTS,
+)
 def _sweep(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show strict review at several budgets."""
-    tables, policy = PredictionFolder(spark, args.predictions).read_splits(args.model), _policy(args)
-    test = tables["test"]
-    if policy.adjust_prior:
-        test = policy.with_rates(*fraud_rates(**tables)).corrected(test, policy.score_col)
+    tables = PredictionFolder(spark, args.predictions).read_splits(args.model)
+    policy = _scoring_policy(args).with_observed_rates(**tables)
+    test = policy.corrected(tables["test"], policy.score_col)
     return evaluate_budgets(test, policy.score_col, args.k_fracs, costs=policy.costs)
 
 
+@_command("package PREDICTIONS OUT", _BUDGET, *_COSTS)
 def _package(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the review queue and the final report."""
     test = PredictionFolder(spark, args.predictions).read(TREES, "test")
     return package(test, args.out, _final_policy(args)).orderBy("rank")
 
 
+@_command("daily-queues TABLE OUT", _BUDGET)
+def _daily_queues(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the review queue of each day that a table of tree predictions has."""
+    queues = write_daily_queues(read_table(spark, args.table), args.out, replace(FINAL_POLICY, k_frac=args.k_frac))
+    return queues.groupBy("event_date").count().orderBy("event_date")
+
+
+@_command("release PREDICTIONS OUT")
 def _release(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate both models, then write the review queue and the final report."""
     return release(PredictionFolder(spark, args.predictions), args.out)
 
 
+@_command("triage SOURCE OUT", _PARQUET, _BUDGET, *_TREES, *_COSTS)
 def _triage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run every stage from raw transactions to the review queue; resumes after a stop."""
-    return run_triage(spark, args.source, args.out, policy=_final_policy(args), csv=not args.parquet).orderBy("rank")
+    options = TrainingOptions(trees=_tree_options(args))
+    return run_triage(spark, args.source, args.out, options, _final_policy(args), csv=not args.parquet).orderBy("rank")
+
+
+@_command("stream-feed DELIVERIES OUT", _option("keep", "the table to keep", choices=_FEED_JOBS), _EVERY)
+def _stream_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep the events, the hourly profile or the latest labels of arriving messages."""
+    return _FEED_JOBS[args.keep](read_stream(spark, args.deliveries, DELIVERY_SCHEMA), args.out, args.every).finish()
+
+
+@_command("stream-velocity SOURCE OUT", _EVERY)
+def _stream_velocity(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep each receiver's rolling counts and amount from arriving raw transactions."""
+    return track_receiver_velocity(read_stream(spark, args.source, RAW_SCHEMA), args.out, args.every).finish()
+
+
+@_command("stream-score SOURCE MODEL OUT", _EVERY)
+def _stream_score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score arriving feature rows, whose columns are those of the files already in SOURCE."""
+    rows = read_stream(spark, args.source, read_table(spark, args.source).schema)
+    return predictions.score_stream(rows, args.model, args.out, args.every).finish()
+
+
+@_command("stream-alerts SOURCE OUT", _THRESHOLD, _EVERY)
+def _stream_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Raise one alert per arriving tree prediction that reaches a threshold."""
+    rows = read_stream(spark, args.source, prediction_schema(RAW_SCORE))
+    return predictions.raise_alerts(rows, RAW_SCORE, args.threshold, args.out, args.every).finish()
+
+
+@_command("stream-queue SOURCE OUT", _number("--capacity", "reviews per hour", predictions.HOURLY_CAPACITY), _EVERY)
+def _stream_queue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep the riskiest arriving tree predictions of each hour."""
+    rows = read_stream(spark, args.source, prediction_schema(RAW_SCORE))
+    return predictions.keep_hourly_queues(rows, RAW_SCORE, args.out, args.capacity, args.every).finish()
+
+
+@_command("stream-cost SOURCE OUT", *_COSTS, _EVERY)
+def _stream_cost(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep cost and calibration of arriving logistic predictions over sliding days."""
+    score_col = MAIN_SCORE[LOGISTIC]
+    rows = read_stream(spark, args.source, prediction_schema(score_col))
+    return predictions.monitor_policy_cost(rows, score_col, args.out, _costs(args), every=args.every).finish()
+
+
+@_command("stream-triage EVENTS DELIVERIES MODEL OUT", _THRESHOLD, _BUDGET, _EVERY)
+def _stream_triage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Decide on each arriving message under a running budget; EVENTS is the history before the feed."""
+    deliveries, history = read_stream(spark, args.deliveries, DELIVERY_SCHEMA), read_table(spark, args.events)
+    job = triage_live(deliveries, history, args.model, args.threshold, args.out, args.k_frac, args.every)
+    return job.finish().groupBy("decision").count()
+
+
+@_command("query DATA_DIR", _option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"))
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query over a folder of standard tables."""
+    return all_queries()[args.name](spark, args.data_dir)
+
+
+def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return to_messages(read_table(spark, args.deliveries))
 
 
 def _costs(args: Arguments) -> Costs:
     return Costs(args.cost_fp, args.cost_fn)
 
 
-def _policy(args: Arguments, **budget) -> Policy:
+def _tree_options(args: Arguments) -> TreeOptions:
+    options = TreeOptions(max_trees=args.max_trees, balance_classes=args.balance_classes)
+    return replace(options, stopping_tolerance=None) if args.no_early_stopping else options
+
+
+def _scoring_policy(args: Arguments) -> Policy:
     prior = {"adjust_prior": args.adjust_prior, "pi_train": args.pi_train, "pi_deploy": args.pi_deploy}
-    return Policy(score_col=args.score or MAIN_SCORE[args.model], costs=_costs(args), **prior, **budget)
+    return Policy(score_col=args.score or MAIN_SCORE[args.model], costs=_costs(args), **prior)
 
 
 def _final_policy(args: Arguments) -> Policy:
-    return Policy(FINAL_POLICY.name, FINAL_POLICY.score_col, args.k_frac, _costs(args))
+    return replace(FINAL_POLICY, k_frac=args.k_frac, costs=_costs(args))
 
 
 def build_parser() -> argparse.ArgumentParser:
     """All commands, with the library's defaults."""
-    costs, scores, source, budget = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    costs.add_argument("--cost-fp", type=float, default=Costs.false_alarm, help="price of a false alarm")
-    costs.add_argument("--cost-fn", type=float, default=Costs.missed_fraud, help="price of a missed fraud")
-    scores.add_argument("--model", choices=MAIN_SCORE, default=LOGISTIC)
-    scores.add_argument("--score", help="score column; p_cal for the logistic model and s_raw for trees")
-    scores.add_argument("--adjust-prior", action="store_true", help="correct probabilities for a new fraud rate")
-    scores.add_argument("--pi-train", type=float, help="old fraud rate; that of the validation rows")
-    scores.add_argument("--pi-deploy", type=float, help="new fraud rate; that of the test rows")
-    source.add_argument("--parquet", action="store_true", help="SOURCE is Parquet, not CSV")
-    budget.add_argument("--k-frac", type=float, default=FINAL_POLICY.k_frac, help="share of rows to review")
-
     parser = argparse.ArgumentParser(prog="ledgersieve", description="Fraud triage on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-
-    def command(run: Callable, paths: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        job = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=shared)
-        for path in paths.split():
-            job.add_argument(path, metavar=path.upper())
-        job.set_defaults(run=run)
-        return job
-
-    job = command(_ingest, "source out", source)
-    job.add_argument("--sample-frac", type=float, default=1.0)
-    job.add_argument("--seed", type=float, default=SAMPLE_SEED)
-    command(_inspect, "table")
-    command(_features, "events out")
-    job = command(_backfill, "events out")
-    job.add_argument("--first-day", type=datetime.date.fromisoformat, default=datetime.date.min)
-    job.add_argument("--last-day", type=datetime.date.fromisoformat, default=datetime.date.max)
-    job.add_argument("--redo", action="store_true", help="also rewrite finished days")
-    job = command(_merge, "deliveries table")
-    job.add_argument("--create-from", metavar="EVENTS", help="first replace TABLE by these events")
-    command(_audit, "events")
-    job = command(_train, "table out", costs)
-    job.add_argument("--models", nargs="+", choices=MAIN_SCORE, default=list(MAIN_SCORE))
-    job.add_argument("--quantiles", nargs=2, type=float, default=TrainingOptions.quantiles)
-    job.add_argument("--c", type=float, default=TrainingOptions.c, help="inverse strength of the logistic penalty")
-    job.add_argument("--max-iterations", type=int, default=TrainingOptions.max_iterations)
-    job.add_argument("--calibration", choices=CALIBRATORS, default=TrainingOptions.calibration)
-    command(_score, "table model out")
-    job = command(_evaluate, "predictions out", costs, scores)
-    job.add_argument("--policy", choices=POLICIES, default=Policy.name)
-    job.add_argument("--k-frac", type=float, default=Policy.k_frac, help="share of rows to review")
-    job = command(_sweep, "predictions", costs, scores)
-    job.add_argument("--k-fracs", nargs="+", type=float, default=SWEEP_BUDGETS)
-    command(_package, "predictions out", costs, budget)
-    command(_release, "predictions out")
-    command(_triage, "source out", source, costs, budget)
+    for name, (job, arguments) in _COMMANDS.items():
+        command = commands.add_parser(
+            name, help=job.__doc__, description=job.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
+        for flag, settings in arguments:
+            command.add_argument(flag, **settings)
+        command.set_defaults(job=job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
-    args.run(build_session(), args).show(truncate=False)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    args.job(build_session(), args).show(truncate=False)

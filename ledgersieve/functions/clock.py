@@ -1,6 +1,8 @@
-"""Conversions between steps, zoneless timestamps and microseconds.
+"""Conversions between steps, days, zoneless timestamps and microseconds.
 
-All of them use interval arithmetic, so the session's time zone never changes a result.
+All of them use interval arithmetic, so the session's time zone never changes a result. A step is any
+32-bit number of hours, which reaches far past the year 9999 at which Python's dates end. Days are
+therefore handled as numbers, counted like steps from 2020-01-01.
 """
 
 import datetime
@@ -15,6 +17,7 @@ _DAY_ZERO = datetime.date(2020, 1, 1)
 _STEP_ZERO = f"TIMESTAMP_NTZ '{_DAY_ZERO}'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
+_DAYS_IN_400_YEARS = 146_097
 
 
 def step_time(step: Column) -> Column:
@@ -22,9 +25,9 @@ def step_time(step: Column) -> Column:
     return F.expr(_STEP_ZERO) + F.expr("INTERVAL '1' HOUR") * step
 
 
-def first_step(day: datetime.date) -> int:
-    """The step with which ``day`` begins."""
-    return (day - _DAY_ZERO).days * STEPS_PER_DAY
+def idle_seconds(step: Column, previous_step: Column) -> Column:
+    """Seconds from ``previous_step`` to ``step``; -1 if either is unknown."""
+    return F.coalesce((step.cast("long") - previous_step) * SECONDS_PER_STEP, F.lit(-1.0))
 
 
 def to_micros(time: Column) -> Column:
@@ -37,11 +40,29 @@ def time_literal(micros: int | None) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.lit(micros).cast("long")
 
 
+def time_text(time: Column) -> Column:
+    """A timestamp in ISO 8601."""
+    return F.translate(time.cast("string"), " ", "T")
+
+
 def event_date() -> Column:
     """The calendar date of the ``event_time`` column."""
     return F.col("event_time").cast("date")
 
 
-def idle_seconds(step: Column, previous_step: Column) -> Column:
-    """Seconds from ``previous_step`` to ``step``; -1 if either is unknown."""
-    return F.coalesce((step.cast("long") - previous_step) * SECONDS_PER_STEP, F.lit(-1.0))
+def to_day(date: Column) -> Column:
+    """The day number of a date column."""
+    return F.datediff(date, F.expr(f"DATE '{_DAY_ZERO}'"))
+
+
+def day_number(date: datetime.date) -> int:
+    """The day number of a date."""
+    return (date - _DAY_ZERO).days
+
+
+def day_text(day: int) -> str:
+    """A day number as the ISO 8601 date that Spark prints for it. The calendar repeats every 400 years."""
+    cycles, rest = divmod(day, _DAYS_IN_400_YEARS)
+    date = _DAY_ZERO + datetime.timedelta(days=rest)
+    year = date.year + 400 * cycles
+    return f"{year:04d}-{date:%m-%d}" if 0 <= year <= 9999 else f"{year:+05d}-{date:%m-%d}"

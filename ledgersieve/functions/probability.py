@@ -1,4 +1,4 @@
-"""Conversions between log-odds, probabilities and fraud rates."""
+"""Repeatable chance, and conversions between log-odds, probabilities and fraud rates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def sigmoid(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
+def uniform_hash(seed: float, value: Column) -> Column:
+    """A number in [0, 1) that looks random but depends only on the seed and the value."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(float(seed)), value), 11) / 2.0**53
+
+
 def shift_prior(probability: Column, pi_train: float, pi_deploy: float) -> Column:
     """Correct a probability that was learned at fraud rate ``pi_train`` for the rate ``pi_deploy``."""
     require_rate(pi_train, "pi_train")
@@ -26,5 +31,5 @@ def shift_prior(probability: Column, pi_train: float, pi_deploy: float) -> Colum
     return odds / (1.0 + odds)
 
 
-def _odds(probability):
+def _odds(probability: Column | float) -> Column | float:
     return probability / (1.0 - probability)

@@ -1,4 +1,8 @@
-"""Small helpers for expressions that are written as SQL text."""
+"""Small helpers for expressions that are written as SQL text.
+
+Each ``Column`` operation is a round trip to the JVM, which adds up to seconds for an expression over
+dozens of features. SQL text takes one, so long or repeated expressions are written that way.
+"""
 
 from collections.abc import Iterable
 
@@ -19,6 +23,11 @@ def literal_array(values: Iterable) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def content_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of columns. Unlike a plain ``xxhash64``, it notices which of them are null."""
+    return f"xxhash64({', '.join(f'isnull({column}), {column}' for column in map(quoted, columns))})"
+
+
 def pick(values: Iterable, index: str) -> str:
     """The constant among ``values`` that the column ``index`` selects, counting from 0."""
     return f"{literal_array(values)}[{index}]"

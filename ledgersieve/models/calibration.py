@@ -29,11 +29,12 @@ class SigmoidCalibrator:
         scores = Scores({"valid": scored(valid, RAW_SCORE, label_col=label_col)})
         rows, frauds = scores.size("valid"), scores.frauds("valid")
         targets = 1 / (rows - frauds + 2), (frauds + 1) / (frauds + 2)
-        bins = scores.histogram.bins(0)
+        bins = scores.bins("valid")
         low, width = bins[0].low, bins[-1].high - bins[0].low
         if width == 0:
             rate = (targets[0] * (rows - frauds) + targets[1] * frauds) / rows
             return cls(0.0, math.log(rate / (1 - rate)))
+        # Scores are moved into [0, 1], so that their scale cannot spoil the precision of the fit.
         examples = scores.rows.selectExpr(
             f"{pick(targets, 'int(y_true)')} AS target",
             "1D AS weight",
@@ -47,6 +48,7 @@ class SigmoidCalibrator:
         return frame.withColumn("p_cal", sigmoid(F.col(RAW_SCORE) * self.slope + self.intercept))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the calibrator for :func:`load_calibrator`."""
         write_json(spark, f"{folder}/calibrator.json", {"method": "sigmoid", **asdict(self)})
 
 
@@ -74,6 +76,7 @@ class IsotonicCalibrator:
         return self.model.transform(frame.drop("p_cal"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the calibrator for :func:`load_calibrator`."""
         self.model.write().overwrite().save(f"{folder}/isotonic")
         write_json(spark, f"{folder}/calibrator.json", {"method": "isotonic"})
 

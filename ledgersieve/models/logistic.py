@@ -11,7 +11,7 @@ from ledgersieve.functions.sql import literal, pick
 from ledgersieve.models.calibration import Calibrator, fit_calibrator, load_calibrator
 from ledgersieve.models.newton import MAX_ITERATIONS, minimise_log_loss
 from ledgersieve.models.preprocessing import ClassSizes, Standardizer
-from ledgersieve.sources.predictions import RAW_SCORE
+from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE
 from ledgersieve.sources.storage import read_json, write_json
 from ledgersieve.validation import require_columns
 
@@ -40,17 +40,23 @@ class LogisticModel:
         return replace(self, calibrator=fit_calibrator(self.score(valid), method, label_col="label"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model, with its preprocessing and calibrator, to ``folder``."""
         if self.calibrator:
             self.calibrator.save(spark, folder)
-        document = asdict(replace(self, calibrator=None)) | {"calibrator": self.calibrator is not None}
-        write_json(spark, f"{folder}/logistic.json", document)
+        fields = asdict(replace(self, calibrator=None)) | {"calibrator": self.calibrator is not None}
+        write_json(spark, f"{folder}/model.json", {"kind": LOGISTIC, **fields})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
-        document = read_json(spark, f"{folder}/logistic.json")
-        document["standardizer"] = Standardizer(**document["standardizer"])
-        document["calibrator"] = load_calibrator(spark, folder) if document["calibrator"] else None
-        return cls(**document)
+        """Read a model that :meth:`save` wrote. It scores exactly as it did before."""
+        document = read_json(spark, f"{folder}/model.json")
+        return cls(
+            Standardizer(**document["standardizer"]),
+            document["coefficients"],
+            document["intercept"],
+            document["objective"],
+            load_calibrator(spark, folder) if document["calibrator"] else None,
+        )
 
 
 def fit_logistic(

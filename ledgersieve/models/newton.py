@@ -1,9 +1,9 @@
 """Weighted log-loss regression in about ten passes over the data.
 
-The model table's type flags are nearly collinear and its ratios heavy-tailed, so MLlib's L-BFGS
-needs some 300 passes to converge on it. With a few dozen features the Hessian is tiny, which makes
-Newton's method the better trade: each pass sums loss, gradient and Hessian on the executors, for
-several penalties at once.
+The model table's type flags are nearly collinear and its ratios heavy-tailed, which suits neither of
+MLlib's solvers: L-BFGS needs some 300 passes, and reweighted least squares, whose steps are never
+shortened, diverges. With a few dozen features the Hessian is tiny, so damped Newton steps are the
+better trade. Each pass sums loss, gradient and Hessian on the executors, for several penalties at once.
 
 The functions that run on executors are closures over NumPy and Arrow only, so this package need
 not be installed there.

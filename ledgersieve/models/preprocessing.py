@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import literal, numeric
-from ledgersieve.operators.histogram import Histogram, stack_columns
+from ledgersieve.operators.histogram import ColumnHistogram, stack_columns
+from ledgersieve.sources.storage import one_row
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "MedianImputer":
-        found = Histogram(stack_columns(train, [numeric(name) for name in features])).quantiles([0.5])
+        """Learn the exact median of each feature, leaving out null and NaN."""
+        found = ColumnHistogram(train, [numeric(name) for name in features]).quantiles([0.5])
         return cls({name: found[series][0] for series, name in enumerate(features) if series in found})
 
     def expressions(self) -> dict[str, str]:
@@ -45,16 +47,17 @@ class Standardizer:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Standardizer":
+        """Learn the medians, then the mean and population deviation of the filled values."""
         imputer = MedianImputer.fit(train, features)
-        if not imputer.medians:
-            return cls({}, {}, {})
-        # Moments about the median make a constant feature's deviation exactly zero.
-        offsets = [f"{filled} - {literal(imputer.medians[name])}" for name, filled in imputer.expressions().items()]
-        moments = stack_columns(train, offsets).groupBy("series").agg(F.avg("value"), F.stddev_pop("value"))
-        means, scales = {}, {}
-        for (name, median), (_, offset, deviation) in zip(imputer.medians.items(), sorted(moments.collect()), strict=True):
-            means[name], scales[name] = median + offset, deviation or 1.0
-        return cls(imputer.medians, means, scales)
+        medians, means, scales = imputer.medians, {}, {}
+        if medians:
+            # Moments about the median make a constant feature's deviation exactly zero.
+            offsets = [f"{filled} - {literal(medians[name])}" for name, filled in imputer.expressions().items()]
+            values = stack_columns(train, dict(enumerate(offsets)))
+            moments = values.groupBy("series").agg(F.avg("value"), F.stddev_pop("value"))
+            for name, (_, offset, deviation) in zip(medians, sorted(moments.collect()), strict=True):
+                means[name], scales[name] = medians[name] + offset, deviation or 1.0
+        return cls(medians, means, scales)
 
     def expressions(self) -> dict[str, str]:
         """SQL for each usable feature after imputation and scaling."""
@@ -80,7 +83,8 @@ class ClassSizes(NamedTuple):
 
     @classmethod
     def of(cls, train: DataFrame) -> "ClassSizes":
-        return cls(*train.selectExpr("count_if(label = 0)", "count_if(label = 1)").collect()[0])
+        """Count the labels of a table."""
+        return cls(*one_row(train.selectExpr("count_if(label = 0)", "count_if(label = 1)")))
 
     @property
     def rows(self) -> int:
@@ -95,6 +99,7 @@ class ClassSizes(NamedTuple):
         return self.honest / max(self.frauds, 1) if label else 1.0
 
     def require_both(self) -> "ClassSizes":
+        """Raise if there is nothing to learn because a class is absent."""
         if not all(self):
             raise ValueError(f"training needs both classes, got {self}")
         return self

@@ -9,16 +9,14 @@ from collections.abc import Hashable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgersieve.functions.sql import literal, literal_array, pick
+from ledgersieve.functions.sql import literal
 from ledgersieve.operators.decisions import CONFUSION_SCHEMA, Costs, with_decision_metrics
 from ledgersieve.operators.histogram import Bin
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import DEFAULT_TIES, Scores, scored
-from ledgersieve.sources.storage import local_table
-from ledgersieve.tuning import task_rows
+from ledgersieve.sources.storage import local_table, one_row
 from ledgersieve.validation import require_choice, require_share
 
 STRICT, WITH_TIES = "topk_strict", "topk"
@@ -54,27 +52,29 @@ def budget_size(k_frac: float | Fraction, rows: int) -> int:
 
 def spend_budgets(scores: Scores, budgets: Iterable[Budget]) -> dict[Budget, Outcome]:
     """The outcome of each budget. All of them share the same few passes."""
-    histogram = scores.histogram
     sizes = {budget: budget_size(budget.k_frac, scores.size(budget.name)) for budget in budgets}
     for budget in sizes:
         require_choice(budget.policy, (STRICT, WITH_TIES), "a budget's policy")
 
-    def last_bin(budget: Budget) -> Bin:
-        return histogram.bin_at(scores.series(budget.name), scores.size(budget.name) - sizes[budget])
+    def last_bins(series: int) -> list[Bin]:
+        name = scores.names[series]
+        return [scores.bin_at_rank(name, k) for budget, k in sizes.items() if budget.name == name]
 
-    histogram.refine(lambda series: [last_bin(b) for b in sizes if b.name == scores.names[series]])
+    # After this, the bin in which a budget ends holds only the rows that tie with its last score.
+    scores.histogram.refine(last_bins)
 
     shares = {}
     for budget, k in sizes.items():
-        ties = last_bin(budget)
-        taken = k - _above(scores, budget.name, ties)[0] if budget.policy == STRICT else ties.rows
+        ties = scores.bin_at_rank(budget.name, k)
+        rows_above, _ = scores.above(budget.name, ties)
+        taken = k - rows_above if budget.policy == STRICT else ties.rows
         shares[budget] = _TieShare(scores.series(budget.name), ties, taken)
     tied_frauds = _frauds_in_shares(scores, set(shares.values()))
 
     outcomes = {}
     for budget, share in shares.items():
-        rows, frauds = _above(scores, budget.name, share.ties)
-        flagged, tp = rows + share.taken, frauds + tied_frauds[share]
+        rows_above, frauds_above = scores.above(budget.name, share.ties)
+        flagged, tp = rows_above + share.taken, frauds_above + tied_frauds[share]
         outcomes[budget] = _outcome(scores, budget.name, share.ties.low, flagged, tp)
     return outcomes
 
@@ -87,7 +87,7 @@ def apply_thresholds(scores: Scores, thresholds: Sequence[tuple[Hashable, float]
     counts = scores.only({name for name, _ in thresholds}).selectExpr(
         *[f"array(count_if({flag}), count_if({flag} AND y_true = 1))" for flag in flags]
     )
-    return [_outcome(scores, *pair, *found) for pair, found in zip(thresholds, counts.collect()[0], strict=True)]
+    return [_outcome(scores, *pair, *found) for pair, found in zip(thresholds, one_row(counts), strict=True)]
 
 
 def budget_table(
@@ -130,90 +130,6 @@ def budget_threshold(predictions: DataFrame, score_col: str, k_frac: float = FIN
     return spend_budgets(Scores({score_col: scored(predictions, score_col)}), [budget])[budget].threshold
 
 
-def tune_budget(valid: DataFrame, test: DataFrame, score_col: str, costs: Costs = Costs()) -> DataFrame:
-    """The cheapest strict budget on ``valid``, its cost on ``test``, and the best cost possible there."""
-    scores = Scores({"valid": scored(valid, score_col, DEFAULT_TIES), "test": scored(test, score_col, DEFAULT_TIES)})
-    cheapest = cheapest_queue_lengths(scores, costs)
-    valid_cost, valid_k = cheapest["valid"]
-    budget = Budget("test", STRICT, Fraction(valid_k, scores.size("valid")))
-    return outcome_table(scores, spend_budgets(scores, [budget]), costs).selectExpr(
-        f"{literal(valid_k)} AS valid_k",
-        f"{literal(valid_cost)} AS valid_cost",
-        *("k_frac", "k AS test_k", "cost AS test_cost"),
-        f"{literal(cheapest['test'][0])} AS best_test_cost",
-    )
-
-
-def cheapest_queue_lengths(scores: Scores, costs: Costs = Costs()) -> dict[Hashable, tuple[float, int]]:
-    """For each series, the least cost of any strict queue and the shortest queue with that cost.
-
-    Most scores are ruled out by their bin: even with its frauds first, it cannot beat the cost at
-    the end of another bin. Only the range of the remaining bins is ranked.
-    """
-    if costs.false_alarm <= 0 or costs.missed_fraud <= 0:
-        raise ValueError(f"both costs must be positive, got {costs}")
-    limit = task_rows(scores.spark)
-    scores.histogram.refine(
-        lambda series: [part for part in _contenders(scores, scores.names[series], costs) if part.rows > limit]
-    )
-    ranges, starts, sizes = [], [], []
-    for series, name in enumerate(scores.names):
-        bins = _contenders(scores, name, costs)
-        ranges.append(f"(series = {series} AND score BETWEEN {literal(bins[0].low)} AND {literal(bins[-1].high)})")
-        starts.append(_above(scores, name, bins[-1]))
-        sizes.append(bins[-1].rows_below + bins[-1].rows - bins[0].rows_below)
-
-    # A queue that is longer than one row can only be the cheapest if it ends on a fraud.
-    contenders = scores.rows.where(" OR ".join(ranges))
-    ranked = rank_rows(contenders, scores.review_order(), ["series"], at_most=sum(sizes))
-    frauds = ranked.where("y_true = 1").select("series", "rank")
-    ends = rank_rows(frauds, [F.asc("rank")], ["series"], "caught", at_most=sum(sizes)).selectExpr(
-        "series",
-        f"rank + {pick((rows for rows, _ in starts), 'series')} AS k",
-        f"caught + {pick((caught for _, caught in starts), 'series')} AS tp",
-        *scores.totals(),
-    )
-    cost = f"(k - tp) * {literal(float(costs.false_alarm))} + (frauds - tp) * {literal(float(costs.missed_fraud))}"
-    found = dict(ends.groupBy("series").agg(F.expr(f"min(struct({cost} AS cost, k))")).collect())
-    cheapest = {}
-    for series, name in enumerate(scores.names):
-        one_false_alarm = (float(costs.false_alarm + costs.missed_fraud * scores.frauds(name)), 1)
-        cheapest[name] = min(one_false_alarm, tuple(found.get(series, one_false_alarm)))
-    return cheapest
-
-
-def depth_gains(predictions: DataFrame, score_col: str) -> DataFrame:
-    """The frauds and fraud money in a strict queue of each whole percent of the rows."""
-    rows = Scores({score_col: scored(predictions, score_col, (*DEFAULT_TIES, "amount"))}).size(score_col)
-    sizes = [budget_size(Fraction(depth, 100), rows) for depth in range(1, 101)]
-    columns = (*DEFAULT_TIES, "y_true", "amount")
-    ranked = rank_rows(predictions.select(score_col, *columns), [F.desc(score_col), *map(F.asc_nulls_last, columns)])
-    first_depth = f"1 + size(filter({literal_array(sizes)}, k -> k < rank))"
-    caught = ranked.where("y_true = 1").selectExpr(f"{first_depth} AS depth_pct", "1L AS frauds", "double(amount)")
-    every_depth = predictions.sparkSession.range(1, 101, numPartitions=1).selectExpr("int(id)", "0L", "0D")
-    so_far = Window.orderBy("depth_pct")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        caught.union(every_depth)
-        .groupBy("depth_pct")
-        .agg(F.sum("frauds").alias("new_frauds"), F.sum("amount").alias("new_amount"))
-        .select(
-            "depth_pct",
-            F.expr(f"{pick(sizes, 'depth_pct - 1')} AS k"),
-            F.sum("new_frauds").over(so_far).alias("frauds"),
-            F.sum("new_amount").over(so_far).alias("fraud_amount"),
-            F.sum("new_frauds").over(overall).alias("all_frauds"),
-            F.sum("new_amount").over(overall).alias("all_amount"),
-        )
-        .selectExpr(
-            "* EXCEPT (all_frauds, all_amount)",
-            "frauds / k AS precision",
-            "coalesce(try_divide(frauds, all_frauds), 0D) AS recall",
-            "coalesce(try_divide(fraud_amount, all_amount), 0D) AS amount_recall",
-        )
-    )
-
-
 class _TieShare(NamedTuple):
     """The first ``taken`` rows, in review order, of the rows that share one score."""
 
@@ -221,42 +137,29 @@ class _TieShare(NamedTuple):
     ties: Bin
     taken: int
 
+    @property
+    def depends_on_order(self) -> bool:
+        return self.taken < self.ties.rows and 0 < self.ties.marked < self.ties.rows
+
+    @property
+    def is_tied(self) -> str:
+        """SQL for whether a row has this score."""
+        return f"(series = {self.series} AND score = {literal(self.ties.low)})"
+
 
 def _frauds_in_shares(scores: Scores, shares: set[_TieShare]) -> dict[_TieShare, int]:
     """Count each share's frauds. Rows are ranked only where the order among them makes a difference."""
     frauds = {share: share.ties.marked * share.taken // share.ties.rows for share in shares}
-    contested = sorted(s for s in shares if s.taken < s.ties.rows and 0 < s.ties.marked < s.ties.rows)
+    contested = sorted(share for share in shares if share.depends_on_order)
     if contested:
-        tied = [f"(series = {share.series} AND score = {literal(share.ties.low)})" for share in contested]
-        ranked = rank_rows(
-            scores.rows.where(" OR ".join(dict.fromkeys(tied))),
-            scores.review_order()[1:],
-            by=["series", "score"],
-            at_most=sum(ties.rows for _, ties in {share[:2] for share in contested}),
-        )
-        counts = [f"count_if({rows} AND rank <= {s.taken})" for rows, s in zip(tied, contested, strict=True)]
-        frauds.update(zip(contested, ranked.where("y_true = 1").selectExpr(*counts).collect()[0], strict=True))
+        sizes = {share.is_tied: share.ties.rows for share in contested}
+        tied = scores.rows.where(" OR ".join(sizes))
+        ranked = rank_rows(tied, scores.review_order()[1:], by=["series", "score"], at_most=sum(sizes.values()))
+        counts = [f"count_if({share.is_tied} AND rank <= {share.taken})" for share in contested]
+        frauds.update(zip(contested, one_row(ranked.where("y_true = 1").selectExpr(*counts)), strict=True))
     return frauds
 
 
-def _contenders(scores: Scores, name: Hashable, costs: Costs) -> list[Bin]:
-    """The bins in which the cheapest queue could end, ascending."""
-    honest = scores.size(name) - scores.frauds(name)
-
-    def cost_at_end(part: Bin, spared: int = 0) -> float:
-        false_alarms = honest - (part.rows_below - part.marked_below) - spared
-        return false_alarms * costs.false_alarm + part.marked_below * costs.missed_fraud
-
-    bins = scores.histogram.bins(scores.series(name))
-    attained = min(map(cost_at_end, bins))
-    return [part for part in bins if cost_at_end(part, spared=part.rows - part.marked) <= attained]
-
-
-def _above(scores: Scores, name: Hashable, part: Bin) -> tuple[int, int]:
-    """The rows and the frauds that score higher than a bin."""
-    return scores.size(name) - part.rows_below - part.rows, scores.frauds(name) - part.marked_below - part.marked
-
-
 def _outcome(scores: Scores, name: Hashable, threshold: float, flagged: int, tp: int) -> Outcome:
     missed = scores.frauds(name) - tp
     return Outcome(threshold, tp, flagged - tp, missed, scores.size(name) - flagged - missed)

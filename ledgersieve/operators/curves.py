@@ -4,17 +4,20 @@ Most of this reads the table of score levels: one row per distinct score with th
 from the top. Every result has a ``series`` column, which ``Scores.with_names`` turns into names.
 """
 
-from collections.abc import Collection, Hashable, Sequence
+import math
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import astuple
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.decisions import Costs, with_decision_metrics
-from ledgersieve.operators.ranking import find_fences, running_totals
+from ledgersieve.operators.decisions import CONFUSION_COLUMNS, Costs, with_decision_metrics
+from ledgersieve.operators.histogram import Bin
 from ledgersieve.operators.scores import Scores
 from ledgersieve.sources.storage import local_table
+from ledgersieve.tuning import block_rows
 
 FINE_GRID = 2000
 COARSE_GRID = 100
@@ -26,14 +29,54 @@ def score_levels(scores: Scores, names: Collection[Hashable] | None = None) -> D
 
     ``rows`` and ``hits`` count the rows and frauds with that score, ``flagged`` and ``tp`` those
     with at least that score, and ``n`` and ``frauds`` those of the whole series.
+
+    The running totals are taken inside blocks of neighbouring scores. The histogram already knows
+    the totals at each block's start, so no task ever sees more than its blocks.
     """
-    depth = -F.col("score")
-    rows = scores.only(names or scores.names)
-    fences = find_fences(rows.withColumn("depth", depth), "depth", sum(map(scores.size, names or scores.names)))
-    levels = rows.groupBy("series", "score").agg(F.expr("count(*) AS rows"), F.expr("sum(y_true) AS hits"))
-    sums = {"flagged": "rows", "tp": "hits"}
-    totals = running_totals(levels.withColumn("depth", depth), ["depth"], sums, fences, ["series"], few_groups=True)
-    return totals.selectExpr("series", "score", "rows", "hits", "flagged", "tp", *scores.totals())
+    names = names or scores.names
+    size = block_rows(scores.spark, sum(map(scores.size, names)))
+    starts = scores.histogram.block_starts(size, of=[scores.series(name) for name in names])
+    counts = F.count("*").alias("rows"), F.sum("y_true").alias("hits")
+    levels = scores.only(names).groupBy("series", "score").agg(*counts)
+    upwards = Window.partitionBy("series", "block").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        _with_block(levels, starts)
+        .withColumns({f"{name}_so_far": F.sum(name).over(upwards) for name in ("rows", "hits")})
+        .join(F.broadcast(_totals_below_blocks(scores, starts)), ["series", "block"])
+        .selectExpr(
+            "series",
+            "score",
+            "rows",
+            "hits",
+            "n - rows_below - rows_so_far + rows AS flagged",
+            "frauds - frauds_below - hits_so_far + hits AS tp",
+            "n",
+            "frauds",
+        )
+    )
+
+
+def _with_block(levels: DataFrame, starts: Mapping[int, Sequence[Bin]]) -> DataFrame:
+    """Add the number of the ``block`` that a score falls in, by binary search among its series' starts."""
+    block = F.lit(0)
+    for series, bins in starts.items():
+        if len(bins) > 1:
+            # Adding zero turns -0.0, which the search would tell apart, into 0.0.
+            splits = [-math.inf, *[start.low + 0.0 for start in bins[1:]], math.inf]
+            levels = Bucketizer(splits=splits, inputCol="score", outputCol=f"block_{series}").transform(levels)
+            block = F.when(F.col("series") == series, F.col(f"block_{series}").cast("int")).otherwise(block)
+    return levels.select("series", "score", "rows", "hits", block.alias("block"))
+
+
+def _totals_below_blocks(scores: Scores, starts: Mapping[int, Sequence[Bin]]) -> DataFrame:
+    histogram = scores.histogram
+    rows = [
+        (series, block, start.rows_below, start.marked_below, histogram.rows(series), histogram.marked(series))
+        for series, bins in starts.items()
+        for block, start in enumerate(bins)
+    ]
+    schema = "series int, block int, rows_below bigint, frauds_below bigint, n bigint, frauds bigint"
+    return local_table(scores.spark, rows, schema)
 
 
 def score_summary(levels: DataFrame) -> DataFrame:
@@ -42,23 +85,22 @@ def score_summary(levels: DataFrame) -> DataFrame:
     Average precision is a sum of steps, in which tied rows enter together. It is not the
     trapezoidal area that MLlib reports. The Brier score only makes sense for probabilities.
     """
-    aggregates = (
-        "coalesce(try_divide(sum(hits * (tp / flagged)), frauds), 0D) AS average_precision",
-        "sum(hits * (1 - score) * (1 - score) + (rows - hits) * score * score) / n AS brier",
-        "sum(rows * score) / n AS p_mean",
-        f"{_percentile(95)} AS p_p95",
-        f"{_percentile(99)} AS p_p99",
-        "max(score) AS p_max",
+    return levels.groupBy("series", "n", "frauds").agg(
+        F.expr("coalesce(try_divide(sum(hits * (tp / flagged)), frauds), 0D) AS average_precision"),
+        F.expr("sum(hits * (1 - score) * (1 - score) + (rows - hits) * score * score) / n AS brier"),
+        F.expr("sum(rows * score) / n AS p_mean"),
+        _percentile(95).alias("p_p95"),
+        _percentile(99).alias("p_p99"),
+        F.expr("max(score) AS p_max"),
     )
-    return levels.groupBy("series", "n", "frauds").agg(*map(F.expr, aggregates))
 
 
-def _percentile(percent: int) -> str:
+def _percentile(percent: int) -> Column:
     """An aggregate over levels. A level holds the ascending positions from ``n - flagged`` on."""
     position = f"{percent} * (n - 1)"
     lower = f"max(if((n - flagged) * 100 <= {position}, score, NULL))"
     upper = f"min(if((n - flagged + rows - 1) * 100 >= {position}, score, NULL))"
-    return f"{lower} + ({upper} - {lower}) * ({position} % 100 / 100)"
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({position} % 100 / 100)")
 
 
 def pr_curve(scores: Scores, levels: DataFrame) -> DataFrame:
@@ -78,12 +120,38 @@ def pr_curve(scores: Scores, levels: DataFrame) -> DataFrame:
 def threshold_grid(levels: DataFrame, steps: int = FINE_GRID, interior: bool = False) -> DataFrame:
     """Confusion counts at the distinct score quantiles 0, 1/steps, ..., 1 and at both infinities.
 
-    With ``interior`` only the quantiles strictly between 0 and 1 are used. Each level emits just the
-    grid points next to it, so at most two rows per point and series are shuffled, and the counts
-    come from the running totals instead of a pass per threshold.
+    With ``interior`` only the quantiles strictly between 0 and 1 are used. The counts come from the
+    running totals instead of a pass per threshold.
+    """
+    weight = f"(point * (n - 1) % {steps} / {steps})"
+    points = (
+        _levels_around_points(levels, steps)
+        .withColumn("quantile", F.expr(f"lower.score + (upper.score - lower.score) * {weight}"))
+        .withColumn("first_flagged", F.expr("if(quantile <= lower.score, lower, upper)"))
+    )
+    candidates = ["struct(quantile AS threshold, first_flagged.flagged, first_flagged.tp)"]
+    if interior:
+        points = points.where(f"point > 0 AND point < {steps}")
+    else:
+        candidates.append("struct(double('-inf') AS threshold, n AS flagged, frauds AS tp)")
+        candidates.append("struct(double('inf') AS threshold, 0L AS flagged, 0L AS tp)")
+    counts = "tp", "flagged - tp AS fp", "frauds - tp AS fn", "n - flagged - frauds + tp AS tn"
+    return (
+        points.selectExpr("series", "n", "frauds", f"inline(array({', '.join(candidates)}))")
+        .selectExpr("series", "threshold", *counts)
+        .distinct()
+    )
+
+
+def _levels_around_points(levels: DataFrame, steps: int) -> DataFrame:
+    """For each ``point`` from 0 to ``steps``, the ``lower`` and ``upper`` level between which it lies.
+
+    Point i lies at position i * (n - 1) / steps. A level emits only the points that are less than
+    one position away from its own rows, so at most two rows per point and series are shuffled.
     """
     span = "greatest(n - 1, 1)"
-    neighbours = (
+    level = F.struct("score", "flagged", "tp")
+    return (
         levels.selectExpr(
             "*",
             f"if(n = flagged, 0, (n - flagged - 1) * {steps} div {span} + 1) AS first_point",
@@ -93,44 +161,33 @@ def threshold_grid(levels: DataFrame, steps: int = FINE_GRID, interior: bool = F
         .selectExpr("*", "explode(sequence(first_point, last_point)) AS point")
         .repartition("series")
         .groupBy("series", "point", "n", "frauds")
-        .agg(*[F.expr(f"{side}(struct(score, flagged, tp)) AS {side}") for side in ("min", "max")])
-    )
-    weight = f"(point * (n - 1) % {steps} / {steps})"
-    points = neighbours.withColumn("at", F.expr(f"min.score + (max.score - min.score) * {weight}"))
-    points = points.withColumn("level", F.expr("if(at <= min.score, min, max)"))
-    candidates = ["struct(at AS threshold, level.flagged, level.tp)"]
-    if interior:
-        points = points.where(f"point > 0 AND point < {steps}")
-    else:
-        candidates.append("struct(double('-inf') AS threshold, n AS flagged, frauds AS tp)")
-        candidates.append("struct(double('inf') AS threshold, 0L AS flagged, 0L AS tp)")
-    return (
-        points.selectExpr("series", "n", "frauds", f"inline(array({', '.join(candidates)}))")
-        .selectExpr(
-            "series", "threshold", "tp", "flagged - tp AS fp", "frauds - tp AS fn", "n - flagged - frauds + tp AS tn"
-        )
-        .distinct()
+        .agg(F.min(level).alias("lower"), F.max(level).alias("upper"))
     )
 
 
 def cost_curve(grid: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """Price a threshold grid. ``is_best`` marks the cheapest threshold, the lowest among equals."""
     series = Window.partitionBy("series")
-    return with_decision_metrics(grid, costs).select(
+    return grid.withColumn("cost", costs.of(F.col("fp"), F.col("fn"))).select(
         "series",
         F.row_number().over(series.orderBy("threshold")).alias("point"),
-        *("threshold", "tp", "fp", "fn", "tn", "cost"),
+        "threshold",
+        *CONFUSION_COLUMNS,
+        "cost",
         (F.row_number().over(series.orderBy("cost", "threshold")) == 1).alias("is_best"),
     )
 
 
 def cheapest_thresholds(scores: Scores, cases: Sequence[tuple[Hashable, Costs]]) -> list[Row]:
     """The ``cost`` and ``threshold`` of the best point on the cost curve of each named series and costs."""
-    prices = [(case, scores.series(name), *astuple(costs)) for case, (name, costs) in enumerate(cases)]
-    wanted = local_table(scores.spark, prices, "case_no int, series int, cost_fp double, cost_fn double")
+    prices = local_table(
+        scores.spark,
+        [(number, scores.series(name), *astuple(costs)) for number, (name, costs) in enumerate(cases)],
+        "case_no int, series int, cost_fp double, cost_fn double",
+    )
     grid = threshold_grid(score_levels(scores, {name for name, _ in cases}))
-    priced = with_decision_metrics(grid.join(F.broadcast(wanted), "series"), costs=None)
-    cheapest = priced.groupBy("case_no", "series").agg(F.expr("min(struct(cost, threshold)) AS best"))
+    priced = with_decision_metrics(grid.join(F.broadcast(prices), "series"), costs=None)
+    cheapest = priced.groupBy("case_no", "series").agg(F.min(F.struct("cost", "threshold")).alias("best"))
     return [row.best for row in sorted(cheapest.collect())]
 
 
@@ -159,9 +216,12 @@ def _with_quantile_bin(scores: Scores, edges_from: Sequence[Hashable], bins: int
     ``edges_from`` names, for each series in turn, the series whose quantiles are its edges.
     """
     fractions = [Fraction(edge, bins) for edge in range(1, bins)]
-    found = scores.histogram.neighbours({scores.series(name): fractions for name in edges_from})
-    edges = [(series, *[edge.interpolate() for edge in found[scores.series(name)]]) for series, name in enumerate(edges_from)]
-    names = [f"edge_{number}" for number in range(1, bins)]
-    table = local_table(scores.spark, edges, ", ".join(["series int", *[f"{name} double" for name in names]]))
-    passed = " + ".join(["0", *[f"int(score > {name})" for name in names]])
-    return scores.rows.join(F.broadcast(table), "series").withColumn("bin", F.expr(passed))
+    quantiles = scores.histogram.quantiles(fractions, of={scores.series(name) for name in edges_from})
+    edge_columns = [f"edge_{number}" for number in range(1, bins)]
+    edges = local_table(
+        scores.spark,
+        [(series, *quantiles[scores.series(name)]) for series, name in enumerate(edges_from)],
+        ", ".join(["series int", *[f"{edge} double" for edge in edge_columns]]),
+    )
+    passed = " + ".join(["0", *[f"int(score > {edge})" for edge in edge_columns]])
+    return scores.rows.join(F.broadcast(edges), "series").withColumn("bin", F.expr(passed))

@@ -18,6 +18,10 @@ class Costs:
     false_alarm: float = 1.0
     missed_fraud: float = 20.0
 
+    def of(self, false_alarms: int | Column, missed_frauds: int | Column) -> float | Column:
+        """The price of so many mistakes."""
+        return false_alarms * float(self.false_alarm) + missed_frauds * float(self.missed_fraud)
+
     @property
     def break_even(self) -> float:
         """The fraud probability from which a review pays for itself."""
@@ -44,6 +48,12 @@ def reaches(score_col: str, threshold: float) -> str:
     return f"coalesce(nanvl({quoted(score_col)}, double(NULL)) >= {literal(float(threshold))}, false)"
 
 
+def flag_from(predictions: DataFrame, score_col: str, threshold: float) -> DataFrame:
+    """Add the ``threshold``, and ``flagged``: 1 if the score is at or above it, else 0."""
+    flagged = F.expr(reaches(score_col, threshold)).cast("int")
+    return predictions.withColumns({"threshold": F.lit(float(threshold)), "flagged": flagged})
+
+
 def confusion_counts(flagged: str, label_col: str = "y_true") -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` for a SQL condition that is never null."""
     label = quoted(label_col)

@@ -1,13 +1,13 @@
 """Cheap estimates with a stated error, for monitoring tables where the exact answer costs too much."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import event_date
-from ledgersieve.functions.sql import literal, literal_array, numeric
+from ledgersieve.functions.sql import content_hash, numeric
 from ledgersieve.operators.budgets import budget_size
 from ledgersieve.operators.features import feature_columns
 from ledgersieve.operators.histogram import Bin
@@ -21,27 +21,32 @@ _REGISTER_BITS = 14
 
 def estimate_time_quantiles(events: DataFrame, quantiles: Sequence[float], rank_error: float = 0.001) -> DataFrame:
     """For each quantile ``q``, a ``cutoff`` time that occurs and whose rank is within the error."""
-    return _sketch_quantiles(events, {"event_time": "event_time"}, quantiles, rank_error).selectExpr(
-        "q", "n", "estimate AS cutoff"
-    )
+    estimates = _sketch_quantiles(events, {"event_time": F.col("event_time")}, quantiles, rank_error)
+    return estimates.select("q", "n", F.col("estimate").alias("cutoff"))
 
 
 def estimate_feature_quantiles(table: DataFrame, quantiles: Sequence[float], rank_error: float = 0.001) -> DataFrame:
     """Quantiles of all features from one pass, each a value that occurs with its rank within the error."""
-    return _sketch_quantiles(table, {name: numeric(name) for name in feature_columns(table)}, quantiles, rank_error)
+    values = {name: F.expr(numeric(name)) for name in feature_columns(table)}
+    return _sketch_quantiles(table, values, quantiles, rank_error)
 
 
-def _sketch_quantiles(table: DataFrame, values: dict[str, str], quantiles: Sequence[float], error: float) -> DataFrame:
-    shares = literal_array(map(float, quantiles))
+def _sketch_quantiles(
+    table: DataFrame, values: Mapping[str, Column], quantiles: Sequence[float], rank_error: float
+) -> DataFrame:
+    shares = F.lit([float(q) for q in quantiles])
     sketches = [
-        f"""struct({literal(name)} AS feature, count({value}) AS n,
-            percentile_approx({value}, {shares}, {math.ceil(2 / error)}) AS estimates)"""
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(value).alias("n"),
+            F.percentile_approx(value, shares, math.ceil(2 / rank_error)).alias("estimates"),
+        )
         for name, value in values.items()
     ]
     return (
-        table.selectExpr(f"array({', '.join(sketches)}) AS sketches")
-        .selectExpr("inline(sketches)")
-        .selectExpr("*", f"posexplode({shares}) AS (place, q)")
+        table.agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .select("*", F.posexplode(shares).alias("place", "q"))
         .selectExpr("feature", "q", "n", "estimates[place] AS estimate")
     )
 
@@ -50,21 +55,19 @@ def estimate_budget_thresholds(
     predictions: DataFrame, score_col: str, k_fracs: Sequence[float], rank_error: float = 0.0002
 ) -> DataFrame:
     """For each budget, a score within ``rank_error`` of its last rank, and exactly what that score flags."""
-    histogram = Scores({score_col: scored(predictions, score_col)}).histogram
-    rows, frauds = histogram.rows(0), histogram.marked(0)
+    scores = Scores({score_col: scored(predictions, score_col)})
+    rows, frauds = scores.size(score_col), scores.frauds(score_col)
     sizes = {k_frac: budget_size(k_frac, rows) for k_frac in k_fracs}
 
     def last_bins() -> list[Bin]:
-        return [histogram.bin_at(0, rows - k) for k in sizes.values()]
+        return [scores.bin_at_rank(score_col, k) for k in sizes.values()]
 
-    histogram.refine(lambda _: [part for part in last_bins() if part.rows > rank_error * rows + 1])
+    scores.histogram.refine(lambda _: [part for part in last_bins() if part.rows > rank_error * rows + 1])
     estimates = [
         (k_frac, k, part.low, rows - part.rows_below, frauds - part.marked_below)
         for (k_frac, k), part in zip(sizes.items(), last_bins(), strict=True)
     ]
-    return local_table(
-        predictions.sparkSession, estimates, "k_frac double, k bigint, threshold double, flagged bigint, tp bigint"
-    )
+    return local_table(scores.spark, estimates, "k_frac double, k bigint, threshold double, flagged bigint, tp bigint")
 
 
 def estimate_average_precision(scores: Scores, tolerance: float = 0.01) -> DataFrame:
@@ -81,10 +84,10 @@ def estimate_average_precision(scores: Scores, tolerance: float = 0.01) -> DataF
         return [part for part, (low, high) in bounds.items() if high - low > tolerance / len(bounds)]
 
     scores.histogram.refine(doubtful)
-    estimates = [
-        (series, scores.size(name), scores.frauds(name), min(1.0, sum(map(sum, _precision_bounds(scores, series).values())) / 2))
-        for series, name in enumerate(scores.names)
-    ]
+    estimates = []
+    for series, name in enumerate(scores.names):
+        middle = sum(low + high for low, high in _precision_bounds(scores, series).values()) / 2
+        estimates.append((series, scores.size(name), scores.frauds(name), min(1.0, middle)))
     return local_table(scores.spark, estimates, "series int, n bigint, frauds bigint, ap_estimate double")
 
 
@@ -109,8 +112,7 @@ def estimate_active_accounts(events: DataFrame) -> DataFrame:
     The overall row merges the daily sketches, so the events are read once.
     """
     keys = {"senders": SENDER.key, "receivers": RECEIVER.key, "pairs": PAIR.key}
-    hashes = {name: ", ".join(f"isnull({column}), {column}" for column in key) for name, key in keys.items()}
-    sketches = [f"hll_sketch_agg(xxhash64({key}), {_REGISTER_BITS}) AS {name}" for name, key in hashes.items()]
+    sketches = [f"hll_sketch_agg({content_hash(key)}, {_REGISTER_BITS}) AS {name}" for name, key in keys.items()]
     # Merging a sketch with itself drops its running estimate, which depends on the order of the rows.
     estimates = [f"hll_sketch_estimate(hll_union_agg(hll_union({name}, {name}))) AS {name}" for name in keys]
     return (

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import step_time
 from ledgersieve.functions.fingerprint import IDENTITY_COLUMNS, event_fingerprint
+from ledgersieve.functions.probability import uniform_hash
+from ledgersieve.functions.sql import quoted
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.validation import require_share
 
@@ -27,9 +29,7 @@ RAW_FIELDS = (
     RawField("type", "event_type", "string", ("type",)),
     RawField("amount", "amount", "double", ("amount",)),
     RawField("name_orig", "entity_orig", "string", ("nameOrig", "name_orig")),
-    RawField(
-        "oldbalance_org", "oldbalance_orig", "double", ("oldbalanceOrg", "oldbalanceOrig", "oldbalance_org")
-    ),
+    RawField("oldbalance_org", "oldbalance_orig", "double", ("oldbalanceOrg", "oldbalanceOrig", "oldbalance_org")),
     RawField("newbalance_org", "newbalance_orig", "double", ("newbalanceOrig", "newbalance_org")),
     RawField("name_dest", "entity_dest", "string", ("nameDest", "name_dest")),
     RawField("oldbalance_dest", "oldbalance_dest", "double", ("oldbalanceDest", "oldbalance_dest")),
@@ -44,18 +44,22 @@ FLAG_COLUMNS = ("label", "is_flagged_fraud")
 EVENT_COLUMNS = ("event_id", *IDENTITY_COLUMNS, *FLAG_COLUMNS, "event_time")
 
 
-def conform_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Select ``keep`` and the eleven fields under their raw names. Raises if a field is missing."""
-    headers = raw.columns
-    by_spelling = {header.strip().lower(): header for header in reversed(headers)}
+def find_fields(columns: Sequence[str]) -> dict[str, str]:
+    """The column that supplies each of the eleven fields; the leftmost among equals. Raises if one is missing."""
+    by_spelling = {column.strip().lower(): column for column in reversed(columns)}
     sources = {
         field.name: [by_spelling[name.lower()] for name in field.spellings if name.lower() in by_spelling]
         for field in RAW_FIELDS
     }
     missing = [name for name, found in sources.items() if not found]
     if missing:
-        raise ValueError(f"the transactions lack the fields {missing}; they have {headers}")
-    return raw.selectExpr(*keep, *[f"`{found[0]}` AS {name}" for name, found in sources.items()])
+        raise ValueError(f"the transactions lack the fields {missing}; they have {list(columns)}")
+    return {name: found[0] for name, found in sources.items()}
+
+
+def conform_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Select ``keep`` and the eleven fields under their raw names."""
+    return raw.selectExpr(*keep, *[f"{quoted(column)} AS {name}" for name, column in find_fields(raw.columns).items()])
 
 
 def to_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,13 +85,10 @@ def sample_rows(frame: DataFrame, fraction: float, seed: float = SAMPLE_SEED) ->
     any retry. Identical rows are kept or dropped together.
     """
     require_share(fraction, "the sample fraction")
-    if fraction == 1:
-        return frame
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(float(seed)), F.struct("*")), 11)
-    return frame.where(draw < int(fraction * 2**53))
+    return frame if fraction == 1 else frame.where(uniform_hash(seed, F.struct("*")) < fraction)
 
 
-def _event_order() -> list:
+def _event_order() -> list[Column]:
     return [F.asc_nulls_last("event_time"), F.asc("event_id")]
 
 

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
 from ledgersieve.functions.fingerprint import IDENTITY_COLUMNS
-from ledgersieve.functions.sql import numeric
+from ledgersieve.functions.sql import content_hash, numeric
 from ledgersieve.functions.transaction import TRANSACTION_FEATURES, transaction_features
 from ledgersieve.operators.history import LOOKBACK_HOURS, PAIR, RECEIVER, SENDER, by_side, with_history
+from ledgersieve.sources.storage import pin
 
 KEY_COLUMNS = ("event_id", "event_time", "step", "label")
 FEATURE_COLUMNS = ("amount", *TRANSACTION_FEATURES, *SENDER.columns, *RECEIVER.columns, *PAIR.columns)
@@ -25,9 +27,8 @@ def build_features(events: DataFrame, keep: Sequence[str] = (), tie_break: Seque
 
     ``tie_break`` orders an account's events within one step, for the recency features.
     """
-    content = ", ".join(f"isnull({name}), {name}" for name in IDENTITY_COLUMNS)
     return (
-        with_history(events.withColumn("_content", F.expr(f"xxhash64({content})")), tie_break=tie_break)
+        with_history(events.withColumn("_content", F.expr(content_hash(IDENTITY_COLUMNS))), tie_break=tie_break)
         .withColumns(transaction_features())
         .selectExpr(*KEY_COLUMNS, *FEATURE_COLUMNS, *keep)
     )
@@ -40,7 +41,7 @@ def build_features_between(events: DataFrame, first_step: int, last_step: int, k
     for them all.
     """
     start = first_step - LOOKBACK_HOURS
-    latest = (
+    latest = pin(
         by_side(events.where(f"step < {start}"), "struct(step, entity_orig, entity_dest) AS event")
         .groupBy("side", "account")
         .agg(F.max("event").alias("event"))
@@ -51,11 +52,19 @@ def build_features_between(events: DataFrame, first_step: int, last_step: int, k
 
 
 def feature_columns(table: DataFrame) -> list[str]:
-    """The columns of any feature table that a model may use, in table order."""
-    features = [name for name in table.columns if name not in NON_FEATURE_COLUMNS]
+    """The columns of any feature table that a model may use, in table order. Raises if one is not a number."""
+    features = [field for field in table.schema if field.name not in NON_FEATURE_COLUMNS and not _is_partition(field)]
     if not features:
         raise ValueError(f"the table has no feature column, only {table.columns}")
-    return features
+    unusable = [field.name for field in features if not isinstance(field.dataType, NumericType | BooleanType)]
+    if unusable:
+        raise ValueError(f"features must be numeric or boolean, but {unusable} are not")
+    return [field.name for field in features]
+
+
+def _is_partition(field: StructField) -> bool:
+    """Whether this is the column that a model table gains when it is built day by day."""
+    return field.name == "event_date" and isinstance(field.dataType, DateType)
 
 
 def feature_matrix(table: DataFrame) -> DataFrame:

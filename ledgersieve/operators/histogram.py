@@ -4,13 +4,16 @@ Each pass is one ``groupBy`` that counts the values per bin and notes the least
 bins that hold a wanted position are then cut some thousand times finer, until the position lies on
 a bin's edge or the bin holds a single value. Two passes are usual and a trillion distinct values
 take four. Only bins leave the executors, and ties make the search shorter, not longer.
+
+Several columns or tables share their passes. Each is called a series and has a number.
 """
 
 import bisect
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +35,8 @@ _MAX_CUTS_PER_PASS = 1024
 class Bin(NamedTuple):
     """The values from ``low`` to ``high``, both of which occur, and the totals of all lower bins.
 
-    ``root`` numbers the bin of the first pass that this one was cut from.
+    ``marked`` sums the marks of its ``rows``. ``root`` numbers the bin of the first pass that this
+    one was cut from.
     """
 
     low: float
@@ -44,25 +48,10 @@ class Bin(NamedTuple):
     marked_below: int = 0
 
 
-class Neighbours(NamedTuple):
-    """The two values between which a quantile lies, and how far along it is."""
-
-    lower: float
-    upper: float
-    weight: Fraction
-
-    def interpolate(self) -> float:
-        """The quantile itself; for integers, the nearest one."""
-        if isinstance(self.lower, int):
-            return round(self.lower + (self.upper - self.lower) * self.weight)
-        return self.lower if self.lower == self.upper else self.lower + (self.upper - self.lower) * self.weight
-
-
-def stack_columns(frame: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    """The values of several SQL expressions as ``series`` and ``value``, numbered in the given order."""
-    if len(expressions) == 1:
-        return frame.selectExpr("0 AS series", f"{expressions[0]} AS value")
-    return frame.selectExpr(f"posexplode(array({', '.join(expressions)})) AS (series, value)")
+def stack_columns(frame: DataFrame, expressions: Mapping[int, str]) -> DataFrame:
+    """The values of numbered SQL expressions, one below the other, as ``series`` and ``value``."""
+    pairs = ", ".join(f"{series}, {value}" for series, value in expressions.items())
+    return frame.selectExpr(f"stack({len(expressions)}, {pairs}) AS (series, value)")
 
 
 class Histogram:
@@ -75,15 +64,13 @@ class Histogram:
     """
 
     def __init__(self, values: DataFrame, mark: str = "0", first_bins: str | None = None):
-        present = values.selectExpr("series", "value", f"{mark} AS mark").where("value IS NOT NULL")
-        found = None
-        if first_bins:
-            self._values = present.withColumn("root", F.expr(first_bins))
-            found = _count(self._values).take(_MAX_BINS_PER_PASS)
-        if found is None or len(found) == _MAX_BINS_PER_PASS:
-            self._values = present.withColumn("root", F.expr(MAGNITUDE_BIN.format(value="value")))
-            found = _fetch(_count(self._values))
+        self._values, self._mark = values, mark
         self._bins: dict[int, list[Bin]] = defaultdict(list)
+        self._root = first_bins
+        found = _count(self._with_roots(values)).take(_MAX_BINS_PER_PASS) if first_bins else None
+        if found is None or len(found) == _MAX_BINS_PER_PASS:
+            self._root = MAGNITUDE_BIN.format(value="value")
+            found = _fetch(_count(self._with_roots(values)))
         self._replace(set(), found)
 
     def bins(self, series: int) -> list[Bin]:
@@ -91,10 +78,12 @@ class Histogram:
         return self._bins[series]
 
     def rows(self, series: int) -> int:
-        return sum(part.rows for part in self._bins[series])
+        """The number of values in a series."""
+        return sum(last.rows_below + last.rows for last in self._bins[series][-1:])
 
     def marked(self, series: int) -> int:
-        return sum(part.marked for part in self._bins[series])
+        """The sum of the marks in a series."""
+        return sum(last.marked_below + last.marked for last in self._bins[series][-1:])
 
     def bin_at(self, series: int, position: int) -> Bin:
         """The bin that holds the value at ``position`` in ascending order, counted from 0."""
@@ -114,35 +103,38 @@ class Histogram:
                 return
             self._cut(chosen[:_MAX_CUTS_PER_PASS])
 
-    def neighbours(self, fractions: Mapping[int, Sequence[float | Fraction]]) -> dict[int, list[Neighbours]]:
-        """Locate quantiles per series; a series without values is left out of the result.
+    def quantiles(
+        self, fractions: Sequence[float | Fraction], of: Iterable[int] | None = None
+    ) -> dict[int, list[float]]:
+        """Exact, linearly interpolated quantiles of all series that have values, or of those in ``of``.
 
         The quantile q lies at position q * (n - 1). A float q means the decimal that it prints as.
+        Quantiles of integers are rounded to the nearest one.
         """
-        exact = {
-            series: [Fraction(str(q)) * (rows - 1) for q in wanted]
-            for series, wanted in fractions.items()
-            if (rows := self.rows(series))
+        positions = {
+            series: [Fraction(str(q)) * (self.rows(series) - 1) for q in fractions]
+            for series in (list(self._bins) if of is None else of)
+            if self.rows(series)
         }
 
         def unsettled(series: int) -> list[Bin]:
-            positions = [side(at) for at in exact.get(series, ()) for side in (math.floor, math.ceil)]
-            return [self.bin_at(series, at) for at in positions if self._value_at(series, at) is None]
+            neighbours = [side(at) for at in positions.get(series, ()) for side in (math.floor, math.ceil)]
+            return [self.bin_at(series, at) for at in neighbours if self._value_at(series, at) is None]
 
         self.refine(unsettled)
+        return {series: [self._interpolate(series, at) for at in wanted] for series, wanted in positions.items()}
+
+    def block_starts(self, block_rows: int, of: Collection[int]) -> dict[int, list[Bin]]:
+        """Cut the series in ``of`` into blocks of about ``block_rows`` rows; return each block's lowest bin.
+
+        Equal values stay together, so a block may hold more rows, but never twice as many distinct values.
+        """
+        self.refine(lambda series: [part for part in self._bins[series] if series in of and part.rows > block_rows])
         return {
-            series: [
-                Neighbours(self._value_at(series, math.floor(at)), self._value_at(series, math.ceil(at)), at % 1)
-                for at in positions
-            ]
-            for series, positions in exact.items()
+            series: [next(bins) for _, bins in groupby(self._bins[series], lambda part: part.rows_below // block_rows)]
+            for series in of
         }
 
-    def quantiles(self, fractions: Sequence[float | Fraction]) -> dict[int, list[float]]:
-        """The same exact, linearly interpolated quantiles of every series that has values."""
-        found = self.neighbours(dict.fromkeys(self._bins, fractions))
-        return {series: [pair.interpolate() for pair in pairs] for series, pairs in found.items()}
-
     def _value_at(self, series: int, position: int) -> float | None:
         """The value at a position, if the current bins reveal it."""
         part = self.bin_at(series, position)
@@ -150,15 +142,31 @@ class Histogram:
             return part.low
         return part.high if position == part.rows_below + part.rows - 1 else None
 
+    def _interpolate(self, series: int, position: Fraction) -> float:
+        lower, upper = (self._value_at(series, side(position)) for side in (math.floor, math.ceil))
+        if lower == upper:
+            return lower
+        between = lower + (upper - lower) * (position % 1)
+        return round(between) if isinstance(lower, int) else between
+
+    def _values_of(self, wanted: Sequence[int]) -> DataFrame:
+        """The values of some series. Where each series is a table of its own, the others are not read."""
+        return self._values.where(f"series IN ({', '.join(map(str, wanted))})")
+
+    def _with_roots(self, values: DataFrame) -> DataFrame:
+        present = values.where("value IS NOT NULL")
+        return present.selectExpr("series", "value", f"{self._mark} AS mark", f"{self._root} AS root")
+
     def _cut(self, chosen: Sequence[tuple[int, Bin]]) -> None:
-        parts = min(_MAX_PARTS, _MAX_BINS_PER_PASS // len(chosen))
-        types = dict(self._values.dtypes)
+        values = self._with_roots(self._values_of(sorted({series for series, _ in chosen})))
+        types = dict(values.dtypes)
         ranges = local_table(
-            self._values.sparkSession,
+            values.sparkSession,
             [(series, part.root, part.low, part.high) for series, part in chosen],
             f"series int, root {types['root']}, low {types['value']}, high {types['value']}",
         )
-        inside = self._values.join(F.broadcast(ranges), ["series", "root"]).where("value >= low AND value <= high")
+        inside = values.join(F.broadcast(ranges), ["series", "root"]).where("value >= low AND value <= high")
+        parts = min(_MAX_PARTS, _MAX_BINS_PER_PASS // len(chosen))
         finer = F.expr(f"int((value - low) / (high - low) * {parts - 1})")
         self._replace(set(chosen), _fetch(_count(inside, F.col("low"), finer)))
 
@@ -170,11 +178,22 @@ class Histogram:
             parts += [part for part in self._bins[series] if (series, part) not in retired]
             bins, rows, marked = [], 0, 0
             for part in sorted(parts):
-                bins.append(Bin(*part[:-2], rows, marked))
+                bins.append(Bin(part.low, part.high, part.rows, part.marked, part.root, rows, marked))
                 rows, marked = rows + part.rows, marked + part.marked
             self._bins[series] = bins
 
 
+class ColumnHistogram(Histogram):
+    """A histogram whose series are SQL expressions over one table. A pass reads only the columns it cuts."""
+
+    def __init__(self, frame: DataFrame, expressions: Sequence[str]):
+        self._frame, self._expressions = frame, expressions
+        super().__init__(self._values_of(range(len(expressions))))
+
+    def _values_of(self, wanted: Sequence[int]) -> DataFrame:
+        return stack_columns(self._frame, {series: self._expressions[series] for series in wanted})
+
+
 def _count(values: DataFrame, *finer: Column) -> DataFrame:
     """One row per bin: its series, then the leading fields of :class:`Bin`."""
     totals = F.expr("struct(min(value), max(value), count(*), coalesce(sum(mark), 0)) AS totals")

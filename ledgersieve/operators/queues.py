@@ -16,7 +16,7 @@ from ledgersieve.operators.histogram import MAGNITUDE_BIN
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import DEFAULT_TIES, Scores, scored
 from ledgersieve.operators.skew import join_lookup
-from ledgersieve.sources.storage import pin
+from ledgersieve.sources.storage import one_row, pin
 from ledgersieve.tuning import task_rows
 from ledgersieve.validation import require_columns, require_share
 
@@ -102,13 +102,14 @@ def _split_at_floor(
 
 
 def _with_floor(predictions: DataFrame, score_col: str, k_frac: float) -> tuple[DataFrame, int]:
-    histogram = _unlabelled_scores(predictions, score_col).histogram
-    rows = histogram.rows(0)
-    k = budget_size(k_frac, rows)
-    slack = max(k, task_rows(predictions.sparkSession))
-    histogram.refine(lambda series: [part for part in [histogram.bin_at(series, rows - k)] if part.rows > slack])
-    last = histogram.bin_at(0, rows - k)
-    return predictions.selectExpr("*", f"{k}L AS _k", f"{literal(last.low)} AS _floor"), rows - last.rows_below
+    """Add the queue length ``_k`` and a ``_floor`` that no queued score is below; count the rows that reach it."""
+    scores = _unlabelled_scores(predictions, score_col)
+    k = budget_size(k_frac, scores.size(score_col))
+    slack = max(k, task_rows(scores.spark))
+    scores.histogram.refine(lambda _: [part for part in [scores.bin_at_rank(score_col, k)] if part.rows > slack])
+    last = scores.bin_at_rank(score_col, k)
+    contenders = scores.size(score_col) - last.rows_below
+    return predictions.selectExpr("*", f"{literal(k)} AS _k", f"{literal(last.low)} AS _floor"), contenders
 
 
 def _with_group_floors(
@@ -131,7 +132,7 @@ def _with_group_floors(
         .groupBy(*by, "_k", "_broken")
         .agg(F.max("_floor").alias("_floor"), F.min("_contenders").alias("_contenders"))
     )
-    contenders, broken = floors.selectExpr("coalesce(sum(_contenders), 0)", "bool_or(_broken)").collect()[0]
+    contenders, broken = one_row(floors.selectExpr("coalesce(sum(_contenders), 0)", "bool_or(_broken)"))
     if broken:
         raise ValueError(f"the predictions {score_col!r} need finite scores")
     return join_lookup(predictions, floors.drop("_contenders", "_broken"), by), contenders

@@ -4,20 +4,17 @@ Both rest on the same idea: cut the order into blocks, work inside each block in
 what the earlier blocks contribute from a table with one row per block.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import literal_array
 from ledgersieve.operators.skew import join_lookup, join_null_safe
 from ledgersieve.sources.storage import pin
-from ledgersieve.tuning import shuffle_width, task_count, task_rows
+from ledgersieve.tuning import block_rows, task_count, task_rows
 
-_SAMPLE_ROWS_PER_BLOCK = 100
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+# How the total inside a block and that of the earlier blocks combine. Either may be null.
+_COMBINE = {"sum": lambda own, earlier: F.coalesce(own + earlier, own, earlier), "min": F.least, "max": F.greatest}
 
 
 def rank_rows(
@@ -52,75 +49,46 @@ def rank_rows(
         .withColumn("_last_rank", F.sum("_rows").over(Window.partitionBy(*by).orderBy("_block")))
         .select(*by, "_block", F.expr("_last_rank - _last_slot AS _offset"))
     )
-    placed = _join_block_totals(blocks, offsets, by, few_groups=False)
+    placed = _join_block_totals(blocks, offsets, by)
     return placed.withColumn(name, F.expr("_slot + _offset")).drop("_block", "_slot", "_offset")
 
 
-def find_fences(frame: DataFrame, column: str, rows: int) -> list[float]:
-    """Values that cut a numeric column of about ``rows`` rows into blocks of similar size.
-
-    There are at most 16 blocks per shuffle partition, and a small table gets no fence at all. The
-    fences come from a sample, which affects the balance of the blocks and nothing else.
-    """
-    blocks = _block_count(frame.sparkSession, rows)
-    if blocks <= 1:
-        return []
-    shares = literal_array(block / blocks for block in range(1, blocks))
-    sample = frame.select(column).sample(min(1.0, _SAMPLE_ROWS_PER_BLOCK * blocks / rows), seed=0)
-    fences = sample.selectExpr(f"percentile_approx(double({column}), {shares}, {10 * blocks})").collect()[0][0]
-    return sorted(set(fences or ()))
-
-
-def even_fences(spark: SparkSession, rows: int) -> list[float]:
-    """Fences for a column that numbers ``rows`` rows consecutively."""
-    blocks = _block_count(spark, rows)
-    return [rows * block / blocks for block in range(1, blocks)]
-
-
-def _block_count(spark: SparkSession, rows: int) -> int:
-    return min(16 * shuffle_width(spark), math.ceil(rows / task_rows(spark)))
-
-
 def running_totals(
     frame: DataFrame,
-    order: Sequence[str],
+    position: str,
+    last_position: int,
     totals: Mapping[str, str],
-    fences: Sequence[float],
     by: Sequence[str] = (),
     function: str = "sum",
-    few_groups: bool = False,
 ) -> DataFrame:
     """Add running sums, minima or maxima, current row included. ``totals`` maps new columns to SQL sources.
 
-    ``order`` ascends, and ``fences`` from :func:`find_fences` cut its first column into blocks. With
-    ``few_groups`` the caller vouches that the groups of ``by`` are a fixed list, so that the totals
-    per group and block can be broadcast without being measured.
+    Rows are ordered by the integer column ``position``, whose values reach up to ``last_position``.
     """
     sources = {name: F.expr(f"{function}({source})") for name, source in totals.items()}
 
     def inside(*group: str) -> dict[str, Column]:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
         return {name: total.over(so_far) for name, total in sources.items()}
 
-    if not fences:
+    width = block_rows(frame.sparkSession, last_position)
+    if last_position <= width:
         return frame.withColumns(inside(*by))
 
-    bucketizer = Bucketizer(splits=[-math.inf, *fences, math.inf], inputCol=order[0], outputCol="_block")
-    blocks = bucketizer.transform(frame).withColumn("_block", F.expr("int(_block)"))
+    blocks = frame.withColumn("_block", F.expr(f"{position} div {width}"))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*by, "_block")
         .agg(*[total.alias(name) for name, total in sources.items()])
         .select(*by, "_block", *[F.expr(f"{function}({name})").over(earlier).alias(f"_{name}") for name in totals])
     )
-    both = _join_block_totals(blocks.withColumns(inside(*by, "_block")), carried, by, few_groups)
-    combined = {name: F.expr(_COMBINE[function].format(name, f"_{name}")) for name in totals}
+    both = _join_block_totals(blocks.withColumns(inside(*by, "_block")), carried, by)
+    combined = {name: _COMBINE[function](F.col(name), F.col(f"_{name}")) for name in totals}
     return both.withColumns(combined).drop("_block", *[f"_{name}" for name in totals])
 
 
-def _join_block_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str], few_groups: bool) -> DataFrame:
-    """The number of blocks is bounded by the shuffle width; that of groups in general is not."""
-    keys = [*by, "_block"]
-    if few_groups or not by:
-        return join_null_safe(rows, F.broadcast(totals), keys, "left")
-    return join_lookup(rows, totals, keys)
+def _join_block_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of blocks is bounded by the shuffle width. That of groups is not, so they are measured."""
+    if by:
+        return join_lookup(rows, totals, [*by, "_block"])
+    return join_null_safe(rows, F.broadcast(totals), ["_block"], "left")

@@ -8,16 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import pick, quoted
-from ledgersieve.operators.histogram import Histogram
+from ledgersieve.operators.histogram import Bin, Histogram
 from ledgersieve.validation import require_columns
 
 # Of two equal scores the earlier transaction is reviewed first, then the one with the lower id.
 DEFAULT_TIES = ("event_time", "event_id")
 
 
-def scored(
-    predictions: DataFrame, score_col: str, ties: Sequence[str] = (), label_col: str = "y_true"
-) -> DataFrame:
+def scored(predictions: DataFrame, score_col: str, ties: Sequence[str] = (), label_col: str = "y_true") -> DataFrame:
     """Reduce a prediction table to ``score``, ``y_true`` and the tie columns, as :class:`Scores` wants it."""
     require_columns(predictions, [score_col, label_col, *ties], "the prediction table")
     return predictions.selectExpr(
@@ -30,8 +28,8 @@ def scored(
 class Scores:
     """Named results of :func:`scored` in one frame, ``rows``, where ``series`` numbers them.
 
-    Building it takes the first pass of ``histogram``. That pass also refuses an empty table, a score
-    that is null or not finite, and a label other than 0 or 1.
+    Building it takes the first pass of ``histogram``, whose marks are the frauds. That pass also
+    refuses an empty table, a score that is null or not finite, and a label other than 0 or 1.
     """
 
     def __init__(self, tables: Mapping[Hashable, DataFrame]):
@@ -41,32 +39,40 @@ class Scores:
         self.spark = self.rows.sparkSession
         checked = "if(score IS NOT NULL AND y_true IN (0, 1), score, double('NaN')) AS value"
         self.histogram = Histogram(self.rows.selectExpr("series", checked, "y_true"), mark="y_true")
-        for series, name in enumerate(self.names):
-            if not self.histogram.bins(series):
+        for name in self.names:
+            if not self.bins(name):
                 raise ValueError(f"the predictions {name!r} are empty")
-            if not all(math.isfinite(part.low) for part in self.histogram.bins(series)):
+            if not all(math.isfinite(part.low) for part in self.bins(name)):
                 raise ValueError(f"the predictions {name!r} need finite scores and labels of 0 or 1")
 
     def series(self, name: Hashable) -> int:
+        """The number that stands for ``name`` in the column ``series``."""
         return self.names.index(name)
 
     def size(self, name: Hashable) -> int:
+        """The number of rows in a series."""
         return self.histogram.rows(self.series(name))
 
     def frauds(self, name: Hashable) -> int:
+        """The number of frauds in a series."""
         return self.histogram.marked(self.series(name))
 
+    def bins(self, name: Hashable) -> list[Bin]:
+        """The current score bins of a series, ascending."""
+        return self.histogram.bins(self.series(name))
+
+    def bin_at_rank(self, name: Hashable, rank: int) -> Bin:
+        """The bin that holds the ``rank``-th highest score of a series."""
+        return self.histogram.bin_at(self.series(name), self.size(name) - rank)
+
+    def above(self, name: Hashable, part: Bin) -> tuple[int, int]:
+        """The number of rows and of frauds that score higher than a bin."""
+        return self.size(name) - part.rows_below - part.rows, self.frauds(name) - part.marked_below - part.marked
+
     def only(self, names: Iterable[Hashable]) -> DataFrame:
         """The rows of some series. The other tables are not read."""
         return self.rows.where(f"series IN ({', '.join(str(self.series(name)) for name in names)})")
 
-    def totals(self) -> list[str]:
-        """SQL for the columns ``n`` and ``frauds`` of a row's series."""
-        return [
-            f"{pick(map(self.size, self.names), 'series')} AS n",
-            f"{pick(map(self.frauds, self.names), 'series')} AS frauds",
-        ]
-
     def review_order(self) -> list[Column]:
         """The order in which rows are reviewed: by score, then tie columns, honest before fraud."""
         ties = [name for name in self.rows.columns if name.startswith("tie_")]
@@ -76,6 +82,5 @@ class Scores:
         """Replace ``series`` by its name. Names that are tuples fill several columns."""
         names = [name if isinstance(name, tuple) else (name,) for name in self.names]
         parts = zip(columns, zip(*names, strict=True), strict=True)
-        return frame.selectExpr(*[f"{pick(values, 'series')} AS {column}" for column, values in parts], "*").drop(
-            "series"
-        )
+        named = [f"{pick(values, 'series')} AS {column}" for column, values in parts]
+        return frame.selectExpr(*named, "* EXCEPT (series)")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from ledgersieve.sources.storage import pin
+from ledgersieve.sources.storage import one_row, pin
 from ledgersieve.tuning import broadcast_bytes, shuffle_width, task_rows
 
 # A key at the busy threshold appears this often in the sample, so one of twice the size is missed
@@ -113,4 +113,4 @@ def _size_in_bytes(frame: DataFrame) -> int:
             parts.append(f"coalesce(2L * octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             parts.append(f"coalesce(8L * array_size(`{field.name}`), 0)")
-    return frame.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").collect()[0][0]
+    return one_row(frame.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0) AS size")).size

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.clock import time_literal, to_micros
+from ledgersieve.functions.clock import time_literal, time_text, to_micros
 from ledgersieve.functions.sql import pick
 from ledgersieve.operators.histogram import Histogram
 from ledgersieve.validation import require_columns
@@ -38,10 +38,12 @@ class Cutoffs:
 
     @classmethod
     def of(cls, frame: DataFrame, quantiles: tuple[float, float] = SPLIT_QUANTILES) -> "Cutoffs":
+        """The cutoffs at two exact quantiles of ``event_time``."""
         rows, (t1, t2) = time_quantiles(frame, quantiles)
         return cls(rows, t1, t2)
 
     def require_increasing(self) -> "Cutoffs":
+        """Raise unless there is time for validation between training and test."""
         if self.t1 is None or self.t1 >= self.t2:
             raise ValueError(f"the validation period must start before the test period, got {self}")
         return self
@@ -80,8 +82,11 @@ def summarize_splits(assigned: DataFrame) -> DataFrame:
 
 def check_splits(summary: DataFrame) -> dict[str, dict]:
     """Raise if a split reaches into a later one; else return the summary as a document."""
-    by_name = {row.name: row.asDict() for row in summary.collect()}
-    for earlier, later in pairwise(by_name[name] for name in SPLITS if by_name[name]["n"]):
-        if earlier["tmax"] >= later["tmin"]:
-            raise ValueError(f"the splits overlap in time: {earlier} and {later}")
-    return {name: by_name[name] for name in SPLITS}
+    first, last = F.col("tmin"), F.col("tmax")
+    entry = F.struct("name", "n", "fraud_rate", time_text(first).alias("tmin"), time_text(last).alias("tmax"))
+    found = summary.select(entry.alias("entry"), to_micros(first).alias("start"), to_micros(last).alias("end"))
+    splits = sorted(found.collect(), key=lambda split: SPLITS.index(split.entry.name))
+    for earlier, later in pairwise(split for split in splits if split.entry.n):
+        if earlier.end >= later.start:
+            raise ValueError(f"the splits overlap in time: {earlier.entry} and {later.entry}")
+    return {split.entry.name: split.entry.asDict() for split in splits}

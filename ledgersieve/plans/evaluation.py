@@ -6,6 +6,7 @@ tables ``pr_curve`` and ``reliability`` for both splits and ``cost_curve`` for v
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from ledgersieve.operators.decisions import CONFUSION_SCHEMA, Costs, with_decisi
 from ledgersieve.operators.scores import DEFAULT_TIES, Scores, scored
 from ledgersieve.session import run_together
 from ledgersieve.sources.predictions import RAW_SCORE
-from ledgersieve.sources.storage import local_table, pin, write_json, write_table
+from ledgersieve.sources.storage import local_table, one_row, pin, write_json, write_table
 from ledgersieve.validation import require_choice, require_rate, require_share
 
 COST_THRESHOLD = "cost_threshold"
@@ -69,9 +70,11 @@ class Policy:
                 if rate is not None:
                     require_rate(rate, name)
 
-    def with_rates(self, valid_rate: float, test_rate: float) -> "Policy":
-        """This policy with observed fraud rates in place of those that were left open."""
-        return replace(self, pi_train=self.pi_train or valid_rate, pi_deploy=self.pi_deploy or test_rate)
+    def with_observed_rates(self, valid: DataFrame, test: DataFrame) -> "Policy":
+        """This policy with the tables' fraud rates in place of those that it needs and leaves open."""
+        if not self.adjust_prior:
+            return self
+        return replace(self, pi_train=self.pi_train or fraud_rate(valid), pi_deploy=self.pi_deploy or fraud_rate(test))
 
     def corrected(self, rows: DataFrame, column: str = "score") -> DataFrame:
         """Apply the prior correction, if any, to a column."""
@@ -80,52 +83,54 @@ class Policy:
         return rows.withColumn(column, shift_prior(F.col(column), self.pi_train, self.pi_deploy))
 
 
-def fraud_rates(valid: DataFrame, test: DataFrame) -> tuple[float, float]:
-    """The mean label of each of two prediction tables."""
-    labels = valid.selectExpr("y_true", "NULL").union(test.selectExpr("NULL", "y_true")).toDF("valid", "test")
-    rates = labels.selectExpr("avg(valid)", "avg(test)").collect()[0]
-    if None in list(rates):
+def fraud_rate(predictions: DataFrame) -> float:
+    """The mean label of a prediction table. Raises if it is empty."""
+    (rate,) = one_row(predictions.agg(F.avg("y_true")))
+    if rate is None:
         raise ValueError("the predictions are empty")
-    return tuple(rates)
+    return rate
+
+
+def fraud_rates(valid: DataFrame, test: DataFrame) -> tuple[float, float]:
+    """The fraud rate of the validation and of the test predictions."""
+    return fraud_rate(valid), fraud_rate(test)
 
 
 def evaluate(valid: DataFrame, test: DataFrame, policy: Policy, out: str, with_curves: bool = True) -> DataFrame:
     """Apply a policy to the test predictions; return one row with its settings, outcome and score quality."""
     ties = DEFAULT_TIES if policy.name == STRICT else ()
     tables = {"valid": scored(valid, policy.score_col), "test": scored(test, policy.score_col, ties)}
-    if policy.adjust_prior and None in (policy.pi_train, policy.pi_deploy):
-        policy = policy.with_rates(*fraud_rates(**tables))
+    policy = policy.with_observed_rates(**tables)
     tables = {split: policy.corrected(rows) for split, rows in tables.items()}
     scores = Scores(tables)
-    spark = scores.spark
+    levels = curves.score_levels(scores)
 
+    # These two steps refine the same histogram, so they share a thread.
     def spend_and_bin() -> dict[Budget, Outcome]:
-        outcomes = spend_budgets(scores, _budgets(policy))
+        spent = spend_budgets(scores, _budgets(policy))
         if with_curves:
             _write_reliability(scores, tables, policy, f"{out}/reliability")
-        return outcomes
+        return spent
+
+    trace = partial(_trace_curves, scores, levels, policy, out if with_curves else None)
+    outcomes, (summary, cheapest) = run_together(scores.spark, [spend_and_bin, trace])
 
-    outcomes, (summary, best) = run_together(
-        spark, [spend_and_bin, lambda: _trace_curves(scores, policy, out if with_curves else None)]
-    )
     if policy.name == COST_THRESHOLD:
-        k_frac, k, valid_cost = None, None, best.cost
-        (outcome,) = apply_thresholds(scores, [("test", best.threshold)])
+        (outcome,) = apply_thresholds(scores, [("test", cheapest.threshold)])
+        choice = {"k_frac": None, "k": None, "valid_cost": cheapest.cost}
     else:
-        k_frac, k, valid_cost = policy.k_frac, budget_size(policy.k_frac, scores.size("test")), None
-        outcome = outcomes[Budget("test", policy.name, k_frac)]
-
-    settings = policy.score_col, policy.name, k_frac, k, policy.pi_train, policy.pi_deploy, valid_cost
-    quality = [summary[split].average_precision for split in tables]
-    statistics = [summary["test"][name] for name in SCORE_STATISTICS]
-    counts = local_table(spark, [(*settings, *outcome, *quality, *statistics)], _RESULT_SCHEMA)
-    result = with_decision_metrics(counts, policy.costs)
-
-    chosen = {"k": k, "threshold": outcome.threshold, "valid_cost": valid_cost}
-    write_json(spark, f"{out}/policy.json", asdict(policy) | chosen)
-    ladder = outcome_table(scores, outcomes, policy.costs).select("policy", "k_frac", "k", "cost", "precision", "recall")
-    budgets = [row.asDict() for row in ladder.collect()]
-    write_json(spark, f"{out}/metrics.json", result.collect()[0].asDict() | {"budgets": budgets})
+        outcome = outcomes[Budget("test", policy.name, policy.k_frac)]
+        choice = {"k": budget_size(policy.k_frac, scores.size("test")), "valid_cost": None}
+    chosen = asdict(policy) | choice | {"threshold": outcome.threshold}
+    write_json(scores.spark, f"{out}/policy.json", chosen)
+
+    findings = (
+        {"policy": policy.name, **chosen, **outcome._asdict()}
+        | {f"pr_auc_{split}": summary[split].average_precision for split in tables}
+        | {name: summary["test"][name] for name in SCORE_STATISTICS}
+    )
+    result = with_decision_metrics(local_table(scores.spark, [findings], _RESULT_SCHEMA), policy.costs)
+    _record_metrics(result, outcome_table(scores, outcomes, policy.costs), f"{out}/metrics.json")
     return result
 
 
@@ -137,25 +142,34 @@ def _budgets(policy: Policy) -> list[Budget]:
     return [Budget("test", policy.name, policy.k_frac), *(ladder if policy.name == STRICT else [])]
 
 
-def _trace_curves(scores: Scores, policy: Policy, out: str | None) -> tuple[dict[str, Row], Row | None]:
+def _trace_curves(
+    scores: Scores, levels: DataFrame, policy: Policy, out: str | None
+) -> tuple[dict[str, Row], Row | None]:
     """The score summary by split and, for a cost policy, the cheapest validation threshold."""
-    levels = pin(curves.score_levels(scores))
-    valid_grid = curves.threshold_grid(levels.where(f"series = {scores.series('valid')}"))
-    cost_curve = curves.cost_curve(valid_grid, policy.costs).drop("series")
+    levels = pin(levels)
+
+    def trace_costs() -> Row | None:
+        grid = curves.threshold_grid(levels.where(F.col("series") == scores.series("valid")))
+        curve = curves.cost_curve(grid, policy.costs).drop("series")
+        if out:
+            curve = write_table(curve, f"{out}/cost_curve")
+        return one_row(curve.where("is_best")) if policy.name == COST_THRESHOLD else None
 
-    def cheapest() -> Row | None:
-        curve = write_table(cost_curve, f"{out}/cost_curve") if out else cost_curve
-        return curve.where("is_best").collect()[0] if policy.name == COST_THRESHOLD else None
+    def trace_precision() -> None:
+        if out:
+            write_table(scores.with_names(curves.pr_curve(scores, levels), "split"), f"{out}/pr_curve")
 
-    actions = [curves.score_summary(levels).collect, cheapest]
-    if out:
-        pr_curve = scores.with_names(curves.pr_curve(scores, levels), "split")
-        actions.append(lambda: write_table(pr_curve, f"{out}/pr_curve"))
-    summary, best, *_ = run_together(scores.spark, actions)
-    return {scores.names[row.series]: row for row in summary}, best
+    actions = [curves.score_summary(levels).collect, trace_costs, trace_precision]
+    summary, cheapest, _ = run_together(scores.spark, actions)
+    return {scores.names[row.series]: row for row in summary}, cheapest
 
 
 def _write_reliability(scores: Scores, tables: Mapping[str, DataFrame], policy: Policy, path: str) -> None:
     if policy.score_col == RAW_SCORE:
         scores = Scores({split: rows.withColumn("score", sigmoid(F.col("score"))) for split, rows in tables.items()})
     write_table(scores.with_names(curves.reliability_curve(scores), "split"), path)
+
+
+def _record_metrics(result: DataFrame, budgets: DataFrame, path: str) -> None:
+    ladder = budgets.select("policy", "k_frac", "k", "cost", "precision", "recall").collect()
+    write_json(result.sparkSession, path, one_row(result).asDict() | {"budgets": [row.asDict() for row in ladder]})

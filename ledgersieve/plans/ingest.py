@@ -1,13 +1,17 @@
 """Loading transactions. A load writes ``raw`` and ``events`` under its output folder and replaces both."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.operators.events import SAMPLE_SEED, conform_columns, in_time_order, sample_rows, to_events
-from ledgersieve.operators.quality import event_profile
+from ledgersieve.operators.events import SAMPLE_SEED, find_fields, in_time_order, sample_rows, to_events
+from ledgersieve.operators.profiles import event_profile
 from ledgersieve.sources.csv_exports import accepted_rows, bad_lines, parse_lines, read_lines, refused_files
 from ledgersieve.sources.storage import read_table, write_profiled, write_table
 from ledgersieve.validation import require_share
 
+log = logging.getLogger(__name__)
+
 ORDERED_VIEW = "events_ordered"
 
 
@@ -15,9 +19,9 @@ def ingest(raw: DataFrame, out: str, fraction: float = 1.0, seed: float = SAMPLE
     """Store a raw copy and the canonical events, optionally of a repeatable sample, and return the events.
 
     The load's size, fraud rate, time range and null counts go to ``events/_profile.json``, and the
-    session gets the view ``events_ordered``.
+    session gets the view ``events_ordered``. Nothing is written if a field is missing.
     """
-    conform_columns(raw)
+    find_fields(raw.columns)
     raw_copy = write_table(sample_rows(raw, fraction, seed), f"{out}/raw")
     events = write_profiled(to_events(raw_copy), f"{out}/events", event_profile())
     in_time_order(events).createOrReplaceTempView(ORDERED_VIEW)
@@ -49,6 +53,8 @@ def ingest_lines(lines: DataFrame, out: str, fraction: float = 1.0, seed: float
         raise FileNotFoundError("there is no CSV file to load")
     parsed = parse_lines(lines)
     refused = write_table(refused_files(quarantine(parsed, out)), f"{out}/refused_files")
+    if not refused.isEmpty():
+        log.warning("some CSV files were refused; they are listed in %s/refused_files", out)
     return ingest(accepted_rows(parsed, refused), out, fraction, seed)
 
 

@@ -1,25 +1,22 @@
 """Keeping stored tables current from the feed. Only days that change are rewritten."""
 
-import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.clock import event_date, step_time
+from ledgersieve.functions.clock import step_time
 from ledgersieve.functions.fingerprint import identity_text
 from ledgersieve.operators.feed import latest_versions, merge_versions, new_transactions
 from ledgersieve.operators.history import ACCOUNT, LOOKBACK_HOURS, History, by_side, hourly_totals, velocity
-from ledgersieve.sources.daily_table import DailyTable, distinct_days, on_days
+from ledgersieve.sources.daily_table import DailyTable, distinct_days, gather_days, on_days, with_event_date
 from ledgersieve.sources.storage import pin
 
-_DAILY_HISTORY = History("", ACCOUNT.key, hours=(LOOKBACK_HOURS,), recency=False)
-_ONE_DAY = datetime.timedelta(days=1)
+_STORED_HISTORY = History("", ACCOUNT.key, hours=(LOOKBACK_HOURS,), recency=False)
 
 
 def store_events(events: DataFrame, path: str) -> DailyTable:
     """Replace the events table that :func:`merge_feed` maintains."""
     table = DailyTable(events.sparkSession, path)
-    table.create(_dated(events))
+    table.create(with_event_date(events))
     return table
 
 
@@ -32,11 +29,11 @@ def merge_feed(table: DailyTable, messages: DataFrame) -> DataFrame:
     latest = pin(latest_versions(messages))
     # An id hashes a text that begins with the step. So stored rows with that id lie on that step's
     # day, or have no step.
-    leading_step = F.substring_index(identity_text(), "|", 1).try_cast("int")
-    days = distinct_days(latest.select(step_time(leading_step).cast("date").alias("event_date")))
-    in_reach = on_days([*days, None])
-    merged = table.rewrite(_dated(merge_versions(table.read().where(in_reach), latest)), changed="change != 'kept'")
-    return merged.unionByName(table.read().where(~in_reach).withColumn("change", F.lit("kept")))
+    leading_step = F.coalesce("step", F.substring_index(identity_text(), "|", 1).try_cast("int"))
+    in_reach = on_days([*distinct_days(latest.select(step_time(leading_step).alias("event_time"))), None])
+    merged = with_event_date(merge_versions(table.read().where(in_reach), latest))
+    staged = table.rewrite(merged, changed="change != 'kept'")
+    return staged.unionByName(table.read().where(~in_reach).withColumn("change", F.lit("kept")))
 
 
 def store_history(events: DataFrame, path: str) -> DailyTable:
@@ -49,38 +46,37 @@ def store_history(events: DataFrame, path: str) -> DailyTable:
 def refresh_history(table: DailyTable, events: DataFrame, messages: DataFrame) -> DataFrame:
     """Bring stored history up to ``events`` plus the transactions that only ``messages`` hold.
 
-    Returns the stored rows that were stale, with their old and new values. A transaction affects
+    Returns the stored rows that were stale, with their old and new values. A new transaction affects
     its own day and the next, so only those are recomputed, and rewritten only if they differ.
     """
     table.recover()
-    delivered = distinct_days(_dated(messages).where("step IS NOT NULL"))
-    days = {day + offset * _ONE_DAY for day in delivered for offset in (0, 1)}
-    context = _dated(events).where(on_days(days | {day - _ONE_DAY for day in days})).drop("event_date")
-    current = context.unionByName(new_transactions(context, messages))
+    events = with_event_date(events)
+    new = pin(new_transactions(events.where(on_days(distinct_days(messages))), messages))
+    affected = {day + offset for day in distinct_days(new) for offset in (0, 1)}
+    context = events.where(on_days(affected | {day - 1 for day in affected}))
 
     # Stored rows ride through the same aggregation with no weight, which spares a join.
-    compared = ("n", *_DAILY_HISTORY.columns)
-    stored = table.read().where(on_days(days))
-    old = stored.selectExpr(*ACCOUNT.key, "step", "0 AS weight", *[f"{name} AS old_{name}" for name in compared])
-    rebuilt = _history(
-        _entries(current).unionByName(old, allowMissingColumns=True),
-        *[F.expr(f"max(old_{name}) AS old_{name}") for name in compared],
-    ).where(on_days(days))
-    staged = table.rewrite(rebuilt, changed="NOT (n <=> old_n AND cnt_24h <=> old_cnt_24h)")
+    old_columns = {name: f"old_{name}" for name in ("n", *_STORED_HISTORY.columns)}
+    stored = table.read().where(on_days(affected)).withColumnsRenamed(old_columns).withColumn("weight", F.lit(0))
+    entries = _entries(context).union(_entries(new)).unionByName(stored, allowMissingColumns=True)
+    rebuilt = _history(entries, *[F.max(name).alias(name) for name in old_columns.values()]).where(on_days(affected))
+
+    staged = table.rewrite(gather_days(rebuilt), changed="NOT (n <=> old_n AND cnt_24h <=> old_cnt_24h)")
     return staged.where("cnt_24h != old_cnt_24h").selectExpr(
-        *ACCOUNT.key, "step", "old_cnt_24h", "cnt_24h AS new_cnt_24h", "old_amt_sum_24h", "amt_sum_24h AS new_amt_sum_24h"
+        *ACCOUNT.key,
+        "step",
+        "old_cnt_24h",
+        "cnt_24h AS new_cnt_24h",
+        "old_amt_sum_24h",
+        "amt_sum_24h AS new_amt_sum_24h",
     )
 
 
-def _dated(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", event_date())
-
-
 def _entries(events: DataFrame) -> DataFrame:
     return by_side(events.where("step IS NOT NULL"), "step", "amount", "1 AS weight")
 
 
-def _history(entries: DataFrame, *extra) -> DataFrame:
+def _history(entries: DataFrame, *extra: Column) -> DataFrame:
     hourly = hourly_totals(entries, ACCOUNT.key, *extra, rows="weight")
     placed = {"step": F.expr("int(step)"), "event_date": step_time(F.col("step")).cast("date")}
-    return hourly.withColumns(velocity(_DAILY_HISTORY, ACCOUNT.key, "n")).drop("amount").withColumns(placed)
+    return hourly.withColumns(velocity(_STORED_HISTORY, ACCOUNT.key, "n")).drop("amount").withColumns(placed)

@@ -12,7 +12,7 @@ from ledgersieve.plans.evaluation import Policy, evaluate
 from ledgersieve.session import run_together
 from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE, ROW_COLUMNS, TREES, PredictionFolder
-from ledgersieve.sources.storage import write_json, write_table
+from ledgersieve.sources.storage import one_row, write_json, write_table
 from ledgersieve.validation import require_columns
 
 FINAL_POLICY = Policy(STRICT, RAW_SCORE, FINAL_BUDGET)
@@ -83,7 +83,7 @@ def write_report(test: DataFrame, path: str, policy: Policy = FINAL_POLICY, mode
     report = outcome.selectExpr(
         *[f"{renamed.get(name, name)} AS {name}" for names in REPORT_SECTIONS.values() for name in names]
     )
-    row = report.collect()[0]
+    row = one_row(report)
     document = {section: {name: row[name] for name in names} for section, names in REPORT_SECTIONS.items()}
     write_json(test.sparkSession, path, document)
     return report

@@ -1,13 +1,13 @@
 """Evaluating a table of requests, across models, scores, policies, budgets and costs, in one run."""
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import literal
 from ledgersieve.operators.budgets import Budget, Outcome, apply_thresholds, spend_budgets
 from ledgersieve.operators.curves import cheapest_thresholds
 from ledgersieve.operators.decisions import CONFUSION_COLUMNS, CONFUSION_SCHEMA, Costs, with_decision_metrics
@@ -20,36 +20,54 @@ from ledgersieve.sources.storage import local_table, write_table
 # This many requests share their passes over the predictions.
 REQUESTS_PER_PAGE = 64
 
+DEFAULT_SETTINGS = {
+    "model": LOGISTIC,
+    "score_col": Policy.score_col,
+    "policy": Policy.name,
+    "k_frac": Policy.k_frac,
+    "cost_fp": Costs.false_alarm,
+    "cost_fn": Costs.missed_fraud,
+    "adjust_prior": Policy.adjust_prior,
+}
+
 _OUTCOME_SCHEMA = f"setting_id bigint, cost_fp double, cost_fn double, threshold double, {CONFUSION_SCHEMA}"
 
-_Requests = Mapping[int, tuple[str, Policy]]
+
+class _Request(NamedTuple):
+    setting_id: int
+    model: str
+    policy: Policy
+
+    @property
+    def series_name(self) -> tuple:
+        """What decides the request's scores. Requests that agree in it read the same series."""
+        return self.model, self.policy.score_col, self.policy.pi_train, self.policy.pi_deploy
+
+    @property
+    def budget(self) -> Budget | None:
+        if self.policy.name == COST_THRESHOLD:
+            return None
+        return Budget(self.series_name, self.policy.name, self.policy.k_frac)
 
 
 def validate_requests(settings: DataFrame) -> DataFrame:
     """Fill in the defaults, and add ``status``: ``ok`` or the first thing that is wrong with a request."""
-    default = Policy()
-    defaults = {
-        "model": LOGISTIC,
-        "score_col": default.score_col,
-        "policy": default.name,
-        "k_frac": default.k_frac,
-        "cost_fp": default.costs.false_alarm,
-        "cost_fn": default.costs.missed_fraud,
-        "adjust_prior": default.adjust_prior,
-    }
-    has_score = " OR ".join(f"(model = '{model}' AND score_col IN {_listed(names)})" for model, names in SCORE_COLUMNS.items())
-    status = f"""
-        CASE WHEN model NOT IN {_listed(SCORE_COLUMNS)} THEN 'bad_model'
-             WHEN NOT ({has_score}) THEN 'bad_score'
-             WHEN policy NOT IN {_listed(POLICIES)} THEN 'bad_policy'
-             WHEN policy != '{COST_THRESHOLD}' AND NOT (k_frac > 0 AND k_frac <= 1) THEN 'bad_budget'
-             WHEN adjust_prior AND score_col = '{RAW_SCORE}' THEN 'prior_on_raw_score'
-             WHEN adjust_prior AND (least(pi_train, pi_deploy) <= 0 OR greatest(pi_train, pi_deploy) >= 1)
-               THEN 'bad_prior'
-             ELSE 'ok'
-        END"""
-    filled = settings.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
-    return filled.withColumn("status", F.expr(status))
+    model, score_col, policy, adjust_prior = map(F.col, ("model", "score_col", "policy", "adjust_prior"))
+    model_has_score = F.lit(False)
+    for name, columns in SCORE_COLUMNS.items():
+        model_has_score |= (model == name) & score_col.isin(*columns)
+    rate_out_of_range = F.expr("least(pi_train, pi_deploy) <= 0 OR greatest(pi_train, pi_deploy) >= 1")
+    status = (
+        F.when(~model.isin(*SCORE_COLUMNS), "bad_model")
+        .when(~model_has_score, "bad_score")
+        .when(~policy.isin(*POLICIES), "bad_policy")
+        .when((policy != COST_THRESHOLD) & F.expr("k_frac <= 0 OR k_frac > 1"), "bad_budget")
+        .when(adjust_prior & (score_col == RAW_SCORE), "prior_on_raw_score")
+        .when(adjust_prior & rate_out_of_range, "bad_prior")
+        .otherwise("ok")
+    )
+    filled = settings.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in DEFAULT_SETTINGS.items()})
+    return filled.withColumn("status", status)
 
 
 def evaluate_requests(settings: DataFrame, predictions: PredictionFolder, out: str) -> DataFrame:
@@ -59,73 +77,65 @@ def evaluate_requests(settings: DataFrame, predictions: PredictionFolder, out: s
     """
     spark = settings.sparkSession
     checked = validate_requests(settings)
-    rates = cache(lambda model: fraud_rates(**predictions.read_splits(model)))
+    observed_rates = cache(lambda model: fraud_rates(**predictions.read_splits(model)))
     counts = local_table(spark, [], _OUTCOME_SCHEMA)
     for page in batched(checked.where("status = 'ok'").toLocalIterator(), REQUESTS_PER_PAGE):
-        requests = {row.setting_id: (row.model, policy) for row in page if (policy := _policy(row, rates))}
+        requests = [request for row in page if (request := _to_request(row, observed_rates))]
         rows = [
-            (setting_id, requests[setting_id][1].costs.false_alarm, requests[setting_id][1].costs.missed_fraud, *outcome)
-            for setting_id, outcome in _outcomes(requests, predictions).items()
+            (request.setting_id, request.policy.costs.false_alarm, request.policy.costs.missed_fraud, *outcome)
+            for request, outcome in _outcomes(requests, predictions).items()
         ]
         counts = counts.union(local_table(spark, rows, _OUTCOME_SCHEMA))
 
-    metrics = with_decision_metrics(counts, costs=None)
-    results = metrics.select("setting_id", "threshold", *CONFUSION_COLUMNS, "cost", "savings")
     refused = checked.join(counts, "setting_id", "left_anti").replace("ok", "bad_prior", "status")
-    tables = {"results": results.hint("rebalance"), "refused": refused}
-    return run_together(spark, [lambda name=name: write_table(tables[name], f"{out}/{name}") for name in tables])[0]
-
-
-def _listed(names: Iterable[str]) -> str:
-    return f"({', '.join(map(literal, names))})"
-
-
-def _policy(request: Row, rates: Callable[[str], tuple[float, float]]) -> Policy | None:
-    """A checked request as a policy with both fraud rates settled; none if an observed rate is unusable."""
-    settings = request.policy, request.score_col, request.k_frac, Costs(request.cost_fp, request.cost_fn)
-    if not request.adjust_prior:
-        return Policy(*settings)
-    pi_train = request.pi_train or rates(request.model)[0]
-    pi_deploy = request.pi_deploy or rates(request.model)[1]
-    return Policy(*settings, True, pi_train, pi_deploy) if 0 < pi_train < 1 and 0 < pi_deploy < 1 else None
-
-
-def _variant(model: str, policy: Policy) -> tuple:
-    """What decides a request's scores. Requests that agree in it read the same series."""
-    return model, policy.score_col, policy.pi_train, policy.pi_deploy
+    write_table(refused, f"{out}/refused")
+    metrics = with_decision_metrics(counts, costs=None).hint("rebalance")
+    results = metrics.select("setting_id", "threshold", *CONFUSION_COLUMNS, "cost", "savings")
+    return write_table(results, f"{out}/results")
 
 
-def _scores(requests: _Requests, predictions: PredictionFolder, split: str) -> Scores:
-    variants = {_variant(*request): request for request in requests.values()}
-    return Scores(
-        {
-            variant: policy.corrected(scored(predictions.read(model, split), policy.score_col, DEFAULT_TIES))
-            for variant, (model, policy) in variants.items()
-        }
-    )
+def _to_request(row: Row, observed_rates: Callable[[str], tuple[float, float]]) -> _Request | None:
+    """A checked row with both its fraud rates settled; none if an observed rate is unusable."""
+    prior = {}
+    if row.adjust_prior:
+        pi_train = row.pi_train or observed_rates(row.model)[0]
+        pi_deploy = row.pi_deploy or observed_rates(row.model)[1]
+        if not (0 < pi_train < 1 and 0 < pi_deploy < 1):
+            return None
+        prior = {"adjust_prior": True, "pi_train": pi_train, "pi_deploy": pi_deploy}
+    policy = Policy(row.policy, row.score_col, row.k_frac, Costs(row.cost_fp, row.cost_fn), **prior)
+    return _Request(row.setting_id, row.model, policy)
 
 
-def _outcomes(requests: _Requests, predictions: PredictionFolder) -> dict[int, Outcome]:
+def _outcomes(requests: Sequence[_Request], predictions: PredictionFolder) -> dict[_Request, Outcome]:
     if not requests:
         return {}
-    tuned = {key: request for key, request in requests.items() if request[1].name == COST_THRESHOLD}
-    budgets = {
-        key: Budget(_variant(model, policy), policy.name, policy.k_frac)
-        for key, (model, policy) in requests.items()
-        if key not in tuned
-    }
+    budgeted = [request for request in requests if request.budget]
+    tuned = [request for request in requests if not request.budget]
     test = _scores(requests, predictions, "test")
     spent, thresholds = run_together(
-        test.spark, [lambda: spend_budgets(test, budgets.values()), lambda: _tune_thresholds(tuned, predictions)]
+        test.spark,
+        [
+            partial(spend_budgets, test, [request.budget for request in budgeted]),
+            partial(_tune_thresholds, tuned, predictions),
+        ],
     )
-    applied = apply_thresholds(test, [(_variant(*request), thresholds[key]) for key, request in tuned.items()])
-    return {key: spent[budget] for key, budget in budgets.items()} | dict(zip(tuned, applied, strict=True))
+    outcomes = {request: spent[request.budget] for request in budgeted}
+    return outcomes | dict(zip(tuned, apply_thresholds(test, thresholds), strict=True))
 
 
-def _tune_thresholds(requests: _Requests, predictions: PredictionFolder) -> dict[int, float]:
-    """The cheapest validation threshold of each request. Requests for the same scores share a grid."""
+def _tune_thresholds(requests: Sequence[_Request], predictions: PredictionFolder) -> list[tuple[tuple, float]]:
+    """The series and cheapest validation threshold of each request. Requests for the same scores share a grid."""
     if not requests:
-        return {}
-    valid = _scores(requests, predictions, "valid")
-    tuned = cheapest_thresholds(valid, [(_variant(model, policy), policy.costs) for model, policy in requests.values()])
-    return {key: best.threshold for key, best in zip(requests, tuned, strict=True)}
+        return []
+    cases = [(request.series_name, request.policy.costs) for request in requests]
+    cheapest = cheapest_thresholds(_scores(requests, predictions, "valid"), cases)
+    return [(request.series_name, best.threshold) for request, best in zip(requests, cheapest, strict=True)]
+
+
+def _scores(requests: Sequence[_Request], predictions: PredictionFolder, split: str) -> Scores:
+    tables = {}
+    for name, request in {request.series_name: request for request in requests}.items():
+        table = scored(predictions.read(request.model, split), request.policy.score_col, DEFAULT_TIES)
+        tables[name] = request.policy.corrected(table)
+    return Scores(tables)

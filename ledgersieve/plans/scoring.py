@@ -9,7 +9,7 @@ from ledgersieve.operators.features import build_features_between
 from ledgersieve.operators.feed import new_transactions
 from ledgersieve.operators.queues import flag_top
 from ledgersieve.sources.predictions import RAW_SCORE
-from ledgersieve.sources.storage import pin, write_table
+from ledgersieve.sources.storage import one_row, pin, write_table
 
 _SCORES = (RAW_SCORE, "p_uncal", "p_cal")
 _DELIVERY_CONTEXT = ("amount", "orig_cnt_24h", "dest_cnt_24h", "pair_cnt_24h")
@@ -36,7 +36,7 @@ def score_deliveries(
     """
     model = load_model(events.sparkSession, model_folder)
     new = pin(new_transactions(events, messages).withColumn("is_new", F.lit(True)))
-    count, first, last = new.selectExpr("count(*)", "coalesce(min(step), 0)", "coalesce(max(step), 0)").collect()[0]
+    count, first, last = one_row(new.selectExpr("count(*)", "coalesce(min(step), 0)", "coalesce(max(step), 0)"))
     features = build_features_between(events.unionByName(new, allowMissingColumns=True), first, last, keep=["is_new"])
     scores = model.score(features.where("is_new")).select("event_id", "event_time", *_DELIVERY_CONTEXT, RAW_SCORE)
     if count:

@@ -1,6 +1,6 @@
 """Experiments with the logistic model: which penalty to use, and whether the policy holds over time."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,9 @@ def search_regularization(
     fitted = fit_logistic_path(cutoffs.labelled(table, "train"), feature_columns(table), cs)
     models = dict(zip(cs, fitted, strict=True))
     valid = cutoffs.labelled(table, "valid")
-    precision = _average_precision({c: scored(m.score(valid), RAW_SCORE, label_col="label") for c, m in models.items()})
+    precision = _average_precision(
+        {c: scored(model.score(valid), RAW_SCORE, label_col="label") for c, model in models.items()}
+    )
     chosen = min(models, key=lambda c: (-precision[c], c))
     models[chosen].save(spark, model_folder)
     rows = [(float(c), model.objective, precision[c], c == chosen) for c, model in models.items()]
@@ -71,15 +73,19 @@ def walk_forward(
     folds = run_together(spark, [partial(predict, fold) for fold in range(1, len(starts) + 1)])
     flagged = flag_top(pin(reduce(DataFrame.union, folds)), "p_uncal", k_frac, by=["fold"])
     predictions = write_table(flagged.drop("rank"), f"{out}/predictions")
-
-    outcomes = with_decision_metrics(predictions.groupBy("fold").agg(*confusion_counts("flagged = 1")), costs).collect()
-    precision = _average_precision({o.fold: scored(predictions.where(f"fold = {o.fold}"), "p_uncal") for o in outcomes})
-    report = [outcome.asDict() | {"average_precision": precision[outcome.fold]} for outcome in sorted(outcomes)]
-    write_json(spark, f"{out}/folds.json", report)
+    _record_folds(predictions, costs, f"{out}/folds.json")
     return predictions
 
 
-def _average_precision(tables: dict) -> dict:
+def _record_folds(predictions: DataFrame, costs: Costs, path: str) -> None:
+    counts = predictions.groupBy("fold").agg(*confusion_counts("flagged = 1"))
+    folds = {row.fold: row.asDict() for row in sorted(with_decision_metrics(counts, costs).collect())}
+    precision = _average_precision({fold: scored(predictions.where(f"fold = {fold}"), "p_uncal") for fold in folds})
+    report = [outcome | {"average_precision": precision[fold]} for fold, outcome in folds.items()]
+    write_json(predictions.sparkSession, path, report)
+
+
+def _average_precision(tables: Mapping[Hashable, DataFrame]) -> dict[Hashable, float]:
     scores = Scores(tables)
     found = score_summary(score_levels(scores)).select("series", "average_precision").collect()
     # Sums in a different order differ in their last digits, which must not decide a tie.

@@ -2,14 +2,15 @@
 
 A run writes to its output folder:
 
-- ``split_summary.json``
+- ``training.json`` with its features and options, and ``split_summary.json``
 - ``logit_preds_<split>.parquet`` and ``tree_preds_<split>.parquet`` for validation and test
 - ``models/logistic`` and ``models/hgb``
 - ``metrics.json``, and ``threshold.json`` for the calibrated logistic model
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,11 @@ from ledgersieve.operators.scores import Scores, scored
 from ledgersieve.operators.splits import SPLIT_QUANTILES, Cutoffs, check_splits, summarize_splits
 from ledgersieve.session import run_together
 from ledgersieve.sources.predictions import CONTEXT_COLUMNS, HELD_OUT_SPLITS, LOGISTIC, TREES, PredictionFolder
-from ledgersieve.sources.storage import small_result, write_json, write_table
+from ledgersieve.sources.storage import one_row, small_result, write_json, write_table
 from ledgersieve.validation import require_choice, require_columns
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -56,26 +59,34 @@ def train_models(
 ) -> DataFrame:
     """Fit, save and apply ``models``, and return the quality of the predictions that were written."""
     spark = table.sparkSession
-    feature_columns(table)
+    for name in models:
+        require_choice(name, (LOGISTIC, TREES), "the model")
+    features = feature_columns(table)
     context = CONTEXT_COLUMNS if TREES in models else ()
     require_columns(table, ["event_id", "event_time", "label", *context], "the feature table")
     cutoffs = Cutoffs.of(table, options.quantiles).require_increasing()
     record_splits(table, cutoffs, f"{out}/split_summary.json")
-
+    write_json(spark, f"{out}/training.json", {"models": list(models), "features": features, **asdict(options)})
     predictions = PredictionFolder(spark, out)
-    for name in models:
+
+    def train(name: str) -> None:
+        log.info("fitting the %s model on %d features", name, len(features))
         model = fit_model(table, cutoffs, name, options)
-        writes = [
-            partial(predictions.write, model.score(cutoffs.labelled(table, split)), name, split)
-            for split in HELD_OUT_SPLITS
-        ]
-        run_together(spark, [partial(model.save, spark, model_folder(out, name)), *writes])
+
+        def predict(split: str) -> None:
+            predictions.write(model.score(cutoffs.labelled(table, split)), name, split)
+
+        save = partial(model.save, spark, model_folder(out, name))
+        run_together(spark, [save, *[partial(predict, split) for split in HELD_OUT_SPLITS]])
+
+    run_together(spark, [partial(train, name) for name in dict.fromkeys(models)])
 
     reports = [partial(_record_quality, predictions, models, f"{out}/metrics.json")]
     if LOGISTIC in models:
         valid = predictions.read(LOGISTIC, "valid")
         reports.append(partial(record_coarse_threshold, valid, f"{out}/threshold.json", options.costs))
-    return run_together(spark, reports)[0]
+    quality, *_ = run_together(spark, reports)
+    return quality
 
 
 def fit_model(table: DataFrame, cutoffs: Cutoffs, name: str, options: TrainingOptions = TrainingOptions()) -> Model:
@@ -105,7 +116,7 @@ def record_coarse_threshold(valid: DataFrame, path: str, costs: Costs = Costs(),
     """Write the cheapest of the 1st to 99th percentile thresholds as JSON, and return it as one row."""
     grid = threshold_grid(score_levels(Scores({"valid": scored(valid, score_col)})), COARSE_GRID, interior=True)
     best = small_result(cost_curve(grid, costs).where("is_best").select("threshold", "fp", "fn", "cost"))
-    write_json(valid.sparkSession, path, best.collect()[0].asDict())
+    write_json(valid.sparkSession, path, one_row(best).asDict())
     return best
 
 

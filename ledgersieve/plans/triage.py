@@ -1,5 +1,6 @@
 """From raw transactions to the review queue in one run that can be restarted."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -13,6 +14,8 @@ from ledgersieve.plans.training import TrainingOptions, train_models
 from ledgersieve.sources.predictions import TREES, PredictionFolder
 from ledgersieve.sources.storage import content_stamp, read_marker, read_table, write_json
 
+log = logging.getLogger(__name__)
+
 
 def run_triage(
     spark: SparkSession,
@@ -47,9 +50,12 @@ def run_triage(
 def _run_once(spark: SparkSession, marker: str, inputs: str, action: Callable[[], object]) -> str:
     """Run ``action`` unless it has finished for these ``inputs``; return the id of the run that did."""
     note = read_marker(spark, marker)
-    if note.get("inputs") != inputs:
-        write_json(spark, marker, {})
-        action()
-        note = {"inputs": inputs, "run": uuid.uuid4().hex}
-        write_json(spark, marker, note)
-    return note["run"]
+    if note.get("inputs") == inputs:
+        log.info("skipping the finished stage %s", marker)
+        return note["run"]
+    log.info("running the stage %s", marker)
+    write_json(spark, marker, {})
+    action()
+    run = uuid.uuid4().hex
+    write_json(spark, marker, {"inputs": inputs, "run": run})
+    return run

@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.probability import shift_prior, sigmoid
 from ledgersieve.operators import curves
+from ledgersieve.operators.audits import check_prediction_tables
 from ledgersieve.operators.comparison import compare_missed_fraud_costs, compare_quality
-from ledgersieve.operators.decisions import CONFUSION_COLUMNS
-from ledgersieve.operators.quality import check_prediction_tables
+from ledgersieve.operators.decisions import CONFUSION_COLUMNS, Costs, flag_from
 from ledgersieve.operators.scores import Scores, scored
-from ledgersieve.plans.evaluation import COST_THRESHOLD, SCORE_STATISTICS, Policy, evaluate
+from ledgersieve.plans.evaluation import COST_THRESHOLD, SCORE_STATISTICS, Policy, evaluate, fraud_rate
 from ledgersieve.plans.release import BASELINE_POLICY
 from ledgersieve.plans.requests import evaluate_requests, validate_requests
 from ledgersieve.plans.training import record_coarse_threshold
 from ledgersieve.queries.tables import load
-from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, RAW_SCORE, TREES, PredictionFolder
+from ledgersieve.sources.predictions import (
+    LOGISTIC,
+    MAIN_SCORE,
+    RAW_SCORE,
+    ROW_COLUMNS,
+    TREES,
+    PredictionFolder,
+    stack_splits,
+)
 from ledgersieve.sources.storage import scratch_folder
 
 DEPLOYMENT_FRAUD_RATE = 0.005
@@ -107,6 +115,15 @@ def cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cost_threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's fraud probability and its flag under the tree threshold that is cheapest on validation."""
+    tables = PredictionFolder(spark, data_dir).read_splits(TREES)
+    valid = Scores({"valid": scored(tables["valid"], RAW_SCORE)})
+    (cheapest,) = curves.cheapest_thresholds(valid, [("valid", Costs())])
+    rows = tables["test"].select(*ROW_COLUMNS, RAW_SCORE, sigmoid(F.col(RAW_SCORE)).alias("probability"))
+    return flag_from(rows, RAW_SCORE, cheapest.threshold)
+
+
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed fraud rate in 20 quantile bins, per model and split."""
     probability = {LOGISTIC: F.col("p_cal"), TREES: sigmoid(F.col(RAW_SCORE))}
@@ -128,6 +145,5 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_shift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated probabilities rescaled to a stated fraud rate, without a look at the test labels."""
     tables = PredictionFolder(spark, data_dir).read_splits(LOGISTIC)
-    valid_rate = tables["valid"].selectExpr("coalesce(avg(y_true), 0)").collect()[0][0]
-    valid, test = (table.selectExpr(f"'{split}' AS split", "event_id", "p_cal") for split, table in tables.items())
-    return valid.union(test).withColumn("p_adjusted", shift_prior(F.col("p_cal"), valid_rate, DEPLOYMENT_FRAUD_RATE))
+    adjusted = shift_prior(F.col("p_cal"), fraud_rate(tables["valid"]), DEPLOYMENT_FRAUD_RATE)
+    return stack_splits(tables).select("split", "event_id", "p_cal", adjusted.alias("p_adjusted"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions import transaction
-from ledgersieve.operators import accounts, quality
+from ledgersieve.operators import accounts, audits, profiles
 from ledgersieve.operators.features import FEATURE_COLUMNS, build_features
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, History, by_side, with_history
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features
@@ -80,9 +80,14 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, range and mean of the label and of every feature."""
     # Which of an hour's events comes first changes no column's values, so no id needs to be computed.
     features = build_features(load_events(spark, data_dir), tie_break=())
-    return quality.profile_columns(features, ["label", *FEATURE_COLUMNS])
+    return profiles.profile_columns(features, ["label", *FEATURE_COLUMNS])
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence that no transaction has itself or a simultaneous one in its sender's history."""
-    return quality.audit_leakage(load_events(spark, data_dir))
+    return audits.audit_leakage(load_events(spark, data_dir))
+
+
+def stored_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rolling counts in the stored model table agree with the transactions in every hour."""
+    return audits.audit_stored_counts(build_feature_table(spark, data_dir), load_events(spark, data_dir))

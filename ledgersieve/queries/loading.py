@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.operators import events, monitoring, quality
+from ledgersieve.operators import audits, events, monitoring, profiles
 from ledgersieve.plans.ingest import ingest_lines, ingest_table, quarantine
 from ledgersieve.plans.maintenance import merge_feed, store_events
 from ledgersieve.queries.tables import load, load_events, load_messages, table_path
@@ -50,12 +50,12 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, fraud rate, time range and missing values of a load."""
-    return load_events(spark, data_dir).agg(*quality.event_profile())
+    return load_events(spark, data_dir).agg(*profiles.event_profile())
 
 
 def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent transaction types, misspelled ones included."""
-    return quality.top_event_types(load_events(spark, data_dir))
+    return profiles.top_event_types(load_events(spark, data_dir))
 
 
 def ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that several rows share, which inflate history counts, and whether their labels disagree."""
-    return quality.repeated_event_ids(load_events(spark, data_dir))
+    return audits.repeated_event_ids(load_events(spark, data_dir))
 
 
 def rule_flag_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

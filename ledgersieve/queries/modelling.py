@@ -1,53 +1,54 @@
 """Queries that train, calibrate and apply models."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.sql import pick
 from ledgersieve.models.calibration import fit_calibrator
 from ledgersieve.models.logistic import fit_logistic
-from ledgersieve.models.trees import BALANCED_TREES
+from ledgersieve.models.trees import TreeOptions
 from ledgersieve.operators.features import feature_columns
 from ledgersieve.operators.splits import Cutoffs
-from ledgersieve.plans.features import store_features
 from ledgersieve.plans.scoring import score_deliveries, score_table
 from ledgersieve.plans.selection import search_regularization, walk_forward
-from ledgersieve.plans.training import TrainingOptions, fit_model, model_folder, train_models
+from ledgersieve.plans.training import TrainingOptions, fit_model, train_models
 from ledgersieve.plans.triage import run_triage
+from ledgersieve.queries.features import build_feature_table
 from ledgersieve.queries.tables import load, load_events, load_messages, table_path
-from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE, TREES, PredictionFolder
+from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE, TREES, PredictionFolder, stack_splits
 from ledgersieve.sources.storage import local_table, scratch_folder
 
 
-def train_on_transactions(
-    spark: SparkSession, data_dir: str, model: str, options: TrainingOptions = TrainingOptions()
-) -> str:
-    """Build the model table, train one model on it and return the run's output folder."""
-    out = scratch_folder(spark, "training")
-    train_models(store_features(load_events(spark, data_dir), f"{out}/features"), out, [model], options)
-    return out
+def fit_trees_on_transactions(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
+    """Build the model table, fit the trees and save them. Returns the validation rows with their scores."""
+    table = build_feature_table(spark, data_dir)
+    cutoffs = Cutoffs.of(table).require_increasing()
+    model = fit_model(table, cutoffs, TREES)
+    model.save(spark, model_folder)
+    return model.score(cutoffs.labelled(table, "valid"))
 
 
-def _written_predictions(spark: SparkSession, out: str, model: str) -> DataFrame:
-    tables = PredictionFolder(spark, out).read_splits(model)
-    return reduce(DataFrame.union, [table.selectExpr(f"'{split}' AS split", "*") for split, table in tables.items()])
+def _train_and_predict(
+    spark: SparkSession, data_dir: str, model: str, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
+    """Run the training job on the model table and return the predictions that it wrote, with their split."""
+    out = scratch_folder(spark, "training")
+    train_models(build_feature_table(spark, data_dir), out, [model], options)
+    return stack_splits(PredictionFolder(spark, out).read_splits(model))
 
 
 def train_logistic_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test predictions of the logistic baseline, calibrated by a sigmoid."""
-    return _written_predictions(spark, train_on_transactions(spark, data_dir, LOGISTIC), LOGISTIC)
+    return _train_and_predict(spark, data_dir, LOGISTIC)
 
 
 def train_logistic_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test predictions of the logistic baseline, calibrated by a monotone map."""
-    out = train_on_transactions(spark, data_dir, LOGISTIC, TrainingOptions(calibration="isotonic"))
-    return _written_predictions(spark, out, LOGISTIC)
+    return _train_and_predict(spark, data_dir, LOGISTIC, TrainingOptions(calibration="isotonic"))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test predictions of the boosted trees, with context for the analyst."""
-    return _written_predictions(spark, train_on_transactions(spark, data_dir, TREES), TREES)
+    return _train_and_predict(spark, data_dir, TREES)
 
 
 def train_on_custom_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def train_weighted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all splits from trees that weigh both classes equally, with the training weights."""
     table = load(spark, data_dir, "custom_features")
     cutoffs = Cutoffs.of(table)
-    model = fit_model(table, cutoffs, TREES, TrainingOptions(trees=BALANCED_TREES))
+    model = fit_model(table, cutoffs, TREES, TrainingOptions(trees=TreeOptions(balance_classes=True)))
     model.save(spark, scratch_folder(spark, "model"))
     weight = f"if(split = 'train', {pick(model.label_weights, 'label')}, NULL) AS weight"
     scores = model.score(cutoffs.labelled(table))
@@ -107,9 +108,10 @@ def batch_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree scores of the feed's new transactions, with the top 1.5% flagged for review."""
-    out = train_on_transactions(spark, data_dir, TREES)
+    out = scratch_folder(spark, "deliveries")
+    fit_trees_on_transactions(spark, data_dir, f"{out}/model")
     events, messages = load_events(spark, data_dir), load_messages(spark, data_dir)
-    return score_deliveries(events, messages, model_folder(out, TREES), f"{out}/deliveries").drop("rank")
+    return score_deliveries(events, messages, f"{out}/model", out).drop("rank")
 
 
 def regularization_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.clock import time_literal
 from ledgersieve.models.preprocessing import ClassSizes, MedianImputer, Standardizer
-from ledgersieve.operators import features, quality
+from ledgersieve.operators import features, profiles
 from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.plans.training import record_splits, store_splits
 from ledgersieve.queries.tables import load, load_events
@@ -62,4 +62,4 @@ def _preprocess(table: DataFrame, step: type[MedianImputer | Standardizer]) -> D
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature has moved from the training period in the later splits."""
     table = load(spark, data_dir, "custom_features")
-    return quality.feature_drift(Cutoffs.of(table).labelled(table))
+    return profiles.feature_drift(Cutoffs.of(table).labelled(table))

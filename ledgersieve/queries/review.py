@@ -1,8 +1,9 @@
 """Queries about the review budget: what it buys, and the queues and reports that spend it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgersieve.operators import budgets, queues
+from ledgersieve.operators import budgets, depth, queues
 from ledgersieve.operators.comparison import compare_at_budgets
 from ledgersieve.operators.decisions import CONFUSION_COLUMNS
 from ledgersieve.operators.monitoring import monitor_daily
@@ -55,9 +56,13 @@ def strict_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that either model would queue, and where the other one ranks them."""
-    queued_by = f"CASE WHEN NOT {LOGISTIC}_queued THEN '{TREES}' WHEN NOT {TREES}_queued THEN '{LOGISTIC}' ELSE 'both' END"
-    return queues.queue_overlap(_both_models(spark, data_dir)).selectExpr(
-        "event_id", f"{TREES}_rank AS tree_rank", f"{LOGISTIC}_rank AS logit_rank", f"{queued_by} AS queued_by", "any_fraud"
+    by_trees, by_logistic = F.col(f"{TREES}_queued"), F.col(f"{LOGISTIC}_queued")
+    return queues.queue_overlap(_both_models(spark, data_dir)).select(
+        "event_id",
+        F.col(f"{TREES}_rank").alias("tree_rank"),
+        F.col(f"{LOGISTIC}_rank").alias("logit_rank"),
+        F.when(by_trees & by_logistic, "both").when(by_trees, TREES).otherwise(LOGISTIC).alias("queued_by"),
+        "any_fraud",
     )
 
 
@@ -89,12 +94,12 @@ def equal_budget_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest queue length on validation, and how it fares on test."""
-    return budgets.tune_budget(_trees(spark, data_dir, "valid"), _trees(spark, data_dir), RAW_SCORE)
+    return depth.tune_budget(_trees(spark, data_dir, "valid"), _trees(spark, data_dir), RAW_SCORE)
 
 
 def review_depth_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds and fraud money caught at each whole percent of review depth."""
-    return budgets.depth_gains(_trees(spark, data_dir), RAW_SCORE)
+    return depth.depth_gains(_trees(spark, data_dir), RAW_SCORE)
 
 
 def daily_policy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ becomes a row of column positions that is joined to the file's lines, so one hug
 as many tasks as a thousand small ones. A record never spans lines.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import literal
 from ledgersieve.operators.events import RAW_FIELDS, RawField
 from ledgersieve.operators.skew import join_lookup
-from ledgersieve.sources.storage import pin
+from ledgersieve.sources.storage import exists, pin
 
 # A quoted cell with doubled inner quotes, or one that does not open with a quote. The quantifiers
 # are possessive, so a long cell takes linear time and no stack.
@@ -29,16 +30,18 @@ CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
      WHEN concat(line_text, ',') RLIKE {_WELL_QUOTED} THEN regexp_extract_all(concat(line_text, ','), {_NEXT_CELL})
 END"""
 
+# The first thing that is wrong with a line, and the field that it concerns.
+_VERDICT = """
+CASE WHEN missing IS NOT NULL THEN array('missing_field', missing)
+     WHEN cells IS NULL THEN array('quoting', NULL)
+     WHEN array_size(cells) != width THEN array('field_count', NULL)
+     WHEN bad IS NOT NULL THEN array('bad_value', bad)
+END"""
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a folder or a glob as numbered lines. Raises if there is no input file."""
-    try:
-        text = spark.read.text(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no CSV file at {path}") from error
-    if text.isEmpty():
+    if not exists(spark, path) or (text := spark.read.text(path)).isEmpty():
         raise FileNotFoundError(f"no CSV file at {path}")
 
     # Large files are read in several splits. Lines are numbered inside each split and then shifted
@@ -64,7 +67,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def resolve_headers(lines: DataFrame) -> DataFrame:
     """For each file and field, the ``header_name`` and ``column_no`` that supply it, or nulls."""
     fields = [
-        f"struct('{field.name}' AS field, get(names, {_place(field)} - 1) AS header_name, {_place(field)} AS column_no)"
+        f"struct('{field.name}' AS field, {_cell('names', field)} AS header_name, {_place(field)} AS column_no)"
         for field in RAW_FIELDS
     ]
     return _layouts(lines).selectExpr("file_name", f"inline(array({', '.join(fields)}))")
@@ -77,31 +80,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     non-empty data lines, which may be bad for ``quoting``, ``field_count`` or a ``bad_value``.
     ``field`` names the first field that is missing or bad.
     """
-    missing = " ".join(f"WHEN {_place(field)} IS NULL THEN '{field.name}'" for field in RAW_FIELDS)
-    layouts = _layouts(lines).selectExpr("* EXCEPT (names)", "array_size(names) AS width", f"CASE {missing} END AS missing")
-    relevant = join_lookup(lines, layouts, ["file_name"]).where(
-        "if(missing IS NULL, line_no > 1 AND line_text != '', line_no = 1)"
-    )
+    missing = _first_field({field.name: f"{_place(field)} IS NULL" for field in RAW_FIELDS})
+    layouts = _layouts(lines).withColumns({"width": F.array_size("names"), "missing": missing}).drop("names")
+    texts = [f"nullif({_unquoted(_cell('cells', field))}, '') AS {field.name}" for field in RAW_FIELDS]
+    bad = _first_field({field.name: _is_bad(field) for field in RAW_FIELDS if field.type != "string"})
+    values = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in RAW_FIELDS]
 
     # Generators make each step run once per line. As plain aliases they would be copied into every
     # filter on the result.
-    texts = [f"nullif({_unquoted(f'get(cells, {_place(field)} - 1)')}, '') AS {field.name}" for field in RAW_FIELDS]
-    bad = " ".join(f"WHEN {_is_bad(field)} THEN '{field.name}'" for field in RAW_FIELDS if field.type != "string")
-    verdict = """
-        CASE WHEN missing IS NOT NULL THEN array('missing_field', missing)
-             WHEN cells IS NULL THEN array('quoting', NULL)
-             WHEN array_size(cells) != width THEN array('field_count', NULL)
-             WHEN bad IS NOT NULL THEN array('bad_value', bad)
-        END"""
     return (
-        relevant.selectExpr("*", f"explode(array({_CELLS})) AS cells")
+        join_lookup(lines, layouts, ["file_name"])
+        .where("if(missing IS NULL, line_no > 1 AND line_text != '', line_no = 1)")
+        .selectExpr("*", f"explode(array({_CELLS})) AS cells")
         .selectExpr("*", f"inline(array(struct({', '.join(texts)})))")
-        .withColumn("bad", F.expr(f"CASE {bad} END"))
-        .withColumn("verdict", F.expr(verdict))
-        .selectExpr(
-            *("file_name", "line_no", "verdict[0] AS reason", "verdict[1] AS field", "line_text"),
-            *[f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in RAW_FIELDS],
-        )
+        .withColumn("bad", bad)
+        .withColumn("verdict", F.expr(_VERDICT))
+        .selectExpr("file_name", "line_no", "verdict[0] AS reason", "verdict[1] AS field", "line_text", *values)
     )
 
 
@@ -113,7 +107,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def refused_files(bad: DataFrame) -> DataFrame:
     """One row per file in :func:`bad_lines`: how many there are, and what is wrong with the first."""
     first = F.expr("min(struct(line_no AS first_line_no, reason, field)) AS first")
-    return bad.groupBy("file_name").agg(F.expr("count(*) AS bad_lines"), first).select("file_name", "bad_lines", "first.*")
+    files = bad.groupBy("file_name").agg(F.expr("count(*) AS bad_lines"), first)
+    return files.select("file_name", "bad_lines", "first.*")
 
 
 def accepted_rows(parsed: DataFrame, refused: DataFrame) -> DataFrame:
@@ -137,9 +132,19 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def _place(field: RawField) -> str:
+    """The layout column that holds a field's place in the header, counted from 1."""
     return f"{field.name}_column"
 
 
+def _cell(cells: str, field: RawField) -> str:
+    return f"get({cells}, {_place(field)} - 1)"
+
+
+def _first_field(conditions: Mapping[str, str]) -> Column:
+    """The name of the first field whose SQL condition holds, or null."""
+    return F.coalesce(*[F.expr(f"if({condition}, '{name}', NULL)") for name, condition in conditions.items()])
+
+
 def _unquoted(cell: str) -> str:
     return f"""if(startswith({cell}, '"'), replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
 

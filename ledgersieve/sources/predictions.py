@@ -1,8 +1,11 @@
 """The prediction tables that training writes and evaluation reads: two models times two splits."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersieve.sources.storage import read_table, write_table
 from ledgersieve.validation import require_choice
@@ -21,6 +24,11 @@ CONTEXT_COLUMNS = ("amount", "orig_cnt_24h", "pair_cnt_24h")
 _FILE_PREFIX = {LOGISTIC: "logit", TREES: "tree"}
 
 
+def stack_splits(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Tables of the same model, given by split, as one with a leading ``split`` column."""
+    return reduce(DataFrame.union, [table.select(F.lit(split).alias("split"), "*") for split, table in tables.items()])
+
+
 @dataclass
 class PredictionFolder:
     """A folder with ``logit_preds_<split>.parquet`` and ``tree_preds_<split>.parquet``."""
@@ -30,6 +38,7 @@ class PredictionFolder:
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, model: str, split: str) -> str:
+        """Where one table lies."""
         require_choice(model, _FILE_PREFIX, "the model")
         return f"{self.folder}/{_FILE_PREFIX[model]}_preds_{split}.parquet"
 

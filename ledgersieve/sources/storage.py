@@ -1,18 +1,22 @@
 """Tables, JSON documents and scratch space on any file system that Spark can reach."""
 
-import datetime
 import json
 import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_PROFILE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+_CHOOSING_SHARED_FOLDER = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system wants it."""
@@ -21,15 +25,15 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
+    """Whether a file or folder is at ``path``, which may be a glob pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return bool(file_system.globStatus(location))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a folder is at ``path``."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
     file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
+    return file_system.isFile(location)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -39,20 +43,21 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file or folder is replaced, or gains or loses data."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    """A text that changes when a file under ``path`` is added, removed or rewritten. No content is read."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"nothing at {path}")
-    summary, modified = file_system.getContentSummary(location), file_system.getFileStatus(location).getModificationTime()
-    return f"{path} files={summary.getFileCount()} bytes={summary.getLength()} modified={modified}"
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    count, listing = one_row(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))"))
+    return f"{path} files={count} listing={listing}"
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document as one JSON file, replacing an earlier one."""
+    content = json.dumps(_portable(document), indent=2) + "\n"
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write((json.dumps(_portable(document), indent=2) + "\n").encode())
+        stream.write(content.encode())
     finally:
         stream.close()
 
@@ -78,20 +83,18 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 
 def _portable(value: Any) -> Any:
-    """Spell times and non-finite numbers as text, as Spark's JSON writer does."""
+    """Spell non-finite numbers, which JSON lacks, as text, as Spark's JSON writer does."""
     if isinstance(value, dict):
         return {key: _portable(item) for key, item in value.items()}
     if isinstance(value, (list, tuple)):
         return [_portable(item) for item in value]
-    if isinstance(value, datetime.date):
-        return value.isoformat()
     if isinstance(value, float) and not math.isfinite(value):
         return json.dumps(value)
     return value
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder."""
+    """Read a Parquet file, folder or glob."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     return spark.read.parquet(path)
@@ -107,19 +110,29 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 
 def write_profiled(frame: DataFrame, path: str, aggregates: Sequence[Column]) -> DataFrame:
     """As :func:`write_table`, and record aggregates in the table's ``_profile.json`` from the same pass."""
-    profile = Observation()
-    stored = write_table(frame.observe(profile, *aggregates), path)
-    write_json(frame.sparkSession, f"{path}/_profile.json", profile.get)
+    observation = Observation()
+    profile = F.to_json(F.struct(*aggregates), _PROFILE_FORMAT).alias("profile")
+    stored = write_table(frame.observe(observation, profile), path)
+    write_json(frame.sparkSession, f"{path}/_profile.json", json.loads(observation.get["profile"]))
     return stored
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A frame of a few parameters or totals. It travels as Arrow, so no Python worker starts."""
+def local_table(spark: SparkSession, rows: Iterable[Sequence | Mapping[str, Any]], schema: str) -> DataFrame:
+    """A frame of a few parameters or totals. It travels as Arrow, so no Python worker starts.
+
+    A row lists all its values in order, or maps column names to those that are not null.
+    """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def one_row(frame: DataFrame) -> Row:
+    """The only row of a summary."""
+    (row,) = frame.collect()
+    return row
+
+
 def small_result(frame: DataFrame) -> DataFrame:
     """Compute a summary with a fixed number of rows now, so that using it again costs nothing."""
     return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
@@ -132,12 +145,13 @@ def shared_folder(spark: SparkSession) -> str:
     its executors share no disk.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not (context.master == "local" or context.master.startswith("local[")):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgersieve-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_SHARED_FOLDER:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not (context.master == "local" or context.master.startswith("local[")):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgersieve-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,9 +9,12 @@ from ledgersieve.operators.queues import review_order
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.plans.scoring import score_rows
 from ledgersieve.sources.predictions import ROW_COLUMNS
+from ledgersieve.streaming.repeats import drop_repeats
 from ledgersieve.streaming.runtime import StreamJob, prediction_schema
 from ledgersieve.streaming.sinks import UpsertTable, append_rows, revise_table, upsert_rows
 
+HOURLY_CAPACITY = 5
+
 
 def score_stream(features: DataFrame, model_folder: str, out: str, every: str | None = None) -> StreamJob:
     """Append the scores that a saved model gives to arriving feature rows."""
@@ -21,22 +24,14 @@ def score_stream(features: DataFrame, model_folder: str, out: str, every: str |
 def raise_alerts(
     predictions: DataFrame, score_col: str, threshold: float, out: str, every: str | None = None
 ) -> StreamJob:
-    """Append one alert per id and time whose score reaches ``threshold``.
-
-    An aggregate finds the first sighting, not ``dropDuplicates``, because it merges copies before
-    the shuffle. A group is new as long as all its rows bear the same batch time.
-    """
-    sightings = (
-        predictions.where(reaches(score_col, threshold))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id", "event_time")
-        .agg(F.max(score_col).alias(score_col), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
-    return upsert_rows(sightings.where("is_new").drop("is_new").withColumn("threshold", F.lit(threshold)), (), out, every)
+    """Append one alert per id and time, with the first of its scores that reaches ``threshold``."""
+    key = ["event_id", "event_time"]
+    qualifying = predictions.where(reaches(score_col, threshold)).select(*key, score_col)
+    return append_rows(drop_repeats(qualifying, key).withColumn("threshold", F.lit(float(threshold))), out, every)
 
 
 def keep_hourly_queues(
-    predictions: DataFrame, score_col: str, out: str, capacity: int = 5, every: str | None = None
+    predictions: DataFrame, score_col: str, out: str, capacity: int = HOURLY_CAPACITY, every: str | None = None
 ) -> StreamJob:
     """Keep the ``capacity`` riskiest rows of each hour. A better row displaces a queued one at any time."""
     if capacity < 1:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersieve.operators.events import RAW_FIELDS
-from ledgersieve.sources.storage import exists, is_folder
+from ledgersieve.sources.storage import exists, is_file
 
 RAW_SCHEMA = ", ".join(f"{field.name} {'bigint' if field.type == 'int' else field.type}" for field in RAW_FIELDS)
 DELIVERY_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {RAW_SCHEMA}"
@@ -29,14 +29,12 @@ def prediction_schema(score_col: str) -> str:
     return f"event_id string, event_time timestamp_ntz, y_true bigint, {score_col} double"
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file."""
     if not exists(spark, path):
         raise FileNotFoundError(f"nothing to stream at {path}")
     # The file source takes folders and patterns only, so one file is given as a pattern for itself.
-    pattern = path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    pattern = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -7,11 +7,10 @@ around it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.sql import literal
 from ledgersieve.operators.events import to_events
 from ledgersieve.operators.history import LOOKBACK_HOURS, RECEIVER, hourly_totals, past, velocity
 from ledgersieve.operators.skew import narrow_to_keys
-from ledgersieve.sources.storage import pin
+from ledgersieve.sources.storage import one_row, pin
 from ledgersieve.streaming.runtime import StreamJob
 from ledgersieve.streaming.sinks import UpsertTable, revise_table
 
@@ -32,8 +31,8 @@ def revised_hours(events: DataFrame, stored: DataFrame | None) -> DataFrame:
     hours = hourly_totals(events, RECEIVER.key).withColumn("is_new", F.lit(True))
     if stored is not None:
         arrived = pin(hours)
-        first, last = arrived.selectExpr(f"min(step) - {LOOKBACK_HOURS}", f"max(step) + {LOOKBACK_HOURS}").collect()[0]
-        nearby = narrow_to_keys(stored.where(f"step BETWEEN {literal(first)} AND {literal(last)}"), arrived, RECEIVER.key)
+        first, last = one_row(arrived.agg(F.min("step") - LOOKBACK_HOURS, F.max("step") + LOOKBACK_HOURS))
+        nearby = narrow_to_keys(stored.where(F.col("step").between(first, last)), arrived, RECEIVER.key)
         both = arrived.union(nearby.selectExpr(*RECEIVER.key, "step", "n", "amount", "false"))
         hours = hourly_totals(both, RECEIVER.key, F.expr("bool_or(is_new) AS is_new"), rows="n")
     changed = F.bool_or("is_new").over(past(RECEIVER.key, LOOKBACK_HOURS).rangeBetween(-LOOKBACK_HOURS, 0))

@@ -1,4 +1,4 @@
-"""Size limits at which operators switch plans. They are session settings and never change a result."""
+"""Size limits at which operators switch plans. They are session settings and never change an exact result."""
 
 import math
 
@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.ledgersieve.taskRows"
 BROADCAST_BYTES = "spark.ledgersieve.broadcastBytes"
 
+# Blocks reach their tasks by hash, so it takes several per task to load all tasks evenly.
+_BLOCKS_PER_TASK = 8
+
 
 def task_rows(spark: SparkSession) -> int:
     """A group of up to this many rows is never worth splitting over several tasks."""
@@ -18,9 +21,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """The number of partitions for ``rows`` rows: the shuffle width, unless they would be nearly empty."""
-    return max(1, min(shuffle_width(spark), math.ceil(4 * rows / task_rows(spark))))
+def task_count(spark: SparkSession, rows: int, fill: float = 0.25) -> int:
+    """The shuffle width, or fewer tasks if each would get less than the share ``fill`` of :func:`task_rows`."""
+    return max(1, min(shuffle_width(spark), math.ceil(rows / (fill * task_rows(spark)))))
+
+
+def block_rows(spark: SparkSession, rows: int) -> int:
+    """The size of the blocks that an ordered table is cut into. Their number is bounded by the shuffle width."""
+    return max(task_rows(spark), math.ceil(rows / (_BLOCKS_PER_TASK * shuffle_width(spark))))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -50,6 +50,10 @@ class Txn(NamedTuple):
     is_flagged_fraud: int | None = 0
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def hour(step: float) -> datetime.datetime:
     return START + datetime.timedelta(hours=step)
 
@@ -196,4 +200,5 @@ def _write_predictions(folder: Path, split: str, rng: random.Random, first_step:
     top = max(range(len(trees)), key=lambda place: trees[place][4])
     copies = count - len(trees)
     write_parquet(folder / f"tree_preds_{split}.parquet", trees + [trees[top]] * copies, f"{schema}, {context}")
-    write_parquet(folder / f"logit_preds_{split}.parquet", logistic[9:] + [logistic[top]] * copies, f"{schema}, p_cal double")
+    logistic = logistic[9:] + [logistic[top]] * copies
+    write_parquet(folder / f"logit_preds_{split}.parquet", logistic, f"{schema}, p_cal double")

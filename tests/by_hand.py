@@ -39,7 +39,8 @@ def fit_log_loss(inputs, targets, weights, penalty: float) -> tuple[np.ndarray,
         slope = design.T @ (weights * (p - targets)) + ridge @ solution
         solution -= np.linalg.solve(design.T * (weights * p * (1 - p)) @ design + ridge, slope) / 2
     log_odds = design @ solution
-    return solution, np.sum(weights * (np.logaddexp(0, log_odds) - targets * log_odds)) + solution @ ridge @ solution / 2
+    loss = np.sum(weights * (np.logaddexp(0, log_odds) - targets * log_odds))
+    return solution, loss + solution @ ridge @ solution / 2
 
 
 def fit_balanced(table: pd.DataFrame, features: list[str], train: pd.Series, c: float = 1.0):

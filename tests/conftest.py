@@ -7,13 +7,18 @@ from pyspark.sql import SparkSession
 from ledgersieve.session import build_session
 from tests.building import LARGE_TABLE_PLANS, settings, write_awkward_folder
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs never repay the time of the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

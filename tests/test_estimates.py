@@ -70,10 +70,16 @@ def test_average_precision(spark, data_dir):
 
 
 def test_average_precision_when_all_scores_lie_close_together(spark):
-    values, labels = (0.5 + np.arange(2000) * 1e-15).tolist(), [int(place > 1900 and place % 3 > 0) for place in range(2000)]
-    cases = {"close": (values + [0.51], labels + [0]), "no frauds": (values, [0] * 2000), "tied": ([0.5] * 2000, labels)}
+    values = (0.5 + np.arange(2000) * 1e-15).tolist()
+    labels = [int(place > 1900 and place % 3 > 0) for place in range(2000)]
+    cases = {
+        "close": ([*values, 0.51], [*labels, 0]),
+        "no frauds": (values, [0] * 2000),
+        "tied": ([0.5] * 2000, labels),
+    }
     scores = Scores({name: scored(predictions_of(spark, *case), "s_raw") for name, case in cases.items()})
-    for row, (case_values, case_labels) in zip(estimate_average_precision(scores).collect(), cases.values(), strict=True):
+    found = estimate_average_precision(scores).collect()
+    for row, (case_values, case_labels) in zip(found, cases.values(), strict=True):
         assert row.ap_estimate == pytest.approx(by_hand.average_precision(case_labels, case_values), abs=0.01)
 
 
@@ -92,7 +98,10 @@ def test_active_accounts(spark, data_dir):
 
 def test_repeats_and_row_order_change_no_account_estimate(spark):
     events = spark.range(60_000, numPartitions=1).selectExpr(
-        "1 AS step", "TIMESTAMP_NTZ '2020-01-01' AS event_time", "string(id) AS entity_orig", "string(id % 900) AS entity_dest"
+        "1 AS step",
+        "TIMESTAMP_NTZ '2020-01-01' AS event_time",
+        "string(id) AS entity_orig",
+        "string(id % 900) AS entity_dest",
     )
     repeated = events.union(events).repartition(5)
     assert_same_rows(estimate_active_accounts(repeated).drop("n"), estimate_active_accounts(events).drop("n"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators.budgets import WITH_TIES
 from ledgersieve.operators.decisions import Costs
-from ledgersieve.operators.quality import check_prediction_tables
 from ledgersieve.plans import requests
 from ledgersieve.plans.evaluation import COST_THRESHOLD, Policy, evaluate
 from ledgersieve.plans.release import REPORT_SECTIONS, release, write_daily_queues, write_queue, write_report
@@ -116,14 +115,3 @@ def test_requests_span_pages_and_refused_ones_stop_no_others(spark, tmp_path, ou
     assert_same_rows(results.select("setting_id", "cost"), [(1, 21.0), (4, 1.0)])
     refused = read_table(spark, f"{out}/refused").select("setting_id", "status")
     assert_same_rows(refused, [(2, "bad_model"), (3, "bad_prior")])
-
-
-def test_the_table_check_reports_an_empty_table_but_refuses_a_missing_column(spark, tiny_dir):
-    tables = PredictionFolder(spark, tiny_dir).read_all()
-    tables[TREES]["test"] = tables[TREES]["test"].limit(0)
-    findings = {(row.model, row.split): row for row in check_prediction_tables(tables).collect()}
-    assert findings[TREES, "test"].n == 0
-    assert findings[LOGISTIC, "test"].unmatched_ids == findings[LOGISTIC, "test"].distinct_ids > 0
-    tables[TREES]["valid"] = tables[TREES]["valid"].drop("s_raw")
-    with pytest.raises(ValueError, match="s_raw"):
-        check_prediction_tables(tables)

@@ -1,3 +1,5 @@
+"""From raw transactions to events: ids, field names, row features, samples and stored loads."""
+
 import hashlib
 import random
 from decimal import Decimal
@@ -49,7 +51,7 @@ def test_fields_are_found_by_preferred_spelling_in_any_case(spark):
 
 def test_calendar_features_round_halves_to_even_and_keep_the_sign(spark):
     rows = events_of(spark, [Txn(step) for step in (12, 13, 36, 60, -25)]).withColumns(transaction_features())
-    assert [(row.day_index, row.hour_of_day) for row in rows.collect()] == [(0, 12), (1, 13), (2, 12), (2, 12), (-1, -1)]
+    assert rows.select("day_index", "hour_of_day").collect() == [(0, 12), (1, 13), (2, 12), (2, 12), (-1, -1)]
 
 
 def test_undefined_arithmetic_is_null(spark):
@@ -96,6 +98,11 @@ def test_a_second_load_replaces_tables_profile_and_view(spark, out):
     }
 
 
+def test_a_load_records_times_beyond_pythons_calendar(spark, out):
+    ingest(local_table(spark, [Txn(), Txn(2**31 - 1)], RAW_SCHEMA), out)
+    assert read_json(spark, f"{out}/events/_profile.json")["last_time"].startswith("+247003-")
+
+
 def test_an_empty_load_gives_an_empty_table(spark, out):
     assert ingest(local_table(spark, [], RAW_SCHEMA), out).count() == 0
     assert read_json(spark, f"{out}/events/_profile.json")["n"] == 0

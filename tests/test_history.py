@@ -1,3 +1,5 @@
+"""The history features at the edges of their windows."""
+
 import random
 
 from ledgersieve.operators.features import build_features, build_features_between
@@ -13,7 +15,8 @@ RECENCY = (SENDER.recency_column, RECEIVER.recency_column)
 
 def history_by_id(spark, rows) -> dict:
     found = with_history(local_table(spark, rows, SCHEMA), tie_break=["event_id"]).collect()
-    return {row.event_id: tuple([row[name] for name in key.columns] for key in (SENDER, RECEIVER, PAIR)) for row in found}
+    histories = (SENDER, RECEIVER, PAIR)
+    return {row.event_id: tuple([row[name] for name in history.columns] for history in histories) for row in found}
 
 
 def test_windows_include_their_oldest_hour_and_never_the_current_one(spark, both_plans):

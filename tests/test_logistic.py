@@ -38,10 +38,11 @@ def test_coefficients_agree_with_mllib(spark, small_dir, custom):
     table, features = custom
     train = table.split == "train"
     inputs, labels = by_hand.standard_scores(table, features, train)[train], table.label[train]
-    rows = spark.createDataFrame(inputs.assign(label=labels, weight=0.5 / labels.map(labels.value_counts(normalize=True))))
+    weights = 0.5 / labels.map(labels.value_counts(normalize=True))
+    rows = spark.createDataFrame(inputs.assign(label=labels, weight=weights))
     learner = LogisticRegression(weightCol="weight", regParam=1 / len(labels), standardization=False, tol=1e-12)
     fitted = learner.fit(rows.withColumn("features", array_to_vector(F.array(*inputs.columns))).coalesce(1))
-    expected = dict(zip([*inputs.columns, "intercept"], [*fitted.coefficients.toArray(), fitted.intercept], strict=True))
+    expected = dict(zip(inputs.columns, fitted.coefficients.toArray(), strict=True), intercept=fitted.intercept)
     found = dict(modelling.logistic_coefficients(spark, small_dir).collect())
     assert found == pytest.approx(expected, abs=1e-5)
     assert found["extract_version"] == 0 and "sim_age_days" not in found
@@ -55,7 +56,8 @@ def test_training_on_transactions_reaches_the_optimum(spark, tiny_dir, query, ca
     table = by_hand.with_splits(run_sql(statement("build_feature_table"), tiny_dir).to_pandas())
     log_odds, _ = by_hand.fit_balanced(table, list(FEATURE_COLUMNS), table.split == "train")
     valid = table.split == "valid"
-    table = table.assign(p_uncal=by_hand.sigmoid(log_odds), p_cal=calibrate(log_odds[valid], table.label[valid], log_odds))
+    calibrated = calibrate(log_odds[valid], table.label[valid], log_odds)
+    table = table.assign(p_uncal=by_hand.sigmoid(log_odds), p_cal=calibrated)
     assert_same_scores(query(spark, tiny_dir).toPandas(), table[valid | (table.split == "test")], ["p_uncal", "p_cal"])
 
 

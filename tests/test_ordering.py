@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.histogram import Histogram
-from ledgersieve.operators.ranking import find_fences, rank_rows, running_totals
+from ledgersieve.operators.ranking import rank_rows, running_totals
 from ledgersieve.operators.splits import Cutoffs, check_splits, summarize_splits, time_quantiles
 from ledgersieve.sources.storage import local_table
+from ledgersieve.tuning import block_rows
 from tests.building import hour
 from tests.comparing import assert_same_rows
 
@@ -72,10 +73,11 @@ def test_ranks_have_no_gaps_within_groups_full_of_copies(spark, both_plans):
     rows = [(rng.choice(["a", "b", None]), rng.choice([None, *range(20)])) for _ in range(400)] + [("a", 7)] * 400
     rng.shuffle(rows)
     ranked = rank_rows(local_table(spark, rows, "key string, value int"), [F.desc_nulls_last("value")], ["key"])
+    in_order = sorted(rows, key=lambda row: 1 if row[1] is None else -row[1])
     expected = [
         (*row, rank)
         for key in ("a", "b", None)
-        for rank, row in enumerate(sorted((r for r in rows if r[0] == key), key=lambda r: 1 if r[1] is None else -r[1]), 1)
+        for rank, row in enumerate((row for row in in_order if row[0] == key), 1)
     ]
     assert_same_rows(ranked, expected)
 
@@ -89,8 +91,7 @@ def test_running_totals_carry_over_from_block_to_block(spark, large_table_plans,
     values = [round(place * math.sin(place)) for place in range(300)]
     rows = [(place % 2, place, value) for place, value in enumerate(values)]
     frame = local_table(spark, rows, "key int, place int, value bigint")
-    fences = find_fences(frame, "place", len(rows))
-    assert len(fences) > 10
+    assert len(rows) / block_rows(spark, len(rows)) > 10
     totals = [list(itertools.accumulate(values[key::2], step)) for key in (0, 1)]
     expected = [(key, place, value, totals[key][place // 2]) for key, place, value in rows]
-    assert_same_rows(running_totals(frame, ["place"], {"total": "value"}, fences, ["key"], function), expected)
+    assert_same_rows(running_totals(frame, "place", len(rows), {"total": "value"}, ["key"], function), expected)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.probability import shift_prior, sigmoid
 from ledgersieve.operators import curves
-from ledgersieve.operators.budgets import STRICT, WITH_TIES, budget_size, cheapest_queue_lengths, evaluate_budgets
+from ledgersieve.operators.budgets import STRICT, WITH_TIES, budget_size, evaluate_budgets
 from ledgersieve.operators.decisions import Costs
+from ledgersieve.operators.depth import cheapest_queue_lengths
 from ledgersieve.operators.queues import flag_top, review_queue
 from ledgersieve.operators.scores import DEFAULT_TIES, Scores, scored
 from tests.building import predictions_of
@@ -88,7 +89,17 @@ def test_without_frauds_average_precision_is_zero_and_recall_is_one(spark):
     scores = scores_of(spark, [0.2, 0.7], [0, 0])
     levels = curves.score_levels(scores)
     assert curves.score_summary(levels).first().average_precision == 0
-    assert_same_rows(curves.pr_curve(scores, levels).select("threshold", "recall"), [(0.2, 1.0), (0.7, 1.0), (math.inf, 0.0)])
+    recall = curves.pr_curve(scores, levels).select("threshold", "recall")
+    assert_same_rows(recall, [(0.2, 1.0), (0.7, 1.0), (math.inf, 0.0)])
+
+
+def test_score_levels_carry_their_totals_across_blocks(spark, both_plans):
+    rng = random.Random(6)
+    values = [rng.choice([-0.0, 0.0, 1 + rng.random() * 1e-12, rng.gauss(0, 1)]) for _ in range(400)]
+    labels = [int(rng.random() < 0.3) for _ in values]
+    flagged = {score: [label for value, label in zip(values, labels) if value >= score] for score in values}
+    levels = curves.score_levels(scores_of(spark, values, labels)).select("score", "flagged", "tp")
+    assert_same_rows(levels, [(score, len(above), sum(above)) for score, above in flagged.items()])
 
 
 @pytest.mark.parametrize(("steps", "interior", "threshold"), [(100, True, 0.108), (2000, False, 0.10035)])

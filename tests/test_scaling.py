@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.operators.curves import score_levels
 from ledgersieve.operators.features import build_features
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, with_history
 from ledgersieve.operators.ranking import rank_rows
+from ledgersieve.operators.scores import Scores
 from ledgersieve.operators.skew import find_busy_keys, join_lookup, narrow_to_keys
 from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.queries.features import pair_velocity
@@ -49,7 +51,8 @@ def half_copies(spark) -> DataFrame:
 
 
 def test_only_keys_that_would_fill_a_task_are_busy(half_copies):
-    busy = find_busy_keys(half_copies.withColumn("id", F.monotonically_increasing_id()), {"pair": PAIR.key, "id": ["id"]})
+    numbered = half_copies.withColumn("id", F.monotonically_increasing_id())
+    busy = find_busy_keys(numbered, {"pair": PAIR.key, "id": ["id"]})
     assert list(busy) == ["pair"]
     assert half_copies.where(busy["pair"].holds()).count() == ROWS // 2
 
@@ -64,6 +67,12 @@ def test_ranking_spreads_identical_rows(half_copies):
     assert largest_share(rank_rows(half_copies, [F.asc("step")])) < 0.2
 
 
+def test_score_levels_spread_scores_that_lie_close_together(spark):
+    rows = spark.range(10 * ROWS).selectExpr("0.5D + id / 1e12 AS score", "id % 2 AS y_true")
+    with settings(spark, KEEP_PARTITIONS):
+        assert largest_share(score_levels(Scores({"close": rows}))) < 0.3
+
+
 def test_a_lookup_too_large_to_broadcast_is_joined_with_busy_keys_spread(spark, half_copies):
     lookup = half_copies.groupBy("entity_orig").agg(F.count("*").alias("sent"))
     assert "BroadcastHashJoin" in plan_of(join_lookup(half_copies, lookup, ["entity_orig"]))
@@ -102,7 +111,8 @@ def test_busy_accounts_add_no_shuffle_of_the_rows(half_copies):
 
 
 def test_scans_read_only_the_columns_and_periods_that_are_used(spark, tiny_dir):
-    assert "ReadSchema: struct<step:bigint,name_orig:string,name_dest:string>" in plan_of(pair_velocity(spark, tiny_dir))
+    plan = plan_of(pair_velocity(spark, tiny_dir))
+    assert "ReadSchema: struct<step:bigint,name_orig:string,name_dest:string>" in plan
     table = load(spark, tiny_dir, "custom_features")
     assert "LessThan(event_time" in plan_of(Cutoffs.of(table).labelled(table, "train"))
 

@@ -1,28 +1,22 @@
 """Every query that has a SQL statement returns what the statement says."""
 
-from collections.abc import Callable
-
 import pytest
 
-from ledgersieve.queries import evaluation, features, loading, preparation, review, streams
+from ledgersieve.queries.catalog import all_queries
 from ledgersieve.queries.statements import statement, statement_names
 from tests.building import settings
 from tests.comparing import assert_same_table, run_sql
 
-MODULES = (loading, features, preparation, evaluation, review, streams)
-
-
-def query_named(name: str) -> Callable:
-    return next(getattr(module, name) for module in MODULES if hasattr(module, name))
+QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", statement_names())
 def test_on_the_sample_tables(spark, tiny_dir, name):
-    assert_same_table(query_named(name)(spark, tiny_dir).toArrow(), run_sql(statement(name), tiny_dir))
+    assert_same_table(QUERIES[name](spark, tiny_dir).toArrow(), run_sql(statement(name), tiny_dir))
 
 
 @pytest.mark.parametrize("name", statement_names())
 def test_on_awkward_tables_with_large_table_plans(spark, awkward_dir, large_table_plans, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        actual = query_named(name)(spark, awkward_dir).toArrow()
+        actual = QUERIES[name](spark, awkward_dir).toArrow()
     assert_same_table(actual, run_sql(statement(name), awkward_dir))
