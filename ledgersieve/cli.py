@@ -18,20 +18,20 @@ from ledgersieve.operators.events import SAMPLE_SEED, preview
 from ledgersieve.operators.feed import to_messages
 from ledgersieve.operators.profiles import feature_health, top_event_types
 from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate
-from ledgersieve.plans.features import backfill_features, daily_totals, store_features
+from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
 from ledgersieve.plans.ingest import ingest_csv, ingest_table
 from ledgersieve.plans.maintenance import merge_feed, refresh_history, store_events, store_history
 from ledgersieve.plans.release import FINAL_POLICY, package, release, write_daily_queues
 from ledgersieve.plans.requests import evaluate_requests
 from ledgersieve.plans.scoring import score_deliveries, score_table
 from ledgersieve.plans.selection import C_GRID, search_regularization, walk_forward
-from ledgersieve.plans.training import TrainingOptions, train_models
+from ledgersieve.plans.training import TrainingOptions, calibrate_predictions, train_models
 from ledgersieve.plans.triage import run_triage
 from ledgersieve.queries.catalog import all_queries
 from ledgersieve.session import build_session
 from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, RAW_SCORE, TREES, PredictionFolder
-from ledgersieve.sources.storage import read_table
+from ledgersieve.sources.storage import read_table, write_table
 from ledgersieve.streaming import feed, predictions
 from ledgersieve.streaming.live_triage import triage_live
 from ledgersieve.streaming.runtime import DELIVERY_SCHEMA, RAW_SCHEMA, prediction_schema, read_stream
@@ -129,6 +129,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return daily_totals(DailyTable(spark, args.out).read()).orderBy("event_date")
 
 
+@_command("snapshot EVENTS OUT")
+def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store each account's current history features."""
+    return store_snapshot(read_table(spark, args.events), args.out).groupBy("side").count()
+
+
 @_command("audit EVENTS", _option("--features", "instead, reconcile this stored model table with the events"))
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check that no event has itself or a simultaneous one in its history."""
@@ -172,6 +178,14 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     return quality.orderBy("model", "score_col", "split")
 
 
+@_command("calibrate PREDICTIONS OUT", _option("--method", "kind of map", choices=CALIBRATORS, default="sigmoid"))
+def _calibrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn raw tree scores into probabilities; write OUT/calibrator and the calibrated OUT/test."""
+    tables = PredictionFolder(spark, args.predictions).read_splits(TREES)
+    calibrated = calibrate_predictions(tables["valid"], tables["test"], args.method, f"{args.out}/calibrator")
+    return preview(write_table(calibrated, f"{args.out}/test"))
+
+
 @_command("search TABLE MODEL", _option("--cs", "inverse strengths to try", nargs="+", type=float, default=C_GRID))
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Choose the logistic penalty on the validation period and save that model."""

@@ -115,11 +115,13 @@ def estimate_active_accounts(events: DataFrame) -> DataFrame:
     sketches = [f"hll_sketch_agg({content_hash(key)}, {_REGISTER_BITS}) AS {name}" for name, key in keys.items()]
     # Merging a sketch with itself drops its running estimate, which depends on the order of the rows.
     estimates = [f"hll_sketch_estimate(hll_union_agg(hll_union({name}, {name}))) AS {name}" for name in keys]
+    always_an_overall_row = local_table(events.sparkSession, [(0,)], "n bigint")
     return (
         events.where("step IS NOT NULL")
         .groupBy(event_date().alias("day"))
         .agg(F.expr("count(*) AS n"), *map(F.expr, sketches))
         .withColumn("event_date", F.expr("explode(array(day, NULL))"))
+        .unionByName(always_an_overall_row, allowMissingColumns=True)
         .groupBy("event_date")
         .agg(F.expr("sum(n) AS n"), *map(F.expr, estimates))
     )

@@ -143,11 +143,14 @@ class Histogram:
         return part.high if position == part.rows_below + part.rows - 1 else None
 
     def _interpolate(self, series: int, position: Fraction) -> float:
+        """The value at a fractional position. It is computed in fractions and so rounded only once."""
         lower, upper = (self._value_at(series, side(position)) for side in (math.floor, math.ceil))
         if lower == upper:
             return lower
-        between = lower + (upper - lower) * (position % 1)
-        return round(between) if isinstance(lower, int) else between
+        if math.isinf(lower) or math.isinf(upper):
+            return lower + upper
+        between = Fraction(lower) + (Fraction(upper) - Fraction(lower)) * (position % 1)
+        return round(between) if isinstance(lower, int) else float(between)
 
     def _values_of(self, wanted: Sequence[int]) -> DataFrame:
         """The values of some series. Where each series is a table of its own, the others are not read."""

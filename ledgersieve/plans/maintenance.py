@@ -7,7 +7,7 @@ from ledgersieve.functions.clock import step_time
 from ledgersieve.functions.fingerprint import identity_text
 from ledgersieve.operators.feed import latest_versions, merge_versions, new_transactions
 from ledgersieve.operators.history import ACCOUNT, LOOKBACK_HOURS, History, by_side, hourly_totals, velocity
-from ledgersieve.sources.daily_table import DailyTable, distinct_days, gather_days, on_days, with_event_date
+from ledgersieve.sources.daily_table import DailyTable, day_sizes, distinct_days, gather_days, on_days, with_event_date
 from ledgersieve.sources.storage import pin
 
 _STORED_HISTORY = History("", ACCOUNT.key, hours=(LOOKBACK_HOURS,), recency=False)
@@ -16,7 +16,7 @@ _STORED_HISTORY = History("", ACCOUNT.key, hours=(LOOKBACK_HOURS,), recency=Fals
 def store_events(events: DataFrame, path: str) -> DailyTable:
     """Replace the events table that :func:`merge_feed` maintains."""
     table = DailyTable(events.sparkSession, path)
-    table.create(with_event_date(events))
+    table.create(gather_days(with_event_date(events), day_sizes(events)))
     return table
 
 
@@ -39,7 +39,7 @@ def merge_feed(table: DailyTable, messages: DataFrame) -> DataFrame:
 def store_history(events: DataFrame, path: str) -> DailyTable:
     """Replace the table of 24-hour history per ``side``, ``account`` and ``step``."""
     table = DailyTable(events.sparkSession, path)
-    table.create(_history(_entries(events)))
+    table.create(gather_days(_history(_entries(events))))
     return table
 
 

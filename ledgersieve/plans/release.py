@@ -4,13 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.functions.clock import event_date
 from ledgersieve.functions.sql import literal
 from ledgersieve.operators.budgets import FINAL_BUDGET, STRICT, WITH_TIES, evaluate_budgets
 from ledgersieve.operators.queues import review_queue
 from ledgersieve.plans.evaluation import Policy, evaluate
 from ledgersieve.session import run_together
-from ledgersieve.sources.daily_table import DailyTable
+from ledgersieve.sources.daily_table import DailyTable, gather_days, with_event_date
 from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE, ROW_COLUMNS, TREES, PredictionFolder
 from ledgersieve.sources.storage import one_row, write_json, write_table
 from ledgersieve.validation import require_columns
@@ -62,9 +61,9 @@ def write_queue(test: DataFrame, path: str, policy: Policy = FINAL_POLICY) -> Da
 def write_daily_queues(predictions: DataFrame, path: str, policy: Policy = FINAL_POLICY) -> DataFrame:
     """Spend the budget on each day by itself, replace the queues of those days, and return all queues."""
     _require_packageable(predictions, policy)
-    dated = predictions.withColumn("event_date", event_date())
+    queues = review_queue(with_event_date(predictions), policy.score_col, policy.k_frac, by=["event_date"])
     table = DailyTable(predictions.sparkSession, path)
-    table.replace_days(review_queue(dated, policy.score_col, policy.k_frac, by=["event_date"]))
+    table.replace_days(gather_days(queues))
     return table.read()
 
 

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgersieve.models.calibration import CALIBRATORS
+from ledgersieve.models.calibration import CALIBRATORS, fit_calibrator
 from ledgersieve.models.logistic import fit_logistic
 from ledgersieve.models.newton import MAX_ITERATIONS
 from ledgersieve.models.saved import Model
@@ -99,6 +99,13 @@ def fit_model(table: DataFrame, cutoffs: Cutoffs, name: str, options: TrainingOp
     return model.calibrated(cutoffs.labelled(table, "valid"), options.calibration)
 
 
+def calibrate_predictions(valid: DataFrame, test: DataFrame, method: str, calibrator_folder: str) -> DataFrame:
+    """Fit a calibrator to the raw scores of ``valid`` and save it; return ``test`` with its ``p_cal``."""
+    calibrator = fit_calibrator(valid, method)
+    calibrator.save(valid.sparkSession, calibrator_folder)
+    return calibrator.transform(test)
+
+
 def store_splits(table: DataFrame, path: str, quantiles: tuple[float, float] = SPLIT_QUANTILES) -> DataFrame:
     """Write each chronological split of a table, with all columns, to the folder ``split=<name>``."""
     cutoffs = Cutoffs.of(table, quantiles).require_increasing()

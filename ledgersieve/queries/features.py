@@ -6,11 +6,11 @@ from ledgersieve.functions import transaction
 from ledgersieve.operators import accounts, audits, profiles
 from ledgersieve.operators.features import FEATURE_COLUMNS, build_features
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, History, by_side, with_history
-from ledgersieve.plans.features import backfill_features, daily_totals, store_features
+from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
 from ledgersieve.plans.maintenance import refresh_history, store_history
 from ledgersieve.queries.tables import load_events, load_messages
 from ledgersieve.sources.daily_table import DailyTable
-from ledgersieve.sources.storage import scratch_folder, write_table
+from ledgersieve.sources.storage import scratch_folder
 
 RAW_NAMES = {"entity_orig": "name_orig", "entity_dest": "name_dest"}
 
@@ -54,7 +54,7 @@ def account_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current history, stored for looking up its next transaction."""
-    return write_table(accounts.account_snapshot(load_events(spark, data_dir)), scratch_folder(spark, "snapshot"))
+    return store_snapshot(load_events(spark, data_dir), scratch_folder(spark, "snapshot"))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.functions.sql import pick
-from ledgersieve.models.calibration import fit_calibrator
 from ledgersieve.models.logistic import fit_logistic
 from ledgersieve.models.trees import TreeOptions
 from ledgersieve.operators.features import feature_columns
 from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.plans.scoring import score_deliveries, score_table
 from ledgersieve.plans.selection import search_regularization, walk_forward
-from ledgersieve.plans.training import TrainingOptions, fit_model, train_models
+from ledgersieve.plans.training import TrainingOptions, calibrate_predictions, fit_model, train_models
 from ledgersieve.plans.triage import run_triage
 from ledgersieve.queries.features import build_feature_table
 from ledgersieve.queries.tables import load, load_events, load_messages, table_path
@@ -94,9 +93,8 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _calibrate(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     tables = PredictionFolder(spark, data_dir).read_splits(TREES)
-    calibrator = fit_calibrator(tables["valid"], method)
-    calibrator.save(spark, scratch_folder(spark, "calibrator"))
-    return calibrator.transform(tables["test"].select("event_id", "y_true", RAW_SCORE))
+    calibrated = calibrate_predictions(tables["valid"], tables["test"], method, scratch_folder(spark, "calibrator"))
+    return calibrated.select("event_id", "y_true", RAW_SCORE, "p_cal")
 
 
 def batch_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

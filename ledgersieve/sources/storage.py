@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _PROFILE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+# What a table's folder holds: data files, partitions, and markers that readers skip.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
 _CHOOSING_SHARED_FOLDER = threading.Lock()
 
 
@@ -24,10 +26,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``, which may be a glob pattern."""
-    file_system, location = _locate(spark, path)
-    return bool(file_system.globStatus(location))
+    return bool(_glob(spark, path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -38,8 +44,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
@@ -100,8 +105,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise if ``path`` holds anything but a table that Spark wrote, so that a mistyped path destroys nothing."""
+    if is_file(spark, path) or len(_glob(spark, f"{path}/*")) > len(_glob(spark, f"{path}/{_TABLE_ENTRIES}")):
+        raise FileExistsError(f"{path} is not replaced, because it holds something other than a table")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
+    require_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -43,10 +43,12 @@ def test_options_reach_the_training_job_and_the_partition_column_is_no_feature(s
     [
         ("inspect {work}/events", "event_time: timestamp_ntz"),
         ("features {work}/events {work}/whole", "fraud_rate"),
+        ("snapshot {work}/events {work}/snapshot", "orig"),
         ("audit {work}/events", "bad_rows_timestamp"),
         ("audit {work}/events --features {work}/features", "hours_too_high"),
         ("merge {data}/txn_deliveries.parquet {work}/merged --create-from {work}/events", "inserted"),
         ("refresh {work}/events {data}/txn_deliveries.parquet {work}/history --create", "new_cnt_24h"),
+        ("calibrate {work} {work}/calibrated --method isotonic", "p_cal"),
         ("search {data}/custom_features.parquet {work}/searched --cs 0.25", "0.25"),
         ("backtest {data}/custom_features.parquet {work}/backtest", "fold"),
         ("score {work}/features {work}/models/logistic {work}/scores", "p_cal"),

@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,7 +16,8 @@ from ledgersieve.operators.skew import find_busy_keys, join_lookup, narrow_to_ke
 from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.queries.features import pair_velocity
 from ledgersieve.queries.tables import load, load_events
-from ledgersieve.sources.storage import local_table, shared_folder
+from ledgersieve.sources.daily_table import day_sizes, gather_days
+from ledgersieve.sources.storage import local_table
 from ledgersieve.tuning import BROADCAST_BYTES
 from tests.building import settings
 from tests.comparing import assert_same_rows
@@ -73,6 +73,13 @@ def test_score_levels_spread_scores_that_lie_close_together(spark):
         assert largest_share(score_levels(Scores({"close": rows}))) < 0.3
 
 
+@pytest.mark.parametrize("date", ["DATE '2020-01-01'", "date(NULL)"])
+def test_a_day_full_of_copies_is_written_by_several_tasks(spark, date):
+    copies = spark.range(10 * ROWS, numPartitions=32).selectExpr(f"{date} AS event_date", "1D AS amount")
+    with settings(spark, KEEP_PARTITIONS):
+        assert largest_share(gather_days(copies, day_sizes(copies))) < 0.3
+
+
 def test_a_lookup_too_large_to_broadcast_is_joined_with_busy_keys_spread(spark, half_copies):
     lookup = half_copies.groupBy("entity_orig").agg(F.count("*").alias("sent"))
     assert "BroadcastHashJoin" in plan_of(join_lookup(half_copies, lookup, ["entity_orig"]))
@@ -115,9 +122,3 @@ def test_scans_read_only_the_columns_and_periods_that_are_used(spark, tiny_dir):
     assert "ReadSchema: struct<step:bigint,name_orig:string,name_dest:string>" in plan
     table = load(spark, tiny_dir, "custom_features")
     assert "LessThan(event_time" in plan_of(Cutoffs.of(table).labelled(table, "train"))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,22 +1,45 @@
 """Every query that has a SQL statement returns what the statement says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from ledgersieve.queries.catalog import all_queries
 from ledgersieve.queries.statements import statement, statement_names
-from tests.building import settings
+from tests.building import LARGE_TABLE_PLANS, settings
 from tests.comparing import assert_same_table, run_sql
 
 QUERIES = all_queries()
 
 
+def run_selected_queries(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use a fixture. Small ones mostly wait, so they run side by side."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, tiny_dir) -> dict[str, Future]:
+    return run_selected_queries(request, spark, tiny_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir) -> dict[str, Future]:
+    with settings(spark, LARGE_TABLE_PLANS | {"spark.sql.session.timeZone": "America/St_Johns"}):
+        return run_selected_queries(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", statement_names())
-def test_on_the_sample_tables(spark, tiny_dir, name):
-    assert_same_table(QUERIES[name](spark, tiny_dir).toArrow(), run_sql(statement(name), tiny_dir))
+def test_on_the_sample_tables(sample_results, tiny_dir, name):
+    assert_same_table(sample_results[name].result(), run_sql(statement(name), tiny_dir))
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_awkward_tables_with_large_table_plans(spark, awkward_dir, large_table_plans, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        actual = QUERIES[name](spark, awkward_dir).toArrow()
-    assert_same_table(actual, run_sql(statement(name), awkward_dir))
+def test_on_awkward_tables_with_large_table_plans(awkward_results, awkward_dir, name):
+    assert_same_table(awkward_results[name].result(), run_sql(statement(name), awkward_dir))
