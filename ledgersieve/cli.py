@@ -5,6 +5,7 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from ledgersieve.queries.catalog import all_queries
 from ledgersieve.session import build_session
 from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, RAW_SCORE, TREES, PredictionFolder
-from ledgersieve.sources.storage import read_table, write_table
+from ledgersieve.sources.storage import read_table, require_apart, write_table
 from ledgersieve.streaming import feed, predictions
 from ledgersieve.streaming.live_triage import triage_live
 from ledgersieve.streaming.runtime import DELIVERY_SCHEMA, RAW_SCHEMA, prediction_schema, read_stream
@@ -78,13 +79,15 @@ _COSTS = (
 )
 _SCORE = (
     _option("--model", "whose predictions to read", choices=MAIN_SCORE, default=LOGISTIC),
+    _option("--valid", "another table of validation predictions in PREDICTIONS"),
+    _option("--test", "another table of test predictions in PREDICTIONS"),
     _option("--score", "score column, instead of p_cal for the logistic model and s_raw for trees"),
     _switch("--adjust-prior", "correct probabilities for a new fraud rate"),
     _number("--pi-train", "old fraud rate, instead of that of the validation rows"),
     _number("--pi-deploy", "new fraud rate, instead of that of the test rows"),
 )
 _TREES = (
-    _number("--max-trees", "the most boosting rounds", TreeOptions.max_trees),
+    _number("--max-trees", "the most trees to grow", TreeOptions.max_trees),
     _switch("--balance-classes", "weight the frauds up when growing trees"),
     _switch("--no-early-stopping", "grow all trees, on all training rows"),
 )
@@ -93,12 +96,13 @@ _TREES = (
 @_command(
     "ingest SOURCE OUT",
     _PARQUET,
+    _option("--separator", "of the CSV files", default=","),
     _number("--sample-frac", "share of rows to keep", 1.0),
     _number("--seed", "seed of the sample", SAMPLE_SEED),
 )
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV exports or a Parquet table into OUT/raw and OUT/events."""
-    load = ingest_table if args.parquet else ingest_csv
+    load = ingest_table if args.parquet else partial(ingest_csv, separator=args.separator)
     return top_event_types(load(spark, args.source, args.out, args.sample_frac, args.seed))
 
 
@@ -113,6 +117,7 @@ def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("features EVENTS OUT")
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the model table from stored events."""
+    require_apart(spark, args.events, args.out)
     return store_features(read_table(spark, args.events), args.out).agg(*feature_health())
 
 
@@ -124,6 +129,7 @@ def _features(spark: SparkSession, args: Arguments) -> DataFrame:
 )
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the model table day by day, skipping finished days."""
+    require_apart(spark, args.events, args.out)
     events, all_days = read_table(spark, args.events), not (args.first_day or args.last_day)
     backfill_features(events, args.out, args.first_day, args.last_day, undated=all_days, redo=args.redo)
     return daily_totals(DailyTable(spark, args.out).read()).orderBy("event_date")
@@ -132,6 +138,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("snapshot EVENTS OUT")
 def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store each account's current history features."""
+    require_apart(spark, args.events, args.out)
     return store_snapshot(read_table(spark, args.events), args.out).groupBy("side").count()
 
 
@@ -146,6 +153,7 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge delivered messages into a daily events table."""
     if args.create_from:
+        require_apart(spark, args.create_from, args.table)
         store_events(read_table(spark, args.create_from), args.table)
     return merge_feed(DailyTable(spark, args.table), _messages(spark, args)).groupBy("change").count()
 
@@ -155,6 +163,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Repair a daily history table after late transactions, and show what was stale."""
     events = read_table(spark, args.events)
     if args.create:
+        require_apart(spark, args.events, args.table)
         store_history(events, args.table)
     return refresh_history(DailyTable(spark, args.table), events, _messages(spark, args))
 
@@ -202,6 +211,7 @@ def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("score TABLE MODEL OUT")
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a feature table with a saved model."""
+    require_apart(spark, args.table, args.out)
     return preview(score_table(read_table(spark, args.table), args.model, args.out))
 
 
@@ -221,8 +231,8 @@ def _score_feed(spark: SparkSession, args: Arguments) -> DataFrame:
 )
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate one policy and write its curves."""
-    tables = PredictionFolder(spark, args.predictions).read_splits(args.model)
-    return evaluate(**tables, policy=replace(_scoring_policy(args), name=args.policy, k_frac=args.k_frac), out=args.out)
+    policy = replace(_scoring_policy(args), name=args.policy, k_frac=args.k_frac)
+    return evaluate(*_valid_and_test(spark, args), policy, args.out)
 
 
 @_command("evaluate-many SETTINGS PREDICTIONS OUT")
@@ -240,9 +250,9 @@ def _evaluate_many(spark: SparkSession, args: Arguments) -> DataFrame:
 )
 def _sweep(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show strict review at several budgets."""
-    tables = PredictionFolder(spark, args.predictions).read_splits(args.model)
-    policy = _scoring_policy(args).with_observed_rates(**tables)
-    test = policy.corrected(tables["test"], policy.score_col)
+    valid, test = _valid_and_test(spark, args)
+    policy = _scoring_policy(args).with_observed_rates(valid, test)
+    test = policy.corrected(test, policy.score_col)
     return evaluate_budgets(test, policy.score_col, args.k_fracs, costs=policy.costs)
 
 
@@ -256,6 +266,7 @@ def _package(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("daily-queues TABLE OUT", _BUDGET)
 def _daily_queues(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the review queue of each day that a table of tree predictions has."""
+    require_apart(spark, args.table, args.out)
     queues = write_daily_queues(read_table(spark, args.table), args.out, replace(FINAL_POLICY, k_frac=args.k_frac))
     return queues.groupBy("event_date").count().orderBy("event_date")
 
@@ -322,7 +333,7 @@ def _stream_triage(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.finish().groupBy("decision").count()
 
 
-@_command("query DATA_DIR", _option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"))
+@_command("query DATA_DIR", _option("name", "as listed by --list-queries", choices=all_queries(), metavar="NAME"))
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of standard tables."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -332,6 +343,14 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     return to_messages(read_table(spark, args.deliveries))
 
 
+def _valid_and_test(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    folder = PredictionFolder(spark, args.predictions)
+    return [
+        read_table(spark, f"{args.predictions}/{name}") if name else folder.read(args.model, split)
+        for split, name in (("valid", args.valid), ("test", args.test))
+    ]
+
+
 def _costs(args: Arguments) -> Costs:
     return Costs(args.cost_fp, args.cost_fn)
 
@@ -350,9 +369,16 @@ def _final_policy(args: Arguments) -> Policy:
     return replace(FINAL_POLICY, k_frac=args.k_frac, costs=_costs(args))
 
 
+class _ListQueries(argparse.Action):
+    def __call__(self, parser: argparse.ArgumentParser, *_: Any) -> None:
+        print("\n".join(f"{name:32} {query.__doc__}" for name, query in all_queries().items()))
+        parser.exit()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All commands, with the library's defaults."""
     parser = argparse.ArgumentParser(prog="ledgersieve", description="Fraud triage on Spark.")
+    parser.add_argument("--list-queries", action=_ListQueries, nargs=0, help="show what each ready-made query is for")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(

@@ -6,11 +6,14 @@ therefore handled as numbers, counted like steps from 2020-01-01.
 """
 
 import datetime
+import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_STEP = 3600.0
+MICROS_PER_STEP = 3_600_000_000
 STEPS_PER_DAY = 24
 
 _DAY_ZERO = datetime.date(2020, 1, 1)
@@ -40,6 +43,11 @@ def time_literal(micros: int | None) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.lit(micros).cast("long")
 
 
+def first_step_from(micros: int) -> int:
+    """The first step that starts at or after the time ``micros`` after 1970-01-01."""
+    return math.ceil(Fraction(micros, MICROS_PER_STEP)) + day_number(datetime.date(1970, 1, 1)) * STEPS_PER_DAY
+
+
 def time_text(time: Column) -> Column:
     """A timestamp in ISO 8601."""
     return F.translate(time.cast("string"), " ", "T")

@@ -1,6 +1,6 @@
 """Small helpers for expressions that are written as SQL text.
 
-Each ``Column`` operation is a round trip to the JVM, which adds up to seconds for an expression over
+Each ``Column`` operation is a call into the JVM, which adds up to seconds for an expression over
 dozens of features. SQL text takes one, so long or repeated expressions are written that way.
 """
 

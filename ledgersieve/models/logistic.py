@@ -12,7 +12,7 @@ from ledgersieve.models.calibration import Calibrator, fit_calibrator, load_cali
 from ledgersieve.models.newton import MAX_ITERATIONS, minimise_log_loss
 from ledgersieve.models.preprocessing import ClassSizes, Standardizer
 from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE
-from ledgersieve.sources.storage import read_json, write_json
+from ledgersieve.sources.storage import pin, read_json, write_json
 from ledgersieve.validation import require_columns
 
 
@@ -37,7 +37,8 @@ class LogisticModel:
 
     def calibrated(self, valid: DataFrame, method: str = "sigmoid") -> "LogisticModel":
         """This model, frozen, with a calibrator fitted on the labelled rows of ``valid``."""
-        return replace(self, calibrator=fit_calibrator(self.score(valid), method, label_col="label"))
+        scores = pin(self.score(valid).select(RAW_SCORE, "label"))
+        return replace(self, calibrator=fit_calibrator(scores, method, label_col="label"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, with its preprocessing and calibrator, to ``folder``."""

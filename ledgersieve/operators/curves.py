@@ -5,7 +5,7 @@ from the top. Every result has a ``series`` column, which ``Scores.with_names``
 """
 
 import math
-from collections.abc import Collection, Hashable, Mapping, Sequence
+from collections.abc import Collection, Hashable, Sequence
 from dataclasses import astuple
 from fractions import Fraction
 
@@ -13,11 +13,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.sql import pick
 from ledgersieve.operators.decisions import CONFUSION_COLUMNS, Costs, with_decision_metrics
-from ledgersieve.operators.histogram import Bin
+from ledgersieve.operators.ranking import find_fences, running_totals_in_blocks
 from ledgersieve.operators.scores import Scores
 from ledgersieve.sources.storage import local_table
-from ledgersieve.tuning import block_rows
+from ledgersieve.tuning import task_rows
 
 FINE_GRID = 2000
 COARSE_GRID = 100
@@ -30,55 +31,27 @@ def score_levels(scores: Scores, names: Collection[Hashable] | None = None) -> D
     ``rows`` and ``hits`` count the rows and frauds with that score, ``flagged`` and ``tp`` those
     with at least that score, and ``n`` and ``frauds`` those of the whole series.
 
-    The running totals are taken inside blocks of neighbouring scores. The histogram already knows
-    the totals at each block's start, so no task ever sees more than its blocks.
+    Ties are merged before the shuffle, and the running totals are taken in blocks of neighbouring scores.
     """
     names = names or scores.names
-    size = block_rows(scores.spark, sum(map(scores.size, names)))
-    starts = scores.histogram.block_starts(size, of=[scores.series(name) for name in names])
-    counts = F.count("*").alias("rows"), F.sum("y_true").alias("hits")
-    levels = scores.only(names).groupBy("series", "score").agg(*counts)
-    upwards = Window.partitionBy("series", "block").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        _with_block(levels, starts)
-        .withColumns({f"{name}_so_far": F.sum(name).over(upwards) for name in ("rows", "hits")})
-        .join(F.broadcast(_totals_below_blocks(scores, starts)), ["series", "block"])
-        .selectExpr(
-            "series",
-            "score",
-            "rows",
-            "hits",
-            "n - rows_below - rows_so_far + rows AS flagged",
-            "frauds - frauds_below - hits_so_far + hits AS tp",
-            "n",
-            "frauds",
-        )
+    rows = scores.only(names)
+    levels = rows.groupBy("series", "score").agg(F.count("*").alias("rows"), F.sum("y_true").alias("hits"))
+    sizes, block = [scores.size(name) for name in names], None
+    if max(sizes) > task_rows(scores.spark) and (fences := find_fences(rows, "score", sum(sizes))):
+        bands = Bucketizer(splits=[-math.inf, *fences, math.inf], inputCol="score", outputCol="band")
+        levels, block = bands.transform(levels), -F.col("band").cast("int")
+    sums = {"flagged": "rows", "tp": "hits"}
+    return running_totals_in_blocks(levels, F.desc("score"), block, sums, by=["series"], few_groups=True).selectExpr(
+        "series",
+        "score",
+        "rows",
+        "hits",
+        *sums,
+        f"{pick(map(scores.size, scores.names), 'series')} AS n",
+        f"{pick(map(scores.frauds, scores.names), 'series')} AS frauds",
     )
 
 
-def _with_block(levels: DataFrame, starts: Mapping[int, Sequence[Bin]]) -> DataFrame:
-    """Add the number of the ``block`` that a score falls in, by binary search among its series' starts."""
-    block = F.lit(0)
-    for series, bins in starts.items():
-        if len(bins) > 1:
-            # Adding zero turns -0.0, which the search would tell apart, into 0.0.
-            splits = [-math.inf, *[start.low + 0.0 for start in bins[1:]], math.inf]
-            levels = Bucketizer(splits=splits, inputCol="score", outputCol=f"block_{series}").transform(levels)
-            block = F.when(F.col("series") == series, F.col(f"block_{series}").cast("int")).otherwise(block)
-    return levels.select("series", "score", "rows", "hits", block.alias("block"))
-
-
-def _totals_below_blocks(scores: Scores, starts: Mapping[int, Sequence[Bin]]) -> DataFrame:
-    histogram = scores.histogram
-    rows = [
-        (series, block, start.rows_below, start.marked_below, histogram.rows(series), histogram.marked(series))
-        for series, bins in starts.items()
-        for block, start in enumerate(bins)
-    ]
-    schema = "series int, block int, rows_below bigint, frauds_below bigint, n bigint, frauds bigint"
-    return local_table(scores.spark, rows, schema)
-
-
 def score_summary(levels: DataFrame) -> DataFrame:
     """Per series: size, average precision, Brier score and the mean, tail and maximum of the scores.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.sql import literal, quoted
 
 CONFUSION_COLUMNS = ("tp", "fp", "fn", "tn")
+OUTCOME_COLUMNS = (*CONFUSION_COLUMNS, "precision", "recall", "cost")
+PER_REVIEW_COLUMNS = ("cost_per_review", "fp_per_tp")
 CONFUSION_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 
 

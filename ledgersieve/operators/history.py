@@ -5,7 +5,11 @@ see only each other. Names compare exactly, and null is one name.
 
 Ordinary accounts take plain windows: one shuffle for senders and pairs, one for receivers. A busy
 account would put too many rows into one such window, so its features are computed from hourly
-totals and looked up, and its rows cross the shuffles in pieces.
+totals and looked up, and its rows cross the shuffles in pieces. Two helper columns arrange this:
+
+- ``_piece`` is the input partition of a busy account's row. It tells even identical rows apart.
+- A shard is a hash that leads the window key. It is the same for all rows of an ordinary account,
+  so it changes nothing there, and differs between the pieces of a busy one.
 """
 
 import operator
@@ -35,6 +39,7 @@ class History:
 
     @property
     def count_columns(self) -> dict[str, int]:
+        """The name of each rolling count, with its number of hours."""
         return {f"{self.prefix}cnt_{hours}h": hours for hours in self.hours}
 
     @property
@@ -52,6 +57,7 @@ class History:
         return [*self.count_columns, *[name for name, wanted in optional.items() if wanted]]
 
     def without_recency(self) -> "History":
+        """The counts and the amount only, which need no order within a step."""
         return replace(self, recency=False)
 
 
@@ -127,7 +133,10 @@ def with_history(
     return rows.withColumn("step", step).selectExpr(*[f"`{name}`" for name in (*events.columns, *added)])
 
 
-def _window_features(history: History, group: Sequence[str], order: Sequence, rows: str = "1") -> dict:
+def _window_features(
+    history: History, group: Sequence[str], order: Sequence[Column | str], rows: str = "1"
+) -> dict[str, Column]:
+    """Recency comes first, because its finer order then serves the other windows without a second sort."""
     features = {}
     if history.recency:
         previous = F.lag("step").over(Window.partitionBy(*group).orderBy(*order))
@@ -146,8 +155,8 @@ def _split_busy_accounts(
     """Give every row its shards, and the rows of busy keys their features, named with a leading ``_``.
 
     Rows stay together by their shortest key that is not busy: an ordinary sender is whole, a busy
-    sender is split by receiver, and a busy pair by step and piece. The piece is the partition that
-    a row was read in, so it divides even identical rows; pinning keeps it the same for every use.
+    sender is split by receiver, and a busy pair by step and piece. The pieces are pinned, so that
+    the hourly totals and the rows agree on them.
     """
     shards = {}
     for history in sorted(histories, key=lambda history: -len(history.key)):

@@ -19,11 +19,13 @@ def rule_flag_baseline(events: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
 
 def monitor_daily(predictions: DataFrame, score_col: str, threshold: float, costs: Costs = Costs()) -> DataFrame:
-    """Workload, cost and running savings per day under a frozen threshold."""
+    """Workload, cost and running savings per day under a frozen threshold. The window sees one row per day."""
     days = predictions.groupBy(event_date().alias("event_date")).agg(*confusion_counts(reaches(score_col, threshold)))
     return with_decision_metrics(days, costs).select(
         "event_date",
         F.lit(threshold).alias("threshold"),
-        *("n", "flagged_frac", *_RESULT_COLUMNS),
+        "n",
+        "flagged_frac",
+        *_RESULT_COLUMNS,
         F.sum("savings").over(Window.orderBy("event_date")).alias("running_savings"),
     )

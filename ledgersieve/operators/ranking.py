@@ -13,6 +13,8 @@ from ledgersieve.operators.skew import join_lookup, join_null_safe
 from ledgersieve.sources.storage import pin
 from ledgersieve.tuning import block_rows, task_count, task_rows
 
+_SAMPLE_ROWS_PER_BLOCK = 20
+
 # How the total inside a block and that of the earlier blocks combine. Either may be null.
 _COMBINE = {"sum": lambda own, earlier: F.coalesce(own + earlier, own, earlier), "min": F.least, "max": F.greatest}
 
@@ -49,7 +51,7 @@ def rank_rows(
         .withColumn("_last_rank", F.sum("_rows").over(Window.partitionBy(*by).orderBy("_block")))
         .select(*by, "_block", F.expr("_last_rank - _last_slot AS _offset"))
     )
-    placed = _join_block_totals(blocks, offsets, by)
+    placed = _join_block_totals(blocks, offsets, by, few_groups=False)
     return placed.withColumn(name, F.expr("_slot + _offset")).drop("_block", "_slot", "_offset")
 
 
@@ -65,30 +67,61 @@ def running_totals(
 
     Rows are ordered by the integer column ``position``, whose values reach up to ``last_position``.
     """
+    width = block_rows(frame.sparkSession, last_position)
+    block = F.expr(f"{position} div {width}") if last_position > width else None
+    return running_totals_in_blocks(frame, F.asc(position), block, totals, by, function)
+
+
+def running_totals_in_blocks(
+    frame: DataFrame,
+    order: Column,
+    block: Column | None,
+    totals: Mapping[str, str],
+    by: Sequence[str] = (),
+    function: str = "sum",
+    few_groups: bool = False,
+) -> DataFrame:
+    """As :func:`running_totals` for any ``order``, along which the number ``block`` never falls.
+
+    A small table needs no blocks. With ``few_groups`` the caller vouches that the groups of ``by``
+    are a fixed list, so that the totals per group and block can be broadcast without being measured.
+    """
     sources = {name: F.expr(f"{function}({source})") for name, source in totals.items()}
 
     def inside(*group: str) -> dict[str, Column]:
-        so_far = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return {name: total.over(so_far) for name, total in sources.items()}
 
-    width = block_rows(frame.sparkSession, last_position)
-    if last_position <= width:
+    if block is None:
         return frame.withColumns(inside(*by))
 
-    blocks = frame.withColumn("_block", F.expr(f"{position} div {width}"))
+    blocks = frame.withColumn("_block", block)
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*by, "_block")
         .agg(*[total.alias(name) for name, total in sources.items()])
         .select(*by, "_block", *[F.expr(f"{function}({name})").over(earlier).alias(f"_{name}") for name in totals])
     )
-    both = _join_block_totals(blocks.withColumns(inside(*by, "_block")), carried, by)
+    both = _join_block_totals(blocks.withColumns(inside(*by, "_block")), carried, by, few_groups)
     combined = {name: _COMBINE[function](F.col(name), F.col(f"_{name}")) for name in totals}
     return both.withColumns(combined).drop("_block", *[f"_{name}" for name in totals])
 
 
-def _join_block_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of blocks is bounded by the shuffle width. That of groups is not, so they are measured."""
-    if by:
-        return join_lookup(rows, totals, [*by, "_block"])
-    return join_null_safe(rows, F.broadcast(totals), ["_block"], "left")
+def find_fences(frame: DataFrame, column: str, rows: int) -> list[float]:
+    """Ascending values that cut a numeric column of ``rows`` rows into blocks.
+
+    Like the bounds of a range partitioning they come from a sample of fixed size per block, which
+    affects the balance of the blocks and nothing else. Equal values count once.
+    """
+    size = block_rows(frame.sparkSession, rows)
+    per_block = min(size, _SAMPLE_ROWS_PER_BLOCK)
+    sample = frame.select(column).sample(per_block / size, seed=0).distinct().toArrow()
+    return sample.sort_by(column)[column].to_pylist()[::per_block]
+
+
+def _join_block_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str], few_groups: bool) -> DataFrame:
+    """The number of blocks is bounded by the shuffle width. That of groups in general is not."""
+    keys = [*by, "_block"]
+    if few_groups or not by:
+        return join_null_safe(rows, F.broadcast(totals), keys, "left")
+    return join_lookup(rows, totals, keys)

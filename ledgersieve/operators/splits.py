@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.clock import time_literal, time_text, to_micros
+from ledgersieve.functions.clock import MICROS_PER_STEP, first_step_from, step_time, time_literal, time_text, to_micros
 from ledgersieve.functions.sql import pick
 from ledgersieve.operators.histogram import Histogram
 from ledgersieve.validation import require_columns
@@ -15,32 +15,43 @@ from ledgersieve.validation import require_columns
 SPLITS = ("train", "valid", "test")
 SPLIT_QUANTILES = (0.70, 0.85)
 
-_HOUR_BIN = "value div 3600000000L"
-
 
 def time_quantiles(frame: DataFrame, quantiles: Sequence[float]) -> tuple[int, list[int | None]]:
     """The number of rows with an ``event_time``, and its exact quantiles in microseconds since 1970."""
+    histogram, times = _measure_times(frame, quantiles)
+    return histogram.rows(0), times
+
+
+def _measure_times(frame: DataFrame, quantiles: Sequence[float]) -> tuple[Histogram, list[int | None]]:
+    """The histogram of the times, which marks those that are not their row's step, and its quantiles."""
     require_columns(frame, ["event_time"], "the table")
     if not all(0 <= q <= 1 for q in quantiles):
         raise ValueError(f"quantiles must be in [0, 1], got {list(quantiles)}")
-    times = frame.select(F.lit(0).alias("series"), to_micros(F.col("event_time")).alias("value"))
-    histogram = Histogram(times, first_bins=_HOUR_BIN)
-    return histogram.rows(0), histogram.quantiles(quantiles).get(0, [None] * len(quantiles))
+    time = F.col("event_time").cast("timestamp_ntz")
+    on_step = time.eqNullSafe(step_time(F.col("step"))) if ("step", "int") in frame.dtypes else F.lit(False)
+    times = frame.select(F.lit(0).alias("series"), to_micros(time).alias("value"), on_step.alias("on_step"))
+    histogram = Histogram(times, mark="int(NOT on_step)", first_bins=f"value div {MICROS_PER_STEP}")
+    return histogram, histogram.quantiles(quantiles).get(0, [None] * len(quantiles))
 
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """Validation starts at ``t1`` and test at ``t2``, in microseconds; ``rows`` rows have a time."""
+    """Validation starts at ``t1`` and test at ``t2``, in microseconds; ``rows`` rows have a time.
+
+    Parquet readers skip pages by integers but not by zoneless timestamps. So a table in which every
+    time was found to be that of the row's step is split ``by_step``.
+    """
 
     rows: int
     t1: int | None
     t2: int | None
+    by_step: bool = False
 
     @classmethod
     def of(cls, frame: DataFrame, quantiles: tuple[float, float] = SPLIT_QUANTILES) -> "Cutoffs":
-        """The cutoffs at two exact quantiles of ``event_time``."""
-        rows, (t1, t2) = time_quantiles(frame, quantiles)
-        return cls(rows, t1, t2)
+        """The cutoffs of a table at two exact quantiles of ``event_time``."""
+        histogram, (t1, t2) = _measure_times(frame, quantiles)
+        return cls(histogram.rows(0), t1, t2, by_step=t1 is not None and histogram.marked(0) == 0)
 
     def require_increasing(self) -> "Cutoffs":
         """Raise unless there is time for validation between training and test."""
@@ -50,10 +61,12 @@ class Cutoffs:
 
     def holds(self, split: str) -> Column:
         """Whether a row is in ``split``, as a condition that a file scan can apply."""
-        time, t1, t2 = F.col("event_time").cast("timestamp_ntz"), time_literal(self.t1), time_literal(self.t2)
-        if split == "train":
-            return time < t1
-        return (time >= t1) & (time < t2) if split == "valid" else time >= t2
+        if self.by_step:
+            time, t1, t2 = F.col("step"), first_step_from(self.t1), first_step_from(self.t2)
+        else:
+            time, t1, t2 = F.col("event_time").cast("timestamp_ntz"), time_literal(self.t1), time_literal(self.t2)
+        periods = {"train": time < t1, "valid": (time >= t1) & (time < t2), "test": time >= t2}
+        return F.col("event_time").isNotNull() & periods[split]
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``split``. Rows without a time belong to no split and are left out."""

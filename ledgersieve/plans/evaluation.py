@@ -103,7 +103,6 @@ def evaluate(valid: DataFrame, test: DataFrame, policy: Policy, out: str, with_c
     policy = policy.with_observed_rates(**tables)
     tables = {split: policy.corrected(rows) for split, rows in tables.items()}
     scores = Scores(tables)
-    levels = curves.score_levels(scores)
 
     # These two steps refine the same histogram, so they share a thread.
     def spend_and_bin() -> dict[Budget, Outcome]:
@@ -112,7 +111,7 @@ def evaluate(valid: DataFrame, test: DataFrame, policy: Policy, out: str, with_c
             _write_reliability(scores, tables, policy, f"{out}/reliability")
         return spent
 
-    trace = partial(_trace_curves, scores, levels, policy, out if with_curves else None)
+    trace = partial(_trace_curves, scores, policy, out if with_curves else None)
     outcomes, (summary, cheapest) = run_together(scores.spark, [spend_and_bin, trace])
 
     if policy.name == COST_THRESHOLD:
@@ -142,11 +141,9 @@ def _budgets(policy: Policy) -> list[Budget]:
     return [Budget("test", policy.name, policy.k_frac), *(ladder if policy.name == STRICT else [])]
 
 
-def _trace_curves(
-    scores: Scores, levels: DataFrame, policy: Policy, out: str | None
-) -> tuple[dict[str, Row], Row | None]:
+def _trace_curves(scores: Scores, policy: Policy, out: str | None) -> tuple[dict[str, Row], Row | None]:
     """The score summary by split and, for a cost policy, the cheapest validation threshold."""
-    levels = pin(levels)
+    levels = pin(curves.score_levels(scores))
 
     def trace_costs() -> Row | None:
         grid = curves.threshold_grid(levels.where(F.col("series") == scores.series("valid")))

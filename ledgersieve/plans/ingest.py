@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.operators.events import SAMPLE_SEED, find_fields, in_time_order, sample_rows, to_events
 from ledgersieve.operators.profiles import event_profile
 from ledgersieve.sources.csv_exports import accepted_rows, bad_lines, parse_lines, read_lines, refused_files
-from ledgersieve.sources.storage import read_table, write_profiled, write_table
+from ledgersieve.sources.storage import read_table, require_apart, write_json, write_profiled, write_table
 from ledgersieve.validation import require_share
 
 log = logging.getLogger(__name__)
@@ -18,12 +18,14 @@ ORDERED_VIEW = "events_ordered"
 def ingest(raw: DataFrame, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED) -> DataFrame:
     """Store a raw copy and the canonical events, optionally of a repeatable sample, and return the events.
 
-    The load's size, fraud rate, time range and null counts go to ``events/_profile.json``, and the
-    session gets the view ``events_ordered``. Nothing is written if a field is missing.
+    The load's settings go to ``ingest.json``, and its size, fraud rate, time range and null counts to
+    ``events/_profile.json``. The session gets the view ``events_ordered``. Nothing is written if a
+    field is missing.
     """
-    find_fields(raw.columns)
+    fields = find_fields(raw.columns)
     raw_copy = write_table(sample_rows(raw, fraction, seed), f"{out}/raw")
     events = write_profiled(to_events(raw_copy), f"{out}/events", event_profile())
+    write_json(raw.sparkSession, f"{out}/ingest.json", {"fields": fields, "fraction": fraction, "seed": seed})
     in_time_order(events).createOrReplaceTempView(ORDERED_VIEW)
     return events
 
@@ -32,17 +34,21 @@ def ingest_table(
     spark: SparkSession, source: str, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED
 ) -> DataFrame:
     """:func:`ingest` from a Parquet table."""
+    for table in ("raw", "events"):
+        require_apart(spark, source, f"{out}/{table}")
     return ingest(read_table(spark, source), out, fraction, seed)
 
 
 def ingest_csv(
-    spark: SparkSession, source: str, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED
+    spark: SparkSession, source: str, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED, separator: str = ","
 ) -> DataFrame:
     """:func:`ingest_lines` from a CSV file, folder or glob."""
-    return ingest_lines(read_lines(spark, source), out, fraction, seed)
+    return ingest_lines(read_lines(spark, source), out, fraction, seed, separator)
 
 
-def ingest_lines(lines: DataFrame, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED, separator: str = ","
+) -> DataFrame:
     """:func:`ingest` from the lines of CSV files, each read by its own header.
 
     A file with any bad line is refused whole. Its bad lines go to ``quarantine``, and the file and
@@ -51,7 +57,7 @@ def ingest_lines(lines: DataFrame, out: str, fraction: float = 1.0, seed: float
     require_share(fraction, "the sample fraction")
     if lines.isEmpty():
         raise FileNotFoundError("there is no CSV file to load")
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, separator)
     refused = write_table(refused_files(quarantine(parsed, out)), f"{out}/refused_files")
     if not refused.isEmpty():
         log.warning("some CSV files were refused; they are listed in %s/refused_files", out)

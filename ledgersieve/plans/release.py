@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersieve.functions.sql import literal
 from ledgersieve.operators.budgets import FINAL_BUDGET, STRICT, WITH_TIES, evaluate_budgets
+from ledgersieve.operators.decisions import CONFUSION_COLUMNS
 from ledgersieve.operators.queues import review_queue
 from ledgersieve.plans.evaluation import Policy, evaluate
 from ledgersieve.session import run_together
@@ -19,11 +20,20 @@ BASELINE_POLICY = Policy(WITH_TIES, "p_uncal", 0.01)
 
 # The two objects of the final report and their fields.
 REPORT_SECTIONS = {
-    "final_policy": "model score_col policy k_frac k threshold_at_k cost_fp cost_fn".split(),
-    "test_metrics": (
-        "n flagged flagged_frac tp fp fn tn precision recall "
-        "test_cost flag_none_cost savings cost_per_review fp_per_tp"
-    ).split(),
+    "final_policy": ["model", "score_col", "policy", "k_frac", "k", "threshold_at_k", "cost_fp", "cost_fn"],
+    "test_metrics": [
+        "n",
+        "flagged",
+        "flagged_frac",
+        *CONFUSION_COLUMNS,
+        "precision",
+        "recall",
+        "test_cost",
+        "flag_none_cost",
+        "savings",
+        "cost_per_review",
+        "fp_per_tp",
+    ],
 }
 
 
@@ -49,7 +59,8 @@ def package(test: DataFrame, out: str, policy: Policy = FINAL_POLICY, model: str
         lambda: write_queue(test, f"{out}/review_queue", policy),
         lambda: write_report(test, f"{out}/final_report.json", policy, model),
     ]
-    return run_together(test.sparkSession, actions)[0]
+    queue, _ = run_together(test.sparkSession, actions)
+    return queue
 
 
 def write_queue(test: DataFrame, path: str, policy: Policy = FINAL_POLICY) -> DataFrame:

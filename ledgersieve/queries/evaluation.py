@@ -7,7 +7,7 @@ from ledgersieve.functions.probability import shift_prior, sigmoid
 from ledgersieve.operators import curves
 from ledgersieve.operators.audits import check_prediction_tables
 from ledgersieve.operators.comparison import compare_missed_fraud_costs, compare_quality
-from ledgersieve.operators.decisions import CONFUSION_COLUMNS, Costs, flag_from
+from ledgersieve.operators.decisions import CONFUSION_COLUMNS, OUTCOME_COLUMNS, PER_REVIEW_COLUMNS, Costs, flag_from
 from ledgersieve.operators.scores import Scores, scored
 from ledgersieve.plans.evaluation import COST_THRESHOLD, SCORE_STATISTICS, Policy, evaluate, fraud_rate
 from ledgersieve.plans.release import BASELINE_POLICY
@@ -29,8 +29,16 @@ DEPLOYMENT_FRAUD_RATE = 0.005
 MISSED_FRAUD_COSTS = (1, 5, 10, 20, 50, 100)
 
 _POLICY_RESULT = (
-    *("n", "threshold", "flagged", "flagged_frac", *CONFUSION_COLUMNS, "precision", "recall", "cost"),
-    *("flag_none_cost", "savings", "cost_per_review", "fp_per_tp", "pr_auc_valid", "pr_auc_test"),
+    "n",
+    "threshold",
+    "flagged",
+    "flagged_frac",
+    *OUTCOME_COLUMNS,
+    "flag_none_cost",
+    "savings",
+    *PER_REVIEW_COLUMNS,
+    "pr_auc_valid",
+    "pr_auc_test",
 )
 
 
@@ -62,8 +70,7 @@ def evaluate_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_prior_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default policy after correcting for the change in fraud rate from validation to test."""
     result = _evaluate_logistic(spark, data_dir, Policy(adjust_prior=True), with_curves=False)
-    outcome = (*CONFUSION_COLUMNS, "precision", "recall", "cost", "savings")
-    return result.select("pi_train", "pi_deploy", "n", "k", "threshold", *outcome, *SCORE_STATISTICS)
+    return result.select("pi_train", "pi_deploy", "n", "k", "threshold", *OUTCOME_COLUMNS, "savings", *SCORE_STATISTICS)
 
 
 def validate_eval_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators import budgets, depth, queues
 from ledgersieve.operators.comparison import compare_at_budgets
-from ledgersieve.operators.decisions import CONFUSION_COLUMNS
+from ledgersieve.operators.decisions import OUTCOME_COLUMNS, PER_REVIEW_COLUMNS
 from ledgersieve.operators.monitoring import monitor_daily
 from ledgersieve.plans.release import release, write_daily_queues, write_queue, write_report
 from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, RAW_SCORE, ROW_COLUMNS, TREES, PredictionFolder
@@ -13,9 +13,6 @@ from ledgersieve.sources.storage import scratch_folder
 
 COMPARED_BUDGETS = (0.005, 0.01, 0.015, 0.03)
 
-_OUTCOME = (*CONFUSION_COLUMNS, "precision", "recall", "cost")
-_PER_REVIEW = ("cost_per_review", "fp_per_tp")
-
 
 def _trees(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
     return PredictionFolder(spark, data_dir).read(TREES, split)
@@ -40,7 +37,7 @@ def release_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two evaluations of a release, which also writes the queue and the report."""
     results = release(PredictionFolder(spark, data_dir), scratch_folder(spark, "release"))
     policy = ("model", "score_col", "policy", "k_frac", "n", "k", "threshold", "flagged")
-    return results.select(*policy, *_OUTCOME, "savings", "pr_auc_valid", "pr_auc_test")
+    return results.select(*policy, *OUTCOME_COLUMNS, "savings", "pr_auc_valid", "pr_auc_test")
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,27 +66,27 @@ def queue_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees at nine budgets from 1% to 3%."""
     outcomes = budgets.evaluate_budgets(_trees(spark, data_dir), RAW_SCORE, budgets.SWEEP_BUDGETS)
-    return outcomes.select("k_frac", "k", "threshold", *_OUTCOME, *_PER_REVIEW)
+    return outcomes.select("k_frac", "k", "threshold", *OUTCOME_COLUMNS, *PER_REVIEW_COLUMNS)
 
 
 def budget_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three small budgets with and without ties, which shows how ties inflate the workload."""
     test = PredictionFolder(spark, data_dir).read(LOGISTIC, "test")
     outcomes = budgets.evaluate_budgets(test, "p_uncal", budgets.LADDER_BUDGETS, (budgets.STRICT, budgets.WITH_TIES))
-    return outcomes.select("policy", "k_frac", "k", "threshold", "flagged", *_OUTCOME)
+    return outcomes.select("policy", "k_frac", "k", "threshold", "flagged", *OUTCOME_COLUMNS)
 
 
 def strict_topk_custom_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final budget when ties go to unfamiliar pairs and small amounts first."""
     ties = ("pair_cnt_24h", "amount", "event_id")
     outcome = budgets.evaluate_budgets(_trees(spark, data_dir), RAW_SCORE, [budgets.FINAL_BUDGET], ties=ties)
-    return outcome.select("k", "threshold", "flagged_frac", *_OUTCOME, *_PER_REVIEW)
+    return outcome.select("k", "threshold", "flagged_frac", *OUTCOME_COLUMNS, *PER_REVIEW_COLUMNS)
 
 
 def equal_budget_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models under the same strict budgets."""
     outcomes = compare_at_budgets(_both_models(spark, data_dir), COMPARED_BUDGETS)
-    return outcomes.select("model", "k_frac", "k", *_OUTCOME, "extra_cost")
+    return outcomes.select("model", "k_frac", "k", *OUTCOME_COLUMNS, "extra_cost")
 
 
 def best_budget(spark: SparkSession, data_dir: str) -> DataFrame:

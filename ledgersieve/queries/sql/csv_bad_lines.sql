@@ -3,7 +3,7 @@ WITH lines AS (
 ), places AS (
   SELECT *, bool_or(column_no IS NULL) OVER (PARTITION BY file_name) AS incomplete
   FROM {csv_header_resolution} JOIN {parts/csv_fields} USING (field)
-), judged AS (
+), checked AS (
   SELECT file_name, line_no, line_text, field, field_no, cells[column_no] AS cell,
     CASE WHEN incomplete THEN if(line_no = 1 AND column_no IS NULL, 'missing_field', NULL)
          WHEN line_no = 1 OR line_text = '' THEN NULL
@@ -18,5 +18,5 @@ WITH lines AS (
   FROM lines JOIN places USING (file_name)
 )
 SELECT file_name, line_no, reason, if(reason IN ('missing_field', 'bad_value'), field, NULL) AS field, line_text
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY field_no) = 1

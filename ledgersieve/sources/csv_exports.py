@@ -6,6 +6,7 @@ becomes a row of column positions that is joined to the file's lines, so one hug
 as many tasks as a thousand small ones. A record never spans lines.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,22 +15,11 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.sql import literal
 from ledgersieve.operators.events import RAW_FIELDS, RawField
 from ledgersieve.operators.skew import join_lookup
-from ledgersieve.sources.storage import exists, pin
+from ledgersieve.sources.storage import exists, scratch_folder, write_table
 
-# A quoted cell with doubled inner quotes, or one that does not open with a quote. The quantifiers
-# are possessive, so a long cell takes linear time and no stack.
-_CELL = '"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-_WELL_QUOTED = literal(rf"^(?:(?:{_CELL}),)*+\z")
-_NEXT_CELL = literal(rf"\G({_CELL}),")
 _INTEGER = literal(r"^ *[+-]?[0-9]+ *\z")
 _DECIMAL = literal(r"^ *[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *\z")
 
-# The cells of a line with their quotes; null if the quoting is broken.
-_CELLS = f"""
-CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-     WHEN concat(line_text, ',') RLIKE {_WELL_QUOTED} THEN regexp_extract_all(concat(line_text, ','), {_NEXT_CELL})
-END"""
-
 # The first thing that is wrong with a line, and the field that it concerns.
 _VERDICT = """
 CASE WHEN missing IS NOT NULL THEN array('missing_field', missing)
@@ -45,15 +35,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no CSV file at {path}")
 
     # Large files are read in several splits. Lines are numbered inside each split and then shifted
-    # by the number of lines in the file's earlier splits.
-    splits = pin(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS slot",
-            "value AS line_text",
-        )
+    # by the number of lines in the file's earlier splits. Storing them fixes those numbers, and lets
+    # many tasks parse a compressed file that only one can read.
+    in_splits = text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS slot",
+        "value AS line_text",
     )
+    splits = write_table(in_splits, scratch_folder(spark, "lines"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
         splits.groupBy("file_name", "split_start")
@@ -64,16 +54,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "slot + shift AS line_no", "line_text")
 
 
-def resolve_headers(lines: DataFrame) -> DataFrame:
+def resolve_headers(lines: DataFrame, separator: str = ",") -> DataFrame:
     """For each file and field, the ``header_name`` and ``column_no`` that supply it, or nulls."""
     fields = [
         f"struct('{field.name}' AS field, {_cell('names', field)} AS header_name, {_place(field)} AS column_no)"
         for field in RAW_FIELDS
     ]
-    return _layouts(lines).selectExpr("file_name", f"inline(array({', '.join(fields)}))")
+    return _layouts(lines, separator).selectExpr("file_name", f"inline(array({', '.join(fields)}))")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
     """Every line that matters, with the eleven typed fields or the ``reason`` why it is bad.
 
     A file that lacks a field keeps only its header, as ``missing_field``. Other files keep their
@@ -81,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``field`` names the first field that is missing or bad.
     """
     missing = _first_field({field.name: f"{_place(field)} IS NULL" for field in RAW_FIELDS})
-    layouts = _layouts(lines).withColumns({"width": F.array_size("names"), "missing": missing}).drop("names")
+    layouts = _layouts(lines, separator).withColumns({"width": F.array_size("names"), "missing": missing}).drop("names")
     texts = [f"nullif({_unquoted(_cell('cells', field))}, '') AS {field.name}" for field in RAW_FIELDS]
     bad = _first_field({field.name: _is_bad(field) for field in RAW_FIELDS if field.type != "string"})
     values = [f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in RAW_FIELDS]
@@ -91,7 +81,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         join_lookup(lines, layouts, ["file_name"])
         .where("if(missing IS NULL, line_no > 1 AND line_text != '', line_no = 1)")
-        .selectExpr("*", f"explode(array({_CELLS})) AS cells")
+        .selectExpr("*", f"explode(array({_cells(separator)})) AS cells")
         .selectExpr("*", f"inline(array(struct({', '.join(texts)})))")
         .withColumn("bad", bad)
         .withColumn("verdict", F.expr(_VERDICT))
@@ -117,7 +107,7 @@ def accepted_rows(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     return accepted.select(*[field.name for field in RAW_FIELDS])
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame, separator: str) -> DataFrame:
     """One row per file: its header ``names`` and the place of each field among them."""
     places = []
     for field in RAW_FIELDS:
@@ -125,12 +115,28 @@ def _layouts(lines: DataFrame) -> DataFrame:
         places.append(f"int(coalesce({found})) AS {_place(field)}")
     return (
         lines.where("line_no = 1")
-        .selectExpr("file_name", f"transform({_CELLS}, cell -> trim({_unquoted('trim(cell)')})) AS names")
+        .selectExpr("file_name", f"transform({_cells(separator)}, cell -> trim({_unquoted('trim(cell)')})) AS names")
         .selectExpr("*", "transform(names, name -> lower(name)) AS folded")
         .selectExpr("file_name", "names", *places)
     )
 
 
+def _cells(separator: str) -> str:
+    """SQL for the cells of ``line_text`` with their quotes; null if the quoting is broken."""
+    if len(separator) != 1 or separator == '"':
+        raise ValueError(f"the separator must be one character other than a quote, got {separator!r}")
+    gap = re.escape(separator)
+    # A quoted cell with doubled inner quotes, or one that does not open with a quote. The quantifiers
+    # are possessive, so a long cell takes linear time and no stack.
+    cell = f'("[^"]*+(?:""[^"]*+)*+"|(?!")[^{gap}]*+){gap}'
+    well_quoted, next_cell = literal(rf"^(?:{cell})*+\z"), literal(rf"\G{cell}")
+    closed_line = f"concat(line_text, {literal(separator)})"
+    return f"""
+        CASE WHEN NOT contains(line_text, '"') THEN split(line_text, {literal(gap)})
+             WHEN {closed_line} RLIKE {well_quoted} THEN regexp_extract_all({closed_line}, {next_cell})
+        END"""
+
+
 def _place(field: RawField) -> str:
     """The layout column that holds a field's place in the header, counted from 1."""
     return f"{field.name}_column"

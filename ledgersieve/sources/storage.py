@@ -26,6 +26,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or []
@@ -111,6 +116,12 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not replaced, because it holds something other than a table")
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Raise if replacing the table at ``target`` would destroy the input at ``source``."""
+    if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, target)}/"):
+        raise ValueError(f"{target} cannot be replaced, because the input {source} is read from it")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
     require_replaceable(frame.sparkSession, path)

@@ -9,6 +9,7 @@ BROADCAST_BYTES = "spark.ledgersieve.broadcastBytes"
 
 # Blocks reach their tasks by hash, so it takes several per task to load all tasks evenly.
 _BLOCKS_PER_TASK = 8
+_MAX_BLOCKS = 50_000
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -27,8 +28,9 @@ def task_count(spark: SparkSession, rows: int, fill: float = 0.25) -> int:
 
 
 def block_rows(spark: SparkSession, rows: int) -> int:
-    """The size of the blocks that an ordered table is cut into. Their number is bounded by the shuffle width."""
-    return max(task_rows(spark), math.ceil(rows / (_BLOCKS_PER_TASK * shuffle_width(spark))))
+    """The size of the blocks that an ordered table is cut into. Their number does not grow with it."""
+    blocks = min(_MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_width(spark))
+    return max(task_rows(spark), math.ceil(rows / blocks))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -56,6 +56,7 @@ def test_options_reach_the_training_job_and_the_partition_column_is_no_feature(s
         ("evaluate {work} {work}/evaluation --model hgb --policy cost_threshold", "cost_threshold"),
         ("evaluate-many {data}/eval_settings.parquet {data} {work}/requests", "savings"),
         ("sweep {work} --k-fracs 0.25 --adjust-prior --pi-deploy 0.1", "0.25"),
+        ("sweep {data} --test tree_preds_valid.parquet --score s_raw", "0.0275"),
         ("package {work} {work}/package", "rank"),
         ("daily-queues {work}/tree_preds_test.parquet {work}/queues", "event_date"),
         ("release {work} {work}/release", "topk_strict"),
@@ -83,7 +84,7 @@ def test_triage_goes_from_csv_files_to_a_queue_of_the_stated_budget(spark, run,
     assert read_table(spark, f"{work}/triage/review_queue").count() == round(report["test_metrics"]["n"] / 2)
 
 
-@pytest.mark.parametrize(("line", "status"), [("--help", 0), ("query --help", 0), ("", 2), ("query nothing here", 2)])
+@pytest.mark.parametrize(("line", "status"), [("--help", 0), ("--list-queries", 0), ("", 2), ("query none here", 2)])
 def test_help_and_usage_errors_need_no_session(monkeypatch, line, status):
     monkeypatch.delattr(cli, "build_session")
     with pytest.raises(SystemExit) as stopped:

@@ -108,6 +108,13 @@ def test_an_empty_load_gives_an_empty_table(spark, out):
     assert read_json(spark, f"{out}/events/_profile.json")["n"] == 0
 
 
+def test_a_load_never_replaces_its_own_input(spark, out):
+    ingest(local_table(spark, [Txn()], RAW_SCHEMA), out)
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        ingest_table(spark, f"file://{out}/raw/", out)
+    assert read_table(spark, f"{out}/raw").count() == 1
+
+
 def test_a_load_writes_nothing_if_its_input_or_a_field_is_missing(spark, out):
     with pytest.raises(FileNotFoundError):
         ingest_table(spark, f"{out}/absent", out)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators.histogram import Histogram
 from ledgersieve.operators.ranking import rank_rows, running_totals
-from ledgersieve.operators.splits import Cutoffs, check_splits, summarize_splits, time_quantiles
+from ledgersieve.operators.splits import SPLITS, Cutoffs, check_splits, summarize_splits, time_quantiles
 from ledgersieve.sources.storage import local_table
 from ledgersieve.tuning import block_rows
 from tests.building import hour
@@ -62,6 +62,16 @@ def test_cutoffs_that_do_not_increase_are_refused_but_still_summarised(spark, ti
     assert summary["valid"] == {"name": "valid", "n": 0, "fraud_rate": 0.0, "tmin": None, "tmax": None}
 
 
+@pytest.mark.parametrize("quantiles", [(0.5, 0.75), (0.55, 0.8)], ids=["on an hour", "between hours"])
+def test_splitting_by_step_equals_splitting_by_time(spark, quantiles):
+    rows = [(hour(step), 0, step) for step in range(-8, 9, 2)] + [(None, 0, 1)]
+    table = local_table(spark, rows, f"{TIMED}, step int")
+    by_step, by_time = Cutoffs.of(table, quantiles), Cutoffs.of(table.withColumn("step", -F.col("step")), quantiles)
+    assert by_step.by_step and not by_time.by_step
+    for split in SPLITS:
+        assert_same_rows(by_step.labelled(table, split), by_time.labelled(table, split))
+
+
 def test_overlapping_splits_are_refused(spark):
     assigned = local_table(spark, [("train", hour(2), 0), ("valid", hour(2), 1)], f"split string, {TIMED}")
     with pytest.raises(ValueError, match="overlap"):

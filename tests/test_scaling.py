@@ -14,8 +14,8 @@ from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import Scores
 from ledgersieve.operators.skew import find_busy_keys, join_lookup, narrow_to_keys
 from ledgersieve.operators.splits import Cutoffs
-from ledgersieve.queries.features import pair_velocity
-from ledgersieve.queries.tables import load, load_events
+from ledgersieve.queries.features import build_feature_table, pair_velocity
+from ledgersieve.queries.tables import load_events
 from ledgersieve.sources.daily_table import day_sizes, gather_days
 from ledgersieve.sources.storage import local_table
 from ledgersieve.tuning import BROADCAST_BYTES
@@ -120,5 +120,5 @@ def test_busy_accounts_add_no_shuffle_of_the_rows(half_copies):
 def test_scans_read_only_the_columns_and_periods_that_are_used(spark, tiny_dir):
     plan = plan_of(pair_velocity(spark, tiny_dir))
     assert "ReadSchema: struct<step:bigint,name_orig:string,name_dest:string>" in plan
-    table = load(spark, tiny_dir, "custom_features")
-    assert "LessThan(event_time" in plan_of(Cutoffs.of(table).labelled(table, "train"))
+    table = build_feature_table(spark, tiny_dir)
+    assert "LessThan(step" in plan_of(Cutoffs.of(table).labelled(table, "train"))
