@@ -7,6 +7,7 @@ as many tasks as a thousand small ones. A record never spans lines.
 """
 
 import re
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ from ledgersieve.sources.storage import exists, scratch_folder, write_table
 _INTEGER = literal(r"^ *[+-]?[0-9]+ *\z")
 _DECIMAL = literal(r"^ *[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *\z")
 
+# All spellings are ASCII. Spark's lower() would first spend seconds on Unicode tables in every executor.
+_FOLDED_NAME = f"translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 # The first thing that is wrong with a line, and the field that it concerns.
 _VERDICT = """
 CASE WHEN missing IS NOT NULL THEN array('missing_field', missing)
@@ -116,7 +120,7 @@ def _layouts(lines: DataFrame, separator: str) -> DataFrame:
     return (
         lines.where("line_no = 1")
         .selectExpr("file_name", f"transform({_cells(separator)}, cell -> trim({_unquoted('trim(cell)')})) AS names")
-        .selectExpr("*", "transform(names, name -> lower(name)) AS folded")
+        .selectExpr("*", f"transform(names, name -> {_FOLDED_NAME}) AS folded")
         .selectExpr("file_name", "names", *places)
     )
 
