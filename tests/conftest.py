@@ -10,6 +10,7 @@ from tests.building import LARGE_TABLE_PLANS, settings, write_awkward_folder
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    "spark.stage.maxConsecutiveAttempts": "50",
     "spark.ui.showConsoleProgress": "false",
     # Thousands of tiny jobs never repay the time of the JVM's optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
