@@ -1,3 +1,6 @@
+"""The entry point for ``python -m ledgersieve`` and ``spark-submit``."""
+
 from ledgersieve.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -8,10 +8,12 @@ from ledgersieve.sources.storage import read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a standard table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table as it is stored. Raises if it is missing."""
     return read_table(spark, table_path(data_dir, name))
 
 

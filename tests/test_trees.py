@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.probability import uniform_hash
 from ledgersieve.models.saved import load_model
 from ledgersieve.models.trees import TreeModel, TreeOptions
 from ledgersieve.operators.splits import Cutoffs
@@ -81,6 +82,15 @@ def test_a_holdout_that_cannot_share_a_class_loses_no_training_row(spark, holdou
     assert_same_rows(model.score(table).selectExpr("label", "s_raw > 0").distinct(), [(0, False), (1, True)])
 
 
+def test_a_large_group_of_copies_is_learned_even_if_its_id_is_held_out(spark):
+    options = TreeOptions(max_trees=2, min_trees=1)
+    others = examples_of(spark, [(0, 0.0), (1, 1.0)] * 100)
+    held_out = others.where(uniform_hash(options.seed, F.col("event_id")) < options.holdout_share).first()
+    copies = local_table(spark, [(held_out.event_id, 1, -5.0)] * 100, others.schema.toDDL())
+    model = TreeModel.fit(others.union(copies), ["x"], options)
+    assert model.score(copies).first().s_raw > 0
+
+
 def test_training_needs_both_classes(spark):
     with pytest.raises(ValueError, match="both classes"):
         TreeModel.fit(examples_of(spark, [(0, 1.0), (0, 2.0)]), ["x"])
