@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -18,6 +18,8 @@ _PROFILE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-d
 # What a table's folder holds: data files, partitions, and markers that readers skip.
 _TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
 _CHOOSING_SHARED_FOLDER = threading.Lock()
+_STAGED_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": "16777216"}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -61,17 +63,21 @@ def content_stamp(spark: SparkSession, path: str) -> str:
     return f"{path} files={count} listing={listing}"
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small document as one JSON file, replacing an earlier one."""
-    content = json.dumps(_portable(document), indent=2) + "\n"
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small document as one JSON file, replacing an earlier one."""
+    write_bytes(spark, path, f"{json.dumps(_portable(document), indent=2)}\n".encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that :func:`write_json` wrote."""
     file_system, location = _locate(spark, path)
@@ -186,3 +192,43 @@ def pin(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """As :func:`pin` for large tables: the copy is compressed, and later reads skip unused columns.
+
+    Once it is written the shuffles behind it are of no more use, so their files are released.
+    """
+    spark = frame.sparkSession
+    path = path or scratch_folder(spark, "staged")
+    releasing = spark.conf.get(_RELEASE_SHUFFLES) == "true"
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        frame.write.options(**_STAGED_FORMAT).parquet(path)
+    finally:
+        if not releasing:
+            spark.conf.set(_RELEASE_SHUFFLES, False)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder in the shared folder, for a job's intermediate tables. Leaving the ``with`` block removes it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = _locate(self.spark, self._folder)
+        file_system.delete(location, True)
+
+    def path(self, name: str) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
+
+    def stage(self, frame: DataFrame, name: str) -> DataFrame:
+        """Compute ``frame`` once, into a table that lasts as long as the folder."""
+        return stage(frame, self.path(name))
