@@ -18,7 +18,9 @@ _PROFILE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-d
 # What a table's folder holds: data files, partitions, and markers that readers skip.
 _TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
 _CHOOSING_SHARED_FOLDER = threading.Lock()
-_STAGED_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": "16777216"}
+# Row groups stay small even where single rows are large, since readers and writers hold a whole one.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+_STAGED_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **SMALL_ROW_GROUPS}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
