@@ -21,7 +21,7 @@ _MEMO_BYTES = 48 << 20
 _MEMO_PIECE_BYTES = 48
 _ENCODE_BYTES = 1 << 18
 _SPACE, _LINE_BREAK, _COMMA, _STOP = b" \n,."
-_PROBE = "It's a test,  isn't it?\nYes. \n\n Déjà vu, 12.5%...\nÉtÉ\t x  y ,z.\n"
+_PROBE = "It's a test,  isn't it?\nYes. \n\n Déjà, vu, 12.5%...\nÉtÉ\t x  y ,z.\n"
 
 
 def _last_two_bytes_of(wanted) -> np.ndarray:
@@ -34,7 +34,8 @@ def _last_two_bytes_of(wanted) -> np.ndarray:
 
 
 _AFTER_VISIBLE = _last_two_bytes_of(str.isprintable)
-_AFTER_LETTER = _last_two_bytes_of(str.isalpha)
+# The lower case of a letter can end in a combining mark, which would join the punctuation after it.
+_AFTER_LETTER = _last_two_bytes_of(lambda character: character.lower().isalpha())
 
 
 def tokenizer_file(name: str) -> str:
