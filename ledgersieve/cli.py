@@ -9,6 +9,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersieve.models.calibration import CALIBRATORS
 from ledgersieve.models.trees import TreeOptions
@@ -19,6 +20,7 @@ from ledgersieve.operators.events import SAMPLE_SEED, preview
 from ledgersieve.operators.feed import to_messages
 from ledgersieve.operators.profiles import feature_health, top_event_types
 from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate
+from ledgersieve.plans.experiments import log_run, rank_features, read_log, trace_boosting
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
 from ledgersieve.plans.ingest import ingest_csv, ingest_table
 from ledgersieve.plans.maintenance import merge_feed, refresh_history, store_events, store_history
@@ -87,9 +89,17 @@ _SCORE = (
     _number("--pi-deploy", "new fraud rate, instead of that of the test rows"),
 )
 _TREES = (
-    _number("--max-trees", "the most trees to grow", TreeOptions.max_trees),
+    _number("--max-trees", "the number of trees to grow", TreeOptions.max_trees),
     _switch("--balance-classes", "weight the frauds up when growing trees"),
-    _switch("--no-early-stopping", "grow all trees, on all training rows"),
+    _option("--rows-per-class", "grow the trees on about this many rows of a larger class", type=int),
+)
+_TRAINING = (
+    _option("--quantiles", "where validation and test start", nargs=2, type=float, default=TrainingOptions.quantiles),
+    _number("--c", "inverse strength of the logistic penalty", TrainingOptions.c),
+    _number("--max-iterations", "the most passes of the logistic fit", TrainingOptions.max_iterations),
+    _option("--calibration", "of the logistic model", choices=CALIBRATORS, default=TrainingOptions.calibration),
+    *_TREES,
+    *_COSTS,
 )
 
 
@@ -171,22 +181,35 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command(
     "train TABLE OUT",
     _option("--models", "which to train", nargs="+", choices=MAIN_SCORE, default=list(MAIN_SCORE)),
-    _option("--quantiles", "where validation and test start", nargs=2, type=float, default=TrainingOptions.quantiles),
-    _number("--c", "inverse strength of the logistic penalty", TrainingOptions.c),
-    _number("--max-iterations", "the most passes of the logistic fit", TrainingOptions.max_iterations),
-    _option("--calibration", "of the logistic model", choices=CALIBRATORS, default=TrainingOptions.calibration),
-    *_TREES,
-    *_COSTS,
+    *_TRAINING,
 )
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on a feature table and write models and predictions."""
-    options = TrainingOptions(
-        tuple(args.quantiles), args.c, args.max_iterations, args.calibration, _tree_options(args), _costs(args)
-    )
-    quality = train_models(read_table(spark, args.table), args.out, args.models, options)
+    quality = train_models(read_table(spark, args.table), args.out, args.models, _training_options(args))
     return quality.orderBy("model", "score_col", "split")
 
 
+@_command("experiment TABLE LOG", *_TRAINING)
+def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train both models, tune their thresholds, add the run to LOG and compare it with the earlier ones."""
+    log_run(read_table(spark, args.table), args.table, args.log, _training_options(args))
+    runs = read_log(spark, args.log).orderBy(F.desc("run_id"), "model")
+    return runs.select("run_id", "model", "threshold", "valid_cost", "test_cost", "pr_auc_valid", "pr_auc_test")
+
+
+@_command("learning-curve TABLE MODEL", *_TREES)
+def _learning_curve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit and save the trees, and show their quality after each round, last first."""
+    curve = trace_boosting(read_table(spark, args.table), args.model, TrainingOptions(trees=_tree_options(args)))
+    return curve.orderBy(F.desc("round"))
+
+
+@_command("importance TABLE MODEL")
+def _importance(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank a saved model's features by the average precision that shuffling them costs on TABLE."""
+    return rank_features(read_table(spark, args.table), args.model)
+
+
 @_command("calibrate PREDICTIONS OUT", _option("--method", "kind of map", choices=CALIBRATORS, default="sigmoid"))
 def _calibrate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn raw tree scores into probabilities; write OUT/calibrator and the calibrated OUT/test."""
@@ -356,8 +379,13 @@ def _costs(args: Arguments) -> Costs:
 
 
 def _tree_options(args: Arguments) -> TreeOptions:
-    options = TreeOptions(max_trees=args.max_trees, balance_classes=args.balance_classes)
-    return replace(options, stopping_tolerance=None) if args.no_early_stopping else options
+    return TreeOptions(args.max_trees, balance_classes=args.balance_classes, rows_per_class=args.rows_per_class)
+
+
+def _training_options(args: Arguments) -> TrainingOptions:
+    return TrainingOptions(
+        tuple(args.quantiles), args.c, args.max_iterations, args.calibration, _tree_options(args), _costs(args)
+    )
 
 
 def _scoring_policy(args: Arguments) -> Policy:

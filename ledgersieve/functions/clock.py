@@ -74,3 +74,10 @@ def day_text(day: int) -> str:
     date = _DAY_ZERO + datetime.timedelta(days=rest)
     year = date.year + 400 * cycles
     return f"{year:04d}-{date:%m-%d}" if 0 <= year <= 9999 else f"{year:+05d}-{date:%m-%d}"
+
+
+def micros_text(micros: int) -> str:
+    """The time ``micros`` after 1970-01-01 in ISO 8601."""
+    days, rest = divmod(micros, STEPS_PER_DAY * MICROS_PER_STEP)
+    time = (datetime.datetime.min + datetime.timedelta(microseconds=rest)).time()
+    return f"{day_text(days + day_number(datetime.date(1970, 1, 1)))}T{time.isoformat()}"

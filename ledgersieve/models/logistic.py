@@ -26,6 +26,11 @@ class LogisticModel:
     objective: float
     calibrator: Calibrator | None = None
 
+    @property
+    def features(self) -> list[str]:
+        """The features that the model reads."""
+        return list(self.coefficients)
+
     def score(self, frame: DataFrame) -> DataFrame:
         """Add the log-odds ``s_raw``, the probability ``p_uncal`` and, if calibrated, ``p_cal``."""
         require_columns(frame, self.coefficients, "the table to score")

@@ -24,7 +24,7 @@ from ledgersieve.operators.budgets import (
     outcome_table,
     spend_budgets,
 )
-from ledgersieve.operators.decisions import CONFUSION_SCHEMA, Costs, with_decision_metrics
+from ledgersieve.operators.decisions import CONFUSION_COLUMNS, CONFUSION_SCHEMA, Costs, with_decision_metrics
 from ledgersieve.operators.scores import DEFAULT_TIES, Scores, scored
 from ledgersieve.session import run_together
 from ledgersieve.sources.predictions import RAW_SCORE
@@ -116,7 +116,8 @@ def evaluate(valid: DataFrame, test: DataFrame, policy: Policy, out: str, with_c
 
     if policy.name == COST_THRESHOLD:
         (outcome,) = apply_thresholds(scores, [("test", cheapest.threshold)])
-        choice = {"k_frac": None, "k": None, "valid_cost": cheapest.cost}
+        valid_counts = {name: cheapest[name] for name in CONFUSION_COLUMNS}
+        choice = {"k_frac": None, "k": None, "valid_cost": cheapest.cost, "valid_counts": valid_counts}
     else:
         outcome = outcomes[Budget("test", policy.name, policy.k_frac)]
         choice = {"k": budget_size(policy.k_frac, scores.size("test")), "valid_cost": None}

@@ -2,7 +2,7 @@
 
 A run writes to its output folder:
 
-- ``training.json`` with its features and options, and ``split_summary.json``
+- ``training.json`` with its features, options and cutoffs, and ``split_summary.json``
 - ``logit_preds_<split>.parquet`` and ``tree_preds_<split>.parquet`` for validation and test
 - ``models/logistic`` and ``models/hgb``
 - ``metrics.json``, and ``threshold.json`` for the calibrated logistic model
@@ -15,6 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgersieve.functions.clock import micros_text
 from ledgersieve.models.calibration import CALIBRATORS, fit_calibrator
 from ledgersieve.models.logistic import fit_logistic
 from ledgersieve.models.newton import MAX_ITERATIONS
@@ -66,7 +67,8 @@ def train_models(
     require_columns(table, ["event_id", "event_time", "label", *context], "the feature table")
     cutoffs = Cutoffs.of(table, options.quantiles).require_increasing()
     record_splits(table, cutoffs, f"{out}/split_summary.json")
-    write_json(spark, f"{out}/training.json", {"models": list(models), "features": features, **asdict(options)})
+    settings = {"models": list(models), "features": features, "cutoffs": asdict(cutoffs), **asdict(options)}
+    write_json(spark, f"{out}/training.json", settings | {"t1": micros_text(cutoffs.t1), "t2": micros_text(cutoffs.t2)})
     predictions = PredictionFolder(spark, out)
 
     def train(name: str) -> None:

@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.functions.sql import pick
 from ledgersieve.models.logistic import fit_logistic
 from ledgersieve.models.trees import TreeOptions
+from ledgersieve.operators.decisions import CONFUSION_COLUMNS
 from ledgersieve.operators.features import feature_columns
 from ledgersieve.operators.splits import Cutoffs
+from ledgersieve.plans.experiments import log_run, rank_features, trace_boosting
 from ledgersieve.plans.scoring import score_deliveries, score_table
 from ledgersieve.plans.selection import search_regularization, walk_forward
 from ledgersieve.plans.training import TrainingOptions, calibrate_predictions, fit_model, train_models
 from ledgersieve.plans.triage import run_triage
 from ledgersieve.queries.features import build_feature_table
 from ledgersieve.queries.tables import load, load_events, load_messages, table_path
-from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE, TREES, PredictionFolder, stack_splits
-from ledgersieve.sources.storage import local_table, scratch_folder
+from ledgersieve.sources.predictions import HELD_OUT_SPLITS, LOGISTIC, RAW_SCORE, TREES, PredictionFolder, stack_splits
+from ledgersieve.sources.storage import local_table, scratch_folder, shared_folder
 
 
 def fit_trees_on_transactions(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
@@ -68,6 +70,26 @@ def train_weighted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("split", "event_id", "bigint(label) AS y_true", weight, "p_uncal", RAW_SCORE)
 
 
+def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the trees' probabilities improve round by round, and where the validation loss levels off."""
+    return trace_boosting(build_feature_table(spark, data_dir), scratch_folder(spark, "model"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation average precision that the trees lose when each feature is shuffled."""
+    folder = scratch_folder(spark, "model")
+    return rank_features(fit_trees_on_transactions(spark, data_dir, folder), folder)
+
+
+def experiment_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log entries of a run that trains both models on an analyst's features and tunes their thresholds."""
+    name = "custom_features"
+    entries = log_run(load(spark, data_dir, name), table_path(data_dir, name), f"{shared_folder(spark)}/experiments")
+    sizes = "n_train", "n_valid", "n_test", "valid_frauds", "test_frauds"
+    outcomes = [f"{split}_{column}" for split in HELD_OUT_SPLITS for column in (*CONFUSION_COLUMNS, "cost")]
+    return entries.select("model", "t1", "t2", *sizes, "threshold", *outcomes, "pr_auc_valid", "pr_auc_test")
+
+
 def triage_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue, all the way from raw transactions."""
     return run_triage(spark, table_path(data_dir, "raw_txns"), scratch_folder(spark, "triage")).drop("p_uncal")

@@ -9,7 +9,7 @@ import pytest
 from ledgersieve import cli
 from ledgersieve.sources.storage import read_json, read_table
 
-QUICK_TREES = "--max-trees 1 --no-early-stopping"
+QUICK_TREES = "--max-trees 1"
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,9 @@ def test_options_reach_the_training_job_and_the_partition_column_is_no_feature(s
         ("audit {work}/events --features {work}/features", "hours_too_high"),
         ("merge {data}/txn_deliveries.parquet {work}/merged --create-from {work}/events", "inserted"),
         ("refresh {work}/events {data}/txn_deliveries.parquet {work}/history --create", "new_cnt_24h"),
+        ("experiment {data}/custom_features.parquet {work}/log " + QUICK_TREES, "valid_cost"),
+        ("learning-curve {work}/features {work}/traced --rows-per-class 500 " + QUICK_TREES, "plateau"),
+        ("importance {work}/features {work}/models/hgb", "ap_drop"),
         ("calibrate {work} {work}/calibrated --method isotonic", "p_cal"),
         ("search {data}/custom_features.parquet {work}/searched --cs 0.25", "0.25"),
         ("backtest {data}/custom_features.parquet {work}/backtest", "fold"),

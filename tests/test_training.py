@@ -32,6 +32,8 @@ def test_a_run_on_an_analysts_table_reports_the_quality_of_what_it_wrote(spark,
     assert read_json(spark, f"{out}/metrics.json") == [row.asDict() for row in sorted(quality)]
     assert set(read_json(spark, f"{out}/threshold.json")) == {"threshold", "fp", "fn", "cost"}
     assert read_json(spark, f"{out}/training.json")["features"] == load_model(spark, model_folder(out, TREES)).features
+    cutoffs = [read_json(spark, f"{out}/training.json")[name] for name in ("t1", "t2")]
+    assert cutoffs == [time.isoformat() for time in table.event_time.quantile([0.7, 0.85])]
     assert load_model(spark, model_folder(out, LOGISTIC)).calibrator is not None
 
 
@@ -61,7 +63,7 @@ def test_each_split_is_stored_in_its_own_folder_with_all_columns(spark, awkward_
 
 def test_a_model_folder_holds_the_model_that_was_saved_last(spark, awkward_dir, out):
     table = load(spark, awkward_dir, "custom_features").where("label IS NOT NULL")
-    trees = TreeModel.fit(table, ["amount"], TreeOptions(max_trees=1, stopping_tolerance=None))
+    trees = TreeModel.fit(table, ["amount"], TreeOptions(max_trees=1))
     for model in (trees, fit_logistic(table, ["amount"]), trees):
         model.save(spark, out)
         assert type(load_model(spark, out)) is type(model)

@@ -1,7 +1,6 @@
-"""The boosted trees: held-out accuracy, missing values, early stopping and saved models."""
+"""The boosted trees: held-out accuracy, missing values, the number of rounds and saved models."""
 
 import math
-import random
 
 import numpy as np
 import pandas as pd
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.probability import uniform_hash
+from ledgersieve.models.diagnostics import learning_curve
 from ledgersieve.models.saved import load_model
 from ledgersieve.models.trees import TreeModel, TreeOptions
 from ledgersieve.operators.splits import Cutoffs
@@ -21,7 +20,7 @@ from ledgersieve.sources.storage import local_table, read_json
 from tests import by_hand
 from tests.comparing import assert_same_rows
 
-FEW_TREES = TreeOptions(max_trees=3, stopping_tolerance=None)
+FEW_TREES = TreeOptions(max_trees=3)
 
 
 def examples_of(spark, rows: list[tuple]) -> DataFrame:
@@ -63,32 +62,29 @@ def test_a_reloaded_model_scores_exactly_as_before(spark, out):
     reloaded = load_model(spark, out)
     assert reloaded.score(table.drop("label")).collect() == model.score(table.drop("label")).collect()
     assert read_json(spark, f"{out}/importances.json") == {"x": 1.0}
+    assert read_json(spark, f"{out}/model.json").items() >= {"trees": 3, "ended_by": "max_trees"}.items()
     with pytest.raises(ValueError, match="'x'"):
         reloaded.score(table.drop("x"))
 
 
-@pytest.mark.parametrize(("tolerance", "trees"), [(0.5, 4), (None, 6)])
-def test_boosting_stops_early_but_not_before_the_warm_up_ends(spark, tolerance, trees):
-    rng = random.Random(8)
-    noise = examples_of(spark, [(rng.randrange(2), rng.random()) for _ in range(400)])
-    options = TreeOptions(max_trees=6, min_trees=4, max_depth=2, stopping_tolerance=tolerance)
-    assert TreeModel.fit(noise, ["x"], options).ensemble.getNumTrees == trees
+def test_boosting_goes_on_after_rounds_that_do_not_help_on_other_rows(spark):
+    train, valid = examples_of(spark, [(0, 0.0), (1, 1.0)] * 20), examples_of(spark, [(1, 0.0), (0, 1.0)])
+    curve = learning_curve(TreeModel.fit(train, ["x"], TreeOptions(max_trees=25)), train, valid).toPandas()
+    assert curve["round"].tolist() == list(range(1, 26))
+    assert curve.valid_log_loss.is_monotonic_increasing and (curve.train_log_loss.diff()[1:] < 0).all()
 
 
-@pytest.mark.parametrize("holdout_share", [0.0, 1.0])
-def test_a_holdout_that_cannot_share_a_class_loses_no_training_row(spark, holdout_share):
-    table = examples_of(spark, [(0, 0.0), (1, 1.0)] * 20)
-    model = TreeModel.fit(table, ["x"], TreeOptions(max_trees=2, holdout_share=holdout_share))
+def test_every_training_row_is_learned_from_including_a_large_group_of_copies(spark):
+    others = examples_of(spark, [(0, 0.0), (1, 1.0)] * 20)
+    table = others.union(local_table(spark, [("e0", 1, -5.0)] * 100, others.schema.toDDL()))
+    model = TreeModel.fit(table, ["x"], FEW_TREES)
     assert_same_rows(model.score(table).selectExpr("label", "s_raw > 0").distinct(), [(0, False), (1, True)])
 
 
-def test_a_large_group_of_copies_is_learned_even_if_its_id_is_held_out(spark):
-    options = TreeOptions(max_trees=2, min_trees=1)
-    others = examples_of(spark, [(0, 0.0), (1, 1.0)] * 100)
-    held_out = others.where(uniform_hash(options.seed, F.col("event_id")) < options.holdout_share).first()
-    copies = local_table(spark, [(held_out.event_id, 1, -5.0)] * 100, others.schema.toDDL())
-    model = TreeModel.fit(others.union(copies), ["x"], options)
-    assert model.score(copies).first().s_raw > 0
+def test_a_bound_on_the_rows_keeps_the_class_totals(spark):
+    table = spark.range(20_000).selectExpr("int(id % 10 = 0) AS label", "0D AS x")
+    bounded, full = (TreeModel.fit(table, ["x"], TreeOptions(3, rows_per_class=rows)) for rows in (2000, None))
+    assert bounded.score(table).first().p_uncal == pytest.approx(full.score(table).first().p_uncal, abs=0.01)
 
 
 def test_training_needs_both_classes(spark):

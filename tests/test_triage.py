@@ -9,9 +9,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from ledgersieve.models.diagnostics import learning_curve
+from ledgersieve.models.saved import load_model
 from ledgersieve.models.trees import TreeOptions
 from ledgersieve.operators.events import to_events
 from ledgersieve.operators.features import build_features
+from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.plans import triage
 from ledgersieve.plans.release import FINAL_POLICY
 from ledgersieve.plans.scoring import score_deliveries
@@ -26,7 +29,7 @@ from tests.building import Stop, Txn, awkward_txns, events_of, messages_of, writ
 from tests.comparing import assert_same_rows, run_sql
 
 STAGES = ("ingest", "features", "train", "package")
-QUICK = TrainingOptions(trees=TreeOptions(max_trees=1, stopping_tolerance=None))
+QUICK = TrainingOptions(trees=TreeOptions(max_trees=1))
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +48,14 @@ def test_every_labelled_later_row_is_scored_and_frauds_rank_high(spark, small_di
         assert by_hand.average_precision(found.y_true, found.s_raw) >= 0.5
 
 
+def test_all_rounds_are_grown_and_the_mean_probability_is_near_the_fraud_rate(spark, finished_run):
+    model, table = load_model(spark, model_folder(finished_run, TREES)), read_table(spark, f"{finished_run}/features")
+    train, valid = (Cutoffs.of(table).labelled(table, split) for split in ("train", "valid"))
+    last = learning_curve(model, train, valid).collect()[-1]
+    assert last["round"] == 200 and abs(last.train_mean_p - last.train_fraud_rate) < 0.01
+    assert last.valid_log_loss <= 0.6 * last.baseline_log_loss
+
+
 def test_the_queue_is_the_top_of_the_written_predictions_and_mostly_fraud(spark, finished_run):
     test = PredictionFolder(spark, finished_run).read(TREES, "test").collect()
     ranked = sorted(test, key=lambda row: (-row.s_raw, row.event_time, row.event_id, row.y_true))
