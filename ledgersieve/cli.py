@@ -22,7 +22,7 @@ from ledgersieve.operators.profiles import feature_health, top_event_types
 from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate
 from ledgersieve.plans.experiments import log_run, rank_features, read_log, trace_boosting
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
-from ledgersieve.plans.ingest import ingest_csv, ingest_table
+from ledgersieve.plans.ingest import ingest_csv, ingest_table, ingest_usable_files
 from ledgersieve.plans.maintenance import merge_feed, refresh_history, store_events, store_history
 from ledgersieve.plans.release import FINAL_POLICY, package, release, write_daily_queues
 from ledgersieve.plans.requests import evaluate_requests
@@ -72,6 +72,7 @@ def _command(usage: str, *options: Argument) -> Callable[[Job], Job]:
 
 
 _PARQUET = _switch("--parquet", "SOURCE is Parquet, not CSV")
+_SEPARATOR = _option("--separator", "of the CSV files, instead of the one that each header shows")
 _BUDGET = _number("--k-frac", "share of rows to review", FINAL_POLICY.k_frac)
 _EVERY = _option("--every", "keep running, with a batch this often, such as '1 minute'")
 _THRESHOLD = _option("--threshold", "the lowest score that deserves a review", type=float, required=True)
@@ -106,13 +107,20 @@ _TRAINING = (
 @_command(
     "ingest SOURCE OUT",
     _PARQUET,
-    _option("--separator", "of the CSV files", default=","),
+    _SEPARATOR,
+    _switch("--single-line", "no record spans lines, so that a large file can be read by many tasks"),
+    _switch("--quarantine", "check comma-separated files line by line, and load those without a bad line"),
     _number("--sample-frac", "share of rows to keep", 1.0),
     _number("--seed", "seed of the sample", SAMPLE_SEED),
 )
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV exports or a Parquet table into OUT/raw and OUT/events."""
-    load = ingest_table if args.parquet else partial(ingest_csv, separator=args.separator)
+    if args.parquet:
+        load = ingest_table
+    elif args.quarantine:
+        load = partial(ingest_usable_files, separator=args.separator or ",")
+    else:
+        load = partial(ingest_csv, separator=args.separator, multiline=not args.single_line)
     return top_event_types(load(spark, args.source, args.out, args.sample_frac, args.seed))
 
 
@@ -300,11 +308,12 @@ def _release(spark: SparkSession, args: Arguments) -> DataFrame:
     return release(PredictionFolder(spark, args.predictions), args.out)
 
 
-@_command("triage SOURCE OUT", _PARQUET, _BUDGET, *_TREES, *_COSTS)
+@_command("triage SOURCE OUT", _PARQUET, _SEPARATOR, _BUDGET, *_TREES, *_COSTS)
 def _triage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run every stage from raw transactions to the review queue; resumes after a stop."""
     options = TrainingOptions(trees=_tree_options(args))
-    return run_triage(spark, args.source, args.out, options, _final_policy(args), csv=not args.parquet).orderBy("rank")
+    queue = run_triage(spark, args.source, args.out, options, _final_policy(args), not args.parquet, args.separator)
+    return queue.orderBy("rank")
 
 
 @_command("stream-feed DELIVERIES OUT", _option("keep", "the table to keep", choices=_FEED_JOBS), _EVERY)

@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersieve.operators.events import SAMPLE_SEED, find_fields, in_time_order, sample_rows, to_events
 from ledgersieve.operators.profiles import event_profile
 from ledgersieve.sources.csv_exports import accepted_rows, bad_lines, parse_lines, read_lines, refused_files
-from ledgersieve.sources.storage import read_table, require_apart, write_json, write_profiled, write_table
+from ledgersieve.sources.csv_files import read_transactions
+from ledgersieve.sources.storage import Scratch, read_table, require_apart, write_json, write_profiled, write_table
 from ledgersieve.validation import require_share
 
 log = logging.getLogger(__name__)
@@ -40,14 +42,40 @@ def ingest_table(
 
 
 def ingest_csv(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    fraction: float = 1.0,
+    seed: float = SAMPLE_SEED,
+    separator: str | None = None,
+    multiline: bool = True,
+) -> DataFrame:
+    """:func:`ingest` from a CSV file, glob or folder with its subfolders. It loads every record or nothing.
+
+    Without ``separator``, each file's header tells its own. The files are parsed once, and to their end
+    before any table is replaced.
+    """
+    require_share(fraction, "the sample fraction")
+    transactions = read_transactions(spark, source, separator, multiline)
+    with Scratch(spark, "csv") as scratch:
+        return ingest(scratch.stage(transactions, "parsed"), out, fraction, seed)
+
+
+def ingest_usable_files(
     spark: SparkSession, source: str, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED, separator: str = ","
 ) -> DataFrame:
-    """:func:`ingest_lines` from a CSV file, folder or glob."""
-    return ingest_lines(read_lines(spark, source), out, fraction, seed, separator)
+    """:func:`ingest_lines` from files. If all of them are refused it raises, and the old tables stay."""
+    with Scratch(spark, "csv") as scratch:
+        return ingest_lines(read_lines(scratch, source), out, fraction, seed, separator, require_usable=True)
 
 
 def ingest_lines(
-    lines: DataFrame, out: str, fraction: float = 1.0, seed: float = SAMPLE_SEED, separator: str = ","
+    lines: DataFrame,
+    out: str,
+    fraction: float = 1.0,
+    seed: float = SAMPLE_SEED,
+    separator: str = ",",
+    require_usable: bool = False,
 ) -> DataFrame:
     """:func:`ingest` from the lines of CSV files, each read by its own header.
 
@@ -57,11 +85,15 @@ def ingest_lines(
     require_share(fraction, "the sample fraction")
     if lines.isEmpty():
         raise FileNotFoundError("there is no CSV file to load")
-    parsed = parse_lines(lines, separator)
-    refused = write_table(refused_files(quarantine(parsed, out)), f"{out}/refused_files")
-    if not refused.isEmpty():
-        log.warning("some CSV files were refused; they are listed in %s/refused_files", out)
-    return ingest(accepted_rows(parsed, refused), out, fraction, seed)
+    with Scratch(lines.sparkSession, "csv") as scratch:
+        text_if_bad = F.expr("if(reason IS NULL, NULL, line_text)")
+        parsed = scratch.stage(parse_lines(lines, separator).withColumn("line_text", text_if_bad), "parsed")
+        refused = write_table(refused_files(quarantine(parsed, out)), f"{out}/refused_files")
+        if count := refused.count():
+            if require_usable and count == lines.where("line_no = 1").count():
+                raise ValueError(f"no CSV file is usable; the reasons are in {out}/refused_files")
+            log.warning("%d CSV files were refused; they are listed in %s/refused_files", count, out)
+        return ingest(accepted_rows(parsed, refused), out, fraction, seed)
 
 
 def quarantine(parsed: DataFrame, out: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +25,20 @@ def run_triage(
     options: TrainingOptions = TrainingOptions(),
     policy: Policy = FINAL_POLICY,
     csv: bool = False,
+    separator: str | None = None,
 ) -> DataFrame:
     """Ingest ``source``, build features, train the trees and package their queue, all under ``out``.
 
     A stage is noted in ``out/stages`` once its output is complete. A later run skips it if its input
     and settings are still the same, and otherwise redoes it and every stage after it.
     """
-    ingest = ingest_csv if csv else ingest_table
+    ingest = partial(ingest_csv, separator=separator) if csv else ingest_table
 
     def stored(name: str) -> DataFrame:
         return read_table(spark, f"{out}/{name}")
 
     stages = (
-        ("ingest", csv, lambda: ingest(spark, source, out)),
+        ("ingest", (csv, separator), lambda: ingest(spark, source, out)),
         ("features", None, lambda: store_features(stored("events"), f"{out}/features")),
         ("train", options, lambda: train_models(stored("features"), out, [TREES], options)),
         ("package", policy, lambda: package(PredictionFolder(spark, out).read(TREES, "test"), out, policy)),

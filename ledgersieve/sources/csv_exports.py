@@ -1,4 +1,4 @@
-"""Headed CSV exports whose columns differ from file to file.
+"""Headed CSV exports checked line by line, so that bad files can be refused and the others loaded.
 
 Spark's CSV reader applies one header to all files and repairs broken quoting silently. Here the
 files are a table of lines instead: ``file_name``, ``line_no`` from 1 and ``line_text``. Each header
@@ -10,13 +10,13 @@ import re
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import literal
 from ledgersieve.operators.events import RAW_FIELDS, RawField
 from ledgersieve.operators.skew import join_lookup
-from ledgersieve.sources.storage import exists, scratch_folder, write_table
+from ledgersieve.sources.storage import Scratch, exists
 
 _INTEGER = literal(r"^ *[+-]?[0-9]+ *\z")
 _DECIMAL = literal(r"^ *[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *\z")
@@ -33,9 +33,9 @@ CASE WHEN missing IS NOT NULL THEN array('missing_field', missing)
 END"""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, a folder or a glob as numbered lines. Raises if there is no input file."""
-    if not exists(spark, path) or (text := spark.read.text(path)).isEmpty():
+def read_lines(scratch: Scratch, path: str) -> DataFrame:
+    """Read a file, a glob or a folder with its subfolders as numbered lines. Raises if there is no input file."""
+    if not exists(scratch.spark, path) or (text := scratch.spark.read.text(path, recursiveFileLookup=True)).isEmpty():
         raise FileNotFoundError(f"no CSV file at {path}")
 
     # Large files are read in several splits. Lines are numbered inside each split and then shifted
@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS slot",
         "value AS line_text",
     )
-    splits = write_table(in_splits, scratch_folder(spark, "lines"))
+    splits = scratch.stage(in_splits, "lines")
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
         splits.groupBy("file_name", "split_start")
@@ -113,26 +113,29 @@ def accepted_rows(parsed: DataFrame, refused: DataFrame) -> DataFrame:
 
 def _layouts(lines: DataFrame, separator: str) -> DataFrame:
     """One row per file: its header ``names`` and the place of each field among them."""
-    places = []
+    cells, places = _cells(separator, padded=True), []
     for field in RAW_FIELDS:
         found = ", ".join(f"nullif(array_position(folded, '{name.lower()}'), 0)" for name in field.spellings)
         places.append(f"int(coalesce({found})) AS {_place(field)}")
     return (
         lines.where("line_no = 1")
-        .selectExpr("file_name", f"transform({_cells(separator)}, cell -> trim({_unquoted('trim(cell)')})) AS names")
+        .selectExpr("file_name", f"transform({cells}, cell -> trim({_unquoted('trim(cell)')})) AS names")
         .selectExpr("*", f"transform(names, name -> {_FOLDED_NAME}) AS folded")
         .selectExpr("file_name", "names", *places)
     )
 
 
-def _cells(separator: str) -> str:
-    """SQL for the cells of ``line_text`` with their quotes; null if the quoting is broken."""
+def _cells(separator: str, padded: bool = False) -> str:
+    """SQL for the cells of ``line_text`` with their quotes; null if the quoting is broken.
+
+    With ``padded``, spaces may stand around the quotes.
+    """
     if len(separator) != 1 or separator == '"':
         raise ValueError(f"the separator must be one character other than a quote, got {separator!r}")
-    gap = re.escape(separator)
+    gap, pad = re.escape(separator), " *+" if padded and separator != " " else ""
     # A quoted cell with doubled inner quotes, or one that does not open with a quote. The quantifiers
     # are possessive, so a long cell takes linear time and no stack.
-    cell = f'("[^"]*+(?:""[^"]*+)*+"|(?!")[^{gap}]*+){gap}'
+    cell = f'({pad}"[^"]*+(?:""[^"]*+)*+"{pad}|(?!{pad}")[^{gap}]*+){gap}'
     well_quoted, next_cell = literal(rf"^(?:{cell})*+\z"), literal(rf"\G{cell}")
     closed_line = f"concat(line_text, {literal(separator)})"
     return f"""

@@ -41,6 +41,7 @@ def test_options_reach_the_training_job_and_the_partition_column_is_no_feature(s
 @pytest.mark.parametrize(
     ("line", "printed"),
     [
+        ("ingest {work}/export.csv {work}/checked --quarantine", "PAYMENT"),
         ("inspect {work}/events", "event_time: timestamp_ntz"),
         ("features {work}/events {work}/whole", "fraud_rate"),
         ("snapshot {work}/events {work}/snapshot", "orig"),
@@ -81,7 +82,7 @@ def test_a_command_runs_its_job_and_prints_a_summary(run, capsys, line, printed)
 
 
 def test_triage_goes_from_csv_files_to_a_queue_of_the_stated_budget(spark, run, work):
-    run("triage {work}/*.csv {work}/triage --k-frac 0.5 --cost-fn 7 " + QUICK_TREES)
+    run("triage {work}/*.csv {work}/triage --separator , --k-frac 0.5 --cost-fn 7 " + QUICK_TREES)
     report = read_json(spark, f"{work}/triage/final_report.json")
     assert report["final_policy"]["cost_fn"] == 7
     assert read_table(spark, f"{work}/triage/review_queue").count() == round(report["test_metrics"]["n"] / 2)
