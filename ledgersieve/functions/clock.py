@@ -38,9 +38,14 @@ def to_micros(time: Column) -> Column:
     return F.call_function("div", time.cast("timestamp_ntz") - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros.cast("long")
+
+
 def time_literal(micros: int | None) -> Column:
     """The timestamp ``micros`` after 1970-01-01, as a constant that file scans can filter on."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.lit(micros).cast("long")
+    return from_micros(F.lit(micros))
 
 
 def first_step_from(micros: int) -> int:

@@ -1,54 +1,62 @@
 """Cheap estimates with a stated error, for monitoring tables where the exact answer costs too much."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.clock import event_date
+from ledgersieve.functions.clock import MICROS_PER_STEP, event_date, from_micros, to_micros
 from ledgersieve.functions.sql import content_hash, numeric
 from ledgersieve.operators.budgets import budget_size
 from ledgersieve.operators.features import feature_columns
-from ledgersieve.operators.histogram import Bin
+from ledgersieve.operators.histogram import Bin, ColumnHistogram, Histogram
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER
 from ledgersieve.operators.scores import Scores, scored
 from ledgersieve.sources.storage import local_table
 
 # 2^14 registers per sketch give a standard error of 0.8%.
 _REGISTER_BITS = 14
+# The sketches of this many input tasks are merged first, so a million tasks leave two thousand per day.
+MERGE_FAN_IN = 512
 
 
 def estimate_time_quantiles(events: DataFrame, quantiles: Sequence[float], rank_error: float = 0.001) -> DataFrame:
     """For each quantile ``q``, a ``cutoff`` time that occurs and whose rank is within the error."""
-    estimates = _sketch_quantiles(events, {"event_time": F.col("event_time")}, quantiles, rank_error)
-    return estimates.select("q", "n", F.col("estimate").alias("cutoff"))
+    times = events.select(F.lit(0).alias("series"), to_micros(F.col("event_time")).alias("value"))
+    histogram = Histogram(times, first_bins=f"value div {MICROS_PER_STEP}")
+    (estimates,) = _near_quantiles(histogram, 1, quantiles, rank_error)
+    cutoffs = local_table(events.sparkSession, estimates, "q double, n bigint, cutoff bigint")
+    return cutoffs.withColumn("cutoff", from_micros(F.col("cutoff")))
 
 
 def estimate_feature_quantiles(table: DataFrame, quantiles: Sequence[float], rank_error: float = 0.001) -> DataFrame:
-    """Quantiles of all features from one pass, each a value that occurs with its rank within the error."""
-    values = {name: F.expr(numeric(name)) for name in feature_columns(table)}
-    return _sketch_quantiles(table, values, quantiles, rank_error)
+    """Quantiles of all features from shared passes, each a value that occurs with its rank within the error."""
+    features = feature_columns(table)
+    found = _near_quantiles(ColumnHistogram(table, list(map(numeric, features))), len(features), quantiles, rank_error)
+    rows = [(name, *estimate) for name, estimates in zip(features, found, strict=True) for estimate in estimates]
+    return local_table(table.sparkSession, rows, "feature string, q double, n bigint, estimate double")
 
 
-def _sketch_quantiles(
-    table: DataFrame, values: Mapping[str, Column], quantiles: Sequence[float], rank_error: float
-) -> DataFrame:
-    shares = F.lit([float(q) for q in quantiles])
-    sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(value).alias("n"),
-            F.percentile_approx(value, shares, math.ceil(2 / rank_error)).alias("estimates"),
-        )
-        for name, value in values.items()
-    ]
-    return (
-        table.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("*", F.posexplode(shares).alias("place", "q"))
-        .selectExpr("feature", "q", "n", "estimates[place] AS estimate")
-    )
+def _near_quantiles(histogram: Histogram, count: int, quantiles: Sequence[float], rank_error: float) -> list[list]:
+    """For each of ``count`` series its ``q``, size and estimate. Bins are cut only until an edge is near enough."""
+
+    def locate(series: int, q: float) -> tuple[Bin, int, int]:
+        position = int(q * (histogram.rows(series) - 1))
+        part = histogram.bin_at(series, position)
+        return part, position - part.rows_below, part.rows_below + part.rows - 1 - position
+
+    def too_wide(series: int) -> list[Bin]:
+        located = [locate(series, q) for q in quantiles if histogram.rows(series)]
+        return [part for part, *distances in located if min(distances) > rank_error * histogram.rows(series)]
+
+    def estimate(series: int, q: float) -> float | None:
+        if not histogram.rows(series):
+            return None
+        part, below, above = locate(series, q)
+        return part.low if below <= above else part.high
+
+    histogram.refine(too_wide)
+    return [[(float(q), histogram.rows(series), estimate(series, q)) for q in quantiles] for series in range(count)]
 
 
 def estimate_budget_thresholds(
@@ -109,7 +117,7 @@ def _precision_bounds(scores: Scores, series: int) -> dict[Bin, tuple[float, flo
 def estimate_active_accounts(events: DataFrame) -> DataFrame:
     """Distinct senders, receivers and pairs per day, and overall under a null date.
 
-    The overall row merges the daily sketches, so the events are read once.
+    Sketches are merged by groups of input tasks, then by day, then overall, so the events are read once.
     """
     keys = {"senders": SENDER.key, "receivers": RECEIVER.key, "pairs": PAIR.key}
     sketches = [f"hll_sketch_agg({content_hash(key)}, {_REGISTER_BITS}) AS {name}" for name, key in keys.items()]
@@ -118,8 +126,11 @@ def estimate_active_accounts(events: DataFrame) -> DataFrame:
     always_an_overall_row = local_table(events.sparkSession, [(0,)], "n bigint")
     return (
         events.where("step IS NOT NULL")
-        .groupBy(event_date().alias("day"))
+        .withColumn("lane", F.expr(f"spark_partition_id() div {MERGE_FAN_IN}"))
+        .groupBy(event_date().alias("day"), "lane")
         .agg(F.expr("count(*) AS n"), *map(F.expr, sketches))
+        .groupBy("day")
+        .agg(F.expr("sum(n) AS n"), *[F.hll_union_agg(name).alias(name) for name in keys])
         .withColumn("event_date", F.expr("explode(array(day, NULL))"))
         .unionByName(always_an_overall_row, allowMissingColumns=True)
         .groupBy("event_date")

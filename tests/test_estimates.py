@@ -96,7 +96,8 @@ def test_active_accounts(spark, data_dir):
         np.testing.assert_allclose(found[day], counts, rtol=0.05, atol=2)
 
 
-def test_repeats_and_row_order_change_no_account_estimate(spark):
+def test_repeats_row_order_and_merge_levels_change_no_account_estimate(spark, monkeypatch):
+    monkeypatch.setattr("ledgersieve.operators.estimates.MERGE_FAN_IN", 2)
     events = spark.range(60_000, numPartitions=1).selectExpr(
         "1 AS step",
         "TIMESTAMP_NTZ '2020-01-01' AS event_time",
