@@ -23,11 +23,21 @@ def shift_prior(probability: Column, pi_train: float, pi_deploy: float) -> Colum
     """Correct a probability that was learned at fraud rate ``pi_train`` for the rate ``pi_deploy``."""
     require_rate(pi_train, "pi_train")
     require_rate(pi_deploy, "pi_deploy")
+    return shift_rate(probability, pi_train, pi_deploy)
+
+
+def shift_rate(probability: Column, old_rate: float, new_rate: float) -> Column:
+    """As :func:`shift_prior` for observed rates, which may be 0 or 1. The result is then the limit, 0 or 1.
+
+    Equal rates change nothing but the clipping.
+    """
     low, high = PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
     # Nulls and NaN pass through, so that a later check of the scores still finds them.
     clipped = F.when(~F.isnan(probability) & (probability > high), high).when(probability < low, low)
     clipped = clipped.otherwise(probability)
-    odds = _odds(clipped) * (_odds(pi_deploy) / _odds(pi_train))
+    if {old_rate, new_rate} & {0, 1}:
+        return clipped if old_rate == new_rate else 0 * clipped + float(new_rate > old_rate)
+    odds = _odds(clipped) * (_odds(new_rate) / _odds(old_rate))
     return odds / (1.0 + odds)
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.probability import shift_rate
 from ledgersieve.operators.budgets import Budget, Outcome, apply_thresholds, spend_budgets
 from ledgersieve.operators.curves import cheapest_thresholds
 from ledgersieve.operators.decisions import CONFUSION_COLUMNS, CONFUSION_SCHEMA, Costs, with_decision_metrics
@@ -37,11 +38,12 @@ class _Request(NamedTuple):
     setting_id: int
     model: str
     policy: Policy
+    rates: tuple[float, float] | None
 
     @property
     def series_name(self) -> tuple:
         """What decides the request's scores. Requests that agree in it read the same series."""
-        return self.model, self.policy.score_col, self.policy.pi_train, self.policy.pi_deploy
+        return self.model, self.policy.score_col, self.rates
 
     @property
     def budget(self) -> Budget | None:
@@ -71,40 +73,32 @@ def validate_requests(settings: DataFrame) -> DataFrame:
 
 
 def evaluate_requests(settings: DataFrame, predictions: PredictionFolder, out: str) -> DataFrame:
-    """Write the test outcome of every valid request to ``results`` and the others to ``refused``.
-
-    A request is also refused, as ``bad_prior``, if a fraud rate that it leaves open is 0 or 1.
-    """
+    """Write the test outcome of every valid request to ``results`` and the others to ``refused``."""
     spark = settings.sparkSession
     checked = validate_requests(settings)
     observed_rates = cache(lambda model: fraud_rates(**predictions.read_splits(model)))
     counts = local_table(spark, [], _OUTCOME_SCHEMA)
     for page in batched(checked.where("status = 'ok'").toLocalIterator(), REQUESTS_PER_PAGE):
-        requests = [request for row in page if (request := _to_request(row, observed_rates))]
+        requests = [_to_request(row, observed_rates) for row in page]
         rows = [
             (request.setting_id, request.policy.costs.false_alarm, request.policy.costs.missed_fraud, *outcome)
             for request, outcome in _outcomes(requests, predictions).items()
         ]
         counts = counts.union(local_table(spark, rows, _OUTCOME_SCHEMA))
 
-    refused = checked.join(counts, "setting_id", "left_anti").replace("ok", "bad_prior", "status")
-    write_table(refused, f"{out}/refused")
+    write_table(checked.where("status != 'ok'"), f"{out}/refused")
     metrics = with_decision_metrics(counts, costs=None).hint("rebalance")
     results = metrics.select("setting_id", "threshold", *CONFUSION_COLUMNS, "cost", "savings")
     return write_table(results, f"{out}/results")
 
 
-def _to_request(row: Row, observed_rates: Callable[[str], tuple[float, float]]) -> _Request | None:
-    """A checked row with both its fraud rates settled; none if an observed rate is unusable."""
-    prior = {}
+def _to_request(row: Row, observed_rates: Callable[[str], tuple[float, float]]) -> _Request:
+    """A checked row, with both its fraud rates settled if it corrects for them."""
+    rates = None
     if row.adjust_prior:
-        pi_train = row.pi_train or observed_rates(row.model)[0]
-        pi_deploy = row.pi_deploy or observed_rates(row.model)[1]
-        if not (0 < pi_train < 1 and 0 < pi_deploy < 1):
-            return None
-        prior = {"adjust_prior": True, "pi_train": pi_train, "pi_deploy": pi_deploy}
-    policy = Policy(row.policy, row.score_col, row.k_frac, Costs(row.cost_fp, row.cost_fn), **prior)
-    return _Request(row.setting_id, row.model, policy)
+        rates = row.pi_train or observed_rates(row.model)[0], row.pi_deploy or observed_rates(row.model)[1]
+    policy = Policy(row.policy, row.score_col, row.k_frac, Costs(row.cost_fp, row.cost_fn))
+    return _Request(row.setting_id, row.model, policy, rates)
 
 
 def _outcomes(requests: Sequence[_Request], predictions: PredictionFolder) -> dict[_Request, Outcome]:
@@ -137,5 +131,5 @@ def _scores(requests: Sequence[_Request], predictions: PredictionFolder, split:
     tables = {}
     for name, request in {request.series_name: request for request in requests}.items():
         table = scored(predictions.read(request.model, split), request.policy.score_col, DEFAULT_TIES)
-        tables[name] = request.policy.corrected(table)
+        tables[name] = table.withColumn("score", shift_rate(F.col("score"), *request.rates)) if request.rates else table
     return Scores(tables)

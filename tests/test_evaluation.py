@@ -112,6 +112,14 @@ def test_requests_span_pages_and_refused_ones_stop_no_others(spark, tmp_path, ou
     asked = [(1, None, 0.5, None), (2, "forest", 0.5, None), (3, None, 0.5, True), (4, None, 1.0, None)]
     rows = [(key, model, None, None, k_frac, None, None, adjust, None, None) for key, model, k_frac, adjust in asked]
     results = requests.evaluate_requests(local_table(spark, rows, SETTINGS_SCHEMA), folder, out)
-    assert_same_rows(results.select("setting_id", "cost"), [(1, 21.0), (4, 1.0)])
+    assert_same_rows(results.select("setting_id", "cost"), [(1, 21.0), (3, 21.0), (4, 1.0)])
     refused = read_table(spark, f"{out}/refused").select("setting_id", "status")
-    assert_same_rows(refused, [(2, "bad_model"), (3, "bad_prior")])
+    assert_same_rows(refused, [(2, "bad_model")])
+
+
+def test_without_test_frauds_every_corrected_score_is_zero(spark, tmp_path, out):
+    folder = PredictionFolder(spark, str(tmp_path))
+    write_table(predictions_of(spark, [0.9, 0.1], [1, 0], "p_cal"), folder.path(LOGISTIC, "valid"))
+    write_table(predictions_of(spark, [0.9, 0.1], [0, 0], "p_cal"), folder.path(LOGISTIC, "test"))
+    asked = local_table(spark, [{"setting_id": 1, "policy": "topk", "adjust_prior": True}], SETTINGS_SCHEMA)
+    assert_same_rows(requests.evaluate_requests(asked, folder, out), [(1, 0.0, 0, 2, 0, 0, 2.0, -2.0)])
