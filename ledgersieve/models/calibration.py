@@ -31,16 +31,17 @@ class SigmoidCalibrator:
         targets = 1 / (rows - frauds + 2), (frauds + 1) / (frauds + 2)
         bins = scores.bins("valid")
         low, width = bins[0].low, bins[-1].high - bins[0].low
+        rate = (targets[0] * (rows - frauds) + targets[1] * frauds) / rows
+        base_log_odds = math.log(rate / (1 - rate))
         if width == 0:
-            rate = (targets[0] * (rows - frauds) + targets[1] * frauds) / rows
-            return cls(0.0, math.log(rate / (1 - rate)))
+            return cls(0.0, base_log_odds)
         # Scores are moved into [0, 1], so that their scale cannot spoil the precision of the fit.
         examples = scores.rows.selectExpr(
             f"{pick(targets, 'int(y_true)')} AS target",
             "1D AS weight",
             f"(score - {literal(low)}) / {literal(width)} AS input",
         )
-        at_low, rise = minimise_log_loss(examples)[0].weights.tolist()
+        at_low, rise = minimise_log_loss(examples, first_intercept=base_log_odds)[0].weights.tolist()
         return cls(rise / width, at_low - rise / width * low)
 
     def transform(self, frame: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.sources.storage import pin
+from ledgersieve.tuning import task_rows
 
 MAX_ITERATIONS = 300
 # The search ends when a full step would lower the objective by less than this share of it.
@@ -51,7 +52,10 @@ class Solution:
 
 
 def minimise_log_loss(
-    examples: DataFrame, penalties: Sequence[float] = (0.0,), max_iterations: int = MAX_ITERATIONS
+    examples: DataFrame,
+    penalties: Sequence[float] = (0.0,),
+    max_iterations: int = MAX_ITERATIONS,
+    first_intercept: float = 0.0,
 ) -> list[Solution]:
     """Minimise the summed weighted log loss plus ``penalty / 2`` times the squared coefficients.
 
@@ -59,13 +63,15 @@ def minimise_log_loss(
     """
     size = len(examples.columns) - 1
     blocks = _pack(examples)
-    solutions = [Solution(penalty, np.zeros(size), np.zeros(size)) for penalty in penalties]
+    start = first_intercept * (np.arange(size) == 0)
+    solutions = [Solution(penalty, start, np.zeros(size)) for penalty in penalties]
+    few_tasks = blocks.rdd.getNumPartitions() * len(penalties) * size**2 <= task_rows(examples.sparkSession)
     for _ in range(max_iterations):
         active = [solution for solution in solutions if not solution.converged]
         if not active:
             break
         trials = np.array([solution.weights + solution.step for solution in active])
-        for solution, sums in zip(active, _sum_derivatives(blocks, trials), strict=True):
+        for solution, sums in zip(active, _sum_derivatives(blocks, trials, few_tasks), strict=True):
             solution.advance(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
     if not all(solution.converged for solution in solutions):
         warnings.warn(f"the fit has not converged after {max_iterations} iterations", stacklevel=2)
@@ -83,8 +89,11 @@ def _pack(examples: DataFrame) -> DataFrame:
     return pin(examples.mapInArrow(pack, "matrix binary"))
 
 
-def _sum_derivatives(blocks: DataFrame, trials: np.ndarray) -> np.ndarray:
-    """For each row of ``trials``, the loss, the gradient and the flattened Hessian there."""
+def _sum_derivatives(blocks: DataFrame, trials: np.ndarray, few_tasks: bool) -> np.ndarray:
+    """For each row of ``trials``, the loss, the gradient and the flattened Hessian there.
+
+    The sums of a few tasks are fetched as they are, which spares each pass a shuffle.
+    """
     size = trials.shape[1]
 
     def derivatives(batches):
@@ -103,5 +112,6 @@ def _sum_derivatives(blocks: DataFrame, trials: np.ndarray) -> np.ndarray:
                     total[size + 1 :] += (curved @ curved.T).ravel()
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    cells = blocks.mapInArrow(derivatives, "cell bigint, part double").groupBy("cell").agg(F.sum("part"))
-    return cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(len(trials), -1)
+    cells = blocks.mapInArrow(derivatives, "cell bigint, part double")
+    cell, part = (cells if few_tasks else cells.groupBy("cell").agg(F.sum("part"))).toArrow().columns
+    return np.bincount(cell.to_numpy(), part.to_numpy()).reshape(len(trials), -1)

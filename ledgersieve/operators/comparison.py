@@ -15,7 +15,13 @@ from ledgersieve.sources.storage import local_table
 
 def compare_quality(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """The score summary of every ``model``, ``score_col`` and ``split``; tables are given by model, then split."""
-    scores = Scores(
+    scores = all_scores(tables)
+    return quality_table(scores, score_levels(scores))
+
+
+def all_scores(tables: Mapping[str, Mapping[str, DataFrame]]) -> Scores:
+    """Every score of prediction tables, as series that are named by model, score column and split."""
+    return Scores(
         {
             (model, score_col, split): scored(table, score_col)
             for model, splits in tables.items()
@@ -23,7 +29,11 @@ def compare_quality(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
             for split, table in splits.items()
         }
     )
-    summary = scores.with_names(score_summary(score_levels(scores)), "model", "score_col", "split")
+
+
+def quality_table(scores: Scores, levels: DataFrame) -> DataFrame:
+    """:func:`compare_quality` from the score levels of :func:`all_scores`."""
+    summary = scores.with_names(score_summary(levels), "model", "score_col", "split")
     brier = F.when(F.col("score_col") != RAW_SCORE, F.col("brier"))
     return summary.withColumns({"fraud_rate": F.expr("frauds / n"), "brier": brier})
 

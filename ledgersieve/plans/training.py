@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import micros_text
 from ledgersieve.models.calibration import CALIBRATORS, fit_calibrator
@@ -21,7 +22,7 @@ from ledgersieve.models.logistic import fit_logistic
 from ledgersieve.models.newton import MAX_ITERATIONS
 from ledgersieve.models.saved import Model
 from ledgersieve.models.trees import TreeModel, TreeOptions
-from ledgersieve.operators.comparison import compare_quality
+from ledgersieve.operators.comparison import all_scores, quality_table
 from ledgersieve.operators.curves import COARSE_GRID, cost_curve, score_levels, threshold_grid
 from ledgersieve.operators.decisions import Costs
 from ledgersieve.operators.features import feature_columns
@@ -29,7 +30,7 @@ from ledgersieve.operators.scores import Scores, scored
 from ledgersieve.operators.splits import SPLIT_QUANTILES, Cutoffs, check_splits, summarize_splits
 from ledgersieve.session import run_together
 from ledgersieve.sources.predictions import CONTEXT_COLUMNS, HELD_OUT_SPLITS, LOGISTIC, TREES, PredictionFolder
-from ledgersieve.sources.storage import one_row, small_result, write_json, write_table
+from ledgersieve.sources.storage import one_row, pin, small_result, write_json, write_table
 from ledgersieve.validation import require_choice, require_columns
 
 log = logging.getLogger(__name__)
@@ -83,10 +84,12 @@ def train_models(
 
     run_together(spark, [partial(train, name) for name in dict.fromkeys(models)])
 
-    reports = [partial(_record_quality, predictions, models, f"{out}/metrics.json")]
+    scores = all_scores({name: predictions.read_splits(name) for name in models})
+    levels = pin(score_levels(scores))
+    reports = [partial(_record_quality, scores, levels, f"{out}/metrics.json")]
     if LOGISTIC in models:
-        valid = predictions.read(LOGISTIC, "valid")
-        reports.append(partial(record_coarse_threshold, valid, f"{out}/threshold.json", options.costs))
+        valid = levels.where(F.col("series") == scores.series((LOGISTIC, "p_cal", "valid")))
+        reports.append(partial(_record_cheapest_percentile, valid, f"{out}/threshold.json", options.costs))
     quality, *_ = run_together(spark, reports)
     return quality
 
@@ -123,13 +126,17 @@ def record_splits(table: DataFrame, cutoffs: Cutoffs, path: str) -> DataFrame:
 
 def record_coarse_threshold(valid: DataFrame, path: str, costs: Costs = Costs(), score_col: str = "p_cal") -> DataFrame:
     """Write the cheapest of the 1st to 99th percentile thresholds as JSON, and return it as one row."""
-    grid = threshold_grid(score_levels(Scores({"valid": scored(valid, score_col)})), COARSE_GRID, interior=True)
+    return _record_cheapest_percentile(score_levels(Scores({"valid": scored(valid, score_col)})), path, costs)
+
+
+def _record_cheapest_percentile(levels: DataFrame, path: str, costs: Costs) -> DataFrame:
+    grid = threshold_grid(levels, COARSE_GRID, interior=True)
     best = small_result(cost_curve(grid, costs).where("is_best").select("threshold", "fp", "fn", "cost"))
-    write_json(valid.sparkSession, path, one_row(best).asDict())
+    write_json(levels.sparkSession, path, one_row(best).asDict())
     return best
 
 
-def _record_quality(predictions: PredictionFolder, models: Sequence[str], path: str) -> DataFrame:
-    quality = small_result(compare_quality({name: predictions.read_splits(name) for name in models}))
-    write_json(predictions.spark, path, [row.asDict() for row in sorted(quality.collect())])
+def _record_quality(scores: Scores, levels: DataFrame, path: str) -> DataFrame:
+    quality = small_result(quality_table(scores, levels))
+    write_json(scores.spark, path, [row.asDict() for row in sorted(quality.collect())])
     return quality
