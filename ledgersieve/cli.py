@@ -23,7 +23,7 @@ from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate
 from ledgersieve.plans.experiments import log_run, rank_features, read_log, trace_boosting
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
 from ledgersieve.plans.ingest import ingest_csv, ingest_table, ingest_usable_files
-from ledgersieve.plans.maintenance import merge_feed, refresh_history, store_events, store_history
+from ledgersieve.plans.maintenance import FeatureStore, merge_feed, refresh_history, store_events, store_history
 from ledgersieve.plans.release import FINAL_POLICY, package, release, write_daily_queues
 from ledgersieve.plans.requests import evaluate_requests
 from ledgersieve.plans.scoring import score_deliveries, score_table
@@ -32,7 +32,7 @@ from ledgersieve.plans.training import TrainingOptions, calibrate_predictions, t
 from ledgersieve.plans.triage import run_triage
 from ledgersieve.queries.catalog import all_queries
 from ledgersieve.session import build_session
-from ledgersieve.sources.daily_table import DailyTable
+from ledgersieve.sources.daily_table import DailyTable, events_on
 from ledgersieve.sources.predictions import LOGISTIC, MAIN_SCORE, RAW_SCORE, TREES, PredictionFolder
 from ledgersieve.sources.storage import read_table, require_apart, write_table
 from ledgersieve.streaming import feed, predictions
@@ -176,6 +176,17 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return merge_feed(DailyTable(spark, args.table), _messages(spark, args)).groupBy("change").count()
 
 
+@_command("maintain DELIVERIES STORE", _option("--create-from", "first fill STORE from these events", metavar="EVENTS"))
+def _maintain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge delivered messages into STORE/events, and rebuild the days of STORE/features that they change."""
+    store = FeatureStore(spark, args.store)
+    if args.create_from:
+        require_apart(spark, args.create_from, args.store)
+        store.create(read_table(spark, args.create_from))
+    days = store.apply(_messages(spark, args))
+    return daily_totals(events_on(store.features.read(), days)).orderBy("event_date")
+
+
 @_command("refresh EVENTS DELIVERIES TABLE", _switch("--create", "first replace TABLE by the history of EVENTS"))
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Repair a daily history table after late transactions, and show what was stale."""

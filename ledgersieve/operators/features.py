@@ -1,6 +1,7 @@
 """The model table: one row of 24 features per event."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,17 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 from ledgersieve.functions.fingerprint import IDENTITY_COLUMNS
 from ledgersieve.functions.sql import content_hash, numeric
 from ledgersieve.functions.transaction import TRANSACTION_FEATURES, transaction_features
-from ledgersieve.operators.history import LOOKBACK_HOURS, PAIR, RECEIVER, SENDER, by_side, with_history
+from ledgersieve.operators.history import ACCOUNT, PAIR, RECEIVER, SENDER, by_side, last_seen, with_history
+from ledgersieve.operators.skew import join_lookup, narrow_to_keys
+from ledgersieve.sources.daily_table import (
+    Day,
+    distinct_days,
+    events_between,
+    events_on,
+    on_days,
+    with_event_date,
+    with_neighbours,
+)
 from ledgersieve.sources.storage import pin
 
 KEY_COLUMNS = ("event_id", "event_time", "step", "label")
@@ -34,21 +45,47 @@ def build_features(events: DataFrame, keep: Sequence[str] = (), tie_break: Seque
     )
 
 
-def build_features_between(events: DataFrame, first_step: int, last_step: int, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`build_features` for a range of steps, without shuffling all earlier events.
+def build_features_on(events: DataFrame, days: Collection[Day], earlier: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`build_features` for some days. Only they and the day before each are windowed.
 
-    Events from before the look-back matter only for recency, so each account's latest one stands in
-    for them all.
+    Other events matter only for recency. ``earlier``, if given, is each account's :func:`last_seen` step
+    before the first of those days, and no older event is then read at all.
     """
-    start = first_step - LOOKBACK_HOURS
-    latest = pin(
-        by_side(events.where(f"step < {start}"), "struct(step, entity_orig, entity_dest) AS event")
-        .groupBy("side", "account")
-        .agg(F.max("event").alias("event"))
-        .select("event.*")
-    )
-    context = events.where(f"step BETWEEN {start} AND {last_step}").unionByName(latest, allowMissingColumns=True)
-    return build_features(context, keep).where(f"step >= {first_step}")
+    context = events_on(events, with_neighbours(days, -1)).drop("event_date")
+    features = build_features(_with_stand_ins(context, events, days, context, earlier))
+    return events_on(features, days)
+
+
+def build_features_for(new: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows that ``new`` events get in a build over them and ``events``. Only their own accounts are windowed."""
+    days = distinct_days(new)
+    recent = events_on(events, with_neighbours(days, -1))
+    for key in PAIR.key:
+        recent = join_lookup(recent, new.select(key, F.lit(True).alias(f"_{key}")).distinct(), [key])
+    context = recent.where("_entity_orig OR _entity_dest").selectExpr(*new.columns, "false AS _new")
+    context = context.union(new.withColumn("_new", F.lit(True)))
+    return build_features(_with_stand_ins(pin(context), events, days, new), ["_new"]).where("_new").drop("_new")
+
+
+def _with_stand_ins(
+    context: DataFrame, events: DataFrame, days: Collection[Day], wanted: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Add a row for the last steps of the ``wanted`` accounts before and between the days of the context.
+
+    Its other party gets a name that no account has, so that it is history for one side only.
+    """
+    known = with_neighbours(days, -1) - {None}
+    if not known:
+        return context
+    if earlier is None:
+        earlier = last_seen(by_side(events_between(events, end_day=min(known)), "step"))
+    if len(known) <= max(known) - min(known):
+        skipped = with_event_date(events_between(events, min(known), max(known))).where(~on_days(known))
+        earlier = earlier.union(last_seen(by_side(skipped, "step"), daily=True))
+    nobody = f"concat_ws(':', '{uuid.uuid4()}', account)"
+    parties = [f"if(side = '{side}', account, {nobody}) AS entity_{side}" for side in ("orig", "dest")]
+    stand_ins = pin(narrow_to_keys(earlier, by_side(wanted), ACCOUNT.key).selectExpr("step", *parties))
+    return context.unionByName(stand_ins, allowMissingColumns=True)
 
 
 def feature_columns(table: DataFrame) -> list[str]:

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.clock import idle_seconds
+from ledgersieve.functions.clock import STEPS_PER_DAY, idle_seconds
 from ledgersieve.operators.skew import BusyKeys, find_busy_keys, join_lookup
 from ledgersieve.sources.storage import pin
 
@@ -72,6 +72,12 @@ def by_side(events: DataFrame, *columns: str) -> DataFrame:
     return events.selectExpr("stack(2, 'orig', entity_orig, 'dest', entity_dest) AS (side, account)", *columns)
 
 
+def last_seen(sightings: DataFrame, daily: bool = False) -> DataFrame:
+    """Of rows with ``side``, ``account`` and ``step``, each account's latest, or its latest of each day."""
+    day = [F.expr(f"floor(step / {STEPS_PER_DAY}) AS day")] if daily else []
+    return sightings.where("step IS NOT NULL").groupBy(*ACCOUNT.key, *day).agg(F.max("step").alias("step")).drop("day")
+
+
 def past(group: Sequence[str], hours: int) -> WindowSpec:
     """The rows of the same group that are 1 to ``hours`` steps earlier."""
     return Window.partitionBy(*group).orderBy("step").rangeBetween(-hours, -1)

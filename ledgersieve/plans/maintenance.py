@@ -1,14 +1,31 @@
 """Keeping stored tables current from the feed. Only days that change are rewritten."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.clock import step_time
+from ledgersieve.functions.clock import step_time, to_day
 from ledgersieve.functions.fingerprint import identity_text
+from ledgersieve.operators.events import EVENT_COLUMNS
+from ledgersieve.operators.features import build_features
 from ledgersieve.operators.feed import latest_versions, merge_versions, new_transactions
-from ledgersieve.operators.history import ACCOUNT, LOOKBACK_HOURS, History, by_side, hourly_totals, velocity
-from ledgersieve.sources.daily_table import DailyTable, day_sizes, distinct_days, gather_days, on_days, with_event_date
-from ledgersieve.sources.storage import pin
+from ledgersieve.operators.history import ACCOUNT, LOOKBACK_HOURS, History, by_side, hourly_totals, past, velocity
+from ledgersieve.operators.skew import narrow_to_keys
+from ledgersieve.plans.features import write_feature_days
+from ledgersieve.sources.daily_table import (
+    DailyTable,
+    Day,
+    day_sizes,
+    distinct_days,
+    events_between,
+    events_on,
+    gather_days,
+    on_days,
+    with_event_date,
+    with_neighbours,
+)
+from ledgersieve.sources.storage import pin, read_marker, write_json
 
 _STORED_HISTORY = History("", ACCOUNT.key, hours=(LOOKBACK_HOURS,), recency=False)
 
@@ -25,35 +42,123 @@ def merge_feed(table: DailyTable, messages: DataFrame) -> DataFrame:
 
     Merging the same messages again changes nothing, and a merge that was stopped can be run again.
     """
+    changes = _find_changes(table, messages)
+    staged = _apply_changes(table, changes)
+    return staged.unionByName(table.read().where(~on_days(changes.days)).withColumn("change", F.lit("kept")))
+
+
+@dataclass(frozen=True)
+class _Changes:
+    """The delivered versions that differ from the table, those of them that are new, and the days that they alter."""
+
+    versions: DataFrame
+    inserted: DataFrame
+    days: list[Day]
+
+
+def _find_changes(table: DailyTable, messages: DataFrame) -> _Changes:
     table.recover()
     latest = pin(latest_versions(messages))
     # An id hashes a text that begins with the step. So stored rows with that id lie on that step's
     # day, or have no step.
     leading_step = F.coalesce("step", F.substring_index(identity_text(), "|", 1).try_cast("int"))
     in_reach = on_days([*distinct_days(latest.select(step_time(leading_step).alias("event_time"))), None])
-    merged = with_event_date(merge_versions(table.read().where(in_reach), latest))
-    staged = table.rewrite(merged, changed="change != 'kept'")
-    return staged.unionByName(table.read().where(~in_reach).withColumn("change", F.lit("kept")))
+    changed = pin(merge_versions(table.read().where(in_reach), latest).where("change != 'kept'"))
+    versions = latest.join(changed.select("event_id").distinct(), "event_id", "left_semi")
+    return _Changes(versions, changed.where("change = 'inserted'"), distinct_days(changed))
+
+
+def _apply_changes(table: DailyTable, changes: _Changes) -> DataFrame:
+    merged = merge_versions(events_on(table.read(), changes.days), changes.versions)
+    return table.rewrite(with_event_date(merged), changed="change != 'kept'")
+
+
+@dataclass(frozen=True)
+class FeatureStore:
+    """A folder with the daily tables ``events`` and ``features``, which :meth:`apply` keeps equal to a full build."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def events(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/events")
+
+    @property
+    def features(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/features")
+
+    def create(self, events: DataFrame) -> None:
+        """Replace both tables."""
+        stored = store_events(events, self.events.path).read()
+        self.features.create(gather_days(with_event_date(build_features(stored)), day_sizes(stored)))
+
+    def apply(self, messages: DataFrame) -> list[Day]:
+        """Merge a feed into the events and rebuild the days of the model table that this changes. Returns those days.
+
+        They are noted before the events change and until they are rebuilt, so the next run finishes a stopped one.
+        """
+        marker = f"{self.features.path}/_pending.json"
+        changes = _find_changes(self.events, messages)
+        unfinished = read_marker(self.spark, marker).get("days", [])
+        days = list({*unfinished, *changes.days, *_days_revised_by(changes.inserted, self.events.read())})
+        if changes.days:
+            write_json(self.spark, marker, {"days": days})
+            _apply_changes(self.events, changes)
+        if days:
+            merged = self.events.read()
+            write_feature_days(merged, self.features, days, day_sizes(merged))
+            write_json(self.spark, marker, {})
+        return days
+
+    def apply_daily(self, messages: DataFrame) -> None:
+        """Catch up on a feed with one run of :meth:`apply` per date of receipt, oldest first."""
+        for day in distinct_days(messages.select(F.col("received_at").alias("event_time"))):
+            self.apply(messages.where(to_day(F.col("received_at").cast("date")).eqNullSafe(day)))
+
+
+def _days_revised_by(inserted: DataFrame, stored: DataFrame) -> list[Day]:
+    """The days with an event that gains an inserted one in its 24 hours, or as the one before it."""
+    days = [day for day in distinct_days(inserted) if day is not None]
+    if not days:
+        return []
+    new = by_side(inserted.where("step IS NOT NULL"), "bigint(step) AS step", "true AS is_new")
+    later = by_side(events_between(stored, days[0]), "bigint(step)", "false")
+    hours = new.union(narrow_to_keys(later, new, ACCOUNT.key)).groupBy(*ACCOUNT.key, "step")
+    hours = hours.agg(F.bool_or("is_new").alias("has_new"), F.bool_and("is_new").alias("is_new"))
+    gains_history = F.bool_or("has_new").over(past(ACCOUNT.key, LOOKBACK_HOURS))
+    follows_new_hour = F.lag("is_new").over(Window.partitionBy(*ACCOUNT.key).orderBy("step"))
+    revised = hours.withColumn("revised", gains_history | follows_new_hour).where("revised")
+    return distinct_days(revised.select(step_time(F.col("step")).alias("event_time")))
 
 
 def store_history(events: DataFrame, path: str) -> DailyTable:
     """Replace the table of 24-hour history per ``side``, ``account`` and ``step``."""
     table = DailyTable(events.sparkSession, path)
     table.create(gather_days(_history(_entries(events))))
+    _applied(table).create(with_event_date(events.select(*EVENT_COLUMNS).limit(0)))
     return table
 
 
+def _applied(history: DailyTable) -> DailyTable:
+    """The transactions that refreshes have taken from feeds, which the events may still lack."""
+    return DailyTable(history.spark, f"{history.path}/_feeds/applied")
+
+
 def refresh_history(table: DailyTable, events: DataFrame, messages: DataFrame) -> DataFrame:
-    """Bring stored history up to ``events`` plus the transactions that only ``messages`` hold.
+    """Bring stored history up to ``events`` plus the transactions of this and all earlier feeds.
 
-    Returns the stored rows that were stale, with their old and new values. A new transaction affects
-    its own day and the next, so only those are recomputed, and rewritten only if they differ.
+    It makes no difference whether a feed has been merged into ``events`` already. A transaction affects
+    its own day and the next, so only those are recomputed, and rewritten only if their hourly counts differ.
+    Returns the stored rows that were stale, with their old and new values.
     """
     table.recover()
-    events = with_event_date(events)
-    new = pin(new_transactions(events.where(on_days(distinct_days(messages))), messages))
-    affected = {day + offset for day in distinct_days(new) for offset in (0, 1)}
-    context = events.where(on_days(affected | {day - 1 for day in affected}))
+    applied, days = _applied(table), set(distinct_days(messages)) - {None}
+    known = events_on(events, days).unionByName(events_on(applied.read(), days), allowMissingColumns=True)
+    applied.append(gather_days(with_event_date(pin(new_transactions(known, messages)))))
+    affected, nearby = with_neighbours(days, 1), with_neighbours(days, -1, 1)
+    context = events_on(events, nearby)
+    new = new_transactions(context, events_on(applied.read(), nearby))
 
     # Stored rows ride through the same aggregation with no weight, which spares a join.
     old_columns = {name: f"old_{name}" for name in ("n", *_STORED_HISTORY.columns)}

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgersieve.models.saved import Model, load_model
 from ledgersieve.operators.budgets import FINAL_BUDGET
-from ledgersieve.operators.features import build_features_between
+from ledgersieve.operators.features import build_features_for
 from ledgersieve.operators.feed import new_transactions
 from ledgersieve.operators.queues import flag_top
+from ledgersieve.sources.daily_table import distinct_days, events_on
 from ledgersieve.sources.predictions import RAW_SCORE
-from ledgersieve.sources.storage import one_row, pin, write_table
+from ledgersieve.sources.storage import pin, write_table
 
 _SCORES = (RAW_SCORE, "p_uncal", "p_cal")
 _DELIVERY_CONTEXT = ("amount", "orig_cnt_24h", "dest_cnt_24h", "pair_cnt_24h")
@@ -35,11 +36,10 @@ def score_deliveries(
     under ``out`` and returns the scores.
     """
     model = load_model(events.sparkSession, model_folder)
-    new = pin(new_transactions(events, messages).withColumn("is_new", F.lit(True)))
-    count, first, last = one_row(new.selectExpr("count(*)", "coalesce(min(step), 0)", "coalesce(max(step), 0)"))
-    features = build_features_between(events.unionByName(new, allowMissingColumns=True), first, last, keep=["is_new"])
-    scores = model.score(features.where("is_new")).select("event_id", "event_time", *_DELIVERY_CONTEXT, RAW_SCORE)
-    if count:
+    new = pin(new_transactions(events_on(events, distinct_days(messages)), messages))
+    features = build_features_for(new, events)
+    scores = model.score(features).select("event_id", "event_time", *_DELIVERY_CONTEXT, RAW_SCORE)
+    if not new.isEmpty():
         flagged = flag_top(pin(scores), RAW_SCORE, k_frac)
     else:
         flagged = scores.where("false").selectExpr("*", "0 AS flagged", "bigint(NULL) AS rank")

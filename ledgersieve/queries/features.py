@@ -7,8 +7,8 @@ from ledgersieve.operators import accounts, audits, profiles
 from ledgersieve.operators.features import FEATURE_COLUMNS, build_features
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, History, by_side, with_history
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
-from ledgersieve.plans.maintenance import refresh_history, store_history
-from ledgersieve.queries.tables import load_events, load_messages
+from ledgersieve.plans.maintenance import FeatureStore, refresh_history, store_history
+from ledgersieve.queries.tables import daily_events, load_events, load_messages
 from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.storage import scratch_folder
 
@@ -64,15 +64,23 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_history_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history rows that late transactions made stale, before and after their repair."""
-    events = load_events(spark, data_dir)
+    events = daily_events(spark, data_dir)
     table = store_history(events, scratch_folder(spark, "history"))
     return refresh_history(table, events, load_messages(spark, data_dir))
 
 
+def maintain_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model table after one maintenance run for each day of the feed."""
+    store = FeatureStore(spark, scratch_folder(spark, "store"))
+    store.create(load_events(spark, data_dir))
+    store.apply_daily(load_messages(spark, data_dir))
+    return store.features.read().drop("event_date")
+
+
 def backfill_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per day of the model table, after it is backfilled into daily partitions."""
     path = scratch_folder(spark, "features")
-    backfill_features(load_events(spark, data_dir), path)
+    backfill_features(daily_events(spark, data_dir), path)
     return daily_totals(DailyTable(spark, path).read())
 
 

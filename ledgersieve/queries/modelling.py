@@ -14,7 +14,7 @@ from ledgersieve.plans.selection import search_regularization, walk_forward
 from ledgersieve.plans.training import TrainingOptions, calibrate_predictions, fit_model, train_models
 from ledgersieve.plans.triage import run_triage
 from ledgersieve.queries.features import build_feature_table
-from ledgersieve.queries.tables import load, load_events, load_messages, table_path
+from ledgersieve.queries.tables import daily_events, load, load_messages, table_path
 from ledgersieve.sources.predictions import HELD_OUT_SPLITS, LOGISTIC, RAW_SCORE, TREES, PredictionFolder, stack_splits
 from ledgersieve.sources.storage import local_table, scratch_folder, shared_folder
 
@@ -130,7 +130,7 @@ def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree scores of the feed's new transactions, with the top 1.5% flagged for review."""
     out = scratch_folder(spark, "deliveries")
     fit_trees_on_transactions(spark, data_dir, f"{out}/model")
-    events, messages = load_events(spark, data_dir), load_messages(spark, data_dir)
+    events, messages = daily_events(spark, data_dir), load_messages(spark, data_dir)
     return score_deliveries(events, messages, f"{out}/model", out).drop("rank")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.operators.events import to_events
 from ledgersieve.operators.feed import to_messages
-from ledgersieve.sources.storage import read_table
+from ledgersieve.plans.maintenance import store_events
+from ledgersieve.sources.storage import read_table, scratch_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,11 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_events(load(spark, data_dir, "raw_txns"))
 
 
+def daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events stored by day, as incremental jobs want them: these then read only the days that they need."""
+    return store_events(load_events(spark, data_dir), scratch_folder(spark, "events")).read()
+
+
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``txn_deliveries`` as canonical events with their message id and time of receipt."""
     return to_messages(load(spark, data_dir, "txn_deliveries"))

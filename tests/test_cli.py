@@ -48,6 +48,7 @@ def test_options_reach_the_training_job_and_the_partition_column_is_no_feature(s
         ("audit {work}/events", "bad_rows_timestamp"),
         ("audit {work}/events --features {work}/features", "hours_too_high"),
         ("merge {data}/txn_deliveries.parquet {work}/merged --create-from {work}/events", "inserted"),
+        ("maintain {data}/txn_deliveries.parquet {work}/store --create-from {work}/events", "2020-02-01"),
         ("refresh {work}/events {data}/txn_deliveries.parquet {work}/history --create", "new_cnt_24h"),
         ("experiment {data}/custom_features.parquet {work}/log " + QUICK_TREES, "valid_cost"),
         ("learning-curve {work}/features {work}/traced --rows-per-class 500 " + QUICK_TREES, "plateau"),

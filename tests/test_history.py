@@ -2,7 +2,7 @@
 
 import random
 
-from ledgersieve.operators.features import build_features, build_features_between
+from ledgersieve.operators.features import build_features, build_features_on
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, with_history
 from ledgersieve.plans.features import store_features
 from ledgersieve.sources.storage import local_table, read_json
@@ -74,9 +74,10 @@ def test_later_events_never_change_earlier_features(spark):
     assert_same_rows(build_features(events_of(spark, txns)).where("step < 60"), earlier)
 
 
-def test_a_range_of_steps_gets_the_same_rows_as_in_a_full_build(spark, both_plans):
+def test_some_days_get_the_same_rows_as_in_a_full_build(spark, both_plans):
     events = events_of(spark, awkward_txns(random.Random(3), 300, range(300)))
-    assert_same_rows(build_features_between(events, 200, 250), build_features(events).where("step BETWEEN 200 AND 250"))
+    expected = build_features(events).where("step IS NULL OR step div 24 IN (3, 8, 9)")
+    assert_same_rows(build_features_on(events, [3, 8, 9, None]), expected)
 
 
 def test_storing_features_records_their_health(spark, out):

@@ -7,19 +7,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.operators import features
 from ledgersieve.operators.curves import score_levels
-from ledgersieve.operators.features import build_features
+from ledgersieve.operators.features import build_features, build_features_for, build_features_on
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, with_history
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import Scores
 from ledgersieve.operators.skew import find_busy_keys, join_lookup, narrow_to_keys
 from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.queries.features import build_feature_table, pair_velocity
-from ledgersieve.queries.tables import load_events
+from ledgersieve.queries.loading import ingest_transactions
+from ledgersieve.queries.tables import daily_events, load_events
 from ledgersieve.sources.daily_table import day_sizes, gather_days
 from ledgersieve.sources.storage import local_table
 from ledgersieve.tuning import BROADCAST_BYTES
-from tests.building import settings
+from tests.building import Txn, events_of, settings
 from tests.comparing import assert_same_rows
 
 ROWS = 160_000
@@ -122,3 +124,23 @@ def test_scans_read_only_the_columns_and_periods_that_are_used(spark, tiny_dir):
     assert "ReadSchema: struct<step:bigint,name_orig:string,name_dest:string>" in plan
     table = build_feature_table(spark, tiny_dir)
     assert "LessThan(step" in plan_of(Cutoffs.of(table).labelled(table, "train"))
+
+
+def test_building_one_day_filters_the_scan_of_stored_events(spark, tiny_dir):
+    plan = plan_of(build_features_on(ingest_transactions(spark, tiny_dir), [10]))
+    assert "GreaterThanOrEqual(step,216), LessThan(step,264)" in plan
+    plan = plan_of(build_features_on(daily_events(spark, tiny_dir), [10]))
+    assert "2020-01-11" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+
+
+def test_only_the_accounts_and_days_of_new_events_are_windowed(spark, monkeypatch):
+    others = [Txn(step, name_orig="B", name_dest="Y") for step in range(300)]
+    windowed = []
+
+    def recording(rows, keep):
+        windowed.append(rows)
+        return build_features(rows, keep)
+
+    monkeypatch.setattr(features, "build_features", recording)
+    build_features_for(events_of(spark, [Txn(50), Txn(290)]), events_of(spark, [*others, Txn(100), Txn(101), Txn(280)]))
+    assert sorted(row.step for row in windowed[0].collect()) == [50, 101, 101, 280, 290]
