@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgersieve.models.calibration import CALIBRATORS
 from ledgersieve.models.trees import TreeOptions
-from ledgersieve.operators.audits import audit_leakage, audit_stored_counts
+from ledgersieve.operators.audits import audit_leakage
 from ledgersieve.operators.budgets import SWEEP_BUDGETS, evaluate_budgets
 from ledgersieve.operators.decisions import Costs
 from ledgersieve.operators.events import SAMPLE_SEED, preview
 from ledgersieve.operators.feed import to_messages
 from ledgersieve.operators.profiles import feature_health, top_event_types
+from ledgersieve.operators.reconciliation import audit_stored_features
 from ledgersieve.plans.evaluation import POLICIES, Policy, evaluate
 from ledgersieve.plans.experiments import log_run, rank_features, read_log, trace_boosting
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
@@ -164,7 +165,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check that no event has itself or a simultaneous one in its history."""
     events = read_table(spark, args.events)
-    return audit_stored_counts(read_table(spark, args.features), events) if args.features else audit_leakage(events)
+    return audit_stored_features(read_table(spark, args.features), events) if args.features else audit_leakage(events)
 
 
 @_command("merge DELIVERIES TABLE", _option("--create-from", "first replace TABLE by these events", metavar="EVENTS"))

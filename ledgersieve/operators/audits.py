@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.history import LOOKBACK_HOURS, PAIR, RECEIVER, SENDER, History, hourly_totals, past, velocity
+from ledgersieve.operators.history import LOOKBACK_HOURS, SENDER, hourly_totals, past
 from ledgersieve.sources.predictions import HELD_OUT_SPLITS, ROW_COLUMNS, SCORE_COLUMNS
 from ledgersieve.sources.storage import local_table
 from ledgersieve.validation import require_columns
@@ -57,43 +57,6 @@ def audit_leakage(events: DataFrame) -> DataFrame:
     return windows.agg(*[F.zeroifnull(F.expr(total)).try_cast("long").alias(name) for name, total in totals.items()])
 
 
-def audit_stored_counts(model_table: DataFrame, events: DataFrame) -> DataFrame:
-    """Reconcile the rolling counts of a stored model table with its events, hour by hour.
-
-    :func:`audit_leakage` checks the window's definition; this checks what a model will read. For
-    each count feature, the stored values of an hour must add up to what the accounts' hourly totals
-    imply. ``hours_too_high`` points to a leak or to doubled rows, and ``hours_too_low`` to a table
-    that was built before late events came in.
-    """
-    histories = (SENDER, RECEIVER, PAIR)
-    features = [name for history in histories for name in history.count_columns]
-    require_columns(model_table, ["step", *features], "the model table")
-    stored = _sum_per_hour(model_table, {name: F.col(name).cast(_WIDE_COUNT) for name in features})
-    implied = reduce(DataFrame.union, [_implied_totals(events, history) for history in histories])
-    return (
-        stored.union(implied.withColumn("total", -F.col("total")))
-        .groupBy("feature", "step")
-        .agg(F.sum("total").alias("excess"))
-        .groupBy("feature")
-        .agg(
-            F.expr("count(*) AS hours"),
-            F.expr("count_if(excess > 0) AS hours_too_high"),
-            F.expr("count_if(excess < 0) AS hours_too_low"),
-            F.expr("int(min(step) FILTER (WHERE excess != 0)) AS first_bad_step"),
-        )
-    )
-
-
-def _implied_totals(events: DataFrame, history: History) -> DataFrame:
-    hours = hourly_totals(events, history.key).withColumns(velocity(history, history.key, rows="n"))
-    return _sum_per_hour(hours, {name: F.col("n").cast(_WIDE_COUNT) * F.col(name) for name in history.count_columns})
-
-
-def _sum_per_hour(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    sums = rows.groupBy("step").agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    return sums.unpivot("step", list(values), "feature", "total")
-
-
 def check_prediction_tables(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """Sizes, time ranges and agreement of prediction tables, given by model and then by split.
 

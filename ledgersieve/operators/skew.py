@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ledgersieve.sources.storage import one_row, pin
 from ledgersieve.tuning import broadcast_bytes, shuffle_width, task_rows
@@ -106,11 +106,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
-    """The memory that a table of scalars, texts and number arrays takes as a hash table."""
+    """The memory that a table of scalars, texts and arrays takes as a hash table."""
     parts = [str(32 + 16 * len(frame.schema))]
     for field in frame.schema:
         if isinstance(field.dataType, StringType):
             parts.append(f"coalesce(2L * octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+            parts.append(f"coalesce(2L * octet_length(to_json(`{field.name}`)), 0)")
         elif isinstance(field.dataType, ArrayType):
             parts.append(f"coalesce(8L * array_size(`{field.name}`), 0)")
     return one_row(frame.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0) AS size")).size

@@ -6,9 +6,10 @@ from ledgersieve.functions import transaction
 from ledgersieve.operators import accounts, audits, profiles
 from ledgersieve.operators.features import FEATURE_COLUMNS, build_features
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, History, by_side, with_history
+from ledgersieve.operators.reconciliation import audit_stored_features
 from ledgersieve.plans.features import backfill_features, daily_totals, store_features, store_snapshot
 from ledgersieve.plans.maintenance import FeatureStore, refresh_history, store_history
-from ledgersieve.queries.tables import daily_events, load_events, load_messages
+from ledgersieve.queries.tables import daily_events, load, load_events, load_messages
 from ledgersieve.sources.daily_table import DailyTable
 from ledgersieve.sources.storage import scratch_folder
 
@@ -97,5 +98,5 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the rolling counts in the stored model table agree with the transactions in every hour."""
-    return audits.audit_stored_counts(build_feature_table(spark, data_dir), load_events(spark, data_dir))
+    """The rows of an archived model table that leak, are stale, or are missing or surplus, and in which feature."""
+    return audit_stored_features(load(spark, data_dir, "archive_features"), load(spark, data_dir, "archive_events"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgersieve.operators.events import to_events
 from ledgersieve.operators.feed import to_messages
+from ledgersieve.operators.history import PAIR, RECEIVER, SENDER
 from ledgersieve.sources.storage import local_table
 from ledgersieve.streaming.runtime import DELIVERY_SCHEMA, RAW_SCHEMA, prediction_schema
 from ledgersieve.tuning import BROADCAST_BYTES, TASK_ROWS
@@ -153,10 +154,24 @@ def write_awkward_folder(folder: Path) -> None:
     write_parquet(folder / "csv_lines.parquet", lines, LINES_SCHEMA)
     write_parquet(folder / "custom_features.parquet", _feature_rows(rng), CUSTOM_SCHEMA)
     write_parquet(folder / "eval_settings.parquet", _requests(), SETTINGS_SCHEMA)
+    _write_archive(folder, stored, random.Random(8))
     for split, first_step, count in (("valid", 1560, 211), ("test", 1600, 300)):
         _write_predictions(folder, split, rng, first_step, count)
 
 
+def _write_archive(folder: Path, txns: list[Txn], rng: random.Random) -> None:
+    """Events, and a model table that is corrupted on purpose: guessed values, and rows that are lost or doubled."""
+    events = [(txns.index(txn), txn.step, txn.amount, txn.name_orig, txn.name_dest) for txn in txns]
+    schema = "event_id bigint, step int, amount double, entity_orig string, entity_dest string"
+    write_parquet(folder / "archive_events.parquet", events, schema)
+    types = {name: "bigint" if "cnt" in name else "double" for name in SENDER.columns + RECEIVER.columns + PAIR.columns}
+    guesses = {"bigint": [0, 0, 1, 2, None], "double": [0.0, 0.0, -1.0, 3600.0, math.nan, None]}
+    keys = [event[:2] for event in [*events[20:], *events[-30:], (-1, 5)]]
+    rows = [(*key, *[rng.choice(guesses[kind]) for kind in types.values()]) for key in keys]
+    columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    write_parquet(folder / "archive_features.parquet", rows, f"event_id bigint, step int, {columns}")
+
+
 def _feature_rows(rng: random.Random) -> list[tuple]:
     rows = []
     for number in range(120):

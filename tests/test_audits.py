@@ -1,17 +1,17 @@
 """The audits find the faults that they are there for."""
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgersieve.operators import audits
+from ledgersieve.operators import audits, history
 from ledgersieve.operators.features import build_features
+from ledgersieve.operators.reconciliation import audit_stored_features
+from ledgersieve.queries.tables import load_events
 from ledgersieve.sources.predictions import LOGISTIC, TREES, PredictionFolder
 from tests.building import Txn, events_of
 from tests.comparing import assert_same_rows
 
 TXNS = [Txn(1), Txn(2), Txn(2, amount=3.0), Txn(20, name_orig="B"), Txn(None)]
-FAULTS = "hours_too_high + hours_too_low > 0"
 
 
 def test_a_window_that_reaches_the_current_hour_fails_the_leakage_audit(spark, monkeypatch):
@@ -21,17 +21,40 @@ def test_a_window_that_reaches_the_current_hour_fails_the_leakage_audit(spark, m
     assert (found.n, found.bad_rows_timestamp, found.bad_rows_window_boundary) == (5, 4, 5)
 
 
-def test_a_leak_in_a_stored_feature_shows_as_hours_that_are_too_high(spark):
-    events = events_of(spark, TXNS)
-    with_own_hour = F.count("*").over(Window.partitionBy("entity_orig").orderBy("step").rangeBetween(-6, 0))
-    leaking = build_features(events, keep=["entity_orig"]).withColumn("orig_cnt_6h", with_own_hour)
-    assert_same_rows(audits.audit_stored_counts(leaking, events).where(FAULTS), [("orig_cnt_6h", 4, 3, 0, 1)])
+def findings(model_table, events):
+    return audit_stored_features(model_table, events).groupBy("step", "finding").sum("rows")
 
 
-def test_features_from_before_a_late_event_show_as_hours_that_are_too_low(spark):
-    stale = build_features(events_of(spark, TXNS))
-    found = audits.audit_stored_counts(stale, events_of(spark, [*TXNS, Txn(10, name_orig="B", name_dest="Y")]))
-    assert_same_rows(found.where(FAULTS), [("orig_cnt_24h", 5, 0, 1, 20)])
+def test_a_right_model_table_has_no_findings(spark, awkward_dir, both_plans):
+    same_id = events_of(spark, [Txn(5, name_orig=None, name_dest="busy"), Txn(5, name_orig="busy", name_dest=None)])
+    events = load_events(spark, awkward_dir).union(same_id)
+    assert_same_rows(findings(build_features(events), events), [])
+
+
+def test_a_build_whose_window_looks_ahead_is_found_out(spark, monkeypatch):
+    past, events = history.past, events_of(spark, [Txn(1), Txn(4, name_dest="Y")])
+    monkeypatch.setattr(history, "past", lambda key, hours: past(key, hours).rangeBetween(1, 3))
+    found = findings(build_features(events), events).where("step = 1")
+    assert_same_rows(found, [(1, name, 1) for name in history.SENDER.without_recency().columns])
+
+
+def test_a_leaking_amount_a_wrong_recency_and_offsetting_errors_are_all_reported(spark):
+    events = events_of(spark, [*TXNS, Txn(20, name_orig="C", name_dest="Y")])
+    faults = {
+        "dest_amt_sum_24h": "dest_amt_sum_24h + if(step = 1, amount, 0)",
+        "orig_time_since_last_s": "if(step = 2, 3600, orig_time_since_last_s)",
+        "dest_time_since_last_s": "if(step = 2, 0, dest_time_since_last_s)",
+        "dest_cnt_24h": "if(step = 20, 3 - dest_cnt_24h, dest_cnt_24h)",
+    }
+    faulty = build_features(events).withColumns({name: F.expr(value) for name, value in faults.items()})
+    assert_same_rows(findings(faulty, events), list(zip([1, 2, 2, 20], faults, [1, 1, 1, 2], strict=True)))
+
+
+def test_a_late_event_shows_as_a_missing_row_and_as_stale_features_after_it(spark):
+    stale = build_features(events_of(spark, [*TXNS, Txn(99, name_orig="D", name_dest="Z")]))
+    found = findings(stale, events_of(spark, [*TXNS, Txn(10, name_orig="B", name_dest="Y")]))
+    outdated = [(20, f"orig_{name}", 1) for name in ("cnt_24h", "amt_sum_24h", "time_since_last_s")]
+    assert_same_rows(found, [(10, "missing_row", 1), (99, "surplus_row", 1), *outdated])
 
 
 def test_the_table_check_reports_an_empty_table_but_refuses_a_missing_column(spark, tiny_dir):

@@ -46,7 +46,7 @@ def test_options_reach_the_training_job_and_the_partition_column_is_no_feature(s
         ("features {work}/events {work}/whole", "fraud_rate"),
         ("snapshot {work}/events {work}/snapshot", "orig"),
         ("audit {work}/events", "bad_rows_timestamp"),
-        ("audit {work}/events --features {work}/features", "hours_too_high"),
+        ("audit {work}/events --features {work}/features", "finding"),
         ("merge {data}/txn_deliveries.parquet {work}/merged --create-from {work}/events", "inserted"),
         ("maintain {data}/txn_deliveries.parquet {work}/store --create-from {work}/events", "2020-02-01"),
         ("refresh {work}/events {data}/txn_deliveries.parquet {work}/history --create", "new_cnt_24h"),
