@@ -213,6 +213,12 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 class Scratch:
     """A new folder in the shared folder, for a job's intermediate tables. Leaving the ``with`` block removes it."""
 
@@ -224,8 +230,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, location = _locate(self.spark, self._folder)
-        file_system.delete(location, True)
+        remove_own_folder(self.spark, self._folder)
 
     def path(self, name: str) -> str:
         """An unused path inside the folder."""

@@ -39,9 +39,9 @@ def keep_hourly_queues(
     hour_start = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))")
     rows = predictions.select(hour_start.alias("hour_start"), *ROW_COLUMNS, score_col)
 
-    def requeue(batch: DataFrame, queued: DataFrame | None) -> DataFrame:
-        if queued is not None:
-            touched = queued.join(batch.select("hour_start").distinct(), "hour_start", "left_semi")
+    def requeue(batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id:
+            touched = table.read(batch_id).join(batch.select("hour_start").distinct(), "hour_start", "left_semi")
             batch = batch.unionByName(touched.drop("rank"))
         return _top_of_each_hour(batch, score_col, capacity)
 

@@ -1,16 +1,20 @@
 """Rolling counts and amounts per receiver and hour, revised when rows come late.
 
 The table itself is the state. A state store is read by key, and a late row needs the 48 hours
-around it.
+around it. So a batch reads the days that it touches and their neighbours.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.clock import step_time
 from ledgersieve.operators.events import to_events
 from ledgersieve.operators.history import LOOKBACK_HOURS, RECEIVER, hourly_totals, past, velocity
 from ledgersieve.operators.skew import narrow_to_keys
-from ledgersieve.sources.storage import one_row, pin
+from ledgersieve.sources.daily_table import distinct_days, with_neighbours
+from ledgersieve.sources.storage import pin
 from ledgersieve.streaming.runtime import StreamJob
 from ledgersieve.streaming.sinks import UpsertTable, revise_table
 
@@ -22,17 +26,17 @@ _SCHEMA = """
 def track_receiver_velocity(raw: DataFrame, out: str, every: str | None = None) -> StreamJob:
     """Keep one row per receiver and step: its own ``n`` and ``amount``, and its history features."""
     events = to_events(raw).where("step IS NOT NULL").select(*RECEIVER.key, "step", "amount")
-    table = UpsertTable(raw.sparkSession, f"{out}/table", _SCHEMA, [*RECEIVER.key, "step"])
-    return revise_table(events, table, revised_hours, out, every)
+    table = UpsertTable(raw.sparkSession, f"{out}/table", _SCHEMA, [*RECEIVER.key, "step"], by_day=True)
+    return revise_table(events, table, partial(revised_hours, table), out, every)
 
 
-def revised_hours(events: DataFrame, stored: DataFrame | None) -> DataFrame:
+def revised_hours(table: UpsertTable, events: DataFrame, batch_id: int) -> DataFrame:
     """The rows that new events change: those of their own hours and of the 24 hours after them."""
     hours = hourly_totals(events, RECEIVER.key).withColumn("is_new", F.lit(True))
-    if stored is not None:
+    if batch_id:
         arrived = pin(hours)
-        first, last = one_row(arrived.agg(F.min("step") - LOOKBACK_HOURS, F.max("step") + LOOKBACK_HOURS))
-        nearby = narrow_to_keys(stored.where(F.col("step").between(first, last)), arrived, RECEIVER.key)
+        days = with_neighbours(distinct_days(arrived.withColumn("event_time", step_time(F.col("step")))), -1, 1)
+        nearby = table.read(batch_id, days, partial(narrow_to_keys, wanted=arrived, keys=RECEIVER.key))
         both = arrived.union(nearby.selectExpr(*RECEIVER.key, "step", "n", "amount", "false"))
         hours = hourly_totals(both, RECEIVER.key, F.expr("bool_or(is_new) AS is_new"), rows="n")
     changed = F.bool_or("is_new").over(past(RECEIVER.key, LOOKBACK_HOURS).rangeBetween(-LOOKBACK_HOURS, 0))

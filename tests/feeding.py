@@ -1,7 +1,8 @@
 """Feeding a streaming job file by file, with a stop in between."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,3 +29,15 @@ def run_with_restart(
     for name in ("1", ".1.crc"):
         (out / "checkpoint" / "commits" / name).unlink()
     return deliver_and_run(range(2, len(pieces)))
+
+
+@contextmanager
+def unreadable(folder: str, partition: str) -> Iterator[None]:
+    """Corrupt a partition of every table under ``folder`` on purpose and for a while, so that reading it fails."""
+    contents = {file: file.read_bytes() for file in Path(folder).rglob(f"{partition}/*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from ledgersieve.operators.budgets import budget_threshold
 from ledgersieve.queries.statements import statement
@@ -14,9 +15,9 @@ from ledgersieve.sources.storage import local_table
 from ledgersieve.streaming import feed, predictions, sinks
 from ledgersieve.streaming.runtime import DELIVERY_SCHEMA, RAW_SCHEMA, prediction_schema, read_stream
 from ledgersieve.streaming.velocity import track_receiver_velocity
-from tests.building import settings
+from tests.building import Txn, settings, write_parquet
 from tests.comparing import assert_same_rows, run_sql
-from tests.feeding import run_with_restart
+from tests.feeding import run_with_restart, unreadable
 
 SCHEMAS = {
     "txn_deliveries": DELIVERY_SCHEMA,
@@ -101,3 +102,17 @@ def test_folding_old_batches_keeps_the_table_and_shortens_the_read(spark, out, m
         written += rows
         assert_same_rows(table.read(), list(dict(written).items()) if keys else written)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    table.upsert(local_table(spark, rows, table.schema), 5)
+    assert_same_rows(table.read(), list(dict(written).items()) if keys else written)
+    assert sorted(folder.name[-1] for folder in Path(out).iterdir()) == ["4", "5", "6"]
+
+
+def test_a_late_row_opens_only_the_days_around_it(spark, tmp_path, out):
+    def deliver(number: int, txns: list[Txn]) -> DataFrame:
+        write_parquet(tmp_path / f"{number}.parquet", txns, RAW_SCHEMA)
+        return track_receiver_velocity(read_stream(spark, f"{tmp_path}/*.parquet", RAW_SCHEMA), out).finish()
+
+    deliver(0, [Txn(30), Txn(130), Txn(230)])
+    with unreadable(out, "event_date=2020-01-06"):
+        table = deliver(1, [Txn(20), Txn(245)])
+    assert_same_rows(table.select("step", "dest_cnt_24h"), [(20, 0), (30, 1), (130, 0), (230, 0), (245, 1)])
