@@ -86,16 +86,19 @@ def _read(spark: SparkSession, files: Sequence[str], layout: Layout, multiline:
     columns = [f"c{place}" for place in range(layout.width)]
     records = spark.read.option("columnPruning", False).csv(
         [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files],
-        schema=", ".join(f"{name} string" for name in columns),
+        schema=", ".join(f"{name} string" for name in [*columns, "malformed"]),
         sep=layout.separator,
         # Given both characters of a line end, the parser would also rewrite the line breaks inside quotes.
         lineSep=layout.line_end[-1],
         header=True,
         multiLine=multiline,
         escape='"',
-        mode="FAILFAST",
+        columnNameOfCorruptRecord="malformed",
         unescapedQuoteHandling="RAISE_ERROR",
     )
+    is_blank = F.concat_ws("", *columns) == "\r"
+    problem = F.raise_error(F.format_string("malformed record in %s: %s", "_metadata.file_path", "malformed"))
+    records = records.where(F.when(F.isnull("malformed"), True).when(is_blank, False).otherwise(problem))
     if layout.line_end == "\r\n":
         records = records.withColumn(columns[-1], F.regexp_replace(columns[-1], r"\r\z", ""))
     fields = [_typed(F.nullif(columns[place], F.lit("")), field) for field, place in zip(RAW_FIELDS, layout.places)]
