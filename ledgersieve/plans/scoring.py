@@ -1,7 +1,6 @@
 """Scoring with a saved model. Nothing here fits anything or reads a label."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgersieve.models.saved import Model, load_model
 from ledgersieve.operators.budgets import FINAL_BUDGET

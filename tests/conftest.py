@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -59,3 +60,24 @@ def both_plans(request, spark) -> Iterator[None]:
     """Run a test with the plans for small tables and again with those for large ones."""
     with settings(spark, LARGE_TABLE_PLANS if request.param == "large" else {}):
         yield
+
+
+@pytest.fixture
+def lost_shuffle_outputs(spark) -> Iterator[None]:
+    """Make Spark forget all shuffle outputs again and again, as it does with those of a lost executor.
+
+    The pauses grow, so that a job finishes even on a slow machine.
+    """
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose_outputs() -> None:
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    thread = threading.Thread(target=lose_outputs)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -41,8 +41,8 @@ def test_a_plateau_is_ten_rounds_without_a_clear_gain():
 
 
 def test_only_a_feature_that_the_model_needs_is_important(spark, both_plans):
-    columns = "if(id < 500, int(id % 5 = 0), NULL) AS label", "nullif(id % 5, 0) AS signal", "1 AS flat", "id % 2 AS even"
-    table = spark.range(520).selectExpr(*columns)
+    features = "nullif(id % 5, 0) AS signal", "1 AS flat", "id % 2 AS even"
+    table = spark.range(520).selectExpr("if(id < 500, int(id % 5 = 0), NULL) AS label", *features)
     model = TreeModel.fit(table.dropna(subset="label"), ["flat", "signal", "even"], TreeOptions(max_trees=2))
     first, *others = permutation_importance(model, table).collect()
     assert first[:3] == ("signal", 500, 1.0) and first.shuffled_ap == pytest.approx(0.2, abs=0.05)

@@ -1,8 +1,5 @@
 """Plans that salt, sample or number rows stay right when Spark has to compute stages again."""
 
-import threading
-from collections.abc import Iterator
-
 import pytest
 
 from ledgersieve.queries.catalog import all_queries
@@ -10,27 +7,6 @@ from ledgersieve.queries.statements import statement
 from tests.comparing import assert_same_table, run_sql
 
 
-@pytest.fixture
-def lost_shuffle_outputs(spark) -> Iterator[None]:
-    """Make Spark forget all shuffle outputs again and again, as it does with those of a lost executor.
-
-    The pauses grow, so that a job finishes even on a slow machine.
-    """
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose_outputs() -> None:
-        pause = 0.3
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    thread = threading.Thread(target=lose_outputs)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["build_feature_table", "strict_ranking", "pr_curve", "stream_ingest_events"])
 def test_lost_shuffle_outputs_change_no_result(spark, awkward_dir, large_table_plans, lost_shuffle_outputs, name):
     assert_same_table(all_queries()[name](spark, awkward_dir).toArrow(), run_sql(statement(name), awkward_dir))
