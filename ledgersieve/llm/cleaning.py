@@ -47,7 +47,8 @@ def cut_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         F.coalesce(updated[name].cast(kind), rows[name]).alias(name) if name in updated else rows[f"`{name}`"]
         for name, kind in rows.dtypes
     ]
-    return rows.join(cut, rows.doc_id == cut.doc_id, "left").where(F.isnull(cut.text) | cut.text.rlike(r"\S")).select(columns)
+    joined = rows.join(cut, rows.doc_id == cut.doc_id, "left")
+    return joined.where(F.isnull(cut.text) | cut.text.rlike(r"\S")).select(columns)
 
 
 def _only(documents: DataFrame, wanted: DataFrame) -> DataFrame:

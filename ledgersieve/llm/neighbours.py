@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm.documents import one_per_id
 from ledgersieve.llm.kmeans_tree import KMeansTree
-from ledgersieve.llm.tasks import Batches, each_group, map_batches, map_groups, offsets_of, places_in, run_bounds, sliced
+from ledgersieve.llm.tasks import (
+    Batches,
+    each_group,
+    map_batches,
+    map_groups,
+    offsets_of,
+    places_in,
+    run_bounds,
+    sliced,
+)
 from ledgersieve.sources.storage import local_table, stage
 from ledgersieve.validation import require_columns, require_share
 

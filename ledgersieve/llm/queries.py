@@ -79,7 +79,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter of them."""
     documents = load(spark, data_dir, "documents")
     found = identify_languages(documents, train_language_model(documents.where(~is_held_out())))
-    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+    found = found.withColumns({"held_out": is_held_out(), "n_spans": F.size("spans")})
+    return found.select("doc_id", "held_out", "lang_pred", "score", "n_spans")
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, with copies of a text together."""
-    placed = assign_shards(load(spark, data_dir, "documents"), shards=16)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    placed = assign_shards(load(spark, data_dir, "documents"), shards=16).withColumn("law", F.lit("bytes"))
+    return placed.selectExpr("doc_id", "size", "text_crc32", "law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

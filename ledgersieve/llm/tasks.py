@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -106,12 +107,19 @@ def _whole_groups(batches: Batches, key: str, batch_bytes: int) -> Batches:
 
 
 def sliced(batches: Batches, size: int) -> Batches:
-    """Cut batches into parts of about ``size`` bytes, and of one row at least."""
-    for batch in batches:
-        parts = max(1, -(-batch.nbytes // size))
-        rows = max(1, -(-len(batch) // parts))
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
+    """Cut batches into even parts of at most ``size`` bytes and one more row, however uneven their rows are."""
+    for batch in filter(len, batches):
+        starts = offsets_of(sum(map(_row_bytes, batch.columns)))
+        parts = -(-starts[-1] // size)
+        yield from (batch[start:end] for start, end in pairwise(run_bounds(starts[:-1] * parts // starts[-1])))
+
+
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(column.type):
+        return np.full(len(column), 8)
+    if pa.types.is_list(column.type):
+        return 8 + 8 * column.value_lengths().fill_null(0).to_numpy()
+    return 8 + pc.binary_length(column).fill_null(0).to_numpy()
 
 
 def python_rows(batch: pa.RecordBatch) -> Iterator[tuple]:

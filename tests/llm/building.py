@@ -47,8 +47,9 @@ def repetitive_texts(seed: int) -> dict[int, str | None]:
     texts = [*ODD_TEXTS, *[base] * 5, *[edited(rng, base, rng.randint(1, 6)) for _ in range(10)]]
     for _ in range(40):
         part = passage[rng.randint(0, 25) : rng.randint(55, 90)]
-        texts.append(rng.choice([" ", " ", "\n"]).join([*words(rng, rng.randint(0, 30), "ab"), *part, prose(rng, 9, "ab")]))
+        in_context = [*words(rng, rng.randint(0, 30), "ab"), *part, prose(rng, 9, "ab")]
+        texts.append(rng.choice([" ", " ", "\n"]).join(in_context))
     twice = prose(rng, 60)
-    texts += ["a" * 100, "b" * 101, "c" * 900, "é" * 130, "la " * 70, "la " * 49, "so " + "la " * 300, f"{twice} {twice}"]
+    texts += ["a" * 100, "b" * 101, "c" * 900, "é" * 130, "la " * 70, "la " * 49, "so " + "la " * 300]
     texts += [" ".join(rng.choices(["yes", "yes", "yes", "yes", "no"], k=150)) for _ in range(10)]
-    return numbered(rng, texts + [prose(rng, 80) for _ in range(10)])
+    return numbered(rng, [*texts, f"{twice} {twice}", *[prose(rng, 80) for _ in range(10)]])
