@@ -1,5 +1,6 @@
 """Checks of events, features and predictions. Findings are returned as rows and stop nothing."""
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 from itertools import product
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgersieve.operators.history import LOOKBACK_HOURS, SENDER, hourly_totals, past
 from ledgersieve.sources.predictions import HELD_OUT_SPLITS, ROW_COLUMNS, SCORE_COLUMNS
-from ledgersieve.sources.storage import local_table
+from ledgersieve.sources.storage import local_table, one_row, small_result
 from ledgersieve.validation import require_columns
 
+log = logging.getLogger(__name__)
+
 # Summed window sizes grow with the square of an account's rows, so they can pass 64 bits.
 _WIDE_COUNT = "decimal(18)"
 
@@ -37,7 +40,7 @@ def audit_leakage(events: DataFrame) -> DataFrame:
     ``bad_rows_timestamp`` counts rows whose history reaches their own step and should be 0.
     ``bad_rows_window_boundary`` counts rows for which both windows are equal, as is only right for
     rows without a step. All rows of a sender and step share their windows, so hourly totals are
-    audited. A total that passes 64 bits is null.
+    audited. A total that passes 64 bits is null, with a warning in the log.
     """
     strict = past(SENDER.key, LOOKBACK_HOURS)
     windows = hourly_totals(events, SENDER.key).select(
@@ -54,7 +57,11 @@ def audit_leakage(events: DataFrame) -> DataFrame:
         "strict_total": "sum(events * strict)",
         "inclusive_total": "sum(events * inclusive)",
     }
-    return windows.agg(*[F.zeroifnull(F.expr(total)).try_cast("long").alias(name) for name, total in totals.items()])
+    sums = [F.zeroifnull(F.expr(total)).try_cast("long").alias(name) for name, total in totals.items()]
+    findings = small_result(windows.agg(*sums))
+    if too_large := [name for name, total in one_row(findings).asDict().items() if total is None]:
+        log.warning("the totals %s pass 64 bits and are reported as null", too_large)
+    return findings
 
 
 def check_prediction_tables(tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
