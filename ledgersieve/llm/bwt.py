@@ -20,7 +20,12 @@ from ledgersieve.llm.tasks import offsets_of
 
 # Stands before the first symbol of a string. UTF-8 never uses this byte.
 START = 0xFF
-CHUNK_ROWS = 1 << 17
+CHUNK_ROWS = 1 << 18
+
+_LEVELS = 8
+_BLOCK = 1 << _LEVELS - 1
+_LEVEL_OF = np.array([size.bit_length() - 1 for size in range(1, _BLOCK + 1)])
+_REACH_OF = (1 << _LEVEL_OF) - 1
 
 
 class RoundFiles:
@@ -79,18 +84,26 @@ class _Insertions(NamedTuple):
 
 
 class _RangeMinima:
-    """A sparse table: the least value in each of many ranges, at a constant cost per range."""
+    """The least value in each of many ranges, at a constant cost per range.
+
+    Short ranges are two overlapping entries of a sparse table. Long ones add the blocks between their ends.
+    """
 
     def __init__(self, values: np.ndarray):
-        self._table = np.empty((len(values).bit_length(), len(values)), values.dtype)
+        self._table = np.empty((_LEVELS, len(values)), values.dtype)
         self._table[0] = values
-        for level in range(1, len(self._table)):
+        for level in range(1, _LEVELS):
             half, lower = 1 << level - 1, self._table[level - 1]
             np.minimum(lower[:-half], lower[half:], out=self._table[level, :-half])
+        self._blocks = _RangeMinima(self._table[-1, ::_BLOCK]) if len(values) > 2 * _BLOCK else None
 
-    def __call__(self, first: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
-        level = np.frexp(last - first + 1)[1] - 1
-        return np.minimum(self._table[level, first], self._table[level, last + 1 - (1 << level)])
+    def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        width, entries = last - first, self._table.ravel()
+        row, reach = _LEVEL_OF.take(width, mode="clip") * self._table.shape[1], _REACH_OF.take(width, mode="clip")
+        least = np.minimum(entries.take(row + first), entries.take(row + last - reach))
+        if (long := np.flatnonzero(width >= 2 * _BLOCK)).size:
+            least[long] = np.minimum(least[long], self._blocks(first[long] // _BLOCK + 1, last[long] // _BLOCK - 1))
+        return least
 
 
 class _Scan:
@@ -102,35 +115,48 @@ class _Scan:
 
     def __init__(self, symbols: np.ndarray, limit: int):
         self.symbols, self.limit = symbols, np.min_scalar_type(limit + 1).type(limit)
-        self.rank, self.above, self.below = np.zeros((3, len(symbols) + 1), np.int64)
-        self.seen = np.zeros(START, np.int64)
-        self._shared_since = np.zeros(START, np.int64)
+        self.rank, self.seen = np.zeros(len(symbols), np.int64), np.zeros(START, np.int64)
+        self.above, self.below = np.zeros((2, len(symbols) + 1), self.limit.dtype)
+        self._shared_since = np.zeros(START, self.limit.dtype)
         self._awaiting = np.full(START, -1)
 
     def advance(self, chunk: np.ndarray, is_new: np.ndarray, first_new: int) -> None:
         """Take in the next rows. Those marked as new are the insertions from ``first_new`` on."""
         transform = chunk.astype(np.uint8)
-        shared = _RangeMinima(np.append((chunk >> 8).astype(self.limit.dtype), self.limit) + 1)
+        longer = np.append((chunk >> 8).astype(self.limit.dtype), self.limit) + 1
+        shared = _RangeMinima(longer)
         order = np.argsort(transform, kind="stable")
         bounds = np.searchsorted(transform, np.arange(START + 1, dtype=np.uint8), sorter=order)
-        slots = np.flatnonzero(is_new[order])
+        slots = np.flatnonzero(is_new.take(order, mode="clip"))
         new = first_new + np.argsort(self.symbols[first_new : first_new + len(slots)], kind="stable")
-        new, slots = new[slots < bounds[START]], slots[slots < bounds[START]]
-        symbol, row = self.symbols[new].astype(np.intp), order[slots]
-        self.rank[new] = self.seen[symbol] + slots - bounds[symbol]
-
-        is_first, is_last = slots == bounds[symbol], slots + 1 == bounds[symbol + 1]
-        above = shared(np.where(is_first, 0, order[slots - 1] + 1), row)
-        self.above[new] = np.where(is_first, np.minimum(above, self._shared_since[symbol]), above)
-        self.below[new[~is_last]] = shared(row[~is_last] + 1, order[slots[~is_last] + 1])
-
-        present = np.flatnonzero(np.diff(bounds))
-        self.below[self._awaiting[present]] = np.minimum(self._shared_since[present], shared(0, order[bounds[present]]))
+        symbol, row = self.symbols.take(new).astype(np.intp), order.take(slots)
+        self.rank[new] = slots + (self.seen - bounds[:-1]).take(symbol)
+
+        # The first row with a symbol looks back to the chunk's start, and the last waits for a later chunk.
+        firsts = np.flatnonzero(slots == bounds.take(symbol))
+        lasts = np.flatnonzero(slots + 1 == bounds[1:].take(symbol))
+        previous, following = order.take(slots - 1), order.take(slots + 1, mode="clip")
+        previous[firsts], following[lasts] = -1, len(chunk)
+        present = np.flatnonzero(counts := np.diff(bounds))
+        edge = np.zeros_like(present)
+        ranges = (
+            (previous, row),
+            (row, following),
+            (edge - 1, order[bounds[present]]),
+            (order[bounds[present + 1] - 1], edge + len(chunk)),
+        )
+        after, up_to = map(np.concatenate, zip(*ranges))
+        above, below, heads, tails = np.split(shared(after + 1, up_to), np.cumsum([len(new), len(new), len(present)]))
+        above[firsts] = np.minimum(above[firsts], self._shared_since[symbol[firsts]])
+        below[lasts] = 0
+        self.above[new], self.below[new] = above, below
+
+        self.below[self._awaiting[present]] = np.minimum(self._shared_since[present], heads)
         self._awaiting[present] = -1
-        self._awaiting[symbol[is_last]] = new[is_last]
-        self._shared_since = np.minimum(self._shared_since, shared(0, len(chunk)))
-        self._shared_since[present] = shared(order[bounds[present + 1] - 1] + 1, len(chunk))
-        self.seen += np.diff(bounds)
+        self._awaiting[symbol[lasts]] = new[lasts]
+        self._shared_since = np.minimum(self._shared_since, longer.min())
+        self._shared_since[present] = tails
+        self.seen += counts
 
 
 def build_transform(
@@ -142,25 +168,27 @@ def build_transform(
     """
     lengths, started = np.diff(offsets), 0
     record = np.min_scalar_type(limit << 8 | START)
-    size, pending = 0, _Insertions(*np.zeros((4, 0), np.int64))
+    size, pending = 0, _Insertions(*np.zeros((2, 0), np.int64), *np.zeros((2, 0), record))
     with RoundFiles(folder) as files:
         for column in range(lengths.max(initial=0), -1, -1):
             joining = np.arange(started, started := np.count_nonzero(lengths >= column))
-            empty = _Insertions(joining, joining, 0 * joining, 0 * joining)
+            empty = _Insertions(joining, joining, *np.zeros((2, len(joining)), record))
             pending = _Insertions(*map(np.concatenate, zip(empty, pending._replace(rows=pending.rows + started))))
-            symbols = data[offsets[pending.strings] + column - 1] if column else np.full(started, START, np.uint8)
+            symbols = data.take(offsets[:started] + column - 1) if column else np.full(started, START, np.uint8)
+            symbols = symbols.take(pending.strings)
             size += started
             scan = _Scan(symbols, limit)
             with files.rewrite() as (source, target):
                 for first in range(0, size, chunk_rows):
                     merged = _merge(source, record, first, min(size, first + chunk_rows), pending, symbols)
                     target.write(merged[0])
-                    scan.advance(*merged)
+                    if column:
+                        scan.advance(*merged)
             if column:
                 order = np.argsort(symbols, kind="stable")
-                rows = offsets_of(scan.seen)[symbols[order]] + scan.rank[order]
-                shared = np.minimum((scan.above[order], scan.below[order]), limit)
-                pending = _Insertions(pending.strings[order], rows, *shared)
+                rows = offsets_of(scan.seen).take(symbols) + scan.rank
+                grown = pending.strings, rows, *np.minimum((scan.above, scan.below), limit).astype(record)
+                pending = _Insertions(*(values.take(order) for values in grown))
         with files.read() as source:
             records = np.frombuffer(source.read_buffer(size * record.itemsize), record)
     return records.astype(np.uint8), records >> 8

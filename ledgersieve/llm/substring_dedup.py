@@ -16,7 +16,7 @@ from ledgersieve.llm.documents import bytes_of, on_every_core
 from ledgersieve.llm.hashing import word_run_hashes
 from ledgersieve.llm.spans import between_spans, maximal_spans, with_bounds
 from ledgersieve.llm.tasks import map_rows
-from ledgersieve.llm.winnowing import RUN_COLUMNS, runs_of, shared_runs, with_runs
+from ledgersieve.llm.winnowing import LONGEST_WINDOW, listed_runs, runs_of, shared_runs, with_runs
 from ledgersieve.sources.storage import Scratch, stage
 
 _SEED_SCHEMA = "key long, tied long, doc_id long, start long, anchor long, context binary"
@@ -48,8 +48,8 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     Where an anchor has more than two occurrences, a window that the earliest lacks may still be in another.
     Those windows are matched again as their own seeds, by a 128-bit digest, so no repeat is lost.
     """
-    if length < 1:
-        raise ValueError(f"length must be positive, got {length}")
+    if not 1 <= length <= LONGEST_WINDOW:
+        raise ValueError(f"length must be from 1 to {LONGEST_WINDOW} words, got {length}")
     texts, seed = bytes_of(documents), max(1, length // 3)
     with Scratch(documents.sparkSession, "substring-dedup") as scratch:
         runs = shared_runs(on_every_core(texts), lambda text: runs_of(text.split(), word_run_hashes, seed, length))
@@ -72,7 +72,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
 
 def _contexts(doc_id: int, text: bytes, runs: np.ndarray, length: int) -> Iterator[tuple]:
     words = text.split()
-    for key, start, windows, anchor, tied in runs.reshape(-1, len(RUN_COLUMNS)).tolist():
+    for key, start, windows, anchor, tied in listed_runs(runs).tolist():
         yield key, tied, doc_id, start, anchor, b" ".join(words[start : start + windows + length - 1])
 
 

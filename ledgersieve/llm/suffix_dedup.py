@@ -20,7 +20,7 @@ from ledgersieve.llm.documents import bytes_of, on_every_core
 from ledgersieve.llm.hashing import byte_run_hashes
 from ledgersieve.llm.spans import between_spans, maximal_spans, with_bounds
 from ledgersieve.llm.tasks import map_groups, map_rows, places_in, run_bounds, unpack
-from ledgersieve.llm.winnowing import RUN_COLUMNS, runs_of, shared_runs, with_runs
+from ledgersieve.llm.winnowing import LONGEST_WINDOW, listed_runs, run_field, runs_of, shared_runs, with_runs
 from ledgersieve.sources.storage import Scratch, stage
 
 _FRAGMENT_SCHEMA = "key long, tied long, content binary, doc_id long, start long"
@@ -46,7 +46,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100, whole_charact
     return map_rows(marked, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def repeated_byte_spans(documents: DataFrame, length: int = 100, crowd: int = 8192) -> DataFrame:
+def repeated_byte_spans(documents: DataFrame, length: int = 100, crowd: int = 1024) -> DataFrame:
     """The maximal spans covered by strings of ``length`` bytes that also start earlier, as doc_id, start, end.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings may
@@ -56,8 +56,8 @@ def repeated_byte_spans(documents: DataFrame, length: int = 100, crowd: int = 81
     An anchor with over ``crowd`` different fragments is split by winnowing them again with a longer seed,
     at last with the whole window. None of this changes the result.
     """
-    if length < 8:
-        raise ValueError(f"length must be at least 8 bytes, got {length}")
+    if not 8 <= length <= LONGEST_WINDOW:
+        raise ValueError(f"length must be from 8 to {LONGEST_WINDOW} bytes, got {length}")
     seeds = sorted({max(8, length // 24 * 8), max(8, length * 3 // 4), length})
     texts = bytes_of(documents)
     with Scratch(documents.sparkSession, "suffix-dedup") as scratch:
@@ -80,13 +80,17 @@ def repeated_byte_spans(documents: DataFrame, length: int = 100, crowd: int = 81
         return stage(maximal_spans(_covered_by_the_rest(candidates, firsts, length)))
 
 
-def _fragments(doc_id: int, text: bytes, runs: np.ndarray, length: int, offset: int = 0) -> Iterator[tuple]:
-    for key, start, windows, _, tied in runs.reshape(-1, len(RUN_COLUMNS)).tolist():
+def _cut_runs(doc_id: int, offset: int, text: bytes, runs: np.ndarray, length: int) -> Iterator[tuple]:
+    for key, start, windows, _, tied in runs.tolist():
         yield key, tied, text[start : start + windows + length - 1], doc_id, offset + start
 
 
+def _fragments(doc_id: int, text: bytes, runs: np.ndarray, length: int) -> Iterator[tuple]:
+    return _cut_runs(doc_id, 0, text, listed_runs(runs), length)
+
+
 def _split(doc_id: int, start: int, content: bytes, seed: int, length: int) -> Iterator[tuple]:
-    return _fragments(doc_id, content, runs_of(content, byte_run_hashes, seed, length), length, start)
+    return _cut_runs(doc_id, start, content, runs_of(content, byte_run_hashes, seed, length), length)
 
 
 def _distinct_fragments(fragments: DataFrame, scratch: Scratch) -> DataFrame:
@@ -116,11 +120,10 @@ def _first_windows(fragments: pa.RecordBatch, length: int, folder: str | None) -
 
 def _covered_by_the_rest(candidates: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """The bytes of those candidate windows that are not among the first ones."""
-
-    def edges(runs: DataFrame, sign: int) -> DataFrame:
-        return runs.selectExpr("doc_id", f"stack(2, start, {sign}, start + windows, {-sign}) AS (start, step)")
-
-    steps = edges(candidates, 1).union(edges(firsts, -1)).groupBy("doc_id", "start").agg(F.sum("step").alias("step"))
+    added = candidates.select("doc_id", run_field("start"), run_field("windows"), F.lit(1))
+    runs = firsts.withColumn("sign", F.lit(-1)).union(added).repartition("doc_id")
+    edges = runs.selectExpr("doc_id", "stack(2, start, sign, start + windows, -sign) AS (start, step)")
+    steps = edges.groupBy("doc_id", "start").agg(F.sum("step").alias("step"))
     end = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start")) + length - 1
     return steps.where("step != 0").withColumn("end", end).where("step > 0")
 

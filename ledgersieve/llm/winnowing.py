@@ -4,16 +4,20 @@ A window's anchor is the seed in it with the least hash. Equal windows have equa
 whose anchor occurs nowhere else is unique, and all copies of a window meet under their anchor's hash.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.tasks import Batches, map_batches, places_in, python_rows, run_bounds, sliced
 
 RUN_COLUMNS = ("key", "start", "windows", "anchor", "tied")
+LONGEST_WINDOW = (1 << 15) - 1
 
+# Runs far outnumber documents, so all their columns but the key travel as the digits of one number.
+_RUN_LIMITS = (1 << 31, LONGEST_WINDOW + 1, LONGEST_WINDOW + 1, 2)
 _SEGMENT_WINDOWS = 1 << 18
 _PLACE_MASK = np.uint64((1 << 20) - 1)
 _TEXT_BYTES = 16 << 20
@@ -54,27 +58,41 @@ def runs_of(symbols: Sequence, hashes: Callable[[Sequence, int], np.ndarray], se
 
 
 def shared_runs(texts: DataFrame, find_runs: Callable[[bytes], np.ndarray]) -> DataFrame:
-    """``doc_id`` and ``RUN_COLUMNS`` of the runs that are tied or whose key occurs again. No text is shuffled.
+    """The runs that are tied or whose key occurs again, as ``doc_id``, ``key`` and ``run``. No text is shuffled.
 
     Two runs suffice to show that a key recurs. Its other runs in a batch are salted, so that a key which
-    is in every document sends only two rows per batch to any one task.
+    is in every document sends only two rows per batch to any one task. The texts are sorted first, so that
+    a task that is run again gives the same salts.
     """
 
     def anchor(batches: Batches) -> Iterator[Sequence]:
         for batch in sliced(batches, _TEXT_BYTES):
             found = [find_runs(text) for _, text in python_rows(batch)]
             runs = np.concatenate(found)
-            order = np.argsort(runs[:, 0])
-            salts = np.empty(len(runs), np.int64)
-            salts[order] = places_in(np.diff(run_bounds(runs[order, 0])))[1] // 2
-            yield np.repeat(batch["doc_id"].to_numpy(), list(map(len, found))), salts, *runs.T
+            keys = runs[:, 0].copy()
+            order = np.argsort(keys)
+            salts = np.empty(len(runs), np.int32)
+            salts[order] = places_in(np.diff(run_bounds(keys[order])))[1] // 2
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, found)))
+            yield doc_ids, keys, salts, np.ravel_multi_index(runs[:, 1:].T, _RUN_LIMITS)
 
-    schema = ", ".join(f"{name} long" for name in ("doc_id", "salt", *RUN_COLUMNS))
-    runs = map_batches(texts, anchor, schema).withColumn("peers", F.count("*").over(Window.partitionBy("key", "salt")))
-    return runs.where("peers > 1 OR salt > 0 OR tied = 1").select("doc_id", *RUN_COLUMNS)
+    runs = map_batches(texts.sortWithinPartitions("doc_id"), anchor, "doc_id long, key long, salt int, run long")
+    runs = runs.withColumn("peers", F.count("*").over(Window.partitionBy("key", "salt")))
+    return runs.where((F.col("peers") > 1) | (F.col("salt") > 0) | (run_field("tied") == 1)).drop("salt", "peers")
+
+
+def run_field(name: str) -> Column:
+    """One of the numbers in the column ``run``."""
+    place = RUN_COLUMNS.index(name)
+    return F.expr(f"run div {math.prod(_RUN_LIMITS[place:])} % {_RUN_LIMITS[place - 1]}")
 
 
 def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The texts that have runs, each with the ``RUN_COLUMNS`` of all its runs in one flat array."""
-    lists = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array(*RUN_COLUMNS))).alias("runs"))
+    """The texts that have runs, each with all of them in one array for :func:`listed_runs`."""
+    lists = runs.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("key", "run"))).alias("runs"))
     return texts.join(lists.hint("shuffle_hash"), "doc_id")
+
+
+def listed_runs(runs: np.ndarray) -> np.ndarray:
+    """The rows of ``RUN_COLUMNS`` in an array of :func:`with_runs`."""
+    return np.array((runs[::2], *np.unravel_index(runs[1::2], _RUN_LIMITS))).T
