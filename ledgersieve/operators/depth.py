@@ -10,7 +10,6 @@ from ledgersieve.functions.sql import literal, literal_array, pick
 from ledgersieve.operators.budgets import STRICT, Budget, budget_size, outcome_table, spend_budgets
 from ledgersieve.operators.decisions import Costs
 from ledgersieve.operators.histogram import Bin
-from ledgersieve.operators.queues import review_order
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import DEFAULT_TIES, Scores, scored
 from ledgersieve.sources.storage import local_table
@@ -93,15 +92,32 @@ def _queues_ending_on_a_fraud(scores: Scores, contenders: dict[Hashable, list[Bi
 
 
 def depth_gains(predictions: DataFrame, score_col: str) -> DataFrame:
-    """The frauds and fraud money in a strict queue of each whole percent of the rows."""
-    ties = (*DEFAULT_TIES, "amount")
-    rows = Scores({score_col: scored(predictions, score_col, ties)}).size(score_col)
+    """The frauds and fraud money in a strict queue of each whole percent of the rows.
+
+    Only the rows of the narrow score bins in which a queue ends are ranked. All rows between two such
+    bins enter at the same depth, so the last rank there stands for each of them.
+    """
+    scores = Scores({score_col: scored(predictions, score_col, (*DEFAULT_TIES, "amount"))})
+    rows = scores.size(score_col)
     sizes = [budget_size(Fraction(percent, 100), rows) for percent in DEPTH_PERCENTS]
 
-    needed = predictions.select(score_col, "y_true", *ties)
-    frauds = rank_rows(needed, review_order(needed, score_col)).where("y_true = 1")
-    first_depth = f"1 + size(filter({literal_array(sizes)}, k -> k < rank))"
-    caught = frauds.selectExpr(f"{first_depth} AS depth_pct", "1L AS frauds", "double(amount) AS amount")
+    def end_bins() -> list[Bin]:
+        return list(dict.fromkeys(scores.bin_at_rank(score_col, k) for k in sizes))
+
+    scores.histogram.refine(lambda _: [part for part in end_bins() if part.rows * len(sizes) > task_rows(scores.spark)])
+    ends = end_bins()
+    placed = scores.rows.selectExpr(
+        "*",
+        " + ".join(f"int(score < {literal(part.low)})" for part in ends) + " AS next_end",
+        f"score <= {pick([part.high for part in ends], 'next_end')} AS in_end_bin",
+        f"{pick([scores.above(score_col, part)[0] for part in ends], 'next_end')} AS rows_above",
+    )
+    in_end_bins = sum(part.rows for part in ends)
+    ranked = rank_rows(placed.where("in_end_bin"), scores.review_order(), ["next_end"], at_most=in_end_bins)
+    frauds = ranked.unionByName(placed.where("NOT in_end_bin").withColumn("rank", F.lit(0))).where("y_true = 1")
+    first_depth = f"1 + size(filter({literal_array(sizes)}, k -> k < rows_above + rank))"
+    amount = f"double(tie_{len(DEFAULT_TIES)}) AS amount"
+    caught = frauds.selectExpr(f"{first_depth} AS depth_pct", "1L AS frauds", amount)
     every_depth = local_table(
         predictions.sparkSession,
         [(percent, 0, 0.0) for percent in DEPTH_PERCENTS],
