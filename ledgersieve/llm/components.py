@@ -26,14 +26,13 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     or looked up in a staged table, which adaptive execution can split.
     """
     links = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    while True:
-        links = scratch.stage(links.where("high > low").distinct(), "links")
-        parents = links.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("links"))
+    links = scratch.stage(links.where("high > low").distinct().withColumn("moved", F.lit(True)), "links")
+    while links.where("moved").count():
+        parents = links.groupBy("high").agg(F.min("low").alias("parent"))
         parents = scratch.stage(parents, "parents")
         reach = links.join(parents.selectExpr("high AS low", "parent AS beyond"), "low", "left").join(parents, "high")
-        reach = scratch.stage(reach, "reach")
-        if not reach.where("links > 1 OR beyond IS NOT NULL").count():
-            members = links.selectExpr("high AS doc_id", "low AS root")
-            return members.union(members.select("root").distinct().select("root", "root"))
         near, far = F.expr("if(low = parent, high, parent)"), F.coalesce("beyond", "low")
-        links = reach.select(F.greatest(near, far).alias("high"), F.least(near, far).alias("low"))
+        links = reach.where(near != far).groupBy(F.greatest(near, far).alias("high"), F.least(near, far).alias("low"))
+        links = scratch.stage(links.agg(F.expr("bool_or(low != parent OR beyond IS NOT NULL) AS moved")), "links")
+    members = links.selectExpr("high AS doc_id", "low AS root")
+    return members.union(members.select("root").distinct().select("root", "root"))

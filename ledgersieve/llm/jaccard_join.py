@@ -1,8 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 An LSH forest gathers documents into neighbourhoods, and the similarities inside each neighbourhood are
-then computed exactly. No step emits pairs. A group that is too large for one task is cut into blocks,
-each pair of blocks goes to a task, and a task returns one row per document.
+then computed exactly. No step emits pairs: a task takes a tile of :mod:`ledgersieve.llm.tiles` and
+returns one row per document.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,11 +19,11 @@ from ledgersieve.llm.documents import on_every_core, texts_of
 from ledgersieve.llm.hashing import word_run_hashes
 from ledgersieve.llm.lsh_forest import Forest
 from ledgersieve.llm.tasks import each_group, map_groups, map_rows, matrix_of, run_bounds
+from ledgersieve.llm.tiles import block_count, copy_to_tiles, plan_tiles
 from ledgersieve.sources.storage import Scratch, stage
 from ledgersieve.validation import require_share
 
 _SIGNED_SCHEMA = "doc_id long, digest binary, size long, prefixes array<long>, signature binary"
-_BLOCK_CHARACTERS = 4 << 20
 _MATRIX_CELLS = 1 << 22
 
 
@@ -35,7 +35,7 @@ def shingles_of(text: str, words: int) -> np.ndarray:
 
 
 def jaccard_classes(
-    documents: DataFrame, forest: Forest = Forest(), words: int = 5, block_rows: int = 1024
+    documents: DataFrame, forest: Forest = Forest(), words: int = 5, block_rows: int = 256
 ) -> DataFrame:
     """Link the documents whose sets of ``words``-word shingles are at least ``forest.threshold`` similar.
 
@@ -54,15 +54,12 @@ def jaccard_classes(
         originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         originals = scratch.stage(signed.join(originals.drop("digest"), "doc_id"), "originals")
 
-        neighbourhoods = connected_components(_candidate_links(originals, forest, 4 * block_rows, scratch), scratch)
-        members = scratch.stage(neighbourhoods.join(originals.select("doc_id", "copies", "size"), "doc_id"), "members")
-        blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_CHARACTERS))
-        blocks = scratch.stage(members.groupBy("root").agg(F.least(blocks, F.count("*")).alias("blocks")), "blocks")
-        tiles = _tiles(texts.join(members.join(blocks, "root").hint("shuffle_hash"), "doc_id"), "root")
-        verify = partial(_verify, threshold=forest.threshold, words=words)
-        verified = scratch.stage(map_groups(tiles, "tile", verify, "doc_id long, root long, links long"), "verified")
+        neighbourhoods = _neighbourhoods(originals, forest, 16 * block_rows, scratch)
+        members = neighbourhoods.join(originals.select("doc_id", "copies", "size"), "doc_id")
+        members = scratch.stage(texts.join(members.hint("shuffle_hash"), "doc_id"), "members")
+        verified = _verified_links(members, forest.threshold, words, block_rows, scratch)
 
-        classes = connected_components(verified.select("doc_id", "root"), scratch)
+        classes = connected_components(verified.select("doc_id", "least_id"), scratch)
         links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
         judged = originals.join(classes, "doc_id", "left").join(links, "doc_id", "left").selectExpr(
             "digest", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0) + copies - 1 AS n_links"
@@ -79,17 +76,12 @@ def _sign(doc_id: int, text: str, forest: Forest, words: int) -> Iterator[tuple]
         yield doc_id, doc_id.to_bytes(8, signed=True), 0, None, None
 
 
-def _tiles(rows: DataFrame, group: str) -> DataFrame:
-    """Hash each row into one of its group's ``blocks``, and copy it to a ``tile`` for each block that it must meet."""
-    return (
-        rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
-    )
+def _neighbourhoods(originals: DataFrame, forest: Forest, block_rows: int, scratch: Scratch) -> DataFrame:
+    """The components of the forest's candidates. Spark sorts the tries, one subtree after another.
 
-
-def _candidate_links(originals: DataFrame, forest: Forest, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Enough links to connect the candidates of the forest. Spark sorts the tries, one subtree after another."""
+    A subtree that is too large for a task is first searched block by block. Each tree cuts its own blocks,
+    so a cluster becomes one component all the same. Only the rest of the subtree then meets all blocks.
+    """
 
     def gather(rows: pa.RecordBatch) -> Iterator[Sequence]:
         doc_ids = rows["doc_id"].to_numpy()
@@ -97,13 +89,69 @@ def _candidate_links(originals: DataFrame, forest: Forest, block_rows: int, scra
         least = _least_ids(doc_ids, forest.gather(rows["tile"].to_numpy(), labels, signatures))
         yield doc_ids[doc_ids > least], least[doc_ids > least]
 
+    def search(tiles: DataFrame) -> DataFrame:
+        label = F.substring("signature", F.col("tree") * forest.depth + 1, forest.depth).alias("label")
+        rows = tiles.join(signatures, "doc_id").select("tile", label, "doc_id", "signature")
+        return map_groups(rows, "tile", gather, "doc_id long, root long", order=["label"])
+
+    signatures = originals.select("doc_id", "signature")
     leaves = originals.select("doc_id", F.posexplode("prefixes").alias("tree", "prefix"))
     subtrees = leaves.groupBy("prefix").count().where("count > 1")
     subtrees = scratch.stage(subtrees.selectExpr("prefix", f"ceil(count / {block_rows}) AS blocks"), "subtrees")
-    rows = leaves.join(subtrees, "prefix").join(originals.select("doc_id", "signature"), "doc_id")
-    label = F.substring("signature", F.col("tree") * forest.depth + 1, forest.depth).alias("label")
-    tiles = _tiles(rows, "prefix").select("tile", label, "doc_id", "signature")
-    return map_groups(tiles, "tile", gather, "doc_id long, other_id long", order=["label"])
+    leaves = leaves.join(subtrees, "prefix")
+    block = F.xxhash64("prefix", F.pmod(F.xxhash64("prefix", "doc_id"), "blocks"))
+    components = connected_components(search(leaves.withColumn("tile", block)), scratch)
+    if not subtrees.where("blocks > 1").count():
+        return components
+
+    crowded = leaves.where("blocks > 1").join(components, "doc_id", "left")
+    crowded = scratch.stage(crowded.withColumns({"root": F.coalesce("root", "doc_id"), "size": F.lit(1)}), "crowded")
+    sizes = crowded.groupBy("prefix", "root").count()
+    largest = sizes.groupBy("prefix").agg(F.max_by("root", "count").alias("largest"))
+    crowded = crowded.join(scratch.stage(largest, "largest"), "prefix").withColumn("is_core", F.expr("root = largest"))
+    tiles = copy_to_tiles(plan_tiles(crowded, "prefix", block_rows, scratch), "prefix")
+    return connected_components(components.union(search(tiles)), scratch)
+
+
+def _verified_links(members: DataFrame, threshold: float, words: int, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Rows of ``doc_id``, a ``least_id`` that links lead to, and ``links``, which add up to the document's links."""
+    cores = _cores(members, threshold, words, block_rows, scratch)
+    marked = members.drop("text").join(cores.selectExpr("doc_id", "true AS is_core"), "doc_id", "left")
+    planned = plan_tiles(marked.fillna({"is_core": False}), "root", block_rows, scratch)
+    tiles = copy_to_tiles(members.select("doc_id", "text").join(planned.hint("shuffle_hash"), "doc_id"), "root")
+    verify = partial(_verify, threshold=threshold, words=words)
+    in_tiles = map_groups(tiles, "tile", verify, "doc_id long, least_id long, links long")
+    totals = cores.groupBy("root").agg(F.min("doc_id").alias("least_id"), F.sum("copies").alias("all_copies"))
+    in_cores = cores.join(scratch.stage(totals, "totals"), "root")
+    return scratch.stage(in_tiles.union(in_cores.selectExpr("doc_id", "least_id", "all_copies - copies")), "verified")
+
+
+def _cores(members: DataFrame, threshold: float, words: int, block_rows: int, scratch: Scratch) -> DataFrame:
+    """The members of large neighbourhoods that are so near its centre that they are all linked to each other.
+
+    Say two sets lack ``m`` of a centre's ``c`` shingles between them, and have ``e`` others. They then share
+    ``c - m`` or more of at most ``c + e``. That holds for any centre; here it is what most of one block have.
+    """
+
+    def find_centres(rows: pa.RecordBatch) -> Iterator[Sequence]:
+        for block in each_group(rows, "root"):
+            sets = [shingles_of(text, words) for text in block["text"].to_pylist()]
+            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            yield block["root"][:1], [shingles[2 * counts > len(block)].tobytes()]
+
+    def near_centre(root: int, doc_id: int, copies: int, text: str, centre: bytes) -> Iterator[tuple]:
+        own, centre = shingles_of(text, words), np.frombuffer(centre, np.uint64)
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        lacking, others = len(centre) - common, len(own) - common
+        if (len(centre) - 2 * lacking) / (len(centre) + 2 * others) >= threshold:
+            yield root, doc_id, copies
+
+    large = members.groupBy("root").agg(block_count(block_rows).alias("blocks")).where("blocks > 1")
+    crowded = members.join(scratch.stage(large, "large"), "root")
+    one_block = crowded.where("pmod(hash(doc_id), blocks) = 0")
+    centres = scratch.stage(map_groups(one_block, "root", find_centres, "root long, centre binary"), "centres")
+    measured = members.join(centres, "root").select("root", "doc_id", "copies", "text", "centre")
+    return scratch.stage(map_rows(measured, near_centre, "root long, doc_id long, copies long"), "cores")
 
 
 def _verify(rows: pa.RecordBatch, threshold: float, words: int) -> Iterator[Sequence]:

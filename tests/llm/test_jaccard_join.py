@@ -9,6 +9,7 @@ from ledgersieve.llm import queries
 from ledgersieve.llm.components import connected_components
 from ledgersieve.llm.jaccard_join import jaccard_classes
 from ledgersieve.llm.lsh_forest import Forest
+from ledgersieve.llm.tiles import copy_to_tiles, plan_tiles
 from ledgersieve.sources.storage import Scratch, local_table
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -27,13 +28,20 @@ def clustered_texts() -> dict[int, str | None]:
     return numbered(rng, texts)
 
 
-@pytest.mark.parametrize("block_rows", [1024, 6])
+@pytest.mark.parametrize("block_rows", [1024, 6, 1])
 def test_classes_and_links_do_not_depend_on_how_groups_are_cut(spark, block_rows):
     texts = clustered_texts()
     found = jaccard_classes(documents_of(spark, texts), block_rows=block_rows)
     assert_same_rows(found, brute_force.jaccard_classes(texts))
 
 
+def test_a_core_is_only_copied_to_meet_the_fringe(spark):
+    members = spark.range(2003).selectExpr("id AS doc_id", "least(id div 1000, 1) AS root", "id < 2000 AS is_core")
+    with Scratch(spark, "test") as scratch:
+        tiles = copy_to_tiles(plan_tiles(members.selectExpr("*", "1 AS size"), "root", 100, scratch), "root")
+        assert_same_rows(tiles.groupBy("root", "is_core").count(), [(1, True, 1000), (1, False, 3 * 11)])
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     rng, texts = random.Random(6), {}
     for pair in range(200):
