@@ -1,4 +1,4 @@
--- Each archived event is joined to its own past. In the archive, rows that share an id and step are copies.
+-- Each archived event is joined to its own past. A stored row may match any event with its id and step.
 WITH keyed AS (
   SELECT event_id, step, amount, unnest(['orig', 'dest', 'pair']) AS side,
     unnest([[entity_orig], [entity_dest], [entity_orig, entity_dest]]) AS key
@@ -19,16 +19,19 @@ WITH keyed AS (
     AND (past.step < now.step OR (now.step IS NULL AND past.step IS NULL))
   GROUP BY ALL
 ), expected AS (
-  UNPIVOT history ON COLUMNS('^(cnt|amt|time)_') INTO NAME feature VALUE wanted
+  SELECT event_id, step, side || '_' || feature AS finding, feature, sum(copies) AS copies, sum(firsts) AS firsts,
+    list(wanted) AS allowed, list(wanted) FILTER (firsts = 1) AS allowed_first
+  FROM (UNPIVOT history ON COLUMNS('^(cnt|amt|time)_') INTO NAME feature VALUE wanted)
+  GROUP BY ALL
 ), stored AS (
   FROM archive_features UNPIVOT INCLUDE NULLS (value FOR finding IN (COLUMNS('^(orig|dest|pair)_')))
 ), tallies AS (
-  SELECT stored.event_id, stored.step, finding, feature, copies, firsts, count(*) AS n,
-    count(*) FILTER (abs(value - wanted) <= 1e-4) AS matching,
-    count(*) FILTER (value = wanted AND firsts = 1) AS gaps,
+  SELECT stored.event_id, stored.step, stored.finding, feature, copies, firsts, count(*) AS n,
+    count(*) FILTER (list_min([abs(value - wanted) FOR wanted IN allowed]) <= 1e-4) AS matching,
+    count(*) FILTER (list_contains(allowed_first, value)) AS gaps,
     count(*) FILTER (value = if(stored.step IS NULL, -1, 0)) AS zeros
   FROM stored JOIN expected ON stored.event_id = expected.event_id AND stored.step IS NOT DISTINCT FROM expected.step
-    AND finding = side || '_' || feature
+    AND stored.finding = expected.finding
   GROUP BY ALL
 ), findings AS (
   SELECT event_id, step, finding, if(feature != 'time_since_last_s', n - matching,

@@ -161,7 +161,7 @@ def write_awkward_folder(folder: Path) -> None:
 
 def _write_archive(folder: Path, txns: list[Txn], rng: random.Random) -> None:
     """Events, and a model table that is corrupted on purpose: guessed values, and rows that are lost or doubled."""
-    events = [(txns.index(txn), txn.step, txn.amount, txn.name_orig, txn.name_dest) for txn in txns]
+    events = [(txns.index(txn) % 40, txn.step, txn.amount, txn.name_orig, txn.name_dest) for txn in txns]
     schema = "event_id bigint, step int, amount double, entity_orig string, entity_dest string"
     write_parquet(folder / "archive_events.parquet", events, schema)
     types = {name: "bigint" if "cnt" in name else "double" for name in SENDER.columns + RECEIVER.columns + PAIR.columns}
