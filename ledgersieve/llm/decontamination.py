@@ -4,14 +4,12 @@ Texts become templates, in which those values are typed placeholders. Windows of
 hash-joined, and a match counts if it fills the placeholders consistently. Only DataFrame functions are used.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.documents import on_every_core, one_per_id, texts_of
+from ledgersieve.operators.skew import narrow_to_keys
 from ledgersieve.sources.storage import stage
-from ledgersieve.tuning import broadcast_bytes
 from ledgersieve.validation import require_columns
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -34,7 +32,6 @@ OPENING_WORDS = """
     their then there they this to we what when where which who why with you""".split()
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}(?:[.,]?+\p{N})*+|[$€£¥%]"
-_WINDOW_ROW_BYTES = 200
 
 
 def tokens_of(text: Column) -> Column:
@@ -90,7 +87,8 @@ def find_contamination(
 
 
 def _window_hash(size: int) -> Column:
-    return F.xxhash64(*[F.col("template")[F.col("at") + step] for step in range(size)])
+    """The hash of a slice of the template, without making the slice."""
+    return F.xxhash64(*[F.get("template", F.col("at") + step) for step in range(size)])
 
 
 def _each_window(templates: DataFrame, size: Column) -> DataFrame:
@@ -123,29 +121,24 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _window_hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The document windows that equal a benchmark window, each with the pairs of values in its slots.
 
-    The benchmark's windows are measured, and broadcast only if they are small. A window that is mostly
-    placeholders says little, so it must match in its values too.
+    The hashes of the benchmark's windows are measured. If they fit a broadcast, only windows with one of
+    them leave the scan. A window that is mostly placeholders says little, so it must match in its values too.
     """
-    index = stage(_benchmark_windows(benchmark, window).distinct())
-    weight = F.sum(_WINDOW_ROW_BYTES + 4 * F.octet_length(F.array_join("item_values", " " * 8)))
-    weights = dict(index.groupBy("size").agg(weight).collect()) or {window: 0}
-    is_small = sum(weights.values()) <= broadcast_bytes(texts.sparkSession)
+    index = stage(_benchmark_windows(benchmark, window).distinct().withColumn("key", F.xxhash64("item_template")))
+    sizes = [row["size"] for row in index.select("size").distinct().collect()] or [window]
+    # As generators these run once per document. As plain aliases they would be copied into each use.
     templates = texts.select("doc_id", F.explode(F.array(tokens_of(F.col("text")))).alias("tokens"))
     templates = templates.withColumn("template", F.explode(F.array(template_of(F.col("tokens")))))
-
-    def hits(size: int) -> DataFrame:
-        key = F.xxhash64(*[F.col("item_template")[step] for step in range(size)])
-        wanted = index.where(F.col("size") == size).withColumn("key", key)
-        windows = _each_window(templates, F.lit(size)).select(
-            "doc_id", "at", _window_hash(size).alias("key"), F.slice("tokens", F.col("at") + 1, size).alias("values")
-        )
-        return windows.join(F.broadcast(wanted) if is_small else wanted.hint("merge"), "key")
+    keys = F.array(*[F.struct(F.lit(size).alias("size"), _window_hash(size).alias("key")) for size in sizes])
+    windows = _each_window(templates, F.lit(min(sizes))).select("*", F.inline(keys))
+    windows = narrow_to_keys(windows, index, ["key"]).where("at + size <= size(tokens)")
+    hits = windows.selectExpr("doc_id", "at", "size", "key", "slice(tokens, at + 1, size) AS values")
 
     aligned = """transform(values, (value, step) -> named_struct(
         'kind', item_template[step], 'old', item_values[step], 'new', lower(value)))"""
     is_slot = "startswith(pair.kind, '<')"
     return (
-        reduce(DataFrame.union, map(hits, sorted(weights)))
+        hits.join(index, ["size", "key"])
         .withColumn("pairs", F.expr(aligned))
         .where(f"forall(pairs, pair -> {is_slot} OR pair.old = pair.new)")
         .withColumn("slots", F.expr(f"filter(pairs, pair -> {is_slot})"))
