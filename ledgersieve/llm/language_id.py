@@ -35,13 +35,13 @@ _LEAST_LEXICON_COUNT = 3
 
 
 def train_language_model(
-    documents: DataFrame, documents_per_language: int = 400, lexicon_words: int = 5000, rounds: int = 2
+    documents: DataFrame, documents_per_language: int = 400, lexicon_words: int = 20_000, rounds: int = 2
 ) -> Crf:
     """Fit a conditional random field to the ``text`` and ``lang`` of a bounded sample.
 
     The sample is at most ``documents_per_language`` whole documents of each language, chosen by hash.
     Documents without a language or without a letter teach nothing; with no others the model knows no
-    language. Each language's lexicon is its ``lexicon_words`` most frequent words in the sample.
+    language. The lexicon is the sample's ``lexicon_words`` most frequent pairs of word and language.
 
     Labels are per document, so snippets of different documents are spliced into code-switched chains.
     In each of the ``rounds`` every shard takes AdaGrad steps, and Spark averages the shards' changes
@@ -118,7 +118,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int, shard
 
 
 def _lexicon(sample: DataFrame, languages: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each language's most frequent words, and the binary order of magnitude of their ranks."""
+    """The hashes of the most frequent words, and the binary order of magnitude of their count in each language."""
 
     def list_words(batches: Batches) -> Iterator[Sequence]:
         for batch in sliced(batches, 1 << 20):
@@ -126,9 +126,8 @@ def _lexicon(sample: DataFrame, languages: int, size: int) -> tuple[np.ndarray,
             yield np.repeat(batch["label"].to_numpy(), words.counts), words.hashes[words.kinds]
 
     counts = map_batches(sample, list_words, "label int, word long").groupBy("label", "word").count()
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
-    ranked = counts.where(F.col("count") >= _LEAST_LEXICON_COUNT).withColumn("rank", rank)
-    entries = ranked.where(F.col("rank") <= size).select("word", "label", F.length(F.bin("rank"))).toArrow()
+    frequent = counts.where(F.col("count") >= _LEAST_LEXICON_COUNT).orderBy(F.desc("count"), "word", "label")
+    entries = frequent.limit(size).select("word", "label", F.length(F.bin("count"))).toArrow()
     lexicon, row = np.unique(entries[0].to_numpy(), return_inverse=True)
     bands = np.zeros((len(lexicon), languages), np.uint8)
     bands[row, entries[1].to_numpy()] = entries[2].to_numpy()
