@@ -7,9 +7,10 @@ common prefixes tell which window is the first of its kind.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -66,17 +67,10 @@ def repeated_byte_spans(documents: DataFrame, length: int = 100, crowd: int = 10
         find_runs = partial(runs_of, hashes=byte_run_hashes, seed=seeds[0], length=length)
         candidates = scratch.stage(shared_runs(on_every_core(texts), find_runs), "candidates")
         fragments = map_rows(with_runs(texts, candidates), partial(_fragments, length=length), _FRAGMENT_SCHEMA)
-        firsts = []
-        for longer_seed in [*seeds[1:], None]:
-            distinct = _distinct_fragments(fragments, scratch)
-            is_alone, is_crowded = F.expr("peers = 1 AND tied = 0"), F.lit(bool(longer_seed)) & (F.col("peers") > crowd)
-            firsts.append(distinct.where(is_alone).selectExpr("doc_id", "start", f"length(content) - {length - 1}L"))
-            firsts.append(map_groups(distinct.where(~is_alone & ~is_crowded), "key", sort, _RUN_SCHEMA))
-            crowded = distinct.where(is_crowded).select("doc_id", "start", "content")
-            if crowded.isEmpty():
-                break
-            fragments = map_rows(crowded, partial(_split, seed=longer_seed, length=length), _FRAGMENT_SCHEMA)
-        firsts = reduce(DataFrame.union, firsts).toDF("doc_id", "start", "windows")
+        distinct = _uncrowded_fragments(fragments, seeds[1:], length, crowd, scratch)
+        is_alone = F.expr("peers = 1 AND tied = 0")
+        alone = distinct.where(is_alone).select("doc_id", "start", F.length("content") - (length - 1))
+        firsts = map_groups(distinct.where(~is_alone), "key", sort, _RUN_SCHEMA).union(alone)
         return stage(maximal_spans(_covered_by_the_rest(candidates, firsts, length)))
 
 
@@ -93,6 +87,18 @@ def _split(doc_id: int, start: int, content: bytes, seed: int, length: int) -> I
     return _cut_runs(doc_id, start, content, runs_of(content, byte_run_hashes, seed, length), length)
 
 
+def _uncrowded_fragments(
+    fragments: DataFrame, longer_seeds: Sequence[int], length: int, crowd: int, scratch: Scratch
+) -> DataFrame:
+    distinct = _distinct_fragments(fragments, scratch)
+    crowded = distinct.where(F.col("peers") > crowd).select("doc_id", "start", "content")
+    if not longer_seeds or crowded.isEmpty():
+        return distinct
+    parts = map_rows(crowded, partial(_split, seed=longer_seeds[0], length=length), _FRAGMENT_SCHEMA)
+    parts = _uncrowded_fragments(parts, longer_seeds[1:], length, crowd, scratch)
+    return distinct.where(F.col("peers") <= crowd).union(parts)
+
+
 def _distinct_fragments(fragments: DataFrame, scratch: Scratch) -> DataFrame:
     """Each fragment at its earliest place, with the number of different fragments that have its anchor."""
     earliest = fragments.groupBy("key", "tied", "content").agg(F.min(F.struct("doc_id", "start")).alias("place"))
@@ -102,7 +108,22 @@ def _distinct_fragments(fragments: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _first_windows(fragments: pa.RecordBatch, length: int, folder: str | None) -> Iterator[Sequence]:
-    """The runs of windows in a collection that are the earliest with their bytes."""
+    """The runs of windows in a collection that are the earliest with their bytes.
+
+    Many fragments share their anchor and little more. One in which no window has two recurring halves
+    cannot hold a repeat, and is spared the rounds.
+    """
+    (data, offsets), half = unpack(fragments["content"]), max(8, length // 2)
+    windows, halves = np.diff(offsets) - length + 1, byte_run_hashes(data, half)
+    fragment, place = places_in(windows)
+    left, right = (pd.Index(halves[offsets[fragment] + place + at]).duplicated(False) for at in (0, length - half))
+    may_repeat = np.bincount(fragment, left & right) > 0
+    yield *fragments.select(["doc_id", "start"]).filter(~may_repeat).columns, windows[~may_repeat]
+    if may_repeat.any():
+        yield _first_by_suffix_order(fragments.filter(may_repeat), length, folder)
+
+
+def _first_by_suffix_order(fragments: pa.RecordBatch, length: int, folder: str | None) -> Sequence[np.ndarray]:
     fragments = fragments.take(pc.array_sort_indices(pc.binary_length(fragments["content"]), order="descending"))
     doc_ids, starts = fragments["doc_id"].to_numpy(), fragments["start"].to_numpy()
     data, offsets = unpack(fragments["content"])
@@ -115,7 +136,7 @@ def _first_windows(fragments: pa.RecordBatch, length: int, folder: str | None) -
     firsts = np.flatnonzero(earliest[classes] == lateness)
     bounds = run_bounds(lateness[firsts] - np.arange(len(firsts)))
     heads = firsts[bounds[:-1]]
-    yield doc_ids[fragment[heads]], starts[fragment[heads]] + place[heads], np.diff(bounds)
+    return doc_ids[fragment[heads]], starts[fragment[heads]] + place[heads], np.diff(bounds)
 
 
 def _covered_by_the_rest(candidates: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
