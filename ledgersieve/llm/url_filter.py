@@ -34,7 +34,7 @@ class TreeSettings(NamedTuple):
     """How the template tree grows and judges."""
 
     levels: int = 8
-    """The depth of the tree. Longer paths share the template of their first levels."""
+    """The depth of the tree. Its last level branches on the whole rest of a longer path."""
     least_urls: int = 5
     """A segment with fewer URLs is rare."""
     least_variants: int = 3
@@ -91,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSetti
 def _shape(levels: int) -> Column:
     """The path's segments, with what is variable by its form alone as wildcards: hex identifiers and numbers."""
     general = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    return F.slice(F.array_remove(F.split(general, "/"), ""), 1, levels)
+    return F.array_remove(F.split(F.btrim(F.regexp_replace(general, "//+", "/"), F.lit("/")), "/", levels), "")
 
 
 def _totals() -> list[Column]:

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersieve.llm import queries
-from ledgersieve.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from ledgersieve.llm.url_filter import ALLOW, BLOCK, Rule, TreeSettings, judge_urls
 from ledgersieve.sources.storage import local_table
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 
@@ -76,6 +76,13 @@ def test_purity_is_smoothed_towards_the_parent(judged):
     assert judged["http://tiny.test/"].purity == pytest.approx(1 / (1 + 4))
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    rows = [(n, f"http://deep.test/a//b/{n}/{'spam' if n % 2 else 'text'}/", n % 2 == 1) for n in range(40)]
+    found = judge_urls(local_table(spark, rows, SCHEMA), settings=TreeSettings(levels=2))
+    expected = [("/a/b/{n}/spam", BLOCK, 20), ("/a/b/{n}/text", ALLOW, 20)]
+    assert_same_rows(found.groupBy("template", "verdict").count(), expected)
+
+
 def test_every_row_is_judged_and_an_empty_table_stays_empty(spark):
     pages = local_table(spark, [(1, "a://b/", None), (1, "a://b/", None), (None, None, None)], SCHEMA)
     clashing = pages.selectExpr("*", "7 AS host", "7 AS shape", "7 AS verdict", "7 AS ruling")
