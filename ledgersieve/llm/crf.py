@@ -16,8 +16,9 @@ from ledgersieve.llm.hashing import mix
 from ledgersieve.llm.tasks import offsets_of, places_in
 
 FEATURES = 1 << 18
-CHAIN_WORDS = 256
+PIECE_WORDS = 256
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
+_ROUNDING = 1e-13
 
 
 @cache
@@ -68,11 +69,9 @@ class Crf:
     bands: np.ndarray
 
     def marginals(self, words: Words) -> np.ndarray:
-        """For each word the probability of each language. A long text is labelled in consecutive chains."""
-        text, part = places_in(-(-words.counts // CHAIN_WORDS))
-        chains = np.minimum(CHAIN_WORDS, words.counts[text] - part * CHAIN_WORDS)
+        """For each word the probability of each language, given its whole text."""
         potentials = self._potentials(len(words.hashes), *self._features(words))
-        return forward_backward(potentials[words.kinds], np.exp(self.weights[:, FEATURES:]), chains)[0]
+        return marginals_in_pieces(potentials[words.kinds], np.exp(self.weights[:, FEATURES:]), words.counts)
 
     def gradient(self, words: Words, kinds: np.ndarray, labels: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of chains made of the distinct words ``kinds``, labelled ``labels``."""
@@ -113,12 +112,54 @@ class Crf:
         return np.concatenate(owners), np.concatenate(features).view(np.int64) & FEATURES - 1
 
 
+def marginals_in_pieces(
+    potentials: np.ndarray, transitions: np.ndarray, chains: np.ndarray, piece_words: int = PIECE_WORDS
+) -> np.ndarray:
+    """The probabilities of :func:`forward_backward`, in a number of steps that does not grow with the chains.
+
+    A chain is cut into pieces that advance side by side. What the words before and after a piece say
+    about its first and last word is multiplied into their potentials, so the cuts change nothing.
+    """
+    chain, part = places_in(-(-chains // piece_words))
+    remaining = chains[chain] - part * piece_words
+    pieces = np.minimum(piece_words, remaining)
+    before = _messages(potentials, transitions, pieces, remaining > piece_words)
+    after = _messages(potentials[::-1].copy(), transitions.T, pieces[::-1], part[::-1] > 0)[::-1]
+    bounds, informed = offsets_of(pieces), potentials.copy()
+    informed[bounds[:-1]] *= before
+    informed[bounds[1:] - 1] *= after
+    return forward_backward(informed, transitions, pieces)[0]
+
+
+def _messages(potentials: np.ndarray, transitions: np.ndarray, pieces: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """The forward message into each piece. ``goes_on`` marks the pieces that the next one continues.
+
+    A piece is swept again while the message into it changes. A chain soon forgets its start, so twice is usual.
+    """
+    firsts, ones = offsets_of(pieces), np.ones((len(transitions), 1))
+    messages, stale = np.ones((len(pieces), len(transitions))), np.flatnonzero(goes_on)
+    while len(stale):
+        stale = stale[np.argsort(-pieces[stale], kind="stable")]
+        carried = messages[stale]
+        for rows in _steps(firsts[stale], pieces[stale]):
+            passed = carried[: len(rows)] * potentials.take(rows, axis=0) @ transitions
+            carried[: len(rows)] = passed / (passed @ ones)
+        changed = ~np.isclose(carried, messages[stale + 1], _ROUNDING, 0).all(axis=1)
+        messages[stale + 1] = carried
+        stale = stale[changed & goes_on[stale + 1]] + 1
+    return messages
+
+
+def _steps(firsts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The words that chains reach at each step. ``firsts`` has the longest chain's first word first."""
+    return [firsts[: np.count_nonzero(lengths > step)] + step for step in range(lengths.max(initial=0))]
+
+
 def forward_backward(
     potentials: np.ndarray, transitions: np.ndarray, chains: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The label probabilities of words in chains of these lengths, and the expected count of each transition."""
-    firsts = offsets_of(chains)[np.argsort(-chains, kind="stable")]
-    steps = [firsts[: np.count_nonzero(chains > step)] + step for step in range(chains.max(initial=0))]
+    steps = _steps(offsets_of(chains)[np.argsort(-chains, kind="stable")], chains)
     ones = np.ones((len(transitions), 1))
     forward, scaled = [], []
     for rows in steps:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersieve.llm import queries
-from ledgersieve.llm.crf import Crf, Words, forward_backward
+from ledgersieve.llm.crf import Crf, Words, forward_backward, marginals_in_pieces
 from ledgersieve.llm.language_id import identify_languages, train_language_model
 from ledgersieve.queries.tables import load
 from ledgersieve.sources.storage import local_table
@@ -41,6 +41,15 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], pairs)
 
 
+@pytest.mark.parametrize("piece_words", [1, 3, 256])
+@pytest.mark.parametrize("chains", [[0], [1], [700, 0, 256, 257, 2]])
+def test_cutting_chains_into_pieces_changes_no_probability(chains, piece_words):
+    rng = np.random.default_rng(15)
+    # Weak evidence and rare switches carry a word's influence across many pieces.
+    arguments = 10 + rng.random((sum(chains), 3)), rng.random((3, 3)) + 1000 * np.eye(3), np.array(chains)
+    assert np.allclose(marginals_in_pieces(*arguments, piece_words), forward_backward(*arguments)[0], 1e-9, 0)
+
+
 def test_words_are_runs_of_letters_in_any_case():
     words = Words(["Été, 4x été", "", "?", "x"])
     assert words.counts.tolist() == [3, 0, 0, 1]
