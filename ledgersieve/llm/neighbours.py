@@ -29,6 +29,7 @@ from ledgersieve.sources.storage import local_table, stage
 from ledgersieve.validation import require_columns, require_share
 
 _PAIR_SCHEMA = "query_id long, vec_id long, score double, leaf int"
+_PROBE_SCHEMA = "vec_id long, vector array<double>, cell long, leaves array<int>"
 _VECTOR_BYTES = 1 << 20
 _QUERIES_AT_ONCE = 256
 _WIDENING = 1.1
@@ -102,29 +103,31 @@ class VectorIndex:
         the exact cosine as ``score``; equal scores rank by ``vec_id``.
 
         Consecutive leaves form cells of about ``block_bytes``, and a query goes to each cell once. A cell with
-        more rows or more queries than that is cut into blocks of both.
+        more rows or more visitors than that is cut into blocks of both, and one without visitors is not shuffled.
         """
         spark, block_rows = queries.sparkSession, max(1, block_bytes // (8 * self.dimensions))
         sizes = np.zeros(self.tree.leaves, np.int64)
         for leaf, size in self.rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
         cell_of = offsets_of(sizes)[:-1] // block_rows
-        queries = self._comparable(queries)
-        query_blocks = max(1, -(-queries.count() // block_rows))
-        row_blocks = np.maximum(1, np.bincount(cell_of, sizes).astype(np.int64) // block_rows)[cell_of]
-        cells = zip(range(self.tree.leaves), cell_of.tolist(), row_blocks.tolist())
-        cells = local_table(spark, cells, "leaf int, cell long, row_blocks long")
-
         shared = spark.sparkContext.broadcast((self.tree, sizes, cell_of))
         route = partial(_route, shared=shared, dimensions=self.dimensions, visits=visits, least_rows=k + 1)
-        probes = map_batches(queries, route, "vec_id long, vector array<double>, cell long, leaves array<int>")
+        probes = stage(map_batches(self._comparable(queries), route, _PROBE_SCHEMA))
+
+        visitors, members = dict(probes.groupBy("cell").count().collect()), np.bincount(cell_of, sizes)
+        cells = [
+            (leaf, cell, max(1, int(members[cell]) // block_rows), math.ceil(visitors[cell] / block_rows))
+            for leaf, cell in enumerate(cell_of.tolist())
+            if cell in visitors
+        ]
+        cells = local_table(spark, cells, "leaf int, cell long, row_blocks long, query_blocks long")
         probes = probes.join(F.broadcast(cells.drop("leaf").distinct()), "cell").withColumns({
             "row_block": F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)),
-            "query_block": F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)),
+            "query_block": F.pmod(F.xxhash64("vec_id"), "query_blocks"),
         })
         rows = self.rows.join(F.broadcast(cells), "leaf").withColumns({
             "row_block": F.pmod(F.xxhash64("vec_id"), "row_blocks"),
-            "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))),
+            "query_block": F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)),
         })
         tiles = rows.unionByName(probes, allowMissingColumns=True).select(
             F.xxhash64("cell", "row_block", "query_block").alias("tile"), "leaf", "vec_id", "vector", "leaves"
