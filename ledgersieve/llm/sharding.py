@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.bins import Bins, best_fit_decreasing, bin_count, deal_to_bins, size_histogram
-from ledgersieve.llm.documents import bytes_of
+from ledgersieve.llm.documents import bytes_of, one_per_id
 from ledgersieve.operators.ranking import rank_rows
-from ledgersieve.sources.storage import Scratch
+from ledgersieve.sources.storage import SMALL_ROW_GROUPS, Scratch
 
 # Group sizes are rounded up to this many leading bits, by 0.1% at most. That leaves under 55,000 distinct sizes.
 _SIZE_BITS = 11
@@ -42,6 +42,18 @@ def assign_shards(documents: DataFrame, capacity: int | None = None, shards: int
         return slots.withColumn("slot", F.col("slot") - 1)
 
 
+def write_shards(documents: DataFrame, path: str, capacity: int | None = None, shards: int | None = None) -> None:
+    """Write the shards of :func:`assign_shards` to a new Parquet folder, each in a subfolder ``shard=N``.
+
+    Documents keep their columns and gain ``shard`` and ``slot``, which replace any of those names. A shard
+    is written by as many tasks as its size asks for, and its files hold the slots in the order of their names.
+    """
+    places = assign_shards(documents, capacity, shards).select("doc_id", "shard", "slot")
+    rows = one_per_id(documents, "doc_id", "text").drop("shard", "slot").join(places.hint("shuffle_hash"), "doc_id")
+    ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.options(**SMALL_ROW_GROUPS).parquet(path, partitionBy="shard")
+
+
 def even_plan(histogram: Mapping[int, int], shards: int) -> list[Bins]:
     """The best-fit plan at about the least capacity that needs no more than ``shards`` bins."""
     too_small = 0
