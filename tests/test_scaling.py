@@ -82,6 +82,12 @@ def test_a_day_full_of_copies_is_written_by_several_tasks(spark, date):
         assert largest_share(gather_days(copies, day_sizes(copies))) < 0.3
 
 
+def test_a_large_day_from_one_input_partition_is_written_by_several_tasks(spark):
+    rows = spark.range(10 * ROWS, numPartitions=1).selectExpr("DATE '2020-01-01' AS event_date", "id")
+    with settings(spark, KEEP_PARTITIONS):
+        assert largest_share(gather_days(rows, day_sizes(rows))) < 0.3
+
+
 def test_a_lookup_too_large_to_broadcast_is_joined_with_busy_keys_spread(spark, half_copies):
     lookup = half_copies.groupBy("entity_orig").agg(F.count("*").alias("sent"))
     assert "BroadcastHashJoin" in plan_of(join_lookup(half_copies, lookup, ["entity_orig"]))
