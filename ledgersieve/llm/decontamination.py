@@ -4,12 +4,12 @@ Texts become templates, in which those values are typed placeholders. Windows of
 hash-joined, and a match counts if it fills the placeholders consistently. Only DataFrame functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.documents import on_every_core, one_per_id, texts_of
 from ledgersieve.operators.skew import narrow_to_keys
-from ledgersieve.sources.storage import stage
+from ledgersieve.sources.storage import Scratch, stage
 from ledgersieve.validation import require_columns
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -32,6 +32,7 @@ OPENING_WORDS = """
     their then there they this to we what when where which who why with you""".split()
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}(?:[.,]?+\p{N})*+|[$€£¥%]"
+_PLACES = "sequence(item_at, item_at + size - 1)"
 
 
 def tokens_of(text: Column) -> Column:
@@ -53,7 +54,12 @@ def template_of(tokens: Column, names: bool = True) -> Column:
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 13, least_share: float = 0.8
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    least_tokens: int = 13,
+    least_share: float = 0.8,
+    crowd: int = 16,
 ) -> DataFrame:
     """Judge every document against the ``item_id`` and ``text`` of a benchmark.
 
@@ -63,20 +69,25 @@ def find_contamination(
     without an id or a text; items that share an id count once. Null and empty documents are clean. For
     other odd rows see :mod:`ledgersieve.llm.documents`.
 
+    A stock phrase that over ``crowd`` items share does not pair them all with each document that uses it;
+    see :func:`stock_windows`. That does not affect the result.
+
     Returns ``doc_id``, ``contaminated``, the sorted ``item_ids``, the largest ``coverage`` of one of them,
     and ``reparameterised``, which says whether any of them has changed values.
     """
     texts = texts_of(documents)
-    matches = _consistent_matches(_window_hits(on_every_core(texts), benchmark, window))
-    found = (
-        matches.where((F.col("covered") >= least_tokens) | (F.col("covered") / F.col("item_tokens") >= least_share))
-        .groupBy("doc_id")
-        .agg(
+    with Scratch(documents.sparkSession, "decontamination") as scratch:
+        items = distinct_items(benchmark)
+        index = scratch.stage(item_windows(items, window), "index")
+        stock = stock_windows(index, least_tokens, least_share, crowd)
+        pairs = pair_windows(document_windows(on_every_core(texts), index), index, stock, scratch)
+        held = _consistent_matches(_with_slots(pairs)).where(_covers_enough(least_tokens, least_share))
+        found = held.join(items.select("item", "item_ids"), "item").groupBy("doc_id").agg(
             F.sort_array(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),
             F.max(F.col("covered") / F.col("item_tokens")).alias("coverage"),
             F.bool_or("changed").alias("changed"),
         )
-    )
+        found = stage(found)
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
         F.isnotnull("item_ids").alias("contaminated"),
@@ -86,6 +97,10 @@ def find_contamination(
     )
 
 
+def _covers_enough(least_tokens: int, least_share: float) -> Column:
+    return (F.col("covered") >= least_tokens) | (F.col("covered") / F.col("item_tokens") >= least_share)
+
+
 def _window_hash(size: int) -> Column:
     """The hash of a slice of the template, without making the slice."""
     return F.xxhash64(*[F.get("template", F.col("at") + step) for step in range(size)])
@@ -96,50 +111,83 @@ def _each_window(templates: DataFrame, size: Column) -> DataFrame:
     return templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Equal items count as one. Each has a second template without names, for copies that lost their case."""
+def distinct_items(benchmark: DataFrame) -> DataFrame:
+    """One row for all items with the same ``tokens``: their ``item_ids``, and the least of those as ``item``."""
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    items = (
+    return (
         one_per_id(benchmark.select("item_id", "text"), "item_id", "text")
         .groupBy(tokens_of(F.col("text")).alias("tokens"))
         .agg(F.min("item_id").alias("item"), F.collect_list("item_id").alias("item_ids"))
-        .where(2 * F.size("tokens") >= window)
-        .withColumn("size", F.least(F.size("tokens"), F.lit(window)))
     )
+
+
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """The items' windows, hashed as ``key``. A second template without names finds copies that lost their case."""
+    items = items.where(2 * F.size("tokens") >= window).withColumn("size", F.least(F.size("tokens"), F.lit(window)))
     variants = F.array_distinct(F.array(template_of(F.col("tokens")), template_of(F.col("tokens"), names=False)))
-    return _each_window(items.withColumn("template", F.explode(variants)), F.col("size")).selectExpr(
+    windows = _each_window(items.withColumn("template", F.explode(variants)), F.col("size")).selectExpr(
         "item",
-        "item_ids",
         "size(tokens) AS item_tokens",
         "size",
         "at AS item_at",
         "slice(template, at + 1, size) AS item_template",
         "transform(slice(tokens, at + 1, size), token -> lower(token)) AS item_values",
     )
+    return windows.distinct().withColumn("key", F.xxhash64("item_template"))
+
 
+def stock_windows(index: DataFrame, least_tokens: int, least_share: float, crowd: int) -> DataFrame:
+    """Of each item's windows that over ``crowd`` items share, the most shared ones that together cover too little.
+
+    A document that holds the item must therefore match another of its windows, so these need not lead to it.
+    This is the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+    """
+    shared = index.groupBy("key").agg(F.count_distinct("item").alias("sharers")).where(F.col("sharers") > crowd)
+    by_sharers = Window.partitionBy("item").orderBy(F.desc("sharers"), "item_at", "key")
+    ranked = index.join(shared, "key").withColumn("rank", F.row_number().over(by_sharers))
+    # At most two windows start at one token, so any more than these are sure to cover enough.
+    leading = ranked.where(F.col("rank") < 2 * least_tokens)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(F.expr(_PLACES)).over(by_sharers))))
+    return leading.withColumn("covered", covered).where(~_covers_enough(least_tokens, least_share))[index.columns]
 
-def _window_hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The document windows that equal a benchmark window, each with the pairs of values in its slots.
 
-    The hashes of the benchmark's windows are measured. If they fit a broadcast, only windows with one of
-    them leave the scan. A window that is mostly placeholders says little, so it must match in its values too.
+def document_windows(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows of the texts that may be in ``index``, each with its ``key`` and its tokens as ``values``.
+
+    The keys of the index are measured. If they fit a broadcast, only windows with one of them leave the scan.
     """
-    index = stage(_benchmark_windows(benchmark, window).distinct().withColumn("key", F.xxhash64("item_template")))
-    sizes = [row["size"] for row in index.select("size").distinct().collect()] or [window]
+    sizes = [row["size"] for row in index.select("size").distinct().collect()] or [1]
     # As generators these run once per document. As plain aliases they would be copied into each use.
     templates = texts.select("doc_id", F.explode(F.array(tokens_of(F.col("text")))).alias("tokens"))
     templates = templates.withColumn("template", F.explode(F.array(template_of(F.col("tokens")))))
     keys = F.array(*[F.struct(F.lit(size).alias("size"), _window_hash(size).alias("key")) for size in sizes])
     windows = _each_window(templates, F.lit(min(sizes))).select("*", F.inline(keys))
     windows = narrow_to_keys(windows, index, ["key"]).where("at + size <= size(tokens)")
-    hits = windows.selectExpr("doc_id", "at", "size", "key", "slice(tokens, at + 1, size) AS values")
+    return windows.selectExpr("doc_id", "at", "size", "key", "slice(tokens, at + 1, size) AS values")
+
 
+def pair_windows(windows: DataFrame, index: DataFrame, stock: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join document windows to equal ones of items. A ``stock`` window only meets documents that match another."""
+    if stock.isEmpty():
+        return windows.join(index, ["size", "key"])
+    stock = scratch.stage(stock, "stock")
+    telling = scratch.stage(index.join(stock, ["item", "item_at", "key"], "left_anti"), "telling")
+    hits = scratch.stage(windows.join(index, "key", "left_semi"), "hits")
+    leads = hits.join(telling, ["size", "key"])
+    suspects = scratch.stage(leads.select("doc_id", "item").distinct(), "suspects")
+    return leads.unionByName(suspects.join(stock, "item").join(hits, ["doc_id", "size", "key"]))
+
+
+def _with_slots(pairs: DataFrame) -> DataFrame:
+    """The paired windows whose other words are equal, each with the pairs of values in its ``slots``.
+
+    A window that is mostly placeholders says little, so it must match in its values too.
+    """
     aligned = """transform(values, (value, step) -> named_struct(
         'kind', item_template[step], 'old', item_values[step], 'new', lower(value)))"""
     is_slot = "startswith(pair.kind, '<')"
     return (
-        hits.join(index, ["size", "key"])
-        .withColumn("pairs", F.expr(aligned))
+        pairs.withColumn("pairs", F.expr(aligned))
         .where(f"forall(pairs, pair -> {is_slot} OR pair.old = pair.new)")
         .withColumn("slots", F.expr(f"filter(pairs, pair -> {is_slot})"))
         .withColumn("verbatim", F.expr("forall(slots, slot -> slot.old = slot.new)"))
@@ -158,10 +206,9 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
     def distinct(values: str, where: str = "true") -> Column:
         return F.expr(f"array_distinct(flatten(collect_set({values}) FILTER (WHERE {where})))")
 
-    item = ["doc_id", "item", "item_ids", "item_tokens"]
-    places = "sequence(item_at, item_at + size - 1)"
+    item = ["doc_id", "item", "item_tokens"]
     alignments = hits.groupBy(*item, F.expr("at - item_at")).agg(
-        distinct("slots").alias("slots"), distinct(places).alias("places"), distinct(places, "verbatim").alias("same")
+        distinct("slots").alias("slots"), distinct(_PLACES).alias("places"), distinct(_PLACES, "verbatim").alias("same")
     )
     consistent = F.expr("""
         size(slots) = size(array_distinct(transform(slots, slot -> slot.old)))

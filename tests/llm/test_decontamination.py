@@ -3,12 +3,13 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.llm import queries
+from ledgersieve.llm import decontamination, queries
 from ledgersieve.llm.decontamination import find_contamination, template_of, tokens_of
-from ledgersieve.sources.storage import local_table
+from ledgersieve.sources.storage import Scratch, local_table
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, documents_of, prose, stored_texts
 
@@ -16,6 +17,7 @@ QUESTION = "{} walks {} {} to the mill with {}. Then {} walks another {} {} alon
 ORIGINAL = QUESTION.format("Mira", 12, "km", "Tom", "Mira", 12, "km", "Mira")
 SHORT = "Name the largest moon known."
 TABLE = "Sort 4 9 1 7 3 8 2 6 5 0 11 15 13 12"
+STOCK = "which of the following statements is true about all the"
 
 
 def benchmark_of(spark, *items: tuple) -> DataFrame:
@@ -29,7 +31,8 @@ def test_numbers_names_and_units_become_typed_placeholders(spark):
     )
 
 
-def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, both_plans):
+@pytest.mark.parametrize("crowd", [0, 16])
+def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, both_plans, crowd):
     rng = random.Random(15)
     cases = [
         (f"{prose(rng, 30_000)} {ORIGINAL} {prose(rng, 5)}", [1, 4], False),
@@ -47,10 +50,39 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, both_
     ]
     items = (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, TABLE), (4, ORIGINAL), (5, None), (6, "Yes"), (None, SHORT)
     documents = documents_of(spark, {doc_id: text for doc_id, (text, *_) in enumerate(cases)})
-    found = find_contamination(documents, benchmark_of(spark, *items)).drop("coverage")
+    found = find_contamination(documents, benchmark_of(spark, *items), crowd=crowd).drop("coverage")
     assert_same_rows(found, [(doc_id, bool(ids), ids, changed) for doc_id, (_, ids, changed) in enumerate(cases)])
 
 
+def questions_with_a_stock_phrase(count: int) -> list[tuple[int, str]]:
+    rng = random.Random(16)
+    return [(item_id, f"{STOCK} {'q' * (item_id + 1)} {prose(rng, 11, 'bdfjx')}") for item_id in range(count)]
+
+
+def test_a_stock_phrase_counts_towards_an_item_but_is_no_evidence_alone(spark):
+    items = questions_with_a_stock_phrase(40)
+    texts = {
+        1: items[7][1],
+        2: " ".join(items[8][1].split()[:13]),
+        3: " ".join(items[9][1].split()[:12]),
+        4: " ".join(STOCK.split()[:8]),
+        5: " ".join(STOCK.split()[:7]),
+    }
+    found = find_contamination(documents_of(spark, texts), benchmark_of(spark, *items, (99, STOCK)))
+    assert_same_rows(found.select("doc_id", "item_ids"), [(1, [7, 99]), (2, [8, 99]), (3, [99]), (4, [99]), (5, [])])
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    rng, items = random.Random(17), questions_with_a_stock_phrase(200)
+    texts = documents_of(spark, {doc_id: f"{prose(rng, 5)} {STOCK}" for doc_id in range(300)} | {300: items[7][1]})
+    with Scratch(spark, "test") as scratch:
+        distinct = decontamination.distinct_items(benchmark_of(spark, *items))
+        index = scratch.stage(decontamination.item_windows(distinct, window=8), "index")
+        stock = decontamination.stock_windows(index, least_tokens=13, least_share=0.8, crowd=16)
+        pairs = decontamination.pair_windows(decontamination.document_windows(texts, index), index, stock, scratch)
+        assert_same_rows(pairs.select("doc_id", "item", "at", "item_at"), [(300, 7, at, at) for at in range(15)])
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     found = find_contamination(documents_of(spark, {1: ORIGINAL}), benchmark_of(spark))
     assert_same_rows(found, [(1, False, [], 0.0, False)])
