@@ -25,6 +25,7 @@ from ledgersieve.llm.tasks import (
     run_bounds,
     sliced,
 )
+from ledgersieve.operators.skew import join_lookup
 from ledgersieve.sources.storage import local_table, stage
 from ledgersieve.validation import require_columns, require_share
 
@@ -45,7 +46,7 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with the leaf that it belongs to.
+    """Every usable vector with the leaf that it belongs to, and a 128-bit digest that its copies share.
 
     A table has the columns ``vec_id`` and ``embedding``; others are ignored. Vectors that are null or zero,
     hold a null or non-finite component, or differ in length from most others take no part. Nor do rows
@@ -72,7 +73,9 @@ class VectorIndex:
             for batch in sliced(batches, 16 * _VECTOR_BYTES):
                 yield *batch.columns, shared.value.leaves_of(_unit(batch["vector"], dimensions))
 
-        return cls(tree, stage(map_batches(vectors, place, "vec_id long, vector array<double>, leaf int")), dimensions)
+        placed = map_batches(vectors, place, "vec_id long, vector array<double>, leaf int")
+        digest = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)])
+        return cls(tree, stage(placed.withColumn("digest", digest)), dimensions)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256) -> Calibration:
         """Widen the visits until at most ``sample_size`` of the queries find that share of their true neighbours.
@@ -106,8 +109,8 @@ class VectorIndex:
         more rows or more visitors than that is cut into blocks of both, and one without visitors is not shuffled.
         """
         spark, block_rows = queries.sparkSession, max(1, block_bytes // (8 * self.dimensions))
-        sizes = np.zeros(self.tree.leaves, np.int64)
-        for leaf, size in self.rows.groupBy("leaf").count().collect():
+        contenders, sizes = self.contenders(k), np.zeros(self.tree.leaves, np.int64)
+        for leaf, size in contenders.groupBy("leaf").count().collect():
             sizes[leaf] = size
         cell_of = offsets_of(sizes)[:-1] // block_rows
         shared = spark.sparkContext.broadcast((self.tree, sizes, cell_of))
@@ -125,7 +128,7 @@ class VectorIndex:
             "row_block": F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)),
             "query_block": F.pmod(F.xxhash64("vec_id"), "query_blocks"),
         })
-        rows = self.rows.join(F.broadcast(cells), "leaf").withColumns({
+        rows = contenders.join(F.broadcast(cells), "leaf").withColumns({
             "row_block": F.pmod(F.xxhash64("vec_id"), "row_blocks"),
             "query_block": F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)),
         })
@@ -136,6 +139,18 @@ class VectorIndex:
         found = map_groups(tiles, "tile", visit, _PAIR_SCHEMA, order=["leaf"])
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that can be among the ``k`` nearest of any query.
+
+        Copies of a vector tie, ties go to the smaller id, and one copy may be the query itself. So only the first
+        ``k + 1`` can rank, and the queries in a large group of copies need not meet all of it. Spark applies the
+        bound in every task before the shuffle, which holds only digests and ids.
+        """
+        turn = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+        turns = self.rows.select("digest", F.col("vec_id").alias("last_id"), turn.alias("turn"))
+        bounded = join_lookup(self.rows, turns.where(F.col("turn") == k + 1).drop("turn"), ["digest"])
+        return bounded.where("last_id IS NULL OR vec_id <= last_id").select("vec_id", "vector", "leaf")
+
     def _comparable(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("vector") == self.dimensions)
 

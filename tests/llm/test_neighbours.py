@@ -47,6 +47,15 @@ def test_visiting_every_leaf_is_exact_with_ties_and_odd_rows(spark, block_bytes)
     assert_same_rows(found, nearest(vectors, range(0, 300, 10), 5))
 
 
+def test_only_the_first_copies_of_a_vector_are_searched_and_every_copy_finds_them(spark, both_plans):
+    vectors = {n: [1.0, 2.0] if n % 3 else [math.cos(n**2), math.sin(n**2)] for n in range(90)}
+    table = embeddings_of(spark, vectors.items()).repartition(4)
+    index = VectorIndex.build(table)
+    assert index.rows.count() == 90
+    assert_same_rows(index.contenders(k=2).select("vec_id"), [(n,) for n in (1, 2, 4, *range(0, 90, 3))])
+    assert_same_rows(index.search(table, 2, index.tree.leaves), nearest(vectors, vectors, 2))
+
+
 def test_clustered_vectors_reach_the_recall_in_a_few_leaves(spark):
     rng = np.random.default_rng(17)
     points = rng.normal(size=(40, 16))[rng.integers(40, size=3000)] + rng.normal(size=(3000, 16)) / 4
