@@ -204,7 +204,8 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = path or scratch_folder(spark, "staged")
     releasing = spark.conf.get(_RELEASE_SHUFFLES) == "true"
-    spark.conf.set(_RELEASE_SHUFFLES, True)
+    if not releasing:
+        spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
         frame.write.options(**_STAGED_FORMAT).parquet(path)
     finally:
