@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import numeric, quoted
+from ledgersieve.models.boosting import log_odds, to_bins
 from ledgersieve.models.saved import Model
-from ledgersieve.models.trees import TreeModel
+from ledgersieve.models.trees import TreeModel, tree_inputs
 from ledgersieve.operators.curves import score_levels, score_summary
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import Scores, scored
@@ -49,23 +50,22 @@ def is_plateau(losses: Sequence[float]) -> bool:
 
 def _means_by_round(model: TreeModel, rows: DataFrame) -> list[list[float]]:
     """The mean label, probability, log loss and squared error after each round."""
-    trees = model.leaf_log_odds()
-    log_odds, first_leaves = np.concatenate(trees), np.cumsum([0, *map(len, trees[:-1])])
+    require_columns(rows, model.features, "the table to score")
+    edges, trees = model.edges, model.trees
 
     def add_up(batches):
-        sums, count = np.zeros((4, len(first_leaves))), 0
+        sums, count = np.zeros((4, len(trees))), 0
         for batch in batches:
-            label = batch["label"].to_numpy()[:, None]
-            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(first_leaves))
-            margin = log_odds[leaves + first_leaves].cumsum(axis=1)
-            softplus = np.logaddexp(0, margin)
-            p = np.exp(margin - softplus)
-            for total, values in zip(sums, (label, p, softplus - label * margin, (p - label) ** 2), strict=True):
-                total += values.sum(axis=0)
+            label, bins, margin = batch["label"].to_numpy(), to_bins(edges, batch.columns[1:]), 0.0
+            for totals, tree in zip(sums.T, trees, strict=True):
+                margin = log_odds([tree], bins, margin)
+                softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
+                p = np.exp(margin - softplus)
+                totals += [values.sum() for values in (label, p, softplus - label * margin, (p - label) ** 2)]
             count += len(batch)
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel(), "n": np.full(sums.size, count)})
 
-    parts = model.leaves(rows).select("label", "leaves").mapInArrow(add_up, "cell bigint, part double, n bigint")
+    parts = rows.select("label", *tree_inputs(model.features)).mapInArrow(add_up, "cell bigint, part double, n bigint")
     means = parts.where("n > 0").groupBy("cell").agg(F.expr("sum(part) / sum(n)")).toArrow().sort_by("cell")
     if not means.num_rows:
         raise ValueError("a learning curve needs labelled training and validation rows")
