@@ -81,14 +81,10 @@ def permutation_importance(model: Model, table: DataFrame, seed: int = 0) -> Dat
     spark, features = table.sparkSession, model.features
     require_columns(table, ["label", *features], "the feature table")
     rows = table.where("label IS NOT NULL").selectExpr("label", f"array({', '.join(map(numeric, features))}) AS own")
-    inputs = [f"if(_variant = {at}, donated[{at}], own[{at}]) AS {quoted(name)}" for at, name in enumerate(features)]
     with Scratch(spark, "importance") as scratch:
         rows = scratch.stage(rank_rows(rows, [F.xxhash64("own"), F.col("own"), F.col("label")], name="place"), "rows")
         donors = rank_rows(rows, [F.xxhash64("place", F.lit(seed))]).selectExpr("rank AS place", "own AS donated")
-        variants = rows.join(donors, "place").repartition(shuffle_width(spark), "place")
-        variants = variants.withColumn("_variant", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1))))
-        scores = model.score(variants.selectExpr("label", "_variant", *inputs))
-        scores = scores.selectExpr("label", RAW_SCORE, "_variant AS variant")
+        scores = _score_variants(model, rows.join(donors, "place").repartition(shuffle_width(spark), "place"))
         n, precisions = _average_precisions(write_table(scores, scratch.path("scores"), partition_by="variant"))
     base = precisions[-1]
     ranked = sorted((precisions[at] - base, name, precisions[at]) for at, name in enumerate(features))
@@ -96,6 +92,20 @@ def permutation_importance(model: Model, table: DataFrame, seed: int = 0) -> Dat
     return local_table(spark, result, _IMPORTANCE_SCHEMA)
 
 
+def _score_variants(model: Model, pairs: DataFrame) -> DataFrame:
+    """Each row's score on its ``own`` features, as ``variant`` -1, and with each ``donated`` one in turn."""
+    if isinstance(model, TreeModel):
+        # Before a plain explode, Spark would score every row once more just to see that its array is not empty.
+        scores = pairs.select("label", model.swapped_log_odds("own", "donated").alias("scores"))
+        scores = scores.select("label", F.posexplode_outer("scores"))
+        return scores.selectExpr("label", f"col AS {RAW_SCORE}", "pos - 1 AS variant")
+    features = model.features
+    inputs = [f"if(_variant = {at}, donated[{at}], own[{at}]) AS {quoted(name)}" for at, name in enumerate(features)]
+    variants = pairs.withColumn("_variant", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1))))
+    scores = model.score(variants.selectExpr("label", "_variant", *inputs))
+    return scores.selectExpr("label", RAW_SCORE, "_variant AS variant")
+
+
 def _average_precisions(scores: DataFrame) -> tuple[int, dict[int, float]]:
     """The rows per variant and each one's average precision. Variants with the same scores are measured once."""
     checksum = F.sum(F.xxhash64("label", RAW_SCORE).cast("decimal(20)"))

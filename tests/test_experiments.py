@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersieve.models.diagnostics import is_plateau, permutation_importance
 from ledgersieve.models.saved import load_model
@@ -49,6 +50,15 @@ def test_only_a_feature_that_the_model_needs_is_important(spark, both_plans):
     assert others == [("even", 500, 1.0, 1.0, 0.0, 2), ("flat", 500, 1.0, 1.0, 0.0, 3)]
 
 
+def test_swapping_features_within_a_row_scores_as_the_swapped_rows_do(spark):
+    rows = spark.range(400).selectExpr("sin(id) AS x", "nullif(id % 7, 0D) AS y", "cos(id) AS u", "id % 3D AS v")
+    model = TreeModel.fit(rows.withColumn("label", F.expr("int(x > 0.5 OR y IS NULL)")), ["x", "y"], TreeOptions(3))
+    pairs = rows.selectExpr("array(x, y) AS own", "array(u, v) AS donated")
+    found = [scores for (scores,) in pairs.select(model.swapped_log_odds("own", "donated")).collect()]
+    for scores, inputs in zip(zip(*found, strict=True), ["xy", "uy", "xv"], strict=True):
+        assert list(scores) == [row.s_raw for row in model.score(rows.select(*inputs).toDF("x", "y")).collect()]
+
+
 def test_runs_are_appended_and_agree_with_their_predictions(spark, tiny_dir, out):
     table = load(spark, tiny_dir, "custom_features")
     earlier = log_run(table, "first", out, with_trees(1, c=0.5, quantiles=(0.5, 0.8))).collect()
