@@ -11,7 +11,7 @@ from ledgersieve.operators.events import EVENT_COLUMNS
 from ledgersieve.operators.features import build_features
 from ledgersieve.operators.feed import latest_versions, merge_versions, new_transactions
 from ledgersieve.operators.history import ACCOUNT, LOOKBACK_HOURS, History, by_side, hourly_totals, past, velocity
-from ledgersieve.operators.skew import narrow_to_keys
+from ledgersieve.operators.skew import narrow_to_keys, split_by_keys
 from ledgersieve.plans.features import write_feature_days
 from ledgersieve.sources.daily_table import (
     DailyTable,
@@ -49,11 +49,15 @@ def merge_feed(table: DailyTable, messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Changes:
-    """The delivered versions that differ from the table, those of them that are new, and the days that they alter."""
+    """The delivered versions that differ from the table, those that are new, and the rows they alter by day."""
 
     versions: DataFrame
     inserted: DataFrame
-    days: list[Day]
+    sizes: dict[Day, int]
+
+    @property
+    def days(self) -> list[Day]:
+        return list(self.sizes)
 
 
 def _find_changes(table: DailyTable, messages: DataFrame) -> _Changes:
@@ -63,14 +67,17 @@ def _find_changes(table: DailyTable, messages: DataFrame) -> _Changes:
     # day, or have no step.
     leading_step = F.coalesce("step", F.substring_index(identity_text(), "|", 1).try_cast("int"))
     in_reach = on_days([*distinct_days(latest.select(step_time(leading_step).alias("event_time"))), None])
-    changed = pin(merge_versions(table.read().where(in_reach), latest).where("change != 'kept'"))
-    versions = latest.join(changed.select("event_id").distinct(), "event_id", "left_semi")
-    return _Changes(versions, changed.where("change = 'inserted'"), distinct_days(changed))
+    named = pin(split_by_keys(table.read().where(in_reach), latest, ["event_id"])[0])
+    changed = pin(merge_versions(named, latest).where("change != 'kept'"))
+    versions = pin(latest.join(changed.select("event_id").distinct(), "event_id", "left_semi"))
+    return _Changes(versions, changed.where("change = 'inserted'"), day_sizes(changed))
 
 
 def _apply_changes(table: DailyTable, changes: _Changes) -> DataFrame:
-    merged = merge_versions(events_on(table.read(), changes.days), changes.versions)
-    return table.rewrite(with_event_date(merged), changed="change != 'kept'")
+    """Only the rows that a version may name are joined. The others are copied by the tasks that read them."""
+    named, others = split_by_keys(events_on(table.read(), changes.days), changes.versions, ["event_id"])
+    merged = gather_days(with_event_date(merge_versions(pin(named), changes.versions)), changes.sizes)
+    return table.rewrite(merged.unionByName(others.withColumn("change", F.lit("kept"))), changed="change != 'kept'")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from ledgersieve.operators.features import build_features, build_features_for, b
 from ledgersieve.operators.history import PAIR, RECEIVER, SENDER, with_history
 from ledgersieve.operators.ranking import rank_rows
 from ledgersieve.operators.scores import Scores
-from ledgersieve.operators.skew import find_busy_keys, join_lookup, narrow_to_keys
+from ledgersieve.operators.skew import find_busy_keys, join_lookup, narrow_to_keys, split_by_keys
 from ledgersieve.operators.splits import Cutoffs
 from ledgersieve.queries.features import build_feature_table, pair_velocity
 from ledgersieve.queries.loading import ingest_transactions
@@ -115,6 +115,15 @@ def test_rows_are_narrowed_only_by_keys_that_fit_a_broadcast(spark):
         assert narrow_to_keys(spark.range(100), spark.range(3), ["id"]).count() == 100
 
 
+@pytest.mark.parametrize(("limit", "most"), [("10000", 700), ("0", 5000)])
+def test_a_split_by_keys_loses_no_row_and_misses_no_key(spark, limit, most):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS id")
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        named, others = split_by_keys(rows, rows.where("id < 500 OR id IS NULL"), ["id"])
+    assert others.where("id < 500 OR id IS NULL").count() == 0 and named.count() <= most
+    assert_same_rows(named.union(others), rows)
+
+
 def test_the_model_table_takes_two_shuffles_and_no_python(spark, tiny_dir):
     plan = plan_of(build_features(load_events(spark, tiny_dir)))
     assert plan.count("Exchange") == 2
