@@ -21,6 +21,7 @@ from ledgersieve.sources.daily_table import (
     events_between,
     events_on,
     gather_days,
+    gather_small_days,
     on_days,
     with_event_date,
     with_neighbours,
@@ -98,7 +99,7 @@ class FeatureStore:
     def create(self, events: DataFrame) -> None:
         """Replace both tables."""
         stored = store_events(events, self.events.path).read()
-        self.features.create(gather_days(with_event_date(build_features(stored)), day_sizes(stored)))
+        self.features.create(gather_small_days(with_event_date(build_features(stored)), day_sizes(stored)))
 
     def apply(self, messages: DataFrame) -> list[Day]:
         """Merge a feed into the events and rebuild the days of the model table that this changes. Returns those days.
