@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.clock import step_time, to_day
-from ledgersieve.functions.fingerprint import identity_text
+from ledgersieve.functions.fingerprint import IDENTITY_COLUMNS, identity_text
+from ledgersieve.functions.sql import content_hash
 from ledgersieve.operators.events import EVENT_COLUMNS
 from ledgersieve.operators.features import build_features
 from ledgersieve.operators.feed import latest_versions, merge_versions, new_transactions
 from ledgersieve.operators.history import ACCOUNT, LOOKBACK_HOURS, History, by_side, hourly_totals, past, velocity
-from ledgersieve.operators.skew import narrow_to_keys, split_by_keys
+from ledgersieve.operators.skew import join_lookup, narrow_to_keys, split_by_keys
 from ledgersieve.plans.features import write_feature_days
 from ledgersieve.sources.daily_table import (
     DailyTable,
@@ -50,10 +51,14 @@ def merge_feed(table: DailyTable, messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Changes:
-    """The delivered versions that differ from the table, those that are new, and the rows they alter by day."""
+    """The delivered versions that differ from the table, those that are new, and the rows they alter by day.
+
+    ``named`` holds at least the stored rows that have the id of a version.
+    """
 
     versions: DataFrame
     inserted: DataFrame
+    named: DataFrame
     sizes: dict[Day, int]
 
     @property
@@ -71,7 +76,7 @@ def _find_changes(table: DailyTable, messages: DataFrame) -> _Changes:
     named = pin(split_by_keys(table.read().where(in_reach), latest, ["event_id"])[0])
     changed = pin(merge_versions(named, latest).where("change != 'kept'"))
     versions = pin(latest.join(changed.select("event_id").distinct(), "event_id", "left_semi"))
-    return _Changes(versions, changed.where("change = 'inserted'"), day_sizes(changed))
+    return _Changes(versions, changed.where("change = 'inserted'"), named, day_sizes(changed))
 
 
 def _apply_changes(table: DailyTable, changes: _Changes) -> DataFrame:
@@ -102,20 +107,26 @@ class FeatureStore:
         self.features.create(gather_small_days(with_event_date(build_features(stored)), day_sizes(stored)))
 
     def apply(self, messages: DataFrame) -> list[Day]:
-        """Merge a feed into the events and rebuild the days of the model table that this changes. Returns those days.
+        """Merge a feed into the events and rewrite the days of the model table that this changes. Returns those days.
 
-        They are noted before the events change and until they are rebuilt, so the next run finishes a stopped one.
+        A day on which only labels change keeps its features; the others are rebuilt. All are noted before the
+        events change and until they are written, so the next run rebuilds those of a stopped one.
         """
         marker = f"{self.features.path}/_pending.json"
         changes = _find_changes(self.events, messages)
         unfinished = read_marker(self.spark, marker).get("days", [])
-        days = list({*unfinished, *changes.days, *_days_revised_by(changes.inserted, self.events.read())})
+        revised = _days_revised_by(changes.inserted, self.events.read())
+        rebuilt = {*unfinished, *distinct_days(changes.inserted), *revised, *_days_reordered_by(changes)}
+        days = list({*rebuilt, *changes.days})
         if changes.days:
             write_json(self.spark, marker, {"days": days})
             _apply_changes(self.events, changes)
-        if days:
+        if relabelled := set(days) - rebuilt:
+            _relabel(self.features, changes, relabelled)
+        if rebuilt:
             merged = self.events.read()
-            write_feature_days(merged, self.features, days, day_sizes(merged))
+            write_feature_days(merged, self.features, rebuilt, day_sizes(merged))
+        if days:
             write_json(self.spark, marker, {})
         return days
 
@@ -125,6 +136,24 @@ class FeatureStore:
             self.apply(messages.where(to_day(F.col("received_at").cast("date")).eqNullSafe(day)))
 
 
+def _relabel(features: DailyTable, changes: _Changes, days: set[Day]) -> None:
+    """Give some days of a model table the delivered labels."""
+    labels = changes.versions.selectExpr("event_id", "struct(label) AS sent")
+    named, others = split_by_keys(events_on(features.read(), days), labels, ["event_id"])
+    matched = join_lookup(pin(named), labels, ["event_id"])
+    relabelled = matched.withColumn("label", F.expr("if(sent IS NULL, label, sent.label)")).drop("sent")
+    features.replace_days(others.unionByName(gather_days(relabelled, changes.sizes)))
+    features.mark_finished(days)
+
+
+def _days_reordered_by(changes: _Changes) -> list[Day]:
+    """The days on which different transactions share a relabelled id, since their labels decide which comes first."""
+    content = content_hash(IDENTITY_COLUMNS)
+    ids = changes.named.groupBy("event_id", "event_date").agg(F.expr(f"min({content}) < max({content}) AS shared"))
+    shared = distinct_days(ids.where("shared").join(changes.versions, "event_id", "left_semi"))
+    return [day for day in shared if day in changes.sizes]
+
+
 def _days_revised_by(inserted: DataFrame, stored: DataFrame) -> list[Day]:
     """The days with an event that gains an inserted one in its 24 hours, or as the one before it."""
     days = [day for day in distinct_days(inserted) if day is not None]
