@@ -15,6 +15,10 @@ from ledgersieve.sources.predictions import LOGISTIC, RAW_SCORE
 from ledgersieve.sources.storage import pin, read_json, write_json
 from ledgersieve.validation import require_columns
 
+# From this many rows on, the search finds its starting point on one row in ``_THINNING``.
+_THIN_FROM_ROWS = 500_000
+_THINNING = 16
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -86,9 +90,15 @@ def fit_logistic_path(
         f"{pick(map(sizes.balanced_weight, (0, 1)), 'int(label)')} AS weight",
         *[f"{value} AS input_{number}" for number, value in enumerate(inputs.values())],
     )
-    models = []
-    for solution in minimise_log_loss(examples, [1 / c for c in cs], max_iterations):
+    models, rough = [], _thinned(examples) if sizes.rows >= _THIN_FROM_ROWS else None
+    for solution in minimise_log_loss(examples, [1 / c for c in cs], max_iterations, rough=rough):
         intercept, *coefficients = solution.weights.tolist()
         by_feature = dict(zip(inputs, coefficients, strict=True))
         models.append(LogisticModel(standardizer, by_feature, intercept, solution.objective))
     return models
+
+
+def _thinned(examples: DataFrame) -> DataFrame:
+    """Rows drawn in proportion to their weights, which average 1, and weighted up. A rare class stays whole."""
+    drawn = examples.where(F.rand(0) * _THINNING < F.col("weight"))
+    return drawn.withColumn("weight", F.greatest("weight", F.lit(_THINNING)))

@@ -56,26 +56,38 @@ def minimise_log_loss(
     penalties: Sequence[float] = (0.0,),
     max_iterations: int = MAX_ITERATIONS,
     first_intercept: float = 0.0,
+    rough: DataFrame | None = None,
 ) -> list[Solution]:
     """Minimise the summed weighted log loss plus ``penalty / 2`` times the squared coefficients.
 
-    The double columns of ``examples`` are a target in [0, 1], a weight, and then the inputs.
+    The double columns of ``examples`` are a target in [0, 1], a weight, and then the inputs. ``rough``
+    is a smaller table like it. The search then starts from that table's optimum, and so needs fewer passes
+    over ``examples`` to reach theirs.
     """
     size = len(examples.columns) - 1
-    blocks = _pack(examples)
     start = first_intercept * (np.arange(size) == 0)
-    solutions = [Solution(penalty, start, np.zeros(size)) for penalty in penalties]
-    few_tasks = blocks.rdd.getNumPartitions() * len(penalties) * size**2 <= task_rows(examples.sparkSession)
-    for _ in range(max_iterations):
+    solutions, spent = [Solution(penalty, start, np.zeros(size)) for penalty in penalties], 0
+    if rough is not None:
+        spent = _search(rough, solutions, max_iterations // 2)
+        solutions = [Solution(solution.penalty, solution.weights, np.zeros(size)) for solution in solutions]
+    _search(examples, solutions, max_iterations - spent)
+    if not all(solution.converged for solution in solutions):
+        warnings.warn(f"the fit has not converged after {max_iterations} iterations", stacklevel=2)
+    return solutions
+
+
+def _search(examples: DataFrame, solutions: Sequence[Solution], max_passes: int) -> int:
+    """Advance the solutions until all have converged, and return the number of passes that it took."""
+    size, blocks = len(examples.columns) - 1, _pack(examples)
+    few_tasks = blocks.rdd.getNumPartitions() * len(solutions) * size**2 <= task_rows(examples.sparkSession)
+    for passes in range(max_passes):
         active = [solution for solution in solutions if not solution.converged]
         if not active:
-            break
+            return passes
         trials = np.array([solution.weights + solution.step for solution in active])
         for solution, sums in zip(active, _sum_derivatives(blocks, trials, few_tasks), strict=True):
             solution.advance(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
-    if not all(solution.converged for solution in solutions):
-        warnings.warn(f"the fit has not converged after {max_iterations} iterations", stacklevel=2)
-    return solutions
+    return max_passes
 
 
 def _pack(examples: DataFrame) -> DataFrame:

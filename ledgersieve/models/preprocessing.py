@@ -4,6 +4,7 @@ MLlib's ``Imputer`` takes an approximate median without interpolation and its ``
 sample deviation. These are exact, and are applied as plain column arithmetic.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.sql import literal, numeric
-from ledgersieve.operators.histogram import ColumnHistogram, stack_columns
+from ledgersieve.operators.histogram import ColumnHistogram
 from ledgersieve.sources.storage import one_row
 
 
@@ -51,11 +52,14 @@ class Standardizer:
         imputer = MedianImputer.fit(train, features)
         medians, means, scales = imputer.medians, {}, {}
         if medians:
-            # Moments about the median make a constant feature's deviation exactly zero.
+            # Moments about the median make a constant feature's deviation exactly zero. The mean lies within
+            # one deviation of the median, so taking its square from the mean square loses no precision.
             offsets = [f"{filled} - {literal(medians[name])}" for name, filled in imputer.expressions().items()]
-            values = stack_columns(train, dict(enumerate(offsets)))
-            moments = values.groupBy("series").agg(F.avg("value"), F.stddev_pop("value"))
-            for name, (_, offset, deviation) in zip(medians, sorted(moments.collect()), strict=True):
+            sums = [f"array(sum({offset}), sum(({offset}) * ({offset})))" for offset in offsets]
+            rows, *moments = one_row(train.selectExpr("count(*)", *sums))
+            for name, (total, squares) in zip(medians, moments, strict=True):
+                offset = total / rows
+                deviation = math.sqrt(max(squares / rows - offset * offset, 0.0))
                 means[name], scales[name] = medians[name] + offset, deviation or 1.0
         return cls(medians, means, scales)
 

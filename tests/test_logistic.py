@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from ledgersieve.models import logistic, newton
 from ledgersieve.models.calibration import CALIBRATORS, fit_calibrator
 from ledgersieve.models.logistic import fit_logistic
 from ledgersieve.models.newton import Solution, minimise_log_loss
@@ -149,3 +150,21 @@ def test_running_out_of_iterations_is_reported(spark):
     examples = local_table(spark, [(0.0, 1.0, -1.0), (1.0, 1.0, 1.0)], "target double, weight double, x double")
     with pytest.warns(UserWarning, match="not converged"):
         minimise_log_loss(examples, max_iterations=2)
+
+
+def test_a_rough_start_reaches_the_same_optimum_in_fewer_passes_over_all_rows(spark, monkeypatch):
+    table = spark.range(20_000, numPartitions=2).selectExpr("sin(id) AS x", "cos(3 * id) AS y", "sin(id * id) AS noise")
+    table = table.withColumn("label", F.expr("int(x + y + noise / 2 > 1.8)"))
+    passes, search = [], newton._search
+
+    def counting(*arguments):
+        passes.append(search(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(newton, "_search", counting)
+    plain = fit_logistic(table, ["x", "y"])
+    monkeypatch.setattr(logistic, "_THIN_FROM_ROWS", 1000)
+    started = fit_logistic(table, ["x", "y"])
+    assert started.coefficients == pytest.approx(plain.coefficients, rel=1e-7)
+    assert started.intercept == pytest.approx(plain.intercept, rel=1e-7)
+    assert len(passes) == 3 and passes[2] < passes[0]
