@@ -2,15 +2,18 @@
 
 import datetime
 import math
+import pickle
 import random
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +107,20 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     jobs.extend(context.statusTracker().getJobIdsForGroup(group))
 
 
+@contextmanager
+def bytes_collected() -> Iterator[list[int]]:
+    """A list that afterwards holds the pickled size of each RDD which the block has collected."""
+    sizes, collect = [], RDD.collect
+
+    def measuring(rdd: RDD) -> list:
+        items = collect(rdd)
+        sizes.append(len(pickle.dumps(items)))
+        return items
+
+    with mock.patch.object(RDD, "collect", measuring):
+        yield sizes
+
+
 def write_parquet(path: Path, rows: list[tuple], schema: str) -> None:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
