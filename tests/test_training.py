@@ -11,7 +11,9 @@ from ledgersieve.plans.training import TrainingOptions, model_folder, store_spli
 from ledgersieve.queries.tables import load
 from ledgersieve.sources.predictions import LOGISTIC, TREES, PredictionFolder
 from ledgersieve.sources.storage import exists, read_json, read_table
+from ledgersieve.tuning import TASK_ROWS
 from tests import by_hand
+from tests.building import bytes_collected, settings
 
 
 def test_a_run_on_an_analysts_table_reports_the_quality_of_what_it_wrote(spark, small_dir, out):
@@ -37,6 +39,24 @@ def test_a_run_on_an_analysts_table_reports_the_quality_of_what_it_wrote(spark,
     assert load_model(spark, model_folder(out, LOGISTIC)).calibrator is not None
 
 
+def test_training_trees_on_a_larger_table_collects_no_more(spark, out):
+    """The rows are made up for the test. The larger table fills many more bins."""
+    options, collected = TrainingOptions(trees=TreeOptions(max_trees=2, max_depth=2)), []
+    for rows in (200, 10_000):
+        table = spark.range(rows, numPartitions=2).selectExpr(
+            "string(id) AS event_id",
+            "timestamp_seconds(60 * id) AS event_time",
+            "int(sin(id) + sin(id * id) > 1) AS label",
+            "sin(id) AS amount",
+            f"id % {rows // 40} AS orig_cnt_24h",
+            f"id % {rows // 50} AS pair_cnt_24h",
+        )
+        with settings(spark, {TASK_ROWS: str(rows // 8)}), bytes_collected() as sizes:
+            train_models(table, f"{out}/{rows}", [TREES], options)
+        collected.append(sum(sizes))
+    assert 0 < collected[1] <= collected[0] < 2000
+
+
 def test_a_table_that_cannot_be_trained_on_is_refused_before_anything_is_written(spark, awkward_dir, out):
     table = load(spark, awkward_dir, "custom_features")
     with pytest.raises(ValueError, match="no feature"):
